@@ -1,0 +1,66 @@
+"""Aggregates of arriving plan versions, kept in Spark's state store."""
+
+from __future__ import annotations
+
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from snapmart.functions.clock import hour_start
+from snapmart.operators.latest import greatest_per_key
+from snapmart.sources.logs import LISTING_ORDER, PROGRAMME_MEMBERS, plan_programmes
+from snapmart.sources.warehouse import Warehouse
+from snapmart.streaming.runner import arriving, start_stream
+from snapmart.streaming.upserts import UpsertTable
+from snapmart.tables import PLAN_LOG, Table
+
+# In both tables a count grows with every update of a row, so the greatest count marks the latest update.
+CURRENT_PROGRAMMES = UpsertTable(
+    Table(
+        "stream_current_programmes",
+        {
+            "wp_id": "bigint",
+            **dict.fromkeys(PROGRAMME_MEMBERS, "string"),
+            "update_ts": "timestamp_ntz",
+            "sightings": "bigint",
+        },
+    ),
+    keys=("wp_id",),
+    order=("sightings",),
+)
+HOURLY_VERSIONS = UpsertTable(
+    Table(
+        "stream_hourly_versions",
+        {"window_start": "timestamp_ntz", "window_end": "timestamp_ntz", "versions": "bigint", "plans": "bigint"},
+    ),
+    keys=("window_start",),
+    order=("versions",),
+)
+
+
+def start_current_programmes(warehouse: Warehouse, inbox: str, every: str | None = None) -> StreamingQuery:
+    """Keep each programme's latest listing, and how often it was listed, in `CURRENT_PROGRAMMES`."""
+    listings = plan_programmes(arriving(warehouse.spark, inbox, PLAN_LOG), *PROGRAMME_MEMBERS)
+    sightings = listings.where(F.col("wp_id").isNotNull()).select("wp_id", *LISTING_ORDER)
+    current = greatest_per_key(sightings, ["wp_id"], sightings=F.count("*"))
+    return start_stream(warehouse, "stream_current_programmes", current, CURRENT_PROGRAMMES.upsert, every)
+
+
+def start_hourly_versions(warehouse: Warehouse, inbox: str, every: str | None = None) -> StreamingQuery:
+    """Keep the number of distinct versions and plans per hour of `update_ts` in `HOURLY_VERSIONS`.
+
+    A stream can't count distinct values, but it can drop repeats. So each row states two facts,
+    "this version exists" and "this plan has one in this hour", and each is counted when first seen.
+    """
+    moment = F.col("update_ts")
+    facts = (
+        arriving(warehouse.spark, inbox, PLAN_LOG)
+        .where(moment.isNotNull())
+        .select("id", hour_start(moment).alias("window_start"), F.explode(F.array(moment, F.lit(None))).alias("version"))
+    )
+    counts = (
+        facts.dropDuplicates()
+        .groupBy("window_start")
+        .agg(F.count("version").alias("versions"), F.count_if(F.col("version").isNull()).alias("plans"))
+        .withColumn("window_end", F.col("window_start") + F.expr("INTERVAL 1 HOUR"))
+    )
+    return start_stream(warehouse, "stream_hourly_versions", counts, HOURLY_VERSIONS.upsert, every)

@@ -1,0 +1,35 @@
+"""Upserts whose cost follows the batch and not the table."""
+
+from __future__ import annotations
+
+from concurrent.futures import Future
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+
+from snapmart.operators.latest import greatest_per_key
+from snapmart.sources.warehouse import Job, Warehouse
+from snapmart.tables import Table
+
+
+@dataclass(frozen=True)
+class UpsertTable:
+    """A table in which each key's greatest row by `order` counts.
+
+    Parquet can't change a row in place, and rewriting the table for every batch would soon cost
+    more than the batch. So a batch only adds its rows and readers pick the winners. Once the
+    table has `max_folders` parts, the next batch first rewrites it without the superseded rows.
+    """
+
+    table: Table
+    keys: tuple[str, ...]
+    order: tuple[str, ...]
+    max_folders: int = 32
+
+    def read(self, warehouse: Warehouse) -> DataFrame:
+        return greatest_per_key(warehouse.read(self.table), self.keys, self.order)
+
+    def upsert(self, job: Job, rows: DataFrame) -> Future[DataFrame]:
+        if len(job.warehouse.folders(self.table)) >= self.max_folders:
+            job.replace(self.table, self.read(job.warehouse))
+        return job.append(self.table, rows)
