@@ -10,4 +10,5 @@ def fingerprint(*values: Column | str) -> Column:
     """Return the SHA-256 of the whole values, in order. It is never null; null differs from ''."""
     texts = [(F.col(value) if isinstance(value, str) else value).cast("string") for value in values]
     digests = [F.coalesce(F.sha2(text, 256), F.lit("-")) for text in texts]
-    return F.unhex(F.sha2(F.concat(*digests), 256))
+    # Without the fallback Spark takes the result for nullable, and hashes twice to test for null before a join.
+    return F.coalesce(F.unhex(F.sha2(F.concat(*digests), 256)), F.lit(b""))

@@ -20,7 +20,6 @@ from snapmart.sources.answers import (
     listed_plans,
     listed_units,
     page_outlines,
-    plan_records,
     with_listed_editors,
 )
 from snapmart.sources.logs import read_latest
@@ -129,7 +128,7 @@ def snapshot_origin_diff(spark: SparkSession, folder: str) -> DataFrame:
     pages = read_table(spark, folder, LANDED_PAGES)
     latest = read_latest(spark, folder, PLAN_LOG)
     stored = materialise(latest.select("id", stored_fingerprint(PLAN_LOG).alias("stored")))
-    landed = PLAN_FEED.usable(plan_records(pages)).groupBy("run_date", "id", "fingerprint").count()
+    landed = PLAN_FEED.records(pages).where(F.col("reason").isNull()).groupBy("run_date", "id", "fingerprint").count()
     compared = salted_join(landed, stored, ["id"], "left").select(
         "run_date", "id", "count", F.when(F.col("fingerprint") == F.col("stored"), F.col("count")).alias("matching")
     )

@@ -13,9 +13,9 @@ from snapmart.operators.constraints import ConstraintViolation
 from snapmart.operators.latest import greatest_per_key
 from snapmart.operators.timeline import along_timeline, following, previous, total_after
 from snapmart.operators.unnest import with_parsed
-from snapmart.plans.staging.audit import audited, create_logs
+from snapmart.plans.staging.audit import audited
 from snapmart.sources.logs import PROGRAMME_MEMBERS
-from snapmart.sources.warehouse import Warehouse
+from snapmart.sources.warehouse import Warehouse, read_table
 from snapmart.tables import PLAN_LOG
 
 _COMPARED_MEMBERS = {
@@ -80,5 +80,5 @@ def compact(warehouse: Warehouse) -> DataFrame:
 def compact_plan_log(spark: SparkSession, folder: str) -> DataFrame:
     """Rewrite a copy of the plan log without versions that only reorder or respell their predecessor."""
     warehouse = Warehouse(spark)
-    create_logs(warehouse, folder, PLAN_LOG)
+    warehouse.create(PLAN_LOG, read_table(spark, folder, PLAN_LOG))
     return compact(warehouse)

@@ -15,44 +15,37 @@ from snapmart.operators.changes import new_or_changed
 from snapmart.operators.joins import salted_join
 from snapmart.operators.latest import greatest_per_key
 from snapmart.operators.timeline import along_timeline, previous
-from snapmart.plans.staging.audit import audited
-from snapmart.plans.staging.capture import PLAN_FEED
-from snapmart.sources.quarantine import quarantine_table
+from snapmart.plans.staging.audit import audited, read_fingerprints
+from snapmart.plans.staging.capture import PLAN_FEED, RECORD_ID
 from snapmart.sources.warehouse import Job, Warehouse
 from snapmart.streaming.runner import arriving, start_stream
 from snapmart.streaming.upserts import UpsertTable
 from snapmart.tables import LANDED_PAGES, PLAN_LOG, Table
 
-_RECORD_ID = ["fetch_id", "position"]
-_ARRIVAL = ("fetched_utc", *_RECORD_ID)
+_ARRIVAL = {"fetched_utc": "timestamp_ntz", "fetch_id": "bigint", "position": "int"}
 
 LAST_RECORDS = UpsertTable(
-    Table(
-        "stream_last_plan_records",
-        {"id": "bigint", "fetched_utc": "timestamp_ntz", "fetch_id": "bigint", "position": "int", "fingerprint": "binary"},
-    ),
+    Table("stream_last_plan_records", {"id": "bigint", **_ARRIVAL, "fingerprint": "binary"}),
     keys=("id",),
-    order=_ARRIVAL,
+    order=tuple(_ARRIVAL),
 )
 
 
 def _capture_batch(job: Job, pages: DataFrame) -> None:
-    parsed = job.share(PLAN_FEED.records(pages))
-    job.append(quarantine_table(job.name), PLAN_FEED.rejected(parsed))
-    records = PLAN_FEED.usable(parsed)
+    records = PLAN_FEED.screen(job, pages)
     outline = LAST_RECORDS.table.conform(records)
+    last_records = LAST_RECORDS.upsert(job, greatest_per_key(outline, LAST_RECORDS.keys, LAST_RECORDS.order))
+    in_order = job.share(along_timeline(outline, ["id"], "fetched_utc", RECORD_ID, before=previous("fingerprint")))
 
     # Log rows have no place in the stream, so any record from it outranks them.
-    in_log = job.warehouse.read(audited(PLAN_LOG)).select("id", "update_ts", "fingerprint")
+    in_log = read_fingerprints(job.warehouse, PLAN_LOG)
     known = job.warehouse.read(LAST_RECORDS.table).unionByName(in_log, allowMissingColumns=True)
-    known = salted_join(known, outline.select("id").distinct(), ["id"], "left_semi")
+    known = salted_join(known, last_records.result().select("id"), ["id"], "left_semi")
 
-    in_order = along_timeline(outline, ["id"], "fetched_utc", ties=_RECORD_ID, before=previous("fingerprint"))
-    first = new_or_changed(in_order.where(F.col("before").isNull()), known, "id", [*_ARRIVAL, "update_ts"], _RECORD_ID)
+    first = new_or_changed(in_order.where(F.col("before").isNull()), known, "id", [*_ARRIVAL, "update_ts"], RECORD_ID)
     later = in_order.where(F.col("before") != F.col("fingerprint")).withColumn("is_new", F.lit(False))
-    changes = first.unionByName(later).select(*_RECORD_ID, "is_new")
-    job.append(audited(PLAN_LOG), records.join(changes, _RECORD_ID))
-    LAST_RECORDS.upsert(job, greatest_per_key(outline, ["id"], _ARRIVAL))
+    changes = first.unionByName(later).select(*RECORD_ID, "is_new")
+    job.append(audited(PLAN_LOG), records.join(changes, RECORD_ID))
 
 
 def start_plan_capture(warehouse: Warehouse, inbox: str, every: str | None = None) -> StreamingQuery:
