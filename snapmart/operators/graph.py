@@ -6,14 +6,20 @@ pass real sizes to choose its joins by, and means that a lost executor repeats o
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict, deque
 from itertools import count
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapmart.operators.joins import salted_join
 from snapmart.sources.scratch import Scratch
 
+# The most links that one task is ever given, and the share of the rest that a pass should clear.
+TAIL_LINKS = 500_000
+_WORTHWHILE_PASS = 0.1
+
 
 def _both_ways(links: DataFrame) -> DataFrame:
     forwards = F.struct("node", "neighbour")
@@ -79,14 +85,41 @@ def group_by_shared_values(holdings: DataFrame, member: str, value: str) -> Data
     return salted_join(labelled.select(F.col("node").alias(member), "root"), groups, ["root"]).drop("root")
 
 
-def unlock_steps(links: DataFrame) -> DataFrame:
+def _unlock_tail(links: DataFrame, first_step: int) -> DataFrame:
+    """Take all remaining steps in one task. The caller has checked that the links are few."""
+
+    def take_steps(tail: pd.DataFrame) -> pd.DataFrame:
+        gifts, needed_by, lacking = defaultdict(list), defaultdict(list), Counter()
+        for node, item, gives in zip(tail["node"], tail["item"], tail["gives"], strict=True):
+            if gives:
+                gifts[node].append(item)
+            else:
+                needed_by[item].append(node)
+                lacking[node] += 1
+        steps = {}
+        opened = deque((node, first_step) for node in gifts if not lacking[node])
+        while opened:
+            giver, step = opened.popleft()
+            for item in (item for item in gifts[giver] if item not in steps):
+                steps[item] = step
+                lacking.subtract(needed_by[item])
+                opened.extend((node, step + 1) for node in needed_by[item] if not lacking[node])
+        return pd.DataFrame(list(steps.items()), columns=["item", "step"])
+
+    return links.groupBy().applyInPandas(take_steps, "item bigint, step int")
+
+
+def unlock_steps(links: DataFrame, tail_links: int = TAIL_LINKS) -> DataFrame:
     """Find the first `step` at which each `item` can be had.
 
     `links` has distinct rows of `node`, `item` and `gives` (true if the node gives the item,
     false if it needs it). A node opens one step after the last item that it needs, or at step 1
     if it needs none, and one open node is enough to give an item. Items that are locked in or
-    behind a cycle are not returned. There is one pass per step, and the links of an item drop
-    out of all later passes once it is unlocked.
+    behind a cycle are not returned.
+
+    Each pass takes one step, and the links of the items that it unlocks drop out. What is left in
+    the end are long thin chains, at a whole pass per link. So once passes have stopped paying and
+    no more than `tail_links` remain, those are finished in one go.
     """
     passes = Scratch(links.sparkSession)
     pending = links
@@ -95,6 +128,9 @@ def unlock_steps(links: DataFrame) -> DataFrame:
         offered = salted_join(pending.where("gives"), waiting, ["node"], "left_anti")
         unlocked = offered.select("item", F.lit(step).alias("step")).distinct()
         marked = passes.save(salted_join(pending, unlocked, ["item"], "left"))
-        if marked.where(F.col("step").isNotNull()).isEmpty():
-            return passes.read_all(marked.schema).select("item", "step").dropna().distinct()
         pending = marked.where(F.col("step").isNull()).drop("step")
+        dropped, left = marked.agg(F.count("step"), F.count_if(F.col("step").isNull())).first()
+        if not dropped or not left or (dropped < _WORTHWHILE_PASS * left and left <= tail_links):
+            break
+    steps = passes.read_all(marked.schema).select("item", "step").dropna().distinct()
+    return steps.union(_unlock_tail(pending, step + 1)) if dropped and left else steps

@@ -4,12 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _SALT = "_salt"
+_LANE = "_lane"
 _SALTS_PER_PARTITION = 4
 
+# One task may be handed this many partners of a single key.
+PARTNERS_PER_TASK = 100_000
+
 
 def _is_small(rows: DataFrame) -> bool:
     """Tell whether Spark's size estimate is within the session's broadcast threshold."""
@@ -17,6 +21,11 @@ def _is_small(rows: DataFrame) -> bool:
     return threshold >= 0 and rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
 
+def _salt(rows: DataFrame, columns: Sequence[str]) -> Column:
+    salts = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return F.pmod(F.xxhash64(*columns), F.lit(salts))
+
+
 def salted_join(
     skewed: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner", spread_by: Sequence[str] = ()
 ) -> DataFrame:
@@ -33,13 +42,32 @@ def salted_join(
     """
     if _is_small(skewed) or (how not in ("right", "full") and _is_small(other)):
         return skewed.join(other, list(on), how)
-    salts = _SALTS_PER_PARTITION * int(skewed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = skewed.withColumn(_SALT, F.pmod(F.xxhash64(*(spread_by or skewed.columns)), F.lit(salts)))
+    salted = skewed.withColumn(_SALT, _salt(skewed, spread_by or skewed.columns))
     in_use = salted.select(*on, _SALT).distinct()
     copies = other.join(in_use, list(on), "left" if how in ("right", "full") else "inner")
     return salted.join(copies, [*on, _SALT], how).drop(_SALT)
 
 
+def many_to_many_join(
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    spread_by: Sequence[str] = (),
+    partners_per_task: int = PARTNERS_PER_TASK,
+) -> DataFrame:
+    """Like an inner or left `salted_join`, for when a key may be hot on the right side as well.
+
+    If one is, the right side's rows are dealt into lanes by a hash, and each left row goes to
+    every lane that its key has. The key's output is then cut both ways.
+    """
+    if _is_small(right) or right.groupBy(*on).count().where(F.col("count") > partners_per_task).isEmpty():
+        return salted_join(left, right, on, how, spread_by)
+    dealt = right.withColumn(_LANE, _salt(right, right.columns))
+    in_lanes = salted_join(left, dealt.select(*on, _LANE).distinct(), on, how, spread_by)
+    return salted_join(in_lanes, dealt, [*on, _LANE], how, spread_by).drop(_LANE)
+
+
 def not_in(rows: DataFrame, values: DataFrame, column: str) -> DataFrame:
     """Filter as SQL's `column NOT IN (values)` does, without broadcasting the list as Spark's does.
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from snapmart.functions.measures import state_name
 from snapmart.operators.constraints import length_problem
-from snapmart.operators.joins import salted_join
+from snapmart.operators.joins import many_to_many_join, salted_join
 from snapmart.operators.latest import latest_per_key
 from snapmart.sources.logs import detail_levels, plan_programmes, plan_study_fields, unit_editors, unit_programmes
 from snapmart.tables import EDITOR_FIELDS, PLANS, PROGRAMMES, STATES
@@ -62,8 +62,8 @@ def unit_listings(unit_log: DataFrame) -> DataFrame:
 
 
 def match_by_code(from_plans: DataFrame, from_units: DataFrame, how: str) -> DataFrame:
-    """Join plan listings to unit listings, spreading the code of a programme that is in most plans."""
-    return salted_join(from_plans, from_units, ["discipline_code"], how, spread_by=["wp_id", "update_ts"])
+    """Join plan listings to unit listings, spreading a code that most plans or most units have."""
+    return many_to_many_join(from_plans, from_units, ["discipline_code"], how, spread_by=["wp_id", "update_ts"])
 
 
 def build_programmes(plan_log: DataFrame, unit_log: DataFrame, states: DataFrame) -> DataFrame:

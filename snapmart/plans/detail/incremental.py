@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapmart.operators.batches import quarter_batches
+from snapmart.operators.joins import salted_join
 from snapmart.plans.detail.builders import match_by_code, plan_listings, unit_listings
 from snapmart.sources.warehouse import Warehouse, read_table
 from snapmart.tables import PLAN_LOG, UNIT_LOG, Table
@@ -67,7 +68,9 @@ def merge_programmes(warehouse: Warehouse, batch: str, plan_versions: DataFrame,
             MATCHED,
             match_by_code(new_plans, all_units, "inner").unionByName(match_by_code(known_plans, new_units, "inner")),
         )
-        job.replace(UNMATCHED, match_by_code(warehouse.read(UNMATCHED).unionByName(new_plans), all_units, "left_anti"))
+        waiting = warehouse.read(UNMATCHED).unionByName(new_plans)
+        claimed = all_units.select("discipline_code").distinct()
+        job.replace(UNMATCHED, salted_join(waiting, claimed, ["discipline_code"], "left_anti", ["wp_id", "update_ts"]))
 
 
 def read_programmes(warehouse: Warehouse) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapmart.functions.json_text import elements, integer
-from snapmart.operators.joins import salted_join
+from snapmart.operators.joins import many_to_many_join
 from snapmart.operators.unnest import unnest_side_by_side
 from snapmart.sources.logs import plan_study_fields
 from snapmart.sources.warehouse import read_table
@@ -48,7 +48,7 @@ def lockstep_programme_plans(spark: SparkSession, folder: str) -> DataFrame:
     )
     study_fields = plan_study_fields(plan_log).groupBy("plan_id", "up_id").agg(F.count("*").alias("mentions"))
     return (
-        salted_join(survivors, study_fields, ["plan_id"])
+        many_to_many_join(survivors, study_fields, ["plan_id"])
         .groupBy("wp_id", "up_id")
         .agg(F.sum(F.col("listings") * F.col("mentions")).alias("copies"))
     )

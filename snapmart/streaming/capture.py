@@ -32,7 +32,7 @@ LAST_RECORDS = UpsertTable(
 
 
 def _capture_batch(job: Job, pages: DataFrame) -> None:
-    records = PLAN_FEED.screen(job, pages)
+    records = PLAN_FEED.screen(job, job.share(PLAN_FEED.records(pages)))
     outline = LAST_RECORDS.table.conform(records)
     last_records = LAST_RECORDS.upsert(job, greatest_per_key(outline, LAST_RECORDS.keys, LAST_RECORDS.order))
     in_order = job.share(along_timeline(outline, ["id"], "fetched_utc", RECORD_ID, before=previous("fingerprint")))
