@@ -6,6 +6,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 
@@ -14,7 +15,7 @@ from snapmart.functions.clock import GRAINS
 from snapmart.plans import nightly
 from snapmart.plans.marts.dashboard import CARDS
 from snapmart.plans.staging.compaction import compact
-from snapmart.plans.staging.landing import summarise_landing
+from snapmart.plans.staging.landing import import_answers, summarise_landing
 from snapmart.session import get_session
 from snapmart.sources.quarantine import read_quarantine
 from snapmart.sources.warehouse import Warehouse
@@ -105,8 +106,13 @@ def _parser() -> argparse.ArgumentParser:
     command = commands.add_parser("compact", parents=[warehouse], help=_summary(compact))
     command.set_defaults(run=lambda args: compact(_warehouse(args)))
 
+    command = commands.add_parser("import", parents=[warehouse], help=_summary(import_answers))
+    command.add_argument("folder", help="the landing folder, with one answer per file")
+    command.add_argument("night", type=date.fromisoformat, help="the night to import, as YYYY-MM-DD")
+    command.set_defaults(run=lambda args: import_answers(_warehouse(args), args.folder, args.night))
+
     command = commands.add_parser("landing", parents=[warehouse, output], help=_summary(summarise_landing))
-    command.add_argument("folder", help="the landing folder, with a run_date=YYYY-MM-DD folder per night")
+    command.add_argument("folder", help="a folder of page answers, one per line, under run_date=YYYY-MM-DD")
     command.set_defaults(run=lambda args: _deliver(summarise_landing(_warehouse(args), args.folder), args.output))
 
     for name, start in STREAMS.items():

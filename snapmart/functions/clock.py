@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ GRAINS = ("minute", "hour", "day", "week")
 
 _LABEL_SHAPES = {"minute": "YYYY-MM-DD hh:mm", "hour": "YYYY-MM-DD hh", "day": "YYYY-MM-DD"}
 _SECONDS_PER_DAY = 86_400
+_EPOCH = date(1970, 1, 1)
 
 
 def warehouse_time(utc: Column) -> Column:
@@ -26,6 +27,11 @@ def midnight(day: date) -> Column:
     return F.lit(day.isoformat()).cast("timestamp_ntz")
 
 
+def utc_clock(instant: Column) -> Column:
+    """Give the UTC wall clock of a timestamp that has a zone."""
+    return midnight(_EPOCH) + F.expr("INTERVAL 1 MICROSECOND") * F.unix_micros(instant)
+
+
 def time_label(moment: Column, grain: str) -> Column:
     """Name the minute, hour, day or ISO week of a moment. Labels sort as time does; null stays null."""
     if grain not in GRAINS:
@@ -36,9 +42,9 @@ def time_label(moment: Column, grain: str) -> Column:
     return F.left(moment.cast("string"), F.lit(len(_LABEL_SHAPES[grain])))
 
 
-def minute_number(moment: Column) -> Column:
-    """Count whole minutes since the start of 1970."""
-    return (moment - midnight(date(1970, 1, 1))).cast("interval minute").cast("bigint")
+def slice_number(moment: Column, length: timedelta) -> Column:
+    """Number the slices of time of a given length, counting from the start of 1970."""
+    return F.floor((moment - midnight(_EPOCH)).cast("bigint") / length.total_seconds())
 
 
 def hour_start(moment: Column) -> Column:

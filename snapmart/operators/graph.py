@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapmart.operators.joins import salted_join
-from snapmart.sources.scratch import Scratch
+from snapmart.sources.scratch import Scratch, materialise
 
 # The most links that one task is ever given, and the share of the rest that a pass should clear.
 TAIL_LINKS = 500_000
@@ -122,7 +122,7 @@ def unlock_steps(links: DataFrame, tail_links: int = TAIL_LINKS) -> DataFrame:
     no more than `tail_links` remain, those are finished in one go.
     """
     passes = Scratch(links.sparkSession)
-    pending = links
+    pending = materialise(links)
     for step in count(1):
         waiting = pending.where(~F.col("gives")).select("node").distinct()
         offered = salted_join(pending.where("gives"), waiting, ["node"], "left_anti")

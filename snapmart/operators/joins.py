@@ -35,6 +35,7 @@ def salted_join(
     within a key; reduce exact copies first. A row of `other` is copied only to the salts that
     its key really has, so a rare key costs one copy and nobody has to know the hot ones. The
     salt is a pure function of the row, which makes a recomputed task send rows the same way.
+    Finding the salts reads `skewed` a second time, so store it first if it comes from a parse.
 
     Adaptive execution can't be left to do this: it splits a join only when both inputs come
     straight from a shuffle, and here `other` is nearly always an aggregate. If either side is

@@ -1,8 +1,13 @@
-"""Matching sets by the items they share, without pairing everyone who shares a common item."""
+"""Questions about a many-to-many join that don't need its hot keys multiplied out.
+
+A key that is frequent on both sides makes the join quadratic, however well it is spread. But few
+keys are that frequent, so owners have few distinct sets of them. Their part of the answer is worked
+out once per set, and only the other keys are joined row by row. The results are exact.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapmart.functions.fingerprint import fingerprint
@@ -12,6 +17,20 @@ from snapmart.sources.scratch import materialise
 # An item with more holders than this is never joined to all of them once per seeker.
 RARE_ITEM_HOLDERS = 16
 
+# A member with more links than this is never joined to all of them once per group.
+NARROW_MEMBER_LINKS = 256
+
+
+def _frequent(rows: DataFrame, key: str, more_than: int) -> DataFrame:
+    return rows.groupBy(key).count().where(F.col("count") > more_than).select(key)
+
+
+def _distinct_sets(pairs: DataFrame, owner: str, element: str) -> tuple[DataFrame, DataFrame]:
+    """Give each owner a `set_id` for its set of elements, and list the elements of each such set."""
+    sets = pairs.groupBy(owner).agg(F.sort_array(F.collect_list(element)).alias("elements"))
+    sets = materialise(sets.withColumn("set_id", fingerprint("elements")))
+    return sets.drop("elements"), sets.select("set_id", F.explode("elements").alias(element)).distinct()
+
 
 def _best(overlaps: DataFrame, seeker: str, holder: str) -> DataFrame:
     """Choose the holder with the most rows per seeker; ties go to the least."""
@@ -24,29 +43,22 @@ def best_overlap(
 ) -> DataFrame:
     """Give each seeker the holder that has most of its items; ties go to the least holder.
 
-    Both inputs are distinct pairs, and a seeker's items must fit into one array. The result is
-    exact for any `rare_up_to`, which only decides how an item is handled. Rare items are simply
-    joined. A holder that shares no rare item with a seeker can win only on common ones, and who is
-    best on those is worked out once per distinct set of common items, not once per seeker. That
-    leaves a few candidates per seeker, whose common items are then looked up.
+    Both inputs are distinct pairs, and a seeker's items must fit into one array. A holder that
+    shares no rare item with a seeker can win only on common ones, so the candidates are those
+    that share one, and the best holder for the seeker's set of common items.
     """
     held = materialise(held)
-    common_items = held.groupBy(item).count().where(F.col("count") > rare_up_to).select(item)
+    common_items = _frequent(held, item, rare_up_to)
     if common_items.isEmpty():
         return _best(salted_join(wanted, held, [item]), seeker, holder)
 
     wanted = materialise(wanted)
     rare_overlaps = salted_join(wanted, salted_join(held, common_items, [item], "left_anti"), [item])
     wanted_common = salted_join(wanted, common_items, [item], "left_semi")
-    item_sets = (
-        wanted_common.groupBy(seeker)
-        .agg(F.sort_array(F.collect_list(item)).alias("items"))
-        .withColumn("item_set", fingerprint("items"))
-    )
-    set_members = item_sets.select("item_set", F.explode("items").alias(item)).distinct()
-    best_per_set = _best(salted_join(held, set_members, [item]), "item_set", holder)
+    seeker_sets, set_items = _distinct_sets(wanted_common, seeker, item)
+    best_per_set = _best(salted_join(held, set_items, [item]), "set_id", holder)
     candidates = (
-        salted_join(item_sets.drop("items"), best_per_set, ["item_set"])
+        salted_join(seeker_sets, best_per_set, ["set_id"])
         .select(seeker, holder)
         .union(rare_overlaps.select(seeker, holder))
         .distinct()
@@ -54,3 +66,53 @@ def best_overlap(
     to_look_up = materialise(candidates.join(wanted_common, seeker))
     common_overlaps = salted_join(to_look_up, held, [holder, item], "left_semi")
     return _best(rare_overlaps.unionByName(common_overlaps), seeker, holder)
+
+
+def _item_states(links: DataFrame, owner: str) -> DataFrame:
+    return links.groupBy(owner, "item").agg(F.bool_or(~F.col("gives")).alias("needed"), F.bool_or("gives").alias("given"))
+
+
+def unmet_needs(members: DataFrame, links: DataFrame, group: str, narrow_up_to: int = NARROW_MEMBER_LINKS) -> DataFrame:
+    """Count the items that a group's nodes need (`needed`) and none of them gives (`unmet`, least `first_unmet`).
+
+    `members` has distinct pairs of group and `node`, and a group's nodes must fit into one array.
+    `links` has `node`, `item` and `gives`. Groups without links are not returned.
+
+    A group starts from the totals of its set of broad nodes. Each item of its narrow nodes then
+    corrects them, and enough of the set's least unmet items are looked at to outlast those.
+    """
+    is_unmet = F.col("needed") & ~F.col("given")
+    counts = (F.count_if("needed").alias("needed"), F.count_if(is_unmet).alias("unmet"))
+    first_unmet = F.min(F.when(is_unmet, F.col("item"))).alias("first_unmet")
+    broad = _frequent(links, "node", narrow_up_to)
+    if broad.isEmpty():
+        return _item_states(salted_join(members, links, ["node"]), group).groupBy(group).agg(*counts, first_unmet)
+
+    narrow_links = salted_join(links, broad, ["node"], "left_anti")
+    own = materialise(_item_states(salted_join(members, narrow_links, ["node"]), group))
+    group_sets, set_nodes = _distinct_sets(salted_join(members, broad, ["node"], "left_semi"), group, "node")
+    shared = materialise(_item_states(salted_join(links, set_nodes, ["node"]), "set_id"))
+
+    gifts = group_sets.join(own.where("given").groupBy(group).count(), group, "left").fillna(0, ["count"])
+    most_gifts = gifts.agg(F.max("count")).first()[0] or 0
+    place = F.row_number().over(Window.partitionBy("set_id").orderBy("item"))
+    least_unmet = shared.where(is_unmet).withColumn("place", place).where(F.col("place") <= most_gifts + 1)
+    places = gifts.select(group, "set_id", F.explode(F.sequence(F.lit(1), F.col("count") + 1)).alias("place"))
+    looked_at = materialise(
+        salted_join(group_sets.join(own.select(group, "item"), group), shared, ["set_id", "item"])
+        .select(*own.columns)
+        .union(salted_join(places, least_unmet, ["set_id", "place"]).select(*own.columns))
+        .distinct()
+    )
+
+    together = own.union(looked_at).groupBy(group, "item").agg(*(F.max(name).alias(name) for name in ("needed", "given")))
+    whole_sets = salted_join(group_sets, shared.groupBy("set_id").agg(*counts), ["set_id"])
+    counted_twice = looked_at.groupBy(group).agg(*counts).withColumns({name: -F.col(name) for name in ("needed", "unmet")})
+    return (
+        together.groupBy(group)
+        .agg(*counts, first_unmet)
+        .unionByName(whole_sets, allowMissingColumns=True)
+        .unionByName(counted_twice, allowMissingColumns=True)
+        .groupBy(group)
+        .agg(F.sum("needed").alias("needed"), F.sum("unmet").alias("unmet"), F.min("first_unmet").alias("first_unmet"))
+    )

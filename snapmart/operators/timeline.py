@@ -1,12 +1,12 @@
 """Window functions along a key's history that never put the whole history into one task.
 
-`Window.partitionBy(key)` sorts all rows of a hot key on one core. Here a history is cut into
-clock minutes instead:
+`Window.partitionBy(key)` sorts all rows of a hot key on one core. Here a history is cut into slices
+of time instead, by default quarters of an hour:
 
-1. a window within each minute answers what the minute itself can, and sums the minute up;
-2. only the first row of each minute meets the key's other minutes and learns the rest from
-   their summaries (at most 527,040 rows per key and year, whatever the table's size);
-3. that row passes what it learnt on to the others of its minute.
+1. a window within each slice answers what the slice itself can, and sums the slice up;
+2. only the first row of each slice meets the key's other slices and learns the rest from their
+   summaries (at most 35,136 rows per key and year, whatever the table's size);
+3. that row passes what it learnt on to the others of its slice.
 
 The input is read once, but every step shuffles it, so pass fingerprints rather than payloads.
 """
@@ -15,20 +15,23 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from snapmart.functions.clock import minute_number
+from snapmart.functions.clock import slice_number
 
-_UNTIMED_MINUTE = -(2**63)
+SLICE_LENGTH = timedelta(minutes=15)
+
+_UNTIMED_SLICE = -(2**63)
 
 
 @dataclass(frozen=True)
 class Lookup:
     """Something to learn from a row's neighbours in time.
 
-    `reach` reads it from the other rows of a window, and applies just as well to whole minutes
+    `reach` reads it from the other rows of a window, and applies just as well to whole slices
     once `summarise` has reduced each to one value. `merge` joins both answers, the nearer first.
     """
 
@@ -36,7 +39,7 @@ class Lookup:
     reach: Callable[[Column | str, WindowSpec], Column]
     summarise: Callable[[Column | str], Column]
     merge: Callable[[Column, Column], Column] = F.coalesce
-    concerns_whole_minute: bool = True
+    concerns_whole_slice: bool = True
 
 
 def _earlier(window: WindowSpec) -> WindowSpec:
@@ -57,7 +60,7 @@ def _last_known(value: Column | str) -> Column:
 
 def previous(value: Column | str) -> Lookup:
     """The value in the row before. It must not be null; wrap it in a struct if it may be."""
-    return Lookup(value, lambda column, window: F.lag(column).over(window), F.last, concerns_whole_minute=False)
+    return Lookup(value, lambda column, window: F.lag(column).over(window), F.last, concerns_whole_slice=False)
 
 
 def following(value: Column | str) -> Lookup:
@@ -87,29 +90,34 @@ def total_after(value: Column | str) -> Lookup:
 
 
 def along_timeline(
-    rows: DataFrame, keys: Sequence[str], moment: str, ties: Sequence[Column | str] = (), **lookups: Lookup
+    rows: DataFrame,
+    keys: Sequence[str],
+    moment: str,
+    ties: Sequence[Column | str] = (),
+    slice_length: timedelta = SLICE_LENGTH,
+    **lookups: Lookup,
 ) -> DataFrame:
     """Add one column per lookup, ordering each key's rows by `moment` (null first), then by `ties`."""
     is_first = F.col("_is_first")
-    same_minute = Window.partitionBy(*keys, "_minute")
-    in_minute = same_minute.orderBy(moment, *ties)
-    between_minutes = Window.partitionBy(*keys, "_own_minute").orderBy("_minute")
+    same_slice = Window.partitionBy(*keys, "_slice")
+    in_slice = same_slice.orderBy(moment, *ties)
+    between_slices = Window.partitionBy(*keys, "_own_slice").orderBy("_slice")
 
-    near = {"_is_first": F.row_number().over(in_minute) == 1}
+    near = {"_is_first": F.row_number().over(in_slice) == 1}
     far, answers = {}, {}
     for name, lookup in lookups.items():
-        near[f"_near_{name}"] = lookup.reach(lookup.value, in_minute)
-        near[f"_summary_{name}"] = lookup.summarise(lookup.value).over(_whole(in_minute))
-        far[f"_far_{name}"] = F.when(is_first, lookup.reach(f"_summary_{name}", between_minutes))
+        near[f"_near_{name}"] = lookup.reach(lookup.value, in_slice)
+        near[f"_summary_{name}"] = lookup.summarise(lookup.value).over(_whole(in_slice))
+        far[f"_far_{name}"] = F.when(is_first, lookup.reach(f"_summary_{name}", between_slices))
         learnt = F.col(f"_far_{name}")
-        if lookup.concerns_whole_minute:
-            learnt = _last_known(learnt).over(same_minute)
+        if lookup.concerns_whole_slice:
+            learnt = _last_known(learnt).over(same_slice)
         answers[name] = lookup.merge(F.col(f"_near_{name}"), learnt)
 
     return (
-        rows.withColumn("_minute", F.coalesce(minute_number(F.col(moment)), F.lit(_UNTIMED_MINUTE)))
+        rows.withColumn("_slice", F.coalesce(slice_number(F.col(moment), slice_length), F.lit(_UNTIMED_SLICE)))
         .withColumns(near)
-        .withColumn("_own_minute", F.when(~is_first, F.col("_minute")))
+        .withColumn("_own_slice", F.when(~is_first, F.col("_slice")))
         .withColumns(far)
         .select(*rows.columns, *(answer.alias(name) for name, answer in answers.items()))
     )

@@ -41,7 +41,8 @@ def _gaps_in_intake(spark: SparkSession, folder: str, programme_plans: DataFrame
 
 def markup_gap_count(spark: SparkSession, folder: str, intake: str = INTAKE) -> DataFrame:
     """Count the disciplines in the intake's plans whose prerequisites or outcomes aren't filled in."""
-    gaps = _gaps_in_intake(spark, folder, build_programme_plans(read_table(spark, folder, PLAN_LOG)), intake)
+    programme_plans = materialise(build_programme_plans(read_table(spark, folder, PLAN_LOG)))
+    gaps = _gaps_in_intake(spark, folder, programme_plans, intake)
     return gaps.agg(F.count_distinct("discipline_code").alias("disciplines"))
 
 

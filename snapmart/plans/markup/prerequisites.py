@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snapmart.concurrency import side_by_side
 from snapmart.functions.json_text import integer
 from snapmart.operators.graph import unlock_steps
 from snapmart.operators.joins import salted_join
+from snapmart.operators.overlap import unmet_needs
 from snapmart.operators.unnest import unnest
 from snapmart.sources.logs import plan_programmes, read_latest
 from snapmart.sources.scratch import materialise
@@ -15,45 +17,30 @@ from snapmart.sources.warehouse import read_table
 from snapmart.tables import MARKUP, PLAN_LOG
 
 
-def programme_topics(markup: DataFrame) -> DataFrame:
-    """Give the distinct topics that each programme `teaches` or, where that is false, needs.
-
-    Every programme with markup also has exactly one row where both `topic` and `teaches` are null.
-    """
-    lists = F.stack(F.lit(3), F.lit(False), "prerequisites", F.lit(True), "outcomes").alias("teaches", "topics")
-    listed = markup.where(F.col("id").isNotNull()).select(F.col("id").alias("wp_id"), lists)
-    return (
-        unnest(listed, "topics", ["id"], keep_empty=True)
-        .select("wp_id", integer(F.col("element.id")).alias("topic"), "teaches")
-        .where(F.col("topic").isNotNull() | F.col("teaches").isNull())
-        .distinct()
-    )
+def topic_links(markup: DataFrame) -> DataFrame:
+    """Link each programme (`node`) to each distinct topic (`item`) that it teaches (`gives`) or else needs."""
+    lists = F.stack(F.lit(2), F.lit(False), "prerequisites", F.lit(True), "outcomes").alias("gives", "topics")
+    topics = unnest(markup.select(F.col("id").alias("node"), lists), "topics", ["id"])
+    return topics.select("node", integer(F.col("element.id")).alias("item"), "gives").dropna().distinct()
 
 
 def plan_prerequisite_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Count for each current plan the topics that its programmes need and none of them teaches."""
-    listings = plan_programmes(read_latest(spark, folder, PLAN_LOG), keep_empty=True).select("plan_id", "wp_id")
-    topics = programme_topics(read_table(spark, folder, MARKUP)).withColumn("marked", F.lit(True))
-    # With or without markup, each programme of a plan joins to exactly one row that has no topic.
-    is_programme = F.col("wp_id").isNotNull() & F.col("topic").isNull()
-    is_untaught = F.col("needed") & ~F.col("taught")
+    markup = read_table(spark, folder, MARKUP)
+    listings = plan_programmes(read_latest(spark, folder, PLAN_LOG), keep_empty=True)
+    members, links = side_by_side(
+        spark,
+        lambda: materialise(listings.select("plan_id", F.col("wp_id").alias("node")).distinct()),
+        lambda: materialise(topic_links(markup)),
+    )
+    marked = markup.select(F.col("id").alias("node"), F.lit(True).alias("marked")).distinct()
     return (
-        salted_join(listings.distinct(), topics, ["wp_id"], "left")
-        .groupBy("plan_id", "topic")
-        .agg(
-            F.count_if(is_programme).alias("programmes"),
-            F.count_if(is_programme & F.col("marked").isNull()).alias("unmarked"),
-            F.bool_or(~F.col("teaches")).alias("needed"),
-            F.bool_or("teaches").alias("taught"),
-        )
+        salted_join(members, marked, ["node"], "left")
         .groupBy("plan_id")
-        .agg(
-            F.sum("programmes").alias("programmes"),
-            F.sum("unmarked").alias("unmarked"),
-            F.count_if("needed").alias("needed"),
-            F.count_if(is_untaught).alias("untaught"),
-            F.min(F.when(is_untaught, F.col("topic"))).alias("first_untaught"),
-        )
+        .agg(F.count("node").alias("programmes"), (F.count("node") - F.count("marked")).alias("unmarked"))
+        .join(unmet_needs(members, links, "plan_id"), "plan_id", "left")
+        .fillna(0, ["needed", "unmet"])
+        .withColumnsRenamed({"unmet": "untaught", "first_unmet": "first_untaught"})
     )
 
 
@@ -62,21 +49,19 @@ def prerequisite_depth(spark: SparkSession, folder: str) -> DataFrame:
 
     A needed topic that nobody teaches is counted as `untaught` and doesn't hold a programme back.
     """
-    topics = programme_topics(read_table(spark, folder, MARKUP))
-    taught = topics.groupBy("topic").agg(F.bool_or("teaches").alias("taught"))
-    topics = materialise(salted_join(topics, taught, ["topic"], "left"))
-    links = topics.where("taught").select("wp_id", "topic", "teaches").toDF("node", "item", "gives")
-    steps = unlock_steps(links).withColumnRenamed("item", "topic")
+    markup = read_table(spark, folder, MARKUP)
+    links = materialise(topic_links(markup))
+    taught = links.where("gives").select("item", F.lit(True).alias("taught")).distinct()
+    topics = taught.join(unlock_steps(salted_join(links, taught, ["item"], "left_semi")), "item", "left")
 
-    is_need = ~F.col("teaches")
-    is_blocked = F.count_if(is_need & F.col("taught") & F.col("step").isNull()) > 0
-    last_need_met = F.coalesce(F.max(F.when(is_need, F.col("step"))), F.lit(0))
+    is_open = F.count("taught") == F.count("step")
     return (
-        salted_join(topics, steps, ["topic"], "left")
-        .groupBy("wp_id")
+        salted_join(links.where(~F.col("gives")), topics, ["item"], "left")
+        .unionByName(markup.select(F.col("id").alias("node")).dropna(), allowMissingColumns=True)
+        .groupBy(F.col("node").alias("wp_id"))
         .agg(
-            F.when(~is_blocked, last_need_met + 1).alias("step"),
-            F.count_if(is_need).alias("needs"),
-            F.count_if(is_need & ~F.col("taught")).alias("untaught"),
+            F.when(is_open, F.coalesce(F.max("step"), F.lit(0)) + 1).alias("step"),
+            F.count("item").alias("needs"),
+            (F.count("item") - F.count("taught")).alias("untaught"),
         )
     )

@@ -15,6 +15,7 @@ from snapmart.operators.latest import latest_per_key
 from snapmart.plans.detail.builders import build_programme_editors
 from snapmart.plans.marts.counting import REPORT_YEARS, listings_by_level
 from snapmart.sources.logs import detail_levels, plan_programmes, programme_states, read_latest, unit_programmes
+from snapmart.sources.scratch import materialise
 from snapmart.sources.warehouse import read_table
 from snapmart.tables import DETAIL_LOG, PLAN_LOG, UNIT_LOG
 
@@ -81,5 +82,5 @@ def study_field_share_trend(spark: SparkSession, folder: str) -> DataFrame:
 def editor_share_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Give the trend of each editor over all the programmes that they ever served."""
     counts = _as_counts(programme_states(read_table(spark, folder, PLAN_LOG)), "wp_id")
-    assignments = build_programme_editors(read_table(spark, folder, UNIT_LOG))
+    assignments = materialise(build_programme_editors(read_table(spark, folder, UNIT_LOG)))
     return _accumulate(salted_join(assignments, counts, ["wp_id"]), "editor_id")

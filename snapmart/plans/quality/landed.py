@@ -126,18 +126,19 @@ def snapshot_origin_diff(spark: SparkSession, folder: str) -> DataFrame:
     `left_only` and `right_only`; `one_sided` means that the other side lacks the id altogether.
     """
     pages = read_table(spark, folder, LANDED_PAGES)
-    latest = read_latest(spark, folder, PLAN_LOG)
-    stored = materialise(latest.select("id", stored_fingerprint(PLAN_LOG).alias("stored")))
-    landed = PLAN_FEED.records(pages).where(F.col("reason").isNull()).groupBy("run_date", "id", "fingerprint").count()
-    compared = salted_join(landed, stored, ["id"], "left").select(
-        "run_date", "id", "count", F.when(F.col("fingerprint") == F.col("stored"), F.col("count")).alias("matching")
-    )
-    expected = stored.select(_every_night(pages), "id", F.lit(1).alias("is_stored"))
+    stored = read_latest(spark, folder, PLAN_LOG).select("id", stored_fingerprint(PLAN_LOG).alias("fingerprint"))
+    landed = PLAN_FEED.records(pages).where(F.col("reason").isNull())
     plans = (
-        compared.unionByName(expected, allowMissingColumns=True)
-        .fillna(0)
+        stored.select(_every_night(pages), "id", "fingerprint", F.lit(1).alias("is_stored"))
+        .union(landed.select("run_date", "id", "fingerprint", F.lit(0)))
+        .groupBy("run_date", "id", "fingerprint")
+        .agg(F.count_if(F.col("is_stored") == 0).alias("landed"), F.max("is_stored").alias("is_stored"))
         .groupBy("run_date", "id")
-        .agg(F.sum("count").alias("landed"), F.sum("matching").alias("matching"), F.max("is_stored").alias("is_stored"))
+        .agg(
+            F.sum("landed").alias("landed"),
+            F.sum(F.col("landed") * F.col("is_stored")).alias("matching"),
+            F.max("is_stored").alias("is_stored"),
+        )
     )
     origins = {
         "both": (F.col("matching"), F.lit(False)),

@@ -42,8 +42,8 @@ def _with_content(versions: DataFrame) -> DataFrame:
 def without_respellings(plan_log: DataFrame) -> DataFrame:
     """Keep the rows that differ in content from the row before, each with the number it `absorbed`.
 
-    Exact copies are counted before anything is sorted. A kept row then absorbs the difference
-    between the rows that remain from it onwards and those that remain from the next kept row.
+    Exact copies are counted before anything is sorted. A kept row absorbs its own copies and all
+    later rows, less those that remain from the next kept row on.
     """
     versions = greatest_per_key(
         plan_log.withColumn("row", fingerprint(*PLAN_LOG.columns)), ["row"], copies=F.count("*")
@@ -57,11 +57,13 @@ def without_respellings(plan_log: DataFrame) -> DataFrame:
         later=total_after("copies"),
     )
     kept = in_order.where(~F.col("content").eqNullSafe(F.col("before"))).select(
-        "row", "id", "update_ts", (F.col("copies") + F.col("later")).alias("remaining")
+        "row", "id", "update_ts", "later", (F.col("copies") + F.col("later")).alias("remaining")
+    )
+    spans = along_timeline(kept, ["id"], "update_ts", ties=[F.desc("later")], beyond=following("remaining"))
+    absorbed = F.col("copies") - 1 + F.col("later") - F.coalesce("beyond", F.lit(0))
+    return versions.join(spans.select("row", "later", "beyond"), "row").select(
+        *plan_log.columns, absorbed.alias("absorbed")
     )
-    spans = along_timeline(kept, ["id"], "update_ts", ties=[F.desc("remaining")], beyond=following("remaining"))
-    absorbed = F.col("remaining") - F.coalesce("beyond", F.lit(0)) - 1
-    return versions.join(spans.select("row", absorbed.alias("absorbed")), "row").select(*plan_log.columns, "absorbed")
 
 
 def compact(warehouse: Warehouse) -> DataFrame:

@@ -1,15 +1,18 @@
-"""Taking stock of a landing folder: `<landing>/run_date=YYYY-MM-DD/`, one page answer per line."""
+"""Answers that a fetcher has saved as JSON files, in a `run_date=YYYY-MM-DD` folder per night."""
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snapmart.functions.clock import utc_clock
 from snapmart.functions.json_text import WHITE_SPACE, integer
 from snapmart.sources.answers import body_problem, page_outlines
 from snapmart.sources.quarantine import quarantine_table, rejects
 from snapmart.sources.warehouse import Warehouse
-from snapmart.tables import LANDED_PAGES, Table
+from snapmart.tables import LANDED_DETAILS, LANDED_PAGES, LANDED_UNITS, Table
 
 LANDING_SUMMARY = Table(
     "landing_summary",
@@ -24,8 +27,33 @@ LANDING_SUMMARY = Table(
 )
 
 
+def read_answer_files(spark: SparkSession, folder: str, table: Table, night: date) -> DataFrame:
+    """Read a night's files that each hold one answer, as rows of a landed table.
+
+    Folder names give what was asked for, as in `run_date=2023-10-01/crawl_id=1/page_no=3/answer.json`.
+    A file's time of modification stands for the time of the request, and a hash of its path for its id.
+    """
+    from_file = {
+        "fetch_id": F.xxhash64("_metadata.file_path"),
+        "fetched_utc": utc_clock(F.col("_metadata.file_modification_time")),
+        "body": F.col("value"),
+    }
+    asked_for = (f"{name} {kind}" for name, kind in table.columns.items() if name not in from_file)
+    reader = spark.read.schema(", ".join(["value string", *asked_for])).option("basePath", folder)
+    return table.conform(reader.text(f"{folder}/run_date={night}", wholetext=True).withColumns(from_file))
+
+
+def import_answers(warehouse: Warehouse, landing: str, night: date) -> None:
+    """Append a finished night's files under `<landing>/<table name>/` to the three landed tables, once."""
+    if warehouse.has_finished("import_answers", night.isoformat()):
+        return
+    with warehouse.job("import_answers", night.isoformat()) as job:
+        for table in (LANDED_PAGES, LANDED_UNITS, LANDED_DETAILS):
+            job.append(table, read_answer_files(warehouse.spark, f"{landing}/{table.name}", table, night))
+
+
 def read_page_documents(spark: SparkSession, landing: str) -> DataFrame:
-    """Give a row per document: `run_date` from its folder, `body`, and `results` under their declared schema.
+    """Give a row per line of page files: `run_date` from its folder, `body`, and `results` under their declared schema.
 
     The lines are read as text and parsed afterwards. Spark's JSON source would drop the document
     `[]` and turn any other top-level array into several rows, so documents couldn't be counted.

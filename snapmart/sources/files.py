@@ -14,6 +14,11 @@ def hadoop_path(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = hadoop_path(spark, path)
+    return file_system.exists(location)
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """Return a file's text, or None if there is no such file."""
     file_system, location = hadoop_path(spark, path)

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 import logging
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from concurrent.futures import Executor, Future, ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager, suppress
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from snapmart.concurrency import submit
 from snapmart.operators.constraints import check_constraints
-from snapmart.sources.files import create_text, read_text
+from snapmart.sources.files import create_text, exists, read_text
 from snapmart.sources.scratch import cached, scratch_folder
 from snapmart.tables import Table
 
@@ -49,6 +50,16 @@ class JobRecord:
     writes: Sequence[Write]
 
 
+def _folders_in_use(records: Sequence[JobRecord]) -> dict[str, list[str]]:
+    by_table = defaultdict(list)
+    for record in records:
+        for write in record.writes:
+            if write.replaces:
+                by_table[write.table].clear()
+            by_table[write.table].append(write.folder)
+    return by_table
+
+
 class Warehouse:
     """Reads the published tables under `root` and runs jobs that change them.
 
@@ -76,12 +87,14 @@ class Warehouse:
 
     def folders(self, table: Table, since: int = 0) -> list[str]:
         """List the folders that make up a table, leaving out those of the first `since` records."""
-        folders: list[str] = []
-        for record in self.records()[since:]:
-            for write in record.writes:
-                if write.table == table.name:
-                    folders = [*([] if write.replaces else folders), f"{self.root}/{write.folder}"]
-        return folders
+        return [f"{self.root}/{folder}" for folder in _folders_in_use(self.records()[since:])[table.name]]
+
+    def superseded_folders(self) -> list[str]:
+        """List the folders that replacements have left behind. Delete them once no reader can be using them."""
+        records = self.records()
+        in_use = {folder for folders in _folders_in_use(records).values() for folder in folders}
+        written = (write.folder for record in records for write in record.writes)
+        return [f"{self.root}/{folder}" for folder in written if folder not in in_use]
 
     def holds(self, table: Table) -> bool:
         return bool(self.folders(table))
@@ -172,10 +185,16 @@ class Job:
         return self._writes[write]
 
 
-def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """Read a table under its declared schema from a warehouse, or from `<folder>/<name>.parquet`."""
-    paths = Warehouse(spark, folder).folders(table) or [f"{folder.rstrip('/')}/{table.name}.parquet"]
-    return spark.read.schema(table.schema).parquet(*paths)
+def read_table(spark: SparkSession, folder: str, table: Table, *, missing_ok: bool = False) -> DataFrame:
+    """Read a table under its declared schema from a warehouse, or from `<folder>/<name>.parquet`.
+
+    A table that is in neither place is an error, or with `missing_ok` empty.
+    """
+    warehouse = Warehouse(spark, folder)
+    plain = f"{warehouse.root}/{table.name}.parquet"
+    if warehouse.holds(table) or (missing_ok and not exists(spark, plain)):
+        return warehouse.read(table)
+    return spark.read.schema(table.schema).parquet(plain)
 
 
 def publish_table(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:

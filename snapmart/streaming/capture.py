@@ -7,6 +7,8 @@ batches makes no difference.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -22,6 +24,9 @@ from snapmart.streaming.runner import arriving, start_stream
 from snapmart.streaming.upserts import UpsertTable
 from snapmart.tables import LANDED_PAGES, PLAN_LOG, Table
 
+# A batch spans minutes or hours where a log spans years, so its time is cut finer.
+_SLICE_LENGTH = timedelta(seconds=5)
+
 _ARRIVAL = {"fetched_utc": "timestamp_ntz", "fetch_id": "bigint", "position": "int"}
 
 LAST_RECORDS = UpsertTable(
@@ -35,7 +40,9 @@ def _capture_batch(job: Job, pages: DataFrame) -> None:
     records = PLAN_FEED.screen(job, job.share(PLAN_FEED.records(pages)))
     outline = LAST_RECORDS.table.conform(records)
     last_records = LAST_RECORDS.upsert(job, greatest_per_key(outline, LAST_RECORDS.keys, LAST_RECORDS.order))
-    in_order = job.share(along_timeline(outline, ["id"], "fetched_utc", RECORD_ID, before=previous("fingerprint")))
+    in_order = job.share(
+        along_timeline(outline, ["id"], "fetched_utc", RECORD_ID, _SLICE_LENGTH, before=previous("fingerprint"))
+    )
 
     # Log rows have no place in the stream, so any record from it outranks them.
     in_log = read_fingerprints(job.warehouse, PLAN_LOG)

@@ -80,11 +80,12 @@ def sql_rows(statement, folder):
     return _tuples(run_sql(statement, folder))
 
 
-def assert_matches_sql(result, statement, folder):
+def assert_matches_sql(result, statement, folder, may_be_empty=False):
     actual, expected = result.toArrow(), run_sql(statement, folder)
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types
     assert_same_rows(_tuples(actual), _tuples(expected))
+    assert may_be_empty or expected.num_rows, "the tables give this statement nothing to return"
 
 
 @contextmanager

@@ -1,7 +1,8 @@
 """Capture rules, quarantine and restarts. The broken answers in here are made up for the tests."""
 
 import json
-from datetime import date, datetime
+import os
+from datetime import date, datetime, timezone
 
 import pytest
 
@@ -9,10 +10,10 @@ from snapmart.plans import nightly
 from snapmart.plans.staging.audit import create_logs
 from snapmart.plans.staging.capture import DETAIL_FEED, PLAN_FEED, capture_nights, capture_plans
 from snapmart.plans.staging.compaction import compact
-from snapmart.plans.staging.landing import summarise_landing
+from snapmart.plans.staging.landing import import_answers, summarise_landing
 from snapmart.sources.quarantine import read_quarantine
 from snapmart.sources.warehouse import Warehouse
-from snapmart.tables import DETAIL_LOG, LANDED_DETAILS, LANDED_PAGES, PLAN_LOG, PROGRAMME_LOG
+from snapmart.tables import DETAIL_LOG, LANDED_DETAILS, LANDED_PAGES, PLAN_LOG, PROGRAMME_LOG, PROGRAMMES
 from tests.support.answers import Stop, StopsBeforePublishing, fetched, night, page
 from tests.support.frames import assert_same_rows, frame, rows, write_tables
 
@@ -112,3 +113,25 @@ def test_every_document_in_a_landing_folder_is_accounted_for(warehouse, tmp_path
     summary = summarise_landing(warehouse, str(tmp_path / "landing"))
     assert_same_rows(rows(summary), [(date(2023, 10, 1), 5, 4, 4, 1, 2), (date(2023, 10, 2), 1, 0, 0, 0, 0)])
     assert_same_rows(rows(read_quarantine(warehouse), "payload"), [(line,) for line in unreadable])
+
+
+def test_a_new_warehouse_fills_from_answer_files_alone(warehouse, tmp_path):
+    programme = {"id": 10, "discipline_code": "c", "title": "t"}
+    bodies = {
+        "landed_pages/{}/crawl_id=4/page_no=2": {"results": [{"id": 1, "wp_in_academic_plan": [programme]}]},
+        "landed_units/{}": [{"id": 7, "work_programs": [programme]}],
+        "landed_plan_details/{}/plan_id=1": {"id": 1, "laboriousness": 240},
+    }
+    for folder, body in bodies.items():
+        file = tmp_path / "landing" / folder.format(f"run_date={night(1)}") / "answer.json"
+        file.parent.mkdir(parents=True)
+        file.write_text(json.dumps(body, indent=2))
+        os.utime(file, (0, fetched(1).replace(tzinfo=timezone.utc).timestamp()))
+
+    for _ in range(2):
+        import_answers(warehouse, str(tmp_path / "landing"), date(2023, 10, 1))
+    nightly.refresh(warehouse, warehouse.root)
+
+    assert rows(warehouse.read(LANDED_PAGES), "crawl_id", "page_no", "fetched_utc") == [(4, 2, fetched(1))]
+    assert rows(warehouse.read(DETAIL_LOG), "id", "laboriousness") == [(1, 240)]
+    assert rows(warehouse.read(PROGRAMMES), "wp_id", "unit_id", "update_ts") == [(10, 7, fetched(1, hour=6))]

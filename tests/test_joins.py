@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from snapmart.operators.joins import many_to_many_join, not_in, salted_join
-from snapmart.operators.overlap import best_overlap
+from snapmart.operators.overlap import best_overlap, unmet_needs
 from tests.support.frames import assert_same_rows, rows, settings
 
 pytestmark = pytest.mark.usefixtures("nothing_fits_a_broadcast")
@@ -69,3 +69,25 @@ def test_best_overlap_is_exact_however_items_are_handled(spark, rare_up_to):
         for name, sets in (("seeker", wanted), ("holder", held))
     )
     assert_same_rows(rows(best_overlap(seekers, holders, "seeker", "holder", "item", rare_up_to)), expected)
+
+
+@pytest.mark.parametrize("narrow_up_to", [0, 10, 1_000])
+def test_unmet_needs_are_exact_however_nodes_are_handled(spark, narrow_up_to):
+    random = Random(6)
+    sizes = {node: 30 if node < 3 else random.randint(1, 8) for node in range(30)}
+    links = {(node, random.randrange(40), random.random() < 0.5) for node, size in sizes.items() for _ in range(size)}
+    members = {(group, random.choice([0, 1, 2] * 3 + list(sizes))) for group in range(80) for _ in range(1 + group % 9)}
+    expected = []
+    for group in range(80):
+        needed, given = (
+            {item for node, item, gives in links if gives is wanted and (group, node) in members}
+            for wanted in (False, True)
+        )
+        expected.append((group, len(needed), len(needed - given), min(needed - given, default=None)))
+    result = unmet_needs(
+        spark.createDataFrame(members, "team int, node int"),
+        spark.createDataFrame(links, "node int, item int, gives boolean"),
+        "team",
+        narrow_up_to,
+    )
+    assert_same_rows(rows(result), expected)

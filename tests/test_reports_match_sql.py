@@ -20,4 +20,4 @@ def test_on_awkward_rows_with_salted_joins(spark, awkward_folder, nothing_fits_a
 
 
 def test_on_empty_tables(spark, empty_folder, name):
-    assert_matches_sql(REPORTS[name](spark, empty_folder), STATEMENTS[name], empty_folder)
+    assert_matches_sql(REPORTS[name](spark, empty_folder), STATEMENTS[name], empty_folder, may_be_empty=True)

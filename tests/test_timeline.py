@@ -37,6 +37,7 @@ def test_lookups_equal_those_of_one_window_per_key(spark):
         ["key"],
         "moment",
         ["tie"],
+        timedelta(minutes=1),
         before=timeline.previous("tie"),
         after=timeline.following("tie"),
         known=timeline.last_known("value"),
@@ -47,7 +48,7 @@ def test_lookups_equal_those_of_one_window_per_key(spark):
 
 
 def test_one_keys_history_is_shared_out_between_tasks(spark):
-    events = spark.createDataFrame([(1, "a", at(second)) for second in range(6_000)], LOG)
+    events = spark.createDataFrame([(1, "a", at(15 * number)) for number in range(6_000)], LOG)
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         result = timeline.along_timeline(events, ["id"], "update_ts", before=timeline.previous("update_ts"))
         sizes = Counter(task for task, _ in rows(result, F.spark_partition_id(), "before"))
@@ -55,11 +56,11 @@ def test_one_keys_history_is_shared_out_between_tasks(spark):
 
 
 def test_as_of_takes_the_state_at_or_before(spark):
-    moments = spark.createDataFrame([(1, None, at(second)) for second in (0, 10, 10, 500)] + [(2, None, at(20))], LOG)
-    states = spark.createDataFrame([(1, "a", at(10)), (1, "b", at(10)), (1, "c", at(501)), (2, "d", None)], LOG)
+    moments = spark.createDataFrame([(1, None, at(second)) for second in (0, 10, 10, 999)] + [(2, None, at(20))], LOG)
+    states = spark.createDataFrame([(1, "a", at(10)), (1, "b", at(10)), (1, "c", at(1000)), (2, "d", None)], LOG)
     assert_same_rows(
         rows(timeline.as_of(moments, states, ["id"], "update_ts", "since")),
-        [(1, at(0), None, None), (1, at(10), at(10), "b"), (1, at(500), at(10), "b"), (2, at(20), None, None)],
+        [(1, at(0), None, None), (1, at(10), at(10), "b"), (1, at(999), at(10), "b"), (2, at(20), None, None)],
     )
 
 
@@ -70,10 +71,10 @@ def test_a_row_without_time_is_oldest_unless_told_otherwise(spark):
 
 
 def test_type2_history_drops_repeats_but_keeps_a_return_to_old_values(spark):
-    log = spark.createDataFrame([(1, value, at(40 * n)) for n, value in enumerate(["a", "a", None, None, "a"])], LOG)
+    log = spark.createDataFrame([(1, value, at(400 * n)) for n, value in enumerate(["a", "a", None, None, "a"])], LOG)
     assert_same_rows(
         rows(type2_history(log, "id")),
-        [(1, 1, "a", at(0), at(80), False), (1, 2, None, at(80), at(160), False), (1, 3, "a", at(160), None, True)],
+        [(1, 1, "a", at(0), at(800), False), (1, 2, None, at(800), at(1600), False), (1, 3, "a", at(1600), None, True)],
     )
 
 

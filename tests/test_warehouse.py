@@ -35,10 +35,11 @@ def test_columns_are_matched_by_name(spark, warehouse):
 def test_a_reader_keeps_the_rows_that_it_started_with(spark, warehouse):
     append(warehouse, (1, "a"))
     append(warehouse, (2, "b"))
-    reader = warehouse.read(NOTES)
+    reader, old_folders = warehouse.read(NOTES), warehouse.folders(NOTES)
     publish_table(warehouse, NOTES, frame(spark, NOTES, [(3, "c")]))
     assert_same_rows(rows(reader), [(1, "a"), (2, "b")])
     assert rows(read_table(spark, warehouse.root, NOTES)) == [(3, "c")]
+    assert warehouse.superseded_folders() == old_folders
 
 
 def test_a_job_that_stops_after_writing_leaves_no_trace(spark, warehouse):
