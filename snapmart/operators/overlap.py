@@ -7,7 +7,7 @@ out once per set, and only the other keys are joined row by row. The results are
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapmart.functions.fingerprint import fingerprint
@@ -17,8 +17,8 @@ from snapmart.sources.scratch import materialise
 # An item with more holders than this is never joined to all of them once per seeker.
 RARE_ITEM_HOLDERS = 16
 
-# A member with more links than this is never joined to all of them once per group.
-NARROW_MEMBER_LINKS = 256
+# A node with more links than this is never joined to all of them once per group.
+NARROW_NODE_LINKS = 256
 
 
 def _frequent(rows: DataFrame, key: str, more_than: int) -> DataFrame:
@@ -69,50 +69,62 @@ def best_overlap(
 
 
 def _item_states(links: DataFrame, owner: str) -> DataFrame:
-    return links.groupBy(owner, "item").agg(F.bool_or(~F.col("gives")).alias("needed"), F.bool_or("gives").alias("given"))
+    needed, given = F.bool_or(~F.col("gives")), F.bool_or("gives")
+    return links.groupBy(owner, "item").agg(needed.alias("needed"), given.alias("given"))
 
 
-def unmet_needs(members: DataFrame, links: DataFrame, group: str, narrow_up_to: int = NARROW_MEMBER_LINKS) -> DataFrame:
+def _is_unmet() -> Column:
+    return F.col("needed") & ~F.col("given")
+
+
+def _totals(item_states: DataFrame, owner: str) -> DataFrame:
+    return item_states.groupBy(owner).agg(
+        F.count_if("needed").alias("needed"),
+        F.count_if(_is_unmet()).alias("unmet"),
+        F.min(F.when(_is_unmet(), F.col("item"))).alias("first_unmet"),
+    )
+
+
+def _shared_items_that_matter(own: DataFrame, shared: DataFrame, group_sets: DataFrame, group: str) -> DataFrame:
+    """Give each group the states of its own items in its set, and the set's least unmet items.
+
+    Of those it takes one more than the group gives itself, so the least that stays unmet is among them.
+    """
+    gifts = group_sets.join(own.where("given").groupBy(group).count(), group, "left").fillna(0, ["count"])
+    most_gifts = gifts.agg(F.max("count")).first()[0] or 0
+    place = F.row_number().over(Window.partitionBy("set_id").orderBy("item"))
+    least_unmet = shared.where(_is_unmet()).withColumn("place", place).where(F.col("place") <= most_gifts + 1)
+    places = gifts.select(group, "set_id", F.explode(F.sequence(F.lit(1), F.col("count") + 1)).alias("place"))
+    by_place = salted_join(places, least_unmet, ["set_id", "place"])
+    by_item = salted_join(group_sets.join(own.select(group, "item"), group), shared, ["set_id", "item"])
+    return by_place.select(*own.columns).union(by_item.select(*own.columns)).distinct()
+
+
+def unmet_needs(members: DataFrame, links: DataFrame, group: str, narrow_up_to: int = NARROW_NODE_LINKS) -> DataFrame:
     """Count the items that a group's nodes need (`needed`) and none of them gives (`unmet`, least `first_unmet`).
 
     `members` has distinct pairs of group and `node`, and a group's nodes must fit into one array.
     `links` has `node`, `item` and `gives`. Groups without links are not returned.
 
-    A group starts from the totals of its set of broad nodes. Each item of its narrow nodes then
-    corrects them, and enough of the set's least unmet items are looked at to outlast those.
+    A group's counts are those of its set of broad nodes, with the few items that matter to the
+    group taken out and counted again together with the items of its narrow nodes.
     """
-    is_unmet = F.col("needed") & ~F.col("given")
-    counts = (F.count_if("needed").alias("needed"), F.count_if(is_unmet).alias("unmet"))
-    first_unmet = F.min(F.when(is_unmet, F.col("item"))).alias("first_unmet")
     broad = _frequent(links, "node", narrow_up_to)
     if broad.isEmpty():
-        return _item_states(salted_join(members, links, ["node"]), group).groupBy(group).agg(*counts, first_unmet)
+        return _totals(_item_states(salted_join(members, links, ["node"]), group), group)
 
     narrow_links = salted_join(links, broad, ["node"], "left_anti")
     own = materialise(_item_states(salted_join(members, narrow_links, ["node"]), group))
     group_sets, set_nodes = _distinct_sets(salted_join(members, broad, ["node"], "left_semi"), group, "node")
     shared = materialise(_item_states(salted_join(links, set_nodes, ["node"]), "set_id"))
+    relevant = materialise(_shared_items_that_matter(own, shared, group_sets, group))
 
-    gifts = group_sets.join(own.where("given").groupBy(group).count(), group, "left").fillna(0, ["count"])
-    most_gifts = gifts.agg(F.max("count")).first()[0] or 0
-    place = F.row_number().over(Window.partitionBy("set_id").orderBy("item"))
-    least_unmet = shared.where(is_unmet).withColumn("place", place).where(F.col("place") <= most_gifts + 1)
-    places = gifts.select(group, "set_id", F.explode(F.sequence(F.lit(1), F.col("count") + 1)).alias("place"))
-    looked_at = materialise(
-        salted_join(group_sets.join(own.select(group, "item"), group), shared, ["set_id", "item"])
-        .select(*own.columns)
-        .union(salted_join(places, least_unmet, ["set_id", "place"]).select(*own.columns))
-        .distinct()
-    )
-
-    together = own.union(looked_at).groupBy(group, "item").agg(*(F.max(name).alias(name) for name in ("needed", "given")))
-    whole_sets = salted_join(group_sets, shared.groupBy("set_id").agg(*counts), ["set_id"])
-    counted_twice = looked_at.groupBy(group).agg(*counts).withColumns({name: -F.col(name) for name in ("needed", "unmet")})
+    together = own.union(relevant).groupBy(group, "item").agg(F.max("needed"), F.max("given")).toDF(*own.columns)
+    whole_sets = salted_join(group_sets, _totals(shared, "set_id"), ["set_id"])
     return (
-        together.groupBy(group)
-        .agg(*counts, first_unmet)
-        .unionByName(whole_sets, allowMissingColumns=True)
-        .unionByName(counted_twice, allowMissingColumns=True)
+        _totals(together, group)
+        .union(whole_sets.select(group, "needed", "unmet", F.lit(None)))
+        .union(_totals(relevant, group).select(group, -F.col("needed"), -F.col("unmet"), F.lit(None)))
         .groupBy(group)
         .agg(F.sum("needed").alias("needed"), F.sum("unmet").alias("unmet"), F.min("first_unmet").alias("first_unmet"))
     )

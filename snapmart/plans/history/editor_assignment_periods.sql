@@ -1,5 +1,6 @@
 WITH versions AS (
-    SELECT fak_id AS unit_id, update_ts, row_number() OVER in_time AS version_no, lead(update_ts) OVER in_time AS next_ts
+    SELECT fak_id AS unit_id, update_ts,
+        row_number() OVER in_time AS version_no, lead(update_ts) OVER in_time AS next_ts
     FROM stg_su_wp
     WHERE update_ts IS NOT NULL AND json_type(TRY_CAST(wp_list AS JSON)) = 'ARRAY'
     GROUP BY fak_id, update_ts

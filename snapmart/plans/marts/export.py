@@ -7,34 +7,37 @@ from pyspark.sql import functions as F
 
 from snapmart.operators.latest import latest_per_key
 from snapmart.sources.logs import unit_editors
-from snapmart.sources.scratch import materialise, scratch_folder
+from snapmart.sources.scratch import scratch_folder
 from snapmart.sources.warehouse import read_table
 from snapmart.tables import UNIT_LOG
 
 
-def editor_documents(unit_log: DataFrame) -> DataFrame:
-    """Give each editor a `document` like `{"id":5,"units":[{"id":3,"programmes":[11,12]}]}`, and its counts.
+def nest_assignments(unit_log: DataFrame) -> DataFrame:
+    """Give each editor's `id` and their `units`, each with its `id` and their `programmes` there, all ascending.
 
     A unit's programme lists are built where its latest row already lies. Only those finished lists
-    move to the editor, so the last task holds no more than the document that it has to return.
+    move to the editor, so the last task holds no more than the document that it has to write.
     """
     assignments = unit_editors(latest_per_key(unit_log, "fak_id")).select("unit_id", "editor_id", "wp_id").dropna()
     return (
         assignments.groupBy("unit_id", "editor_id")
         .agg(F.sort_array(F.collect_set("wp_id")).alias("programmes"))
-        .groupBy("editor_id")
+        .groupBy(F.col("editor_id").alias("id"))
         .agg(F.sort_array(F.collect_list(F.struct(F.col("unit_id").alias("id"), "programmes"))).alias("units"))
-        .select(
-            "editor_id",
-            F.to_json(F.struct(F.col("editor_id").alias("id"), "units")).alias("document"),
-            F.size("units").cast("bigint").alias("units"),
-            F.size(F.array_distinct(F.flatten("units.programmes"))).cast("bigint").alias("programmes"),
-        )
     )
 
 
 def export_editor_documents(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Write each editor's document as a line of JSON files in `target`, a new folder, and list them."""
-    documents = materialise(editor_documents(read_table(spark, folder, UNIT_LOG)))
-    documents.select("document").write.text(target or scratch_folder(spark))
-    return documents
+    """Write a JSON document per editor into the new folder `target`, one per line, and list what was written.
+
+    A document looks like `{"id":5,"units":[{"id":3,"programmes":[11,12]}]}`.
+    """
+    target = target or scratch_folder(spark)
+    documents = nest_assignments(read_table(spark, folder, UNIT_LOG))
+    documents.write.json(target)
+    return spark.read.json(target, documents.schema).select(
+        F.col("id").alias("editor_id"),
+        F.to_json(F.struct("id", "units")).alias("document"),
+        F.size("units").cast("bigint").alias("units"),
+        F.size(F.array_distinct(F.flatten("units.programmes"))).cast("bigint").alias("programmes"),
+    )

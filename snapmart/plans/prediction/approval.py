@@ -118,14 +118,16 @@ def _score_fold(examples: DataFrame, fold: int) -> DataFrame:
 def held_out_quality(scores: DataFrame) -> DataFrame:
     """Sum up scores in one row of `QUALITY`. The area under the ROC curve is taken at 10,000 thresholds."""
     levels = scores.groupBy(F.floor(F.col("score") * _SCORE_LEVELS).alias("level")).agg(
-        F.count_if("approved").alias("hits"), F.count_if(~F.col("approved")).alias("misses"), F.sum("score").alias("sum")
+        F.count_if("approved").alias("hits"),
+        F.count_if(~F.col("approved")).alias("misses"),
+        F.sum("score").alias("scores"),
     )
     programmes = F.sum("hits") + F.sum("misses")
     outranked = F.sum(F.col("hits") * (F.col("misses_so_far") - F.col("misses") / 2))
     return levels.withColumn("misses_so_far", F.sum("misses").over(Window.orderBy("level"))).agg(
         F.coalesce(programmes, F.lit(0)).alias("programmes"),
         F.try_divide(F.sum("hits"), programmes).alias("approved_share"),
-        F.try_divide(F.sum("sum"), programmes).alias("mean_score"),
+        F.try_divide(F.sum("scores"), programmes).alias("mean_score"),
         F.try_divide(outranked, F.sum("hits").cast("double") * F.sum("misses")).alias("area_under_roc"),
     )
 

@@ -1,5 +1,6 @@
 WITH stored AS (
-    SELECT *, unnest((SELECT list(DISTINCT run_date) FROM landed_pages)) AS run_date FROM respelled_plans WHERE is_latest
+    SELECT *, unnest((SELECT list(DISTINCT run_date) FROM landed_pages)) AS run_date
+    FROM respelled_plans WHERE is_latest
 ),
 landed AS (SELECT * FROM page_records WHERE id IS NOT NULL),
 merged AS (

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapmart.functions.clock import utc_clock
@@ -27,20 +27,23 @@ LANDING_SUMMARY = Table(
 )
 
 
-def read_answer_files(spark: SparkSession, folder: str, table: Table, night: date) -> DataFrame:
-    """Read a night's files that each hold one answer, as rows of a landed table.
+def _from_folder_name(column: str) -> Column:
+    return F.regexp_extract("_metadata.file_path", f".*/{column}=([^/]*)/", 1)
+
+
+def read_answer_files(spark: SparkSession, folder: str, table: Table) -> DataFrame:
+    """Read files that each hold one answer, as rows of a landed table.
 
     Folder names give what was asked for, as in `run_date=2023-10-01/crawl_id=1/page_no=3/answer.json`.
     A file's time of modification stands for the time of the request, and a hash of its path for its id.
     """
-    from_file = {
+    columns = {
+        **{name: _from_folder_name(name) for name in table.columns},
         "fetch_id": F.xxhash64("_metadata.file_path"),
         "fetched_utc": utc_clock(F.col("_metadata.file_modification_time")),
         "body": F.col("value"),
     }
-    asked_for = (f"{name} {kind}" for name, kind in table.columns.items() if name not in from_file)
-    reader = spark.read.schema(", ".join(["value string", *asked_for])).option("basePath", folder)
-    return table.conform(reader.text(f"{folder}/run_date={night}", wholetext=True).withColumns(from_file))
+    return table.conform(spark.read.text(folder, wholetext=True, recursiveFileLookup=True).withColumns(columns))
 
 
 def import_answers(warehouse: Warehouse, landing: str, night: date) -> None:
@@ -49,7 +52,7 @@ def import_answers(warehouse: Warehouse, landing: str, night: date) -> None:
         return
     with warehouse.job("import_answers", night.isoformat()) as job:
         for table in (LANDED_PAGES, LANDED_UNITS, LANDED_DETAILS):
-            job.append(table, read_answer_files(warehouse.spark, f"{landing}/{table.name}", table, night))
+            job.append(table, read_answer_files(warehouse.spark, f"{landing}/{table.name}/run_date={night}", table))
 
 
 def read_page_documents(spark: SparkSession, landing: str) -> DataFrame:
@@ -58,7 +61,9 @@ def read_page_documents(spark: SparkSession, landing: str) -> DataFrame:
     The lines are read as text and parsed afterwards. Spark's JSON source would drop the document
     `[]` and turn any other top-level array into several rows, so documents couldn't be counted.
     """
-    lines = spark.read.schema("value string, run_date date").text(landing).withColumnRenamed("value", "body")
+    lines = spark.read.text(landing, recursiveFileLookup=True).select(
+        _from_folder_name("run_date").cast("date").alias("run_date"), F.col("value").alias("body")
+    )
     documents = lines.where(F.ltrim("body", F.lit(WHITE_SPACE)) != "")
     return page_outlines(documents, ["id", "wp_in_academic_plan.id"])
 

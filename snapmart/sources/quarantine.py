@@ -50,10 +50,11 @@ def rejects(
 
 def read_quarantine(warehouse: Warehouse) -> DataFrame:
     """Read what all jobs have set aside, with the name of the `job`."""
-    jobs = {
-        record.job
-        for record in warehouse.records()
-        if any(write.table == quarantine_table(record.job).name for write in record.writes)
-    }
-    tables = (warehouse.read(quarantine_table(job)).select(F.lit(job).alias("job"), "*") for job in sorted(jobs) or [""])
-    return reduce(DataFrame.unionByName, tables)
+    jobs = {record.job for record in warehouse.records()}
+    tables = (
+        warehouse.read(quarantine_table(job)).withColumn("job", F.lit(job))
+        for job in sorted(jobs)
+        if warehouse.holds(quarantine_table(job))
+    )
+    nothing = Table("quarantine", {"job": "string", **_COLUMNS}).empty(warehouse.spark)
+    return reduce(DataFrame.unionByName, tables, nothing)

@@ -101,7 +101,8 @@ class Warehouse:
 
     def read(self, table: Table, since: int = 0) -> DataFrame:
         """Read a table as it stands now; later jobs don't change the result. Unwritten tables are empty."""
-        return self.spark.read.schema(table.schema).parquet(*self.folders(table, since))
+        folders = self.folders(table, since)
+        return self.spark.read.schema(table.schema).parquet(*folders) if folders else table.empty(self.spark)
 
     def create(self, table: Table, rows: DataFrame) -> None:
         """Start a table from existing rows, unless the warehouse holds it already."""

@@ -30,7 +30,13 @@ FETCHES = Table("stream_fetches", {**_KEYS, "fetched_utc": "timestamp_ntz", "is_
 MATCHES = UpsertTable(
     Table(
         "stream_detail_matches",
-        {**_KEYS, "listed_utc": "timestamp_ntz", "matches": "bigint", "detail_utc": "timestamp_ntz", "fetches": "bigint"},
+        {
+            **_KEYS,
+            "listed_utc": "timestamp_ntz",
+            "matches": "bigint",
+            "detail_utc": "timestamp_ntz",
+            "fetches": "bigint",
+        },
     ),
     keys=tuple(_KEYS),
     order=("fetches",),

@@ -55,7 +55,8 @@ def start_hourly_versions(warehouse: Warehouse, inbox: str, every: str | None =
     facts = (
         arriving(warehouse.spark, inbox, PLAN_LOG)
         .where(moment.isNotNull())
-        .select("id", hour_start(moment).alias("window_start"), F.explode(F.array(moment, F.lit(None))).alias("version"))
+        .withColumn("version", F.explode(F.array(moment, F.lit(None))))
+        .select("id", hour_start(moment).alias("window_start"), "version")
     )
     counts = (
         facts.dropDuplicates()

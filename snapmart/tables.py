@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 @dataclass(frozen=True)
@@ -34,6 +34,11 @@ class Table:
         """Return the same table with columns appended or retyped."""
         return replace(self, columns={**self.columns, **columns})
 
+    def empty(self, spark: SparkSession) -> DataFrame:
+        """Return the declared columns without rows, in a form that Catalyst can drop from a plan."""
+        nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in self.columns.items())
+        return spark.range(0).where("false").selectExpr(*nulls)
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """Pick the declared columns by name, in the declared order and types."""
         return rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.columns.items()))

@@ -57,8 +57,8 @@ def test_bad_bodies_and_records_are_kept_with_a_reason(spark, warehouse):
 
 
 def test_details_get_minus_one_for_missing_values_but_not_for_junk(spark, warehouse):
-    documents = [{"id": 1, "on_check": None}, {"id": 2, "laboriousness": "240 cr."}, {"id": 3, "on_check": "x" * 21}, {}]
-    answers = [(number, date(2023, 10, 1), 1, fetched(1), json.dumps(body)) for number, body in enumerate(documents)]
+    bodies = [{"id": 1, "on_check": None}, {"id": 2, "laboriousness": "240 cr."}, {"id": 3, "on_check": "x" * 21}, {}]
+    answers = [(number, date(2023, 10, 1), 1, fetched(1), json.dumps(body)) for number, body in enumerate(bodies)]
     capture_nights(warehouse, DETAIL_FEED, frame(spark, LANDED_DETAILS, answers))
     assert rows(warehouse.read(DETAIL_LOG)) == [(1, -1, "-1", -1, "-1", fetched(1, hour=6))]
     assert_same_rows(
