@@ -13,20 +13,22 @@ from pyspark.sql import DataFrame
 from snapmart.catalogue import REPORTS
 from snapmart.functions.clock import GRAINS
 from snapmart.plans import nightly
-from snapmart.plans.marts.dashboard import CARDS
+from snapmart.plans.history.intervals import rebuild_histories
+from snapmart.plans.marts.current import publish_marts
 from snapmart.plans.staging.compaction import compact
 from snapmart.plans.staging.landing import import_answers, summarise_landing
 from snapmart.session import get_session
-from snapmart.sources.quarantine import read_quarantine
 from snapmart.sources.warehouse import Warehouse
 from snapmart.streaming.capture import start_plan_capture
 from snapmart.streaming.detail_matches import start_detail_matching
 from snapmart.streaming.editors import start_editor_upsert
-from snapmart.streaming.plan_versions import start_current_programmes, start_hourly_versions
+from snapmart.streaming.hourly import start_hourly_versions
+from snapmart.streaming.programmes import start_current_programmes
 from snapmart.streaming.share_trend import start_share_trend
-from snapmart.tables import LOGS
+from snapmart.views import create_views
 
 NIGHTLY_STEPS = {"capture": nightly.capture, "load": nightly.load, "refresh": nightly.refresh}
+WAREHOUSE_JOBS = {"marts": publish_marts, "histories": rebuild_histories, "compact": compact}
 STREAMS = {
     "stream-plans": start_plan_capture,
     "stream-editors": start_editor_upsert,
@@ -67,9 +69,7 @@ def _run_report(args: argparse.Namespace) -> None:
 
 def _run_sql(args: argparse.Namespace) -> None:
     warehouse = _warehouse(args)
-    for table in (*LOGS, *nightly.DETAIL_TABLES, *CARDS):
-        warehouse.read(table).createOrReplaceTempView(table.name)
-    read_quarantine(warehouse).createOrReplaceTempView("quarantine")
+    create_views(warehouse)
     _deliver(warehouse.spark.sql(args.statement), args.output)
 
 
@@ -77,6 +77,10 @@ def _run_nightly_step(args: argparse.Namespace) -> None:
     NIGHTLY_STEPS[args.command](_warehouse(args), args.tables)
 
 
+def _run_warehouse_job(args: argparse.Namespace) -> None:
+    WAREHOUSE_JOBS[args.command](_warehouse(args))
+
+
 def _run_stream(args: argparse.Namespace) -> None:
     STREAMS[args.command](_warehouse(args), *args.inbox, every=args.every).awaitTermination()
 
@@ -103,8 +107,8 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("statement")
     command.set_defaults(run=_run_sql)
 
-    command = commands.add_parser("compact", parents=[warehouse], help=_summary(compact))
-    command.set_defaults(run=lambda args: compact(_warehouse(args)))
+    for name, job in WAREHOUSE_JOBS.items():
+        commands.add_parser(name, parents=[warehouse], help=_summary(job)).set_defaults(run=_run_warehouse_job)
 
     command = commands.add_parser("import", parents=[warehouse], help=_summary(import_answers))
     command.add_argument("folder", help="the landing folder, with one answer per file")

@@ -94,10 +94,15 @@ def along_timeline(
     keys: Sequence[str],
     moment: str,
     ties: Sequence[Column | str] = (),
-    slice_length: timedelta = SLICE_LENGTH,
+    slices: Column | None = None,
     **lookups: Lookup,
 ) -> DataFrame:
-    """Add one column per lookup, ordering each key's rows by `moment` (null first), then by `ties`."""
+    """Add one column per lookup, ordering each key's rows by `moment` (null first), then by `ties`.
+
+    `slices` replaces the quarters of an hour by any number that never falls along that order.
+    """
+    if slices is None:
+        slices = slice_number(F.col(moment), SLICE_LENGTH)
     is_first = F.col("_is_first")
     same_slice = Window.partitionBy(*keys, "_slice")
     in_slice = same_slice.orderBy(moment, *ties)
@@ -115,7 +120,7 @@ def along_timeline(
         answers[name] = lookup.merge(F.col(f"_near_{name}"), learnt)
 
     return (
-        rows.withColumn("_slice", F.coalesce(slice_number(F.col(moment), slice_length), F.lit(_UNTIMED_SLICE)))
+        rows.withColumn("_slice", F.coalesce(slices, F.lit(_UNTIMED_SLICE)))
         .withColumns(near)
         .withColumn("_own_slice", F.when(~is_first, F.col("_slice")))
         .withColumns(far)
@@ -123,6 +128,15 @@ def along_timeline(
     )
 
 
+def with_even_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add a `slice` number that cuts the rows into even ranges of their order.
+
+    It costs a sampling pass and a shuffle, but unlike the clock it also splits a key that has
+    very many rows at one moment, or without any time.
+    """
+    return rows.repartitionByRange(*keys, *order).withColumn("slice", F.spark_partition_id())
+
+
 def as_of(moments: DataFrame, states: DataFrame, keys: Sequence[str], moment: str, state_moment: str) -> DataFrame:
     """Give each distinct key and time of `moments` the row of `states` that was then in force.
 

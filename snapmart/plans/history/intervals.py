@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from snapmart.operators.history import merge_into_history, type2_history
 from snapmart.sources.quarantine import as_document, quarantine_table, rejects
 from snapmart.sources.warehouse import Warehouse, read_table
-from snapmart.tables import PLAN_LOG, PROGRAMME_LOG, UNIT_LOG, Table
+from snapmart.tables import LOGS, PLAN_LOG, PROGRAMME_LOG, UNIT_LOG, Table
 
 _INTERVAL = {"valid_from": "timestamp_ntz", "valid_to": "timestamp_ntz", "is_current": "boolean"}
 
@@ -42,6 +42,12 @@ def rebuild_history(warehouse: Warehouse, log: Table, rows: DataFrame) -> DataFr
     return written.result()
 
 
+def rebuild_histories(warehouse: Warehouse) -> None:
+    """Replace the type-2 history of each of the warehouse's four logs."""
+    for log in LOGS:
+        rebuild_history(warehouse, log, warehouse.read(log))
+
+
 def merge_history(warehouse: Warehouse, log: Table, batch: str, rows: DataFrame) -> DataFrame:
     """Merge a named batch of log rows, late or not, into a history with a version for each id and time.
 

@@ -55,6 +55,7 @@ PLAN_MART = Table(
     unique=("plan_id",),
 )
 CURRENT_PLANS = Table("cdm_current_plans", {**PLAN_LOG.columns, "versions": "bigint", "first_ts": "timestamp_ntz"})
+MARTS = (PROGRAMME_MART, PLAN_MART, CURRENT_PLANS)
 
 
 def build_programme_mart(plan_log: DataFrame, unit_log: DataFrame) -> DataFrame:
@@ -106,6 +107,15 @@ def build_current_plans(plan_log: DataFrame) -> DataFrame:
     return latest_per_key(plan_log, "id", versions=F.count("*"), first_ts=F.min("update_ts"))
 
 
+def publish_marts(warehouse: Warehouse) -> None:
+    """Replace the programme mart, the plan mart and the current plan versions together, from the logs."""
+    plan_log, unit_log, detail_log = map(warehouse.read, (PLAN_LOG, UNIT_LOG, DETAIL_LOG))
+    with warehouse.job("publish_marts") as job:
+        job.replace(PROGRAMME_MART, build_programme_mart(plan_log, unit_log))
+        current_plans = job.replace(CURRENT_PLANS, build_current_plans(plan_log)).result()
+        job.replace(PLAN_MART, build_plan_mart(detail_log, PLAN_LOG.conform(current_plans)))
+
+
 def programme_mart(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the mart of current programmes with their state, annotation flag, unit, editors and plans."""
     mart = build_programme_mart(read_table(spark, folder, PLAN_LOG), read_table(spark, folder, UNIT_LOG))

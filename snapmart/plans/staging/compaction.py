@@ -3,21 +3,26 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapmart.functions import json_text
+from snapmart.functions.clock import slice_number
 from snapmart.functions.fingerprint import fingerprint
 from snapmart.operators.constraints import ConstraintViolation
 from snapmart.operators.latest import greatest_per_key
-from snapmart.operators.timeline import along_timeline, following, previous, total_after
+from snapmart.operators.timeline import SLICE_LENGTH, along_timeline, following, previous, total_after, with_even_slices
 from snapmart.operators.unnest import with_parsed
 from snapmart.plans.staging.audit import audited
 from snapmart.sources.logs import PROGRAMME_MEMBERS
 from snapmart.sources.warehouse import Warehouse, read_table
 from snapmart.tables import PLAN_LOG
 
+# One task may be handed this many versions of a single plan.
+ROWS_PER_TASK = 100_000
+
 _COMPARED_MEMBERS = {
     "academic_plan_in_field_of_study": ("ap_isu_id", "title"),
     "wp_in_academic_plan": ("id", *PROGRAMME_MEMBERS),
@@ -39,27 +44,31 @@ def _with_content(versions: DataFrame) -> DataFrame:
     return versions.withColumn("content", fingerprint(*parts))
 
 
-def without_respellings(plan_log: DataFrame) -> DataFrame:
+def _sliced(versions: DataFrame, plan_log: DataFrame, rows_per_task: int) -> DataFrame:
+    """Add a `slice` by the clock, unless that would leave some plan too many rows in one."""
+    by_clock = slice_number(F.col("update_ts"), SLICE_LENGTH)
+    if plan_log.groupBy("id", by_clock).count().where(F.col("count") > rows_per_task).isEmpty():
+        return versions.withColumn("slice", by_clock)
+    return with_even_slices(versions, ["id"], ["update_ts", *_COMPARED_MEMBERS])
+
+
+def without_respellings(plan_log: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Keep the rows that differ in content from the row before, each with the number it `absorbed`.
 
     Exact copies are counted before anything is sorted. A kept row absorbs its own copies and all
     later rows, less those that remain from the next kept row on.
     """
-    versions = greatest_per_key(
-        plan_log.withColumn("row", fingerprint(*PLAN_LOG.columns)), ["row"], copies=F.count("*")
-    )
-    in_order = along_timeline(
-        _with_content(versions),
-        ["id"],
-        "update_ts",
+    identified = plan_log.withColumn("row", fingerprint(*PLAN_LOG.columns))
+    versions = greatest_per_key(identified, ["row"], copies=F.count("*"))
+    in_order = partial(along_timeline, keys=["id"], moment="update_ts", slices=F.col("slice"))
+    compared = in_order(
+        _with_content(_sliced(versions, plan_log, rows_per_task)),
         ties=list(_COMPARED_MEMBERS),
         before=previous("content"),
         later=total_after("copies"),
     )
-    kept = in_order.where(~F.col("content").eqNullSafe(F.col("before"))).select(
-        "row", "id", "update_ts", "later", (F.col("copies") + F.col("later")).alias("remaining")
-    )
-    spans = along_timeline(kept, ["id"], "update_ts", ties=[F.desc("later")], beyond=following("remaining"))
+    kept = compared.where(~F.col("content").eqNullSafe(F.col("before")))
+    spans = in_order(kept, ties=[F.desc("later")], beyond=following(F.col("copies") + F.col("later")))
     absorbed = F.col("copies") - 1 + F.col("later") - F.coalesce("beyond", F.lit(0))
     return versions.join(spans.select("row", "later", "beyond"), "row").select(
         *plan_log.columns, absorbed.alias("absorbed")

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +16,7 @@ from pyspark.sql import functions as F
 from snapmart.functions import json_text
 from snapmart.functions.clock import warehouse_time
 from snapmart.functions.json_text import integer
+from snapmart.operators.batches import distinct_days
 from snapmart.operators.constraints import length_problem
 from snapmart.operators.unnest import with_parsed
 from snapmart.tables import DETAIL_LOG, EDITOR_FIELDS, MISSING, PLANS
@@ -30,9 +30,8 @@ _EDITOR_MEMBERS = [f"work_programs.editors.{name}" for name in ("id", *EDITOR_FI
 
 
 def landed_nights(*answers: DataFrame) -> list[date]:
-    """List the nights that have answers, oldest first: one value per calendar day at most."""
-    nights = reduce(DataFrame.union, (table.select("run_date") for table in answers)).distinct()
-    return sorted(row.run_date for row in nights.collect())
+    """List the nights that have answers, oldest first."""
+    return distinct_days("run_date", *answers)
 
 
 def body_problem(body: Column, otherwise: str) -> Column:

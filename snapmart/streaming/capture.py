@@ -7,8 +7,6 @@ batches makes no difference.
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -16,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from snapmart.operators.changes import new_or_changed
 from snapmart.operators.joins import salted_join
 from snapmart.operators.latest import greatest_per_key
-from snapmart.operators.timeline import along_timeline, previous
+from snapmart.operators.timeline import along_timeline, previous, with_even_slices
 from snapmart.plans.staging.audit import audited, read_fingerprints
 from snapmart.plans.staging.capture import PLAN_FEED, RECORD_ID
 from snapmart.sources.warehouse import Job, Warehouse
@@ -24,9 +22,6 @@ from snapmart.streaming.runner import arriving, start_stream
 from snapmart.streaming.upserts import UpsertTable
 from snapmart.tables import LANDED_PAGES, PLAN_LOG, Table
 
-# A batch spans minutes or hours where a log spans years, so its time is cut finer.
-_SLICE_LENGTH = timedelta(seconds=5)
-
 _ARRIVAL = {"fetched_utc": "timestamp_ntz", "fetch_id": "bigint", "position": "int"}
 
 LAST_RECORDS = UpsertTable(
@@ -40,8 +35,11 @@ def _capture_batch(job: Job, pages: DataFrame) -> None:
     records = PLAN_FEED.screen(job, job.share(PLAN_FEED.records(pages)))
     outline = LAST_RECORDS.table.conform(records)
     last_records = LAST_RECORDS.upsert(job, greatest_per_key(outline, LAST_RECORDS.keys, LAST_RECORDS.order))
+
+    # A batch may span only seconds, too few for the clock to split a hot plan.
+    sliced = with_even_slices(outline, ["id"], LAST_RECORDS.order)
     in_order = job.share(
-        along_timeline(outline, ["id"], "fetched_utc", RECORD_ID, _SLICE_LENGTH, before=previous("fingerprint"))
+        along_timeline(sliced, ["id"], "fetched_utc", RECORD_ID, F.col("slice"), before=previous("fingerprint"))
     )
 
     # Log rows have no place in the stream, so any record from it outranks them.

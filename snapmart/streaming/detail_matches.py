@@ -15,10 +15,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from snapmart.functions.json_text import distinct_integers
 from snapmart.operators.joins import salted_join
-from snapmart.sources.answers import detail_outlines, landed_nights, page_outlines
+from snapmart.sources.answers import detail_outlines, page_outlines
 from snapmart.sources.warehouse import Job, Warehouse
 from snapmart.streaming.runner import arriving, start_stream
-from snapmart.streaming.upserts import UpsertTable
+from snapmart.streaming.upserts import UpsertTable, append_and_recall
 from snapmart.tables import LANDED_DETAILS, LANDED_PAGES, Table
 
 # How long after a plan was listed its details still count as having followed.
@@ -27,6 +27,8 @@ MATCH_WINDOW = timedelta(hours=2)
 _KEYS = {"run_date": "date", "plan_id": "bigint"}
 
 FETCHES = Table("stream_fetches", {**_KEYS, "fetched_utc": "timestamp_ntz", "is_listing": "boolean", "count": "bigint"})
+
+# A plan's fetches grow with every update of its row, so the greatest count marks the latest update.
 MATCHES = UpsertTable(
     Table(
         "stream_detail_matches",
@@ -60,10 +62,8 @@ def match_fetches(fetches: DataFrame) -> DataFrame:
 
 
 def _match_batch(job: Job, fetches: DataFrame) -> None:
-    arrived = job.append(FETCHES, fetches.groupBy(*fetches.columns).count()).result()
-    same_nights = job.warehouse.read(FETCHES).where(F.col("run_date").isin(landed_nights(arrived)))
-    earlier = salted_join(same_nights, arrived.select(*_KEYS).distinct(), list(_KEYS), "left_semi")
-    MATCHES.upsert(job, match_fetches(arrived.unionByName(earlier)))
+    counted = fetches.groupBy(*fetches.columns).count()
+    MATCHES.upsert(job, match_fetches(append_and_recall(job, FETCHES, counted, "run_date", list(_KEYS))))
 
 
 def start_detail_matching(

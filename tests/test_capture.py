@@ -9,13 +9,14 @@ import pytest
 from snapmart.plans import nightly
 from snapmart.plans.staging.audit import create_logs
 from snapmart.plans.staging.capture import DETAIL_FEED, PLAN_FEED, capture_nights, capture_plans
-from snapmart.plans.staging.compaction import compact
+from snapmart.plans.staging.compaction import compact, without_respellings
 from snapmart.plans.staging.landing import import_answers, summarise_landing
 from snapmart.sources.quarantine import read_quarantine
-from snapmart.sources.warehouse import Warehouse
+from snapmart.sources.warehouse import Warehouse, read_table
+from snapmart.sql import duckdb_statements
 from snapmart.tables import DETAIL_LOG, LANDED_DETAILS, LANDED_PAGES, PLAN_LOG, PROGRAMME_LOG, PROGRAMMES
 from tests.support.answers import Stop, StopsBeforePublishing, fetched, night, page
-from tests.support.frames import assert_same_rows, frame, rows, write_tables
+from tests.support.frames import assert_matches_sql, assert_same_rows, frame, rows, settings, write_tables
 
 EARLIER, LATER = datetime(2023, 5, 1), datetime(2023, 6, 1)
 
@@ -95,6 +96,12 @@ def test_capture_goes_on_after_a_compaction_and_a_second_one_drops_nothing(spark
     assert rows(capture_nights(warehouse, PLAN_FEED, pages), "position") == [(2,)]
 
 
+def test_compaction_is_the_same_when_a_crowded_moment_has_to_be_split(spark, awkward_folder):
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        compacted = without_respellings(read_table(spark, awkward_folder, PLAN_LOG), rows_per_task=1)
+        assert_matches_sql(compacted, duckdb_statements()["compact_plan_log"], awkward_folder)
+
+
 def test_a_log_without_fingerprints_is_refused_rather_than_doubled(spark, warehouse):
     warehouse.create(PLAN_LOG, frame(spark, PLAN_LOG, [(1, None, "[]", EARLIER)]))
     with pytest.raises(Exception, match="without a fingerprint"):

@@ -2,7 +2,7 @@ import pytest
 
 from snapmart import cli
 from snapmart.catalogue import REPORTS
-from snapmart.streaming.plan_versions import HOURLY_VERSIONS
+from snapmart.streaming.hourly import HOURLY_VERSIONS
 from snapmart.tables import PLAN_LOG
 from tests.support.answers import fetched, page
 from tests.support.frames import rows, write_table, write_tables
@@ -27,9 +27,17 @@ def test_a_refreshed_warehouse_answers_reports_and_sql(spark, warehouse, tmp_pat
     cli.main(["report", "annotation_share_trend", "--tables", warehouse.root, "--grains", "day", "--output", card])
     assert rows(spark.read.parquet(card)) == [("day", "2023-10-01", 2, 0, 0.0)]
 
-    statement = "SELECT (SELECT count(*) FROM dds_wp) AS programmes, reason FROM quarantine"
+    for job in ("marts", "histories"):
+        cli.main([job, "--warehouse", warehouse.root])
+    statement = """
+        SELECT reason,
+            (SELECT count(*) FROM dds_wp) AS loaded,
+            (SELECT programmes FROM cdm_plans) AS in_mart,
+            (SELECT count(*) FROM stg_wp_detail_history) AS in_history
+        FROM quarantine
+    """
     cli.main(["sql", statement, "--warehouse", warehouse.root, "--output", answer])
-    assert rows(spark.read.parquet(answer)) == [(2, "id_not_integer")]
+    assert rows(spark.read.parquet(answer)) == [("id_not_integer", 2, 2, 2)]
 
 
 def test_a_stream_handles_its_inbox_and_stops(warehouse, tmp_path):

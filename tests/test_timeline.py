@@ -5,6 +5,7 @@ from random import Random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from snapmart.functions.clock import slice_number
 from snapmart.operators import timeline
 from snapmart.operators.history import merge_into_history, type2_history
 from snapmart.operators.latest import latest_per_key
@@ -37,7 +38,7 @@ def test_lookups_equal_those_of_one_window_per_key(spark):
         ["key"],
         "moment",
         ["tie"],
-        timedelta(minutes=1),
+        slice_number(F.col("moment"), timedelta(minutes=1)),
         before=timeline.previous("tie"),
         after=timeline.following("tie"),
         known=timeline.last_known("value"),
