@@ -1,15 +1,16 @@
 """Where each unit's approved share is heading.
 
-The forecast is a damped trend (Gardner and McKenzie, 1985) on the unit's weekly history. Most units
-have a handful of programmes, so one approval looks like a steep trend. Each unit's weekly drift is
-therefore drawn towards that of all units, the more so the less history it has.
+Most units have a handful of programmes, and what moves their share is that they gain more. So the
+forecast carries on a unit's mean weekly growth, and expects the newcomers to be approved at its own
+rate, drawn towards that of all units the more the smaller the unit is (a beta-binomial model).
+Carrying on the trend of the share itself does worse on past data than assuming no change.
 """
 
 from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapmart.functions.measures import is_approved
@@ -24,13 +25,6 @@ from snapmart.tables import PROGRAMME_LOG, UNIT_LOG
 # The academic year starts on the first day of this month.
 FIRST_MONTH = 9
 
-# Each week, a past change keeps this much of its weight, and a trend this much of its pace.
-_MEMORY = 0.95
-_DAMPING = 0.97
-
-# With this many recent programme-weeks, a unit's own drift counts as much as the common one.
-_HALF_TRUSTED_WEIGHT = 5_000
-
 
 def next_academic_year(day: date) -> date:
     """Return the first start of an academic year after a day."""
@@ -51,41 +45,43 @@ def weekly_history(programme_log: DataFrame, unit_log: DataFrame, last_day: date
     return fill_quiet_periods(busy_weeks, ["unit_id"], "week", timedelta(weeks=1), last_day)
 
 
+def _common_rate_and_likeness(units: DataFrame) -> tuple[float, float]:
+    """Estimate the approved share over all units, and how alike two programmes of one unit fare, from 0 to 1.
+
+    The second is how much more the units scatter around the first than chance would make them.
+    """
+    size, approved = F.col("programmes").cast("double"), F.col("approved")
+    rate = units.agg(F.try_divide(F.sum(approved), F.sum(size))).first()[0] or 0.0
+    variance = rate * (1 - rate)
+    excess = F.sum(F.pow(approved - size * rate, 2) - size * variance)
+    likeness = units.agg(F.try_divide(excess, F.sum(size * (size - 1) * variance))).first()[0] or 0.0
+    return rate, min(max(likeness, 0.0), 1.0)
+
+
 def forecast_shares(history: DataFrame, last_day: date, target: date) -> DataFrame:
-    """Project each unit's approved share from its weekly history, which ends at `last_day`, to `target`."""
-    in_time = Window.partitionBy("unit_id").orderBy("week")
-    share = F.col("approved") / F.col("programmes")
-    age = F.floor(F.date_diff(F.lit(last_day), "week") / 7)
-    weeks = history.withColumns(
-        {
-            "change": share - F.lag(share).over(in_time),
-            "weight": F.lag("programmes").over(in_time) * F.pow(F.lit(_MEMORY), age),
-        }
-    )
+    """Project each unit's size and approved share from its weekly history, which ends at `last_day`, to `target`."""
     units = materialise(
-        weeks.fillna(0.0, ["change", "weight"])
-        .groupBy("unit_id")
-        .agg(
+        history.groupBy("unit_id").agg(
             F.count("*").alias("weeks"),
             F.max("programmes").alias("programmes"),
-            F.max_by(share, "week").alias("current_share"),
-            F.sum("weight").alias("weight"),
-            F.sum(F.col("weight") * F.col("change")).alias("movement"),
+            F.max_by("approved", "week").alias("approved"),
         )
     )
-    common_drift = F.coalesce(units.agg(F.try_divide(F.sum("movement"), F.sum("weight"))).scalar(), F.lit(0.0))
-    drift = (F.col("movement") + _HALF_TRUSTED_WEIGHT * common_drift) / (F.col("weight") + _HALF_TRUSTED_WEIGHT)
-    damped_weeks = _DAMPING * (1 - _DAMPING ** ((target - last_day).days / 7)) / (1 - _DAMPING)
-    projected = F.col("current_share") + drift * damped_weeks
+    common_rate, likeness = _common_rate_and_likeness(units)
+    size, approved = F.col("programmes"), F.col("approved")
+    # The weeks before a unit's first programme count too, as weeks in which it gained none.
+    weekly_growth = size / units.agg(F.max("weeks")).scalar()
+    newcomers = weekly_growth * (target - last_day).days / 7
+    own_rate = (likeness * approved + (1 - likeness) * common_rate) / (likeness * size + 1 - likeness)
     return units.select(
         "unit_id",
         F.lit(last_day).alias("as_of"),
         F.lit(target).alias("target_date"),
         "weeks",
         "programmes",
-        "current_share",
-        drift.alias("weekly_drift"),
-        F.least(F.greatest(projected, F.lit(0.0)), F.lit(1.0)).alias("forecast_share"),
+        (approved / size).alias("current_share"),
+        (size + newcomers).alias("forecast_programmes"),
+        ((approved + newcomers * own_rate) / (size + newcomers)).alias("forecast_share"),
     )
 
 

@@ -102,7 +102,7 @@ def capture(log, records):
     return appended
 
 
-def _latest(versions):
+def latest(versions):
     return {row[0]: row for row in sorted(versions, key=lambda row: nulls_lowest(row[-1], *row[1:-1]))}
 
 
@@ -118,8 +118,8 @@ def capture_programmes(plan_log, programme_log):
         (key, code and code[:20], title, description, status and status[:20], moment)
         for key, code, title, description, status, moment in programme_listings(plan_log)
     ]
-    stored = _latest(programme_log)
-    for key, row in _latest(listings).items():
+    stored = latest(programme_log)
+    for key, row in latest(listings).items():
         if row[:-1] != stored.get(key, ())[:-1] and len(row[4] or "") <= 3:
             programme_log.append(row)
 

@@ -1,8 +1,7 @@
 """Estimates and predictions, against exact answers and held-out data."""
 
-import json
 from collections import Counter, defaultdict
-from datetime import date, datetime, timedelta
+from datetime import date
 from itertools import pairwise
 from math import ceil, floor
 from statistics import mean
@@ -14,8 +13,8 @@ from snapmart.plans.monitoring.volume import approx_frequent_programmes, approx_
 from snapmart.plans.prediction import approval, forecast
 from snapmart.sources.warehouse import read_table
 from snapmart.tables import LOGS, MARKUP, PLAN_LOG, PROGRAMME_LOG, UNIT_LOG
+from tests.support import models
 from tests.support.frames import assert_same_rows, rows, stored_rows, write_tables
-from tests.support.models import programme_listings
 
 
 @pytest.fixture(params=["sample_folder", "awkward_folder", "empty_folder"])
@@ -25,7 +24,7 @@ def folder(request):
 
 def test_distinct_disciplines_are_within_five_percent(spark, folder):
     codes = defaultdict(list)
-    for _, code, *_, moment in programme_listings(stored_rows(folder, PLAN_LOG)):
+    for _, code, *_, moment in models.programme_listings(stored_rows(folder, PLAN_LOG)):
         if code is not None and moment is not None:
             for period in (f"{moment:%Y-%m}", f"{moment.year}-Q{(moment.month + 2) // 3}", "all"):
                 codes[period].append(code)
@@ -49,7 +48,7 @@ def test_gap_quantiles_are_within_one_percent_of_their_rank(spark, folder):
 
 
 def test_dominant_programmes_are_counted_exactly(spark, folder):
-    counts = Counter(key for key, *_ in programme_listings(stored_rows(folder, PLAN_LOG)) if key is not None)
+    counts = Counter(key for key, *_ in models.programme_listings(stored_rows(folder, PLAN_LOG)) if key is not None)
     expected = [(key, entries, counts.total()) for key, entries in counts.items() if entries >= 0.003 * counts.total()]
     assert_same_rows(rows(approx_frequent_programmes(spark, folder)), expected)
 
@@ -100,18 +99,29 @@ def test_forecasts_are_shares_for_the_next_first_of_september(spark, folder):
         assert 0 <= share <= 1
 
 
-def test_a_forecast_from_the_past_beats_assuming_no_change(spark, tmp_path):
-    start, cut, target = datetime(2023, 1, 2), date(2023, 6, 4), date(2023, 9, 1)
-    rising, steady = range(800), range(1_000, 1_800)
-    log = [(key, None, None, None, "WK", start) for key in (*rising, *steady)]
-    log += [(key, None, None, None, "AC", start + timedelta(days=key + 1)) for key in rising]
-    units = [(keys[0], None, json.dumps([{"id": key} for key in keys]), start) for keys in (rising, steady)]
-    folder = write_tables(tmp_path, stg_wp_detail=log, stg_su_wp=units)
-
-    history = forecast.weekly_history(*(read_table(spark, folder, table) for table in (PROGRAMME_LOG, UNIT_LOG)), cut)
-    forecasts = forecast.forecast_shares(history, cut, target).orderBy("unit_id")
-    (now_rising, then_rising), (now_steady, then_steady) = rows(forecasts, "current_share", "forecast_share")
-    outcome = (target - start.date()).days / len(rising)
-
-    assert (now_rising, now_steady) == ((cut - start.date()).days / len(rising), 0)
-    assert abs(then_rising - outcome) + then_steady < 0.5 * abs(now_rising - outcome)
+def shares_on(folder, day):
+    """Give each unit's approved share at the end of a day, row by row."""
+    versions = [row for row in stored_rows(folder, PROGRAMME_LOG) if row[0] is not None and row[5] is not None]
+    in_order = sorted(versions, key=lambda row: models.nulls_lowest(row[5], row[4]))
+    is_approved = {row[0]: row[4] == "AC" for row in in_order if row[5].date() <= day}
+    shares = {}
+    for unit, (_, _, listed, _) in models.latest(stored_rows(folder, UNIT_LOG)).items():
+        keys = {models.as_integer(models.member(item, "id")) for item in models.items(models.parsed(listed))}
+        if known := keys & is_approved.keys():
+            shares[unit] = mean(is_approved[key] for key in known)
+    return shares
+
+
+@pytest.mark.parametrize("cut", [date(2023, 1, 1), date(2023, 3, 8), date(2023, 6, 4)])
+def test_a_forecast_from_the_past_beats_assuming_no_change(spark, sample_folder, cut):
+    target = forecast.next_academic_year(cut)
+    logs = (read_table(spark, sample_folder, table) for table in (PROGRAMME_LOG, UNIT_LOG))
+    forecasts = forecast.forecast_shares(forecast.weekly_history(*logs, cut), cut, target)
+    current, expected = (dict(rows(forecasts, "unit_id", name)) for name in ("current_share", "forecast_share"))
+    outcome = shares_on(sample_folder, target)
+
+    def squared_error(shares):
+        return sum((share - outcome[unit]) ** 2 for unit, share in shares.items())
+
+    assert current == pytest.approx(shares_on(sample_folder, cut))
+    assert squared_error(expected) < squared_error(current)
