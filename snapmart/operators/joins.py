@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 _SALT = "_salt"
 _LANE = "_lane"
+
+# More salts than partitions even the load out; the ceiling bounds how often one row is copied.
 _SALTS_PER_PARTITION = 4
+_MOST_SALTS = 4096
 
 # One task may be handed this many partners of a single key.
-PARTNERS_PER_TASK = 100_000
+PARTNERS_PER_TASK = 10_000
 
 
 def _is_small(rows: DataFrame) -> bool:
@@ -23,7 +26,7 @@ def _is_small(rows: DataFrame) -> bool:
 
 def _salt(rows: DataFrame, columns: Sequence[str]) -> Column:
     salts = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return F.pmod(F.xxhash64(*columns), F.lit(salts))
+    return F.pmod(F.xxhash64(*columns), F.lit(min(salts, _MOST_SALTS)))
 
 
 def salted_join(

@@ -43,6 +43,11 @@ def verified_card(plans: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
     return _plan_share(plans, year, "verified", is_verified())
 
 
+def verified_by_year(plans: DataFrame) -> DataFrame:
+    """Give the counts of `verified_card` for every year at once, a null year included."""
+    return plans.groupBy("year").agg(F.count("*").alias("plan_rows"), F.count_if(is_verified()).alias("verified"))
+
+
 def wrong_load_card(plans: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
     """Count a year's plan rows and those with a wrong credit load; the ratio is null if there are none."""
     return _plan_share(plans, year, "wrong", has_wrong_load())

@@ -31,6 +31,10 @@ from snapmart.tables import Table
 logger = logging.getLogger(__name__)
 
 
+class ConcurrentWrite(Exception):
+    """Another job changed a table while this one was working on it."""
+
+
 @dataclass(frozen=True)
 class Write:
     """A folder of rows that were added to a table or took its place."""
@@ -49,6 +53,10 @@ class JobRecord:
     started_after: int
     writes: Sequence[Write]
 
+    @property
+    def tables(self) -> set[str]:
+        return {write.table for write in self.writes}
+
 
 def _folders_in_use(records: Sequence[JobRecord]) -> dict[str, list[str]]:
     by_table = defaultdict(list)
@@ -63,7 +71,9 @@ def _folders_in_use(records: Sequence[JobRecord]) -> dict[str, list[str]]:
 class Warehouse:
     """Reads the published tables under `root` and runs jobs that change them.
 
-    Jobs may run at the same time as long as no two of them write the same table.
+    Of two jobs that write one table at the same time, the second to finish is refused. Between
+    processes that rests on a rename that never overwrites, as on HDFS; on other storage, let one
+    process write at a time.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
@@ -123,12 +133,14 @@ class Warehouse:
         """Record a job as finished, under the next number that no other process has taken."""
         with self._lock:
             while True:
-                self.records()
+                for other in self.records()[record.started_after :]:
+                    if contested := other.tables & record.tables:
+                        raise ConcurrentWrite(f"{other.job} changed {min(contested)} while {record.job} was running")
                 with suppress(FileExistsError):
                     create_text(self.spark, self._next_record_path(), json.dumps(asdict(record)))
                     break
             self._records.append(record)
-        logger.info("finished %s %s", record.job, record.run or "")
+        logger.info("finished %s", f"{record.job} {record.run}" if record.run else record.job)
 
     def _next_record_path(self) -> str:
         return f"{self.root}/_jobs/{len(self._records) + 1:08d}.json"
@@ -203,3 +215,10 @@ def publish_table(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFr
     with warehouse.job(f"publish_{table.name}") as job:
         written = job.replace(table, rows)
     return written.result()
+
+
+def append_to_table(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
+    """Append to one table as a job of its own and return what readers now see."""
+    with warehouse.job(f"append_{table.name}") as job:
+        job.append(table, rows)
+    return warehouse.read(table)

@@ -15,7 +15,7 @@ from snapmart.operators.changes import new_or_changed
 from snapmart.operators.joins import salted_join
 from snapmart.operators.latest import greatest_per_key
 from snapmart.operators.timeline import along_timeline, previous, with_even_slices
-from snapmart.plans.staging.audit import audited, read_fingerprints
+from snapmart.plans.staging.audit import audited, captured_rows, read_fingerprints
 from snapmart.plans.staging.capture import PLAN_FEED, RECORD_ID
 from snapmart.sources.warehouse import Job, Warehouse
 from snapmart.streaming.runner import arriving, start_stream
@@ -57,3 +57,9 @@ def start_plan_capture(warehouse: Warehouse, inbox: str, every: str | None = Non
     """Append the changed plans of arriving page answers to the warehouse's plan log."""
     pages = arriving(warehouse.spark, inbox, LANDED_PAGES)
     return start_stream(warehouse, "stream_capture_plans", pages, _capture_batch, every)
+
+
+def read_captured_plans(warehouse: Warehouse) -> DataFrame:
+    """List the captured plan versions: where each came from, and how many `programmes` it has."""
+    programmes = F.json_array_length("wp_in_academic_plan").alias("programmes")
+    return captured_rows(warehouse, PLAN_LOG).select(*RECORD_ID, "id", programmes, "update_ts")

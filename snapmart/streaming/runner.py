@@ -16,7 +16,8 @@ BATCH_BYTES = 256 * 2**30
 
 def arriving(spark: SparkSession, inbox: str, table: Table) -> DataFrame:
     """Stream the Parquet files in and below a folder, oldest first, under a table's declared schema."""
-    options = {"recursiveFileLookup": "true", "maxBytesPerTrigger": BATCH_BYTES}
+    # By default Spark ignores a file that is a week older than the newest it has seen.
+    options = {"recursiveFileLookup": "true", "maxBytesPerTrigger": BATCH_BYTES, "maxFileAge": "36500d"}
     return spark.readStream.schema(table.schema).options(**options).parquet(inbox)
 
 

@@ -1,4 +1,4 @@
-"""Row-by-row Python versions of the jobs that no single SQL statement can restate."""
+"""Row-by-row Python versions of the jobs that go night by night, batch by batch or step by step."""
 
 from __future__ import annotations
 

@@ -7,7 +7,7 @@ from datetime import date, datetime, timezone
 import pytest
 
 from snapmart.plans import nightly
-from snapmart.plans.staging.audit import create_logs
+from snapmart.plans.staging.audit import create_logs, version_counts
 from snapmart.plans.staging.capture import DETAIL_FEED, PLAN_FEED, capture_nights, capture_plans
 from snapmart.plans.staging.compaction import compact, without_respellings
 from snapmart.plans.staging.landing import import_answers, summarise_landing
@@ -79,7 +79,7 @@ def test_a_stopped_night_is_redone_and_finished_jobs_are_not(spark, warehouse, t
 
     for _ in range(2):
         nightly.capture(Warehouse(spark, warehouse.root), folder)
-    assert sorted(rows(warehouse.read(PLAN_LOG), "id")) == [(1,), (2,), (2,)]
+    assert sorted(rows(version_counts(warehouse, PLAN_LOG), "id", "versions", "appended")) == [(1, 1, 1), (2, 2, 2)]
     assert rows(warehouse.read(DETAIL_LOG), "id", "update_ts") == [(2, fetched(2, hour=6))]
     assert sorted(rows(warehouse.read(PROGRAMME_LOG), "id")) == [(10,), (20,)]
     runs = [(record.job, record.run) for record in warehouse.records() if record.run]

@@ -10,7 +10,7 @@ from snapmart.plans import nightly
 from snapmart.plans.detail.incremental import merge_programmes, read_programmes
 from snapmart.plans.detail.loads import reload_plans
 from snapmart.plans.history.intervals import merge_history, rebuild_history
-from snapmart.plans.marts.cards import approved_share_trend
+from snapmart.plans.marts.cards import approved_share_trend, verified_by_year
 from snapmart.plans.marts.export import export_editor_documents
 from snapmart.plans.quality.stored import screen_payloads, screened_table
 from snapmart.sources.quarantine import read_quarantine
@@ -68,9 +68,9 @@ def test_the_old_table_stays_readable_until_a_reload_has_finished(spark, warehou
     reload_plans(warehouse, old)
     with pytest.raises(Stop):
         reload_plans(StopsBeforePublishing(warehouse, "load_plans"), new)
-    assert rows(warehouse.read(PLANS), "year") == [(2022,)]
+    assert rows(verified_by_year(warehouse.read(PLANS))) == [(2022, 1, 0)]
     reload_plans(warehouse, new)
-    assert rows(warehouse.read(PLANS), "year") == [(2023,)]
+    assert rows(verified_by_year(warehouse.read(PLANS))) == [(2023, 1, 0)]
 
 
 def test_a_later_unit_claims_earlier_programmes_and_repeats_change_nothing(spark, warehouse):

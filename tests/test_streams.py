@@ -1,16 +1,17 @@
 """Each stream gets its files in several deliveries, and stops after each. The editors are made up for the tests."""
 
 import json
+import os
 from datetime import date, datetime
 from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from snapmart.plans.staging.audit import audited, create_logs
+from snapmart.plans.staging.audit import captured_rows, create_logs
 from snapmart.sources.quarantine import read_quarantine
 from snapmart.sources.warehouse import Warehouse
-from snapmart.streaming.capture import start_plan_capture
+from snapmart.streaming.capture import read_captured_plans, start_plan_capture
 from snapmart.streaming.detail_matches import read_detail_matches, start_detail_matching
 from snapmart.streaming.editors import LIVE_EDITORS, start_editor_upsert
 from snapmart.streaming.hourly import HOURLY_VERSIONS, start_hourly_versions
@@ -52,8 +53,9 @@ def test_capture_compares_with_the_previous_record_across_batches(warehouse, del
     for pages in deliveries:
         start_plan_capture(warehouse, deliver(LANDED_PAGES, *pages)).awaitTermination()
 
-    appended = warehouse.read(audited(PLAN_LOG)).dropna(subset="fetch_id")
-    assert sorted(rows(appended, "fetch_id", "position", "is_new")) == [(1, 2, True), (3, 1, False), (3, 3, False)]
+    appended = rows(read_captured_plans(warehouse), "fetch_id", "position", "programmes")
+    assert sorted(appended) == [(1, 2, 0), (3, 1, 1), (3, 3, 1)]
+    assert rows(captured_rows(warehouse, PLAN_LOG).where("is_new"), "id") == [(2,)]
     assert rows(read_quarantine(warehouse), "id", "reason") == [(2, "malformed_body")]
 
 
@@ -100,6 +102,15 @@ def test_hourly_counts_take_late_rows_and_ignore_double_deliveries(warehouse, de
     ]
 
 
+def test_a_file_that_was_written_long_ago_still_counts(warehouse, deliver):
+    inbox = deliver(PLAN_LOG, version(1, "WK", fetched(1)))
+    start_hourly_versions(warehouse, inbox).awaitTermination()
+    deliver(PLAN_LOG, version(2, "WK", fetched(1)))
+    os.utime(f"{inbox}/1.parquet", (1e9, 1e9))
+    start_hourly_versions(warehouse, inbox).awaitTermination()
+    assert rows(HOURLY_VERSIONS.read(warehouse), "plans") == [(2,)]
+
+
 def test_a_newer_version_takes_a_programme_off_its_former_day(warehouse, deliver):
     def run(*versions):
         tuples = [(key, None, None, "text", status, fetched(day)) for key, status, day in versions]

@@ -8,7 +8,7 @@ from snapmart.operators.changes import upsert
 from snapmart.operators.constraints import ConstraintViolation
 from snapmart.plans.detail.migration import retype_column
 from snapmart.sources.scratch import Scratch, scratch_folder
-from snapmart.sources.warehouse import Warehouse, publish_table, read_table
+from snapmart.sources.warehouse import ConcurrentWrite, Warehouse, append_to_table, publish_table, read_table
 from snapmart.streaming.upserts import UpsertTable
 from snapmart.tables import Table
 from tests.support.frames import assert_same_rows, frame, rows
@@ -18,8 +18,7 @@ NAMES = Table("names", NOTES.columns, unique=("id",), max_lengths={"text": 3})
 
 
 def append(warehouse, *tuples):
-    with warehouse.job("append") as job:
-        job.append(NOTES, frame(warehouse.spark, NOTES, tuples))
+    append_to_table(warehouse, NOTES, frame(warehouse.spark, NOTES, tuples))
 
 
 def test_an_unwritten_table_is_empty_with_its_declared_columns(warehouse):
@@ -74,7 +73,15 @@ def test_jobs_of_two_processes_dont_overwrite_each_others_records(spark, warehou
     with warehouse.job("slow") as job:
         job.replace(NAMES, frame(spark, NAMES, [(1, "a")]))
         append(Warehouse(spark, warehouse.root), (2, "b"))
-    assert [record.job for record in Warehouse(spark, warehouse.root).records()] == ["append", "slow"]
+    assert [record.job for record in Warehouse(spark, warehouse.root).records()] == ["append_notes", "slow"]
+
+
+def test_a_rewrite_is_refused_if_it_would_lose_rows_appended_meanwhile(spark, warehouse):
+    append(warehouse, (1, "a"))
+    with pytest.raises(ConcurrentWrite), warehouse.job("rewrite") as job:
+        job.replace(NOTES, warehouse.read(NOTES))
+        append(Warehouse(spark, warehouse.root), (2, "b"))
+    assert_same_rows(rows(warehouse.read(NOTES)), [(1, "a"), (2, "b")])
 
 
 def test_unread_gives_new_rows_and_everything_after_a_replacement(spark, warehouse):
@@ -103,9 +110,8 @@ def test_an_upsert_table_sheds_superseded_rows_as_it_grows(spark, warehouse):
 def test_a_retyped_column_takes_rows_of_the_new_type(spark, warehouse):
     append(warehouse, (7, "a"), (None, "b"))
     retyped = retype_column(warehouse, NOTES, "id", "string")
-    with warehouse.job("append") as job:
-        job.append(retyped, frame(spark, retyped, [("D-007", "c")]))
-    assert_same_rows(rows(warehouse.read(retyped)), [("7", "a"), (None, "b"), ("D-007", "c")])
+    extended = append_to_table(warehouse, retyped, frame(spark, retyped, [("D-007", "c")]))
+    assert_same_rows(rows(extended), [("7", "a"), (None, "b"), ("D-007", "c")])
 
 
 def test_retyping_that_would_lose_values_is_refused(warehouse):
