@@ -23,7 +23,7 @@ def warehouse_time(utc: Column) -> Column:
 
 
 def midnight(day: date) -> Column:
-    """Return the start of a day as a constant, which Parquet scans can prune by."""
+    """Return the start of a day as a constant without zone."""
     return F.lit(day.isoformat()).cast("timestamp_ntz")
 
 

@@ -8,10 +8,12 @@ rewritten. Both kinds of listing are stored unnested, so no batch's JSON is pars
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapmart.operators.batches import quarter_batches
+from snapmart.operators.batches import distinct_days, quarter_batches
 from snapmart.operators.joins import salted_join
 from snapmart.plans.detail.builders import match_by_code, plan_listings, unit_listings
 from snapmart.sources.warehouse import Warehouse, read_table
@@ -19,17 +21,6 @@ from snapmart.tables import PLAN_LOG, UNIT_LOG, Table
 
 JOB = "merge_programmes"
 
-PLAN_LISTINGS = Table(
-    "dds_plan_listings",
-    {
-        "wp_id": "bigint",
-        "discipline_code": "string",
-        "status": "string",
-        "wp_description": "string",
-        "update_ts": "timestamp_ntz",
-    },
-)
-UNIT_LISTINGS = Table("dds_unit_listings", {"discipline_code": "string", "wp_title": "string", "unit_id": "bigint"})
 MATCHED = Table(
     "dds_wp_matched",
     {
@@ -42,35 +33,41 @@ MATCHED = Table(
         "update_ts": "timestamp_ntz",
     },
 )
-UNMATCHED = Table("dds_wp_unmatched", PLAN_LISTINGS.columns)
+UNMATCHED = Table(
+    "dds_wp_unmatched", {name: kind for name, kind in MATCHED.columns.items() if name not in ("wp_title", "unit_id")}
+)
+UNIT_LISTINGS = Table("dds_unit_listings", {"discipline_code": "string", "wp_title": "string", "unit_id": "bigint"})
+
+# Spark skips Parquet files by a date but not by a timestamp without zone, hence the extra column.
+PLAN_LISTINGS = Table("dds_plan_listings", {**UNMATCHED.columns, "day": "date"})
+_UNTIMED_DAY = date(1970, 1, 1)
 
 
-def _overlapping(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Keep the stored rows that a batch could repeat, by a filter on time that skips whole files."""
-    moment = F.col("update_ts")
-    first, last = (batch.agg(bound(moment)).scalar() for bound in (F.min, F.max))
-    return stored.where(moment.isNull() | moment.between(first, last))
+def _unseen_listings(plan_versions: DataFrame, stored: DataFrame) -> DataFrame:
+    """Give the batch's distinct listings that aren't stored, reading only those of the same days."""
+    day = F.coalesce(F.col("update_ts").cast("date"), F.lit(_UNTIMED_DAY))
+    same_days = stored.where(F.col("day").isin(distinct_days(day, plan_versions)))
+    return plan_listings(plan_versions).withColumn("day", day).distinct().subtract(same_days)
 
 
 def merge_programmes(warehouse: Warehouse, batch: str, plan_versions: DataFrame, unit_versions: DataFrame) -> None:
     """Merge a named batch of log rows into the programme table. Known batches and rows change nothing."""
     if warehouse.has_finished(JOB, batch):
         return
-    known_plans, known_units = warehouse.read(PLAN_LISTINGS), warehouse.read(UNIT_LISTINGS)
     with warehouse.job(JOB, batch) as job:
+        known_plans, known_units = warehouse.read(PLAN_LISTINGS), warehouse.read(UNIT_LISTINGS)
         from_units = job.append(UNIT_LISTINGS, unit_listings(unit_versions).subtract(known_units))
-        from_plans = job.append(
-            PLAN_LISTINGS, plan_listings(plan_versions).distinct().subtract(_overlapping(known_plans, plan_versions))
-        )
+        from_plans = job.append(PLAN_LISTINGS, _unseen_listings(plan_versions, known_plans))
         new_plans, new_units = from_plans.result(), from_units.result()
+
         all_units = known_units.unionByName(new_units)
+        waiting = warehouse.read(UNMATCHED).union(UNMATCHED.conform(new_plans))
+        claimed = all_units.select("discipline_code").distinct()
+        job.replace(UNMATCHED, salted_join(waiting, claimed, ["discipline_code"], "left_anti", ["wp_id", "update_ts"]))
         job.append(
             MATCHED,
             match_by_code(new_plans, all_units, "inner").unionByName(match_by_code(known_plans, new_units, "inner")),
         )
-        waiting = warehouse.read(UNMATCHED).unionByName(new_plans)
-        claimed = all_units.select("discipline_code").distinct()
-        job.replace(UNMATCHED, salted_join(waiting, claimed, ["discipline_code"], "left_anti", ["wp_id", "update_ts"]))
 
 
 def read_programmes(warehouse: Warehouse) -> DataFrame:
