@@ -48,6 +48,7 @@ REPORTS = {
         trends.unit_share_trend,
         trends.level_share_trend,
         trends.study_field_share_trend,
+        trends.lead_unit_share_trend,
         trends.editor_share_trend,
         export.export_editor_documents,
         intervals.plan_history_scd2,

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from snapmart.functions.measures import REPORT_YEAR, is_annotated, is_approved
 from snapmart.operators.latest import latest_per_key
-from snapmart.sources.logs import detail_levels, plan_programmes
+from snapmart.operators.overlap import best_overlap
+from snapmart.sources.logs import current_plan_programmes, current_unit_programmes, detail_levels, plan_programmes
 
 # Sliced reports cover the current academic year and the next.
 REPORT_YEARS = (REPORT_YEAR, REPORT_YEAR + 1)
@@ -39,3 +40,12 @@ def listings_by_level(plan_log: DataFrame, detail_log: DataFrame, years: Sequenc
     return listings.where(F.col("wp_id").isNotNull()).join(
         levels.select("plan_id", "year", "qualification").distinct(), "plan_id"
     )
+
+
+def lead_units(plan_log: DataFrame, unit_log: DataFrame) -> DataFrame:
+    """Give each `plan_id` the `unit_id` that holds most of its current programmes, if any unit holds one.
+
+    The source names no owner of a plan, so this stands in for one.
+    """
+    wanted, held = current_plan_programmes(plan_log), current_unit_programmes(unit_log)
+    return best_overlap(wanted, held, "plan_id", "unit_id", "wp_id")

@@ -1,10 +1,5 @@
-WITH leads AS (
-    SELECT plan_id, unit_id FROM plan_programmes p JOIN unit_programmes u USING (wp_id)
-    WHERE p.is_latest AND u.is_latest GROUP BY plan_id, unit_id
-    QUALIFY row_number() OVER (PARTITION BY plan_id ORDER BY count(DISTINCT wp_id) DESC, unit_id) = 1
-)
 SELECT unit_id, count(DISTINCT plan_id) AS plans, count(DISTINCT plan_id) FILTER (is_verified) AS verified,
     count(DISTINCT plan_id) FILTER (is_wrong) AS wrong, verified / plans AS verified_share, wrong / plans AS wrong_share
-FROM detail_levels LEFT JOIN leads USING (plan_id)
+FROM detail_levels LEFT JOIN lead_units USING (plan_id)
 WHERE is_latest AND year = 2023
 GROUP BY unit_id

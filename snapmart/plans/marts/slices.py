@@ -12,17 +12,9 @@ from pyspark.sql import functions as F
 
 from snapmart.functions.measures import REPORT_YEAR, has_study_field, has_wrong_load, is_approved, is_verified, shares
 from snapmart.operators.joins import salted_join
-from snapmart.operators.overlap import best_overlap
 from snapmart.plans.detail.builders import build_programme_editors
-from snapmart.plans.marts.counting import REPORT_YEARS, count_distinct_programmes, listings_by_level
-from snapmart.sources.logs import (
-    current_plan_programmes,
-    current_unit_programmes,
-    detail_levels,
-    plan_programmes,
-    programme_states,
-    read_latest,
-)
+from snapmart.plans.marts.counting import REPORT_YEARS, count_distinct_programmes, lead_units, listings_by_level
+from snapmart.sources.logs import detail_levels, plan_programmes, programme_states, read_latest
 from snapmart.sources.warehouse import read_table
 from snapmart.tables import DETAIL_LOG, PLAN_LOG, UNIT_LOG
 
@@ -75,15 +67,11 @@ def plan_measures_by_level_and_year(spark: SparkSession, folder: str, years: Seq
 
 
 def plan_measures_by_lead_unit(spark: SparkSession, folder: str, year: int = REPORT_YEAR) -> DataFrame:
-    """Report the verified and wrong-load shares of the year's plans by the unit that leads them.
-
-    The source names no owner, so a plan's lead unit is the one that holds most of its programmes.
-    """
+    """Report the verified and wrong-load shares of the year's plans by the unit with most of their programmes."""
     plans = _plan_years(read_latest(spark, folder, DETAIL_LOG)).where(F.col("year") == year)
-    wanted = current_plan_programmes(read_table(spark, folder, PLAN_LOG)).join(plans, "plan_id", "left_semi")
-    held = current_unit_programmes(read_table(spark, folder, UNIT_LOG))
+    leads = lead_units(read_table(spark, folder, PLAN_LOG), read_table(spark, folder, UNIT_LOG))
     return (
-        plans.join(best_overlap(wanted, held, "plan_id", "unit_id", "wp_id"), "plan_id", "left")
+        plans.join(leads, "plan_id", "left")
         .groupBy("unit_id")
         .agg(*_plan_counts())
         .withColumns(shares("plans", "verified", "wrong"))

@@ -13,7 +13,7 @@ from snapmart.operators.cumulative import running_totals
 from snapmart.operators.joins import salted_join
 from snapmart.operators.latest import latest_per_key
 from snapmart.plans.detail.builders import build_programme_editors
-from snapmart.plans.marts.counting import REPORT_YEARS, listings_by_level
+from snapmart.plans.marts.counting import REPORT_YEARS, lead_units, listings_by_level
 from snapmart.sources.logs import detail_levels, plan_programmes, programme_states, read_latest, unit_programmes
 from snapmart.sources.scratch import materialise
 from snapmart.sources.warehouse import read_table
@@ -79,6 +79,14 @@ def study_field_share_trend(spark: SparkSession, folder: str) -> DataFrame:
     return _trend_of_listings(in_fields, "ap_isu_id", "year")
 
 
+def lead_unit_share_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Give the trend of each unit over the programmes of the current plans that it leads; null is no unit."""
+    plans = materialise(read_latest(spark, folder, PLAN_LOG))
+    listings = plan_programmes(plans, "status", "description").where(F.col("wp_id").isNotNull())
+    leads = lead_units(plans, read_table(spark, folder, UNIT_LOG))
+    return _trend_of_listings(listings.join(leads, "plan_id", "left"), "unit_id")
+
+
 def editor_share_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Give the trend of each editor over all the programmes that they ever served."""
     counts = _as_counts(programme_states(read_table(spark, folder, PLAN_LOG)), "wp_id")

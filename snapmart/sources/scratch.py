@@ -62,13 +62,7 @@ def materialise(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache rows for the length of a block. Whatever is lost with an executor is recomputed.
-
-    The cache is filled at once. Left to its readers, which run side by side, each would compute it.
-    """
-    try:
-        rows.persist().select().write.format("noop").mode("append").save()
-        yield rows
-    finally:
-        rows.unpersist()
+def stored(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute rows once and keep them for the length of a block."""
+    with Scratch(rows.sparkSession) as scratch:
+        yield scratch.save(rows)

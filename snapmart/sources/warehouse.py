@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from snapmart.concurrency import submit
 from snapmart.operators.constraints import check_constraints
 from snapmart.sources.files import create_text, exists, read_text
-from snapmart.sources.scratch import cached, scratch_folder
+from snapmart.sources.scratch import scratch_folder, stored
 from snapmart.tables import Table
 
 logger = logging.getLogger(__name__)
@@ -124,8 +124,8 @@ class Warehouse:
     def job(self, name: str, run: str | None = None) -> Iterator[Job]:
         """Publish everything that the block writes, or nothing if the block or any write fails."""
         started_after = len(self.records())
-        with ExitStack() as caches, ThreadPoolExecutor() as pool:
-            job = Job(self, name, pool, caches)
+        with ExitStack() as cleanup, ThreadPoolExecutor() as pool:
+            job = Job(self, name, pool, cleanup)
             yield job
         self.publish(JobRecord(name, run, started_after, job.completed_writes()))
 
@@ -153,11 +153,11 @@ class Job:
     that build on them; nobody else sees those rows until the job is published.
     """
 
-    def __init__(self, warehouse: Warehouse, name: str, pool: Executor, caches: ExitStack) -> None:
+    def __init__(self, warehouse: Warehouse, name: str, pool: Executor, cleanup: ExitStack) -> None:
         self.warehouse = warehouse
         self.name = name
         self._pool = pool
-        self._caches = caches
+        self._cleanup = cleanup
         self._writes: dict[Write, Future[DataFrame]] = {}
 
     def append(self, table: Table, rows: DataFrame) -> Future[DataFrame]:
@@ -169,8 +169,8 @@ class Job:
         return self._write(table, rows, replaces=True)
 
     def share(self, rows: DataFrame) -> DataFrame:
-        """Cache rows that several of the job's writes read, until all of those have ended."""
-        return self._caches.enter_context(cached(rows))
+        """Compute rows that several of the job's writes read, and keep them until all of those have ended."""
+        return self._cleanup.enter_context(stored(rows))
 
     def unread(self, table: Table) -> DataFrame:
         """Read what a table has gained since this job last ran: all of it at first, or after a replacement."""
