@@ -20,7 +20,7 @@ from snapmart.sources.payloads import (
 )
 from snapmart.sources.quarantine import quarantine_table
 from snapmart.sources.warehouse import Warehouse, read_table
-from snapmart.tables import DETAIL_LOG, EDITORS, PLAN_LOG, PLANS, PROGRAMME_LOG_LIMITS, STATES, UNIT_LOG, Table
+from snapmart.tables import DETAIL_LOG, EDITOR_LIMITS, PLAN_LOG, PLANS, PROGRAMME_LOG_LIMITS, STATES, UNIT_LOG, Table
 
 
 def screened_table(log: Table) -> Table:
@@ -103,7 +103,7 @@ def length_limit_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Check the text in the logs against the length limits of the columns that it is loaded into."""
     details = read_table(spark, folder, DETAIL_LOG)
     programmes = plan_programmes(read_table(spark, folder, PLAN_LOG), *PROGRAMME_LOG_LIMITS)
-    editors = unit_editors(read_table(spark, folder, UNIT_LOG), *EDITORS.max_lengths)
+    editors = unit_editors(read_table(spark, folder, UNIT_LOG), *EDITOR_LIMITS)
     programme_targets = {
         "states.cop_state": ("status", STATES.max_lengths["cop_state"]),
         **{f"wp_detail.{name}": (name, limit) for name, limit in PROGRAMME_LOG_LIMITS.items()},
@@ -112,6 +112,6 @@ def length_limit_violations(spark: SparkSession, folder: str) -> DataFrame:
         _lengths(programmes, programme_targets),
         _lengths(details, {"up.on_check": ("on_check", PLANS.max_lengths["on_check"])}),
         _lengths(detail_levels(details), {"up.qualification": ("qualification", PLANS.max_lengths["qualification"])}),
-        _lengths(editors, {f"editors.{name}": (name, limit) for name, limit in EDITORS.max_lengths.items()}),
+        _lengths(editors, {f"editors.{name}": (name, limit) for name, limit in EDITOR_LIMITS.items()}),
     )
     return reduce(DataFrame.union, reports)

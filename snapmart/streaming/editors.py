@@ -14,7 +14,7 @@ from snapmart.sources.quarantine import as_document, quarantine_table, rejects
 from snapmart.sources.warehouse import Job, Warehouse
 from snapmart.streaming.runner import arriving, start_stream
 from snapmart.streaming.upserts import UpsertTable
-from snapmart.tables import EDITORS, LANDED_UNITS, Table
+from snapmart.tables import EDITOR_LIMITS, EDITORS, LANDED_UNITS, Table
 
 # The answer that was fetched last wins, whenever it arrives. The rows to start from have no `seen_utc`.
 LIVE_EDITORS = UpsertTable(
@@ -25,7 +25,7 @@ LIVE_EDITORS = UpsertTable(
 def _upsert_batch(job: Job, unit_lists: DataFrame) -> None:
     answers = job.share(with_listed_editors(unit_lists)).withColumn("update_ts", warehouse_time(F.col("fetched_utc")))
     occurrences = editor_occurrences(answers)
-    too_long = length_problem(EDITORS.max_lengths)
+    too_long = length_problem(EDITOR_LIMITS)
     fitting = occurrences.where(too_long.isNull()).select(*EDITORS.columns, F.col("fetched_utc").alias("seen_utc"))
     LIVE_EDITORS.upsert(job, greatest_per_key(fitting, LIVE_EDITORS.keys, LIVE_EDITORS.order))
 

@@ -124,10 +124,12 @@ EDITORS = Table(
         "isu_number": "string",
     },
     unique=("id",),
-    max_lengths={"username": 50, "first_name": 50, "last_name": 50, "email": 50, "isu_number": 6},
 )
 EDITOR_FIELDS = tuple(EDITORS.columns)[1:]
 
+# Limits on the editors that are upserted. Rows stored earlier are never rejected.
+EDITOR_LIMITS = {"username": 50, "first_name": 50, "last_name": 50, "email": 50, "isu_number": 6}
+
 STATES = Table(
     "dds_states",
     {"id": "int", "cop_state": "string", "state_name": "string"},

@@ -211,10 +211,7 @@ def awkward_tables(seed):
             (fetch_id, night, key, moment, maker.detail_body(key))
             for (fetch_id, night, moment), key in zip(maker.fetches(len(asked)), asked, strict=True)
         ],
-        "dds_editors": [
-            (key, *{**maker.editor_fields(), "username": "u", "isu_number": pick([None, "5"])}.values())
-            for key in range(15, 30)
-        ],
+        "dds_editors": [(key, *maker.editor_fields().values()) for key in range(15, 30)],
         "dds_wp_markup": [(pick([None, 1, *range(70)]), code(), maker.topics(), maker.topics()) for _ in range(70)],
         "dds_up_selection": [(pick([None, *range(8)]), pick(["2022", "2022", " 2022", None])) for _ in range(10)],
     }
