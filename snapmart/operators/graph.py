@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from snapmart.operators.joins import salted_join
 from snapmart.sources.scratch import Scratch, materialise
 
-# The most links that one task is ever given, and the share of the rest that a pass should clear.
+# The tail of a graph is what this many steps leave over. One task takes it only if it has this few links.
+TAIL_AFTER_STEPS = 10
 TAIL_LINKS = 500_000
-_WORTHWHILE_PASS = 0.1
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
@@ -117,9 +117,9 @@ def unlock_steps(links: DataFrame, tail_links: int = TAIL_LINKS) -> DataFrame:
     if it needs none, and one open node is enough to give an item. Items that are locked in or
     behind a cycle are not returned.
 
-    Each pass takes one step, and the links of the items that it unlocks drop out. What is left in
-    the end are long thin chains, at a whole pass per link. So once passes have stopped paying and
-    no more than `tail_links` remain, those are finished in one go.
+    Each pass takes one step, and the links of the items that it unlocks drop out. What is left after
+    the first steps are long thin chains, at a whole pass per link. So once that tail is counted to
+    have no more than `tail_links`, it is finished in one go; until then the passes go on.
     """
     passes = Scratch(links.sparkSession)
     pending = materialise(links)
@@ -130,7 +130,7 @@ def unlock_steps(links: DataFrame, tail_links: int = TAIL_LINKS) -> DataFrame:
         marked = passes.save(salted_join(pending, unlocked, ["item"], "left"))
         pending = marked.where(F.col("step").isNull()).drop("step")
         dropped, left = marked.agg(F.count("step"), F.count_if(F.col("step").isNull())).first()
-        if not dropped or not left or (dropped < _WORTHWHILE_PASS * left and left <= tail_links):
+        if not dropped or not left or (step >= TAIL_AFTER_STEPS and left <= tail_links):
             break
     steps = passes.read_all(marked.schema).select("item", "step").dropna().distinct()
     return steps.union(_unlock_tail(pending, step + 1)) if dropped and left else steps

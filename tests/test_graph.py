@@ -31,10 +31,10 @@ def test_groups_follow_shared_values_but_not_nulls(spark):
 @pytest.mark.parametrize("tail_links", [0, 1_000])
 def test_steps_are_the_same_with_and_without_finishing_the_tail(spark, tail_links):
     closed_cycles = [(node, node + side, side == 0) for node in range(100, 120) for side in (0, 1 - node % 2 * 2)]
-    cycle_with_a_way_in = [(50, 50, True), (50, 3, False), (51, 3, True), (51, 50, False), (51, 51, True)]
-    waits_for_its_last_need = [(60, 0, False), (60, 4, False), (60, 60, True)]
-    links = spark.createDataFrame(chain(5) + closed_cycles + cycle_with_a_way_in + waits_for_its_last_need, LINKS)
-    expected = {0: 1, 1: 2, 2: 3, 3: 4, 4: 5, 50: 5, 51: 6, 60: 6}
+    cycle_with_a_way_in = [(50, 50, True), (50, 11, False), (51, 11, True), (51, 50, False), (51, 51, True)]
+    waits_for_its_last_need = [(60, 0, False), (60, 10, False), (60, 12, False), (60, 60, True)]
+    links = spark.createDataFrame(chain(13) + closed_cycles + cycle_with_a_way_in + waits_for_its_last_need, LINKS)
+    expected = {**{item: item + 1 for item in range(13)}, 50: 13, 51: 14, 60: 14}
     assert_same_rows(rows(unlock_steps(links, tail_links)), list(expected.items()))
 
 
