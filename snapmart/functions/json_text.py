@@ -54,7 +54,7 @@ def elements(text: Column | str, members: Iterable[str]) -> Column:
 
 def kind(text: Column, arrays: str | None = "array") -> Column:
     """Classify text as `object`, `scalar`, `blank`, `malformed` or the label for `arrays`; null stays null."""
-    opening = F.left(F.ltrim(text, F.lit(WHITE_SPACE)), F.lit(1))
+    opening = F.left(F.btrim(text, F.lit(WHITE_SPACE)), F.lit(1))
     closed = F.from_json(_envelope(text), "closed boolean", _STRICT)["closed"]
     return (
         F.when(text.isNull(), None)

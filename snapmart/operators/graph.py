@@ -18,7 +18,7 @@ from snapmart.sources.scratch import Scratch, materialise
 
 # The tail of a graph is what this many steps leave over. One task takes it only if it has this few links.
 TAIL_AFTER_STEPS = 10
-TAIL_LINKS = 500_000
+TAIL_LINKS = 100_000
 
 
 def _both_ways(links: DataFrame) -> DataFrame:

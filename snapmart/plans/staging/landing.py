@@ -64,7 +64,7 @@ def read_page_documents(spark: SparkSession, landing: str) -> DataFrame:
     lines = spark.read.text(landing, recursiveFileLookup=True).select(
         _from_folder_name("run_date").cast("date").alias("run_date"), F.col("value").alias("body")
     )
-    documents = lines.where(F.ltrim("body", F.lit(WHITE_SPACE)) != "")
+    documents = lines.where(F.btrim("body", F.lit(WHITE_SPACE)) != "")
     return page_outlines(documents, ["id", "wp_in_academic_plan.id"])
 
 
