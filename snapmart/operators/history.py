@@ -46,20 +46,24 @@ def type2_history(log: DataFrame, key: str) -> DataFrame:
     )
 
 
-def merge_into_history(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """Merge log rows into a history that has one interval per key and time.
+def changed_intervals(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """Give the intervals that log rows add to or alter in a history with one interval per key and time.
 
     A newer row closes the open interval and a late one splits the interval it falls into. Of two
     rows with one key and time the greater stands, so batches may come twice and in any order.
-    Only the keys in the batch have their intervals worked out again.
+    `stored` may still hold earlier forms of an interval, as values only rise and ends only draw in.
     """
     arriving = _versions(batch, key)
-    touched = arriving.select(key).distinct()
-    untouched = salted_join(history, touched, [key], "left_anti", spread_by=["valid_from"])
-    reopened = salted_join(history, touched, [key], "left_semi", spread_by=["valid_from"])
-    versions = greatest_per_key(arriving.unionByName(reopened.select(*arriving.columns)), [key, "valid_from"])
-    intervals = along_timeline(versions, [key], "valid_from", valid_to=following("valid_from"))
-    return untouched.unionByName(intervals.withColumn("is_current", F.col("valid_to").isNull()))
+    touched = salted_join(stored, arriving.select(key).distinct(), [key], "left_semi", spread_by=["valid_from"])
+    candidates = arriving.withColumn("arrives", F.lit(True)).unionByName(
+        touched.select(*arriving.columns, "valid_to"), allowMissingColumns=True
+    )
+    versions = greatest_per_key(candidates, [key, "valid_from"], in_batch=F.max("arrives"), old_end=F.min("valid_to"))
+    return (
+        along_timeline(versions.drop("valid_to"), [key], "valid_from", valid_to=following("valid_from"))
+        .where(F.col("in_batch") | ~F.col("valid_to").eqNullSafe(F.col("old_end")))
+        .select(*arriving.columns, "valid_to", F.col("valid_to").isNull().alias("is_current"))
+    )
 
 
 def membership_changes(snapshots: DataFrame, key: str) -> DataFrame:

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapmart.operators.history import merge_into_history, type2_history
+from snapmart.operators.history import changed_intervals, type2_history
 from snapmart.sources.quarantine import as_document, quarantine_table, rejects
+from snapmart.sources.upserts import UpsertTable
 from snapmart.sources.warehouse import Warehouse, read_table
 from snapmart.tables import LOGS, PLAN_LOG, PROGRAMME_LOG, UNIT_LOG, Table
 
@@ -22,9 +23,10 @@ def history_table(log: Table) -> Table:
     return Table(f"{log.name}_history", {log.key: "bigint", "version_no": "bigint", **_values(log), **_INTERVAL})
 
 
-def intervals_table(log: Table) -> Table:
-    """Declare the history that `merge_history` keeps for a log."""
-    return Table(f"{log.name}_intervals", {**_values(log), **_INTERVAL})
+def intervals_table(log: Table) -> UpsertTable:
+    """Declare the history that `merge_history` keeps for a log. An interval's latest `revision` counts."""
+    table = Table(f"{log.name}_intervals", {**_values(log), **_INTERVAL, "revision": "bigint"})
+    return UpsertTable(table, keys=(log.key, "valid_from"), order=("revision",))
 
 
 def _unplaceable(rows: DataFrame, log: Table) -> DataFrame:
@@ -52,15 +54,16 @@ def merge_history(warehouse: Warehouse, log: Table, batch: str, rows: DataFrame)
     """Merge a named batch of log rows, late or not, into a history with a version for each id and time.
 
     Unlike `rebuild_history` it keeps a version that repeats its predecessor, because a late row
-    may still land between the two.
+    may still land between the two. Only the intervals that change are written.
     """
-    table = intervals_table(log)
-    name = f"merge_{table.name}"
+    history = intervals_table(log)
+    name = f"merge_{history.table.name}"
     if not warehouse.has_finished(name, batch):
         with warehouse.job(name, batch) as job:
             job.append(quarantine_table(name), _unplaceable(rows, log))
-            job.replace(table, merge_into_history(warehouse.read(table), rows, log.key))
-    return warehouse.read(table)
+            changes = changed_intervals(warehouse.read(history.table), rows, log.key)
+            history.upsert(job, changes.withColumn("revision", F.lit(len(warehouse.records()))))
+    return history.read(warehouse).drop("revision")
 
 
 def plan_history_scd2(spark: SparkSession, folder: str) -> DataFrame:

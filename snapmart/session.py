@@ -6,11 +6,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-_SETTINGS = {
+_COMMON_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Stored JSON compresses more than tenfold, so a task reads less than the default 128 MB.
-    "spark.sql.files.maxPartitionBytes": "64m",
     # Streams never drop late rows, so their state grows and has to live outside the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -22,18 +20,30 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_LARGE_TABLE_SETTINGS = {
+    # Stored JSON compresses more than tenfold, so a task reads less than the default 128 MB.
+    "spark.sql.files.maxPartitionBytes": "64m",
+    # For the same reason estimates from file sizes run low. Larger sides are broadcast only once measured.
+    "spark.sql.autoBroadcastJoinThreshold": "1m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
+}
+
+_SMALL_TABLE_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.ui.showConsoleProgress": "false",
+}
+
+
+def _builder() -> SparkSession.Builder:
+    return SparkSession.builder.appName("snapmart").config(map=_COMMON_SETTINGS)
+
 
 def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session for the warehouse's jobs; master and sizing come from `spark-submit`."""
-    return SparkSession.builder.appName("snapmart").config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
+    return _builder().config(map={**_LARGE_TABLE_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 def local_session(cores: int | str = "*", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session on this machine, tuned for inputs of a few megabytes."""
-    local = {
-        "spark.master": f"local[{cores}]",
-        "spark.sql.shuffle.partitions": "8",
-        "spark.sql.files.openCostInBytes": "256k",
-        "spark.ui.showConsoleProgress": "false",
-    }
-    return get_session({**local, **(settings or {})})
+    return _builder().master(f"local[{cores}]").config(map={**_SMALL_TABLE_SETTINGS, **(settings or {})}).getOrCreate()

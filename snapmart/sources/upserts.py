@@ -2,15 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from concurrent.futures import Future
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from snapmart.operators.batches import distinct_days
-from snapmart.operators.joins import salted_join
 from snapmart.operators.latest import greatest_per_key
 from snapmart.sources.warehouse import Job, Warehouse
 from snapmart.tables import Table
@@ -37,13 +33,3 @@ class UpsertTable:
         if len(job.warehouse.folders(self.table)) >= self.max_folders:
             job.replace(self.table, self.read(job.warehouse))
         return job.append(self.table, rows)
-
-
-def append_and_recall(job: Job, table: Table, rows: DataFrame, day: str, keys: Sequence[str]) -> DataFrame:
-    """Append a batch, and return it together with the stored rows of the keys that it touches.
-
-    A key's rows must all have the same `day`, by which the files of other days are skipped.
-    """
-    arrived = job.append(table, rows).result()
-    same_days = job.warehouse.read(table).where(F.col(day).isin(distinct_days(day, arrived)))
-    return arrived.unionByName(salted_join(same_days, arrived.select(*keys).distinct(), keys, "left_semi"))

@@ -17,9 +17,9 @@ from snapmart.operators.latest import greatest_per_key
 from snapmart.operators.timeline import along_timeline, previous, with_even_slices
 from snapmart.plans.staging.audit import audited, captured_rows, read_fingerprints
 from snapmart.plans.staging.capture import PLAN_FEED, RECORD_ID
+from snapmart.sources.upserts import UpsertTable
 from snapmart.sources.warehouse import Job, Warehouse
 from snapmart.streaming.runner import arriving, start_stream
-from snapmart.streaming.upserts import UpsertTable
 from snapmart.tables import LANDED_PAGES, PLAN_LOG, Table
 
 _ARRIVAL = {"fetched_utc": "timestamp_ntz", "fetch_id": "bigint", "position": "int"}

@@ -16,9 +16,9 @@ from pyspark.sql.streaming import StreamingQuery
 from snapmart.functions.json_text import distinct_integers
 from snapmart.operators.joins import salted_join
 from snapmart.sources.answers import detail_outlines, page_outlines
+from snapmart.sources.upserts import UpsertTable
 from snapmart.sources.warehouse import Job, Warehouse
-from snapmart.streaming.runner import arriving, start_stream
-from snapmart.streaming.upserts import UpsertTable, append_and_recall
+from snapmart.streaming.runner import append_and_recall, arriving, start_stream
 from snapmart.tables import LANDED_DETAILS, LANDED_PAGES, Table
 
 # How long after a plan was listed its details still count as having followed.

@@ -11,9 +11,9 @@ from snapmart.operators.constraints import length_problem
 from snapmart.operators.latest import greatest_per_key
 from snapmart.sources.answers import body_problem, editor_occurrences, with_listed_editors
 from snapmart.sources.quarantine import as_document, quarantine_table, rejects
+from snapmart.sources.upserts import UpsertTable
 from snapmart.sources.warehouse import Job, Warehouse
 from snapmart.streaming.runner import arriving, start_stream
-from snapmart.streaming.upserts import UpsertTable
 from snapmart.tables import EDITOR_LIMITS, EDITORS, LANDED_UNITS, Table
 
 # The answer that was fetched last wins, whenever it arrives. The rows to start from have no `seen_utc`.

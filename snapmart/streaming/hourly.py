@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from snapmart.functions.clock import hour_start
+from snapmart.sources.upserts import UpsertTable
 from snapmart.sources.warehouse import Job, Warehouse
-from snapmart.streaming.runner import arriving, start_stream
-from snapmart.streaming.upserts import UpsertTable, append_and_recall
+from snapmart.streaming.runner import append_and_recall, arriving, start_stream
 from snapmart.tables import PLAN_LOG, Table
 
 SEEN_VERSIONS = Table(

@@ -7,9 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from snapmart.operators.latest import greatest_per_key
 from snapmart.sources.logs import LISTING_ORDER, PROGRAMME_MEMBERS, plan_programmes
+from snapmart.sources.upserts import UpsertTable
 from snapmart.sources.warehouse import Warehouse
 from snapmart.streaming.runner import arriving, start_stream
-from snapmart.streaming.upserts import UpsertTable
 from snapmart.tables import PLAN_LOG, Table
 
 # A programme's sightings grow with every update of its row, so the greatest count marks the latest update.

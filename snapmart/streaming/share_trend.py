@@ -9,9 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from snapmart.functions.measures import is_annotated, is_approved, shares
 from snapmart.operators.cumulative import running_totals
 from snapmart.operators.latest import latest_per_key
+from snapmart.sources.upserts import UpsertTable
 from snapmart.sources.warehouse import Job, Warehouse
 from snapmart.streaming.runner import arriving, start_stream
-from snapmart.streaming.upserts import UpsertTable
 from snapmart.tables import PROGRAMME_LOG, Table
 
 _COUNTS = ("programmes", "approved", "annotated")

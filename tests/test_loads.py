@@ -14,9 +14,10 @@ from snapmart.plans.marts.cards import approved_share_trend, verified_by_year
 from snapmart.plans.marts.export import export_editor_documents
 from snapmart.plans.quality.stored import screen_payloads, screened_table
 from snapmart.sources.quarantine import read_quarantine
+from snapmart.sources.warehouse import Warehouse
 from snapmart.tables import DETAIL_LOG, EDITORS, PLAN_LOG, PLANS, PROGRAMME_LOG, PROGRAMMES, UNIT_LOG
 from tests.support.answers import Stop, StopsBeforePublishing
-from tests.support.frames import assert_same_rows, frame, rows, write_tables
+from tests.support.frames import assert_same_rows, frame, rows, stored_rows, write_tables
 
 MAY, JUNE = datetime(2023, 5, 1), datetime(2023, 6, 1)
 
@@ -94,6 +95,15 @@ def test_histories_set_aside_rows_without_id_or_time_once(spark, warehouse):
     assert_same_rows(rows(read_quarantine(warehouse), "id", "reason"), [(None, "no_id"), (2, "no_time")] * 2)
 
 
+def test_a_merged_history_doesnt_depend_on_how_rows_are_batched(spark, warehouse, awkward_folder):
+    log = stored_rows(awkward_folder, DETAIL_LOG)
+    at_once = merge_history(Warehouse(spark), DETAIL_LOG, "all", frame(spark, DETAIL_LOG, log))
+    for name, batch in enumerate([log[0::3], log[1::3], log[0::3], log[2::3]]):
+        in_batches = merge_history(warehouse, DETAIL_LOG, str(name), frame(spark, DETAIL_LOG, batch))
+    assert_same_rows(rows(in_batches), rows(at_once))
+    assert at_once.count() == len({(row[0], row[-1]) for row in log if row[-1] is not None})
+
+
 def test_screening_passes_exactly_the_rows_that_it_doesnt_quarantine(warehouse, dirty_folder):
     quarantined = screen_payloads(warehouse, dirty_folder)
     assert sorted(rows(quarantined.where(F.col("table_name") == PLAN_LOG.name), "id")) == [(1,), (2,)]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from snapmart.functions.clock import slice_number
 from snapmart.operators import timeline
-from snapmart.operators.history import merge_into_history, type2_history
+from snapmart.operators.history import changed_intervals, type2_history
 from snapmart.operators.latest import latest_per_key
 from tests.support.frames import assert_same_rows, rows, settings
 
@@ -79,12 +79,11 @@ def test_type2_history_drops_repeats_but_keeps_a_return_to_old_values(spark):
     )
 
 
-def test_a_late_row_splits_its_interval_and_changes_nothing_the_second_time(spark):
-    stored = [(1, "a", at(0), at(200), False), (1, "c", at(200), None, True), (2, "x", at(0), None, True)]
-    layout = "id int, value string, valid_from timestamp_ntz, valid_to timestamp_ntz, is_current boolean"
-    late = spark.createDataFrame([(1, "b", at(100)), (1, "untimed", None)], LOG)
-    expected = [(1, "a", at(0), at(100), False), (1, "b", at(100), at(200), False), *stored[1:]]
-
-    once = merge_into_history(spark.createDataFrame(stored, layout), late, "id")
-    assert_same_rows(rows(once), expected)
-    assert_same_rows(rows(merge_into_history(spark.createDataFrame(expected, layout), late, "id")), expected)
+def test_a_late_row_changes_only_the_interval_that_it_splits(spark):
+    stored = [(1, "a", at(0), None), (1, "a", at(0), at(2000)), (1, "c", at(2000), None), (2, "x", at(0), None)]
+    history = spark.createDataFrame(stored, "id int, value string, valid_from timestamp_ntz, valid_to timestamp_ntz")
+    late = spark.createDataFrame([(1, "b", at(1000)), (1, "untimed", None)], LOG)
+    assert_same_rows(
+        rows(changed_intervals(history, late, "id")),
+        [(1, "a", at(0), at(1000), False), (1, "b", at(1000), at(2000), False)],
+    )

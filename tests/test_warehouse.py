@@ -8,8 +8,8 @@ from snapmart.operators.changes import upsert
 from snapmart.operators.constraints import ConstraintViolation
 from snapmart.plans.detail.migration import retype_column
 from snapmart.sources.scratch import Scratch, scratch_folder
+from snapmart.sources.upserts import UpsertTable
 from snapmart.sources.warehouse import ConcurrentWrite, Warehouse, append_to_table, publish_table, read_table
-from snapmart.streaming.upserts import UpsertTable
 from snapmart.tables import Table
 from tests.support.frames import assert_same_rows, frame, rows
 
