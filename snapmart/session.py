@@ -39,9 +39,13 @@ def _builder() -> SparkSession.Builder:
     return SparkSession.builder.appName("snapmart").config(map=_COMMON_SETTINGS)
 
 
-def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Return a session for the warehouse's jobs; master and sizing come from `spark-submit`."""
-    return _builder().config(map={**_LARGE_TABLE_SETTINGS, **(settings or {})}).getOrCreate()
+def get_session() -> SparkSession:
+    """Return a session for the warehouse's jobs. The master and any sizes given to `spark-submit` hold."""
+    spark = _builder().getOrCreate()
+    submitted = spark.sparkContext.getConf()
+    for name, value in _LARGE_TABLE_SETTINGS.items():
+        spark.conf.set(name, submitted.get(name, value))
+    return spark
 
 
 def local_session(cores: int | str = "*", settings: Mapping[str, str] | None = None) -> SparkSession:

@@ -30,6 +30,7 @@ state_codes AS (
     SELECT row_number() OVER (ORDER BY status NULLS LAST)::INTEGER AS id, status
     FROM (SELECT DISTINCT status FROM plan_programmes WHERE status IS NULL OR length(status) <= 2)
 ),
+-- The source's state codes with the names that the dashboard shows; any other code is in work.
 state_names(status, state_name) AS (
     VALUES ('AC', 'одобрено'), ('AR', 'архив'), ('EX', 'на экспертизе'), ('RE', 'на доработке')
 ),
