@@ -1,7 +1,8 @@
 """Strict reading of JSON that is kept as text.
 
-On their own, Spark's readers accept single quotes, ignore trailing text and turn a lone object
-into a one-element array. Parsing the text as a member of a small envelope object rules that out.
+On their own, Spark's readers accept single quotes, ignore trailing text, turn a lone object into a
+one-element array, and carry on after an error with whatever they can make of the rest. Here the text
+is parsed as a member of a small envelope object, which must be read to its end without any error.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 WHITE_SPACE = " \t\r\n"
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "failure"}
 
 
 def _envelope(text: Column | str) -> Column:
@@ -33,23 +34,24 @@ def object_type(members: Iterable[str]) -> str:
 
 
 def parse(text: Column | str, declared_type: str) -> Column:
-    """Read text as the declared array or struct; anything else gives null."""
-    return F.from_json(_envelope(text), f"value {declared_type}", _STRICT)["value"]
+    """Read text as the declared type; null if it is no JSON, or any part of it has another type."""
+    envelope = F.from_json(_envelope(text), f"value {declared_type}, closed boolean, failure string", _STRICT)
+    # The one-element array gives the parse a name; three mentions of it would be three parses.
+    return F.transform(F.array(envelope), lambda it: F.when(it["closed"] & it["failure"].isNull(), it["value"]))[0]
 
 
 def parse_tolerantly(text: Column | str, declared_type: str) -> Column:
-    """Like `parse`, but slower, and an array element of the wrong type costs only that element."""
-    return F.try_variant_get(F.try_parse_json(_envelope(text)), "$.value", declared_type)
+    """Like `parse`, but a part of another type reads as null and costs the rest nothing.
 
+    Only for such text does a second, slower reader run, which can't skip undeclared members.
+    """
+    slower = F.try_variant_get(F.try_parse_json(_envelope(text)), "$.value", declared_type)
+    return F.coalesce(parse(text, declared_type), slower)
 
-def elements(text: Column | str, members: Iterable[str]) -> Column:
-    """Read the named members of each element of a JSON array; null if the text is no array.
 
-    The fast reader skips all other members, but gives up on an array that holds a bare number
-    or string. Only then does the slower one run, which reads such an element as null.
-    """
-    declared_type = f"array<{object_type(members)}>"
-    return F.coalesce(parse(text, declared_type), parse_tolerantly(text, declared_type))
+def elements(text: Column | str, members: Iterable[str]) -> Column:
+    """Read the named members of each element of a JSON array; null if the text is no array."""
+    return parse_tolerantly(text, f"array<{object_type(members)}>")
 
 
 def kind(text: Column, arrays: str | None = "array") -> Column:

@@ -120,11 +120,9 @@ def detail_records(details: DataFrame) -> DataFrame:
 def page_outlines(pages: DataFrame, members: Sequence[str] = ("id",)) -> DataFrame:
     """Add each page's `announced` count and its `results`, null if it has none, skipping other members."""
     declared_type = json_text.object_type(["count", *(f"results.{member}" for member in members)])
-    columns = {
-        "announced": integer(F.col("_page.count")),
-        "results": F.coalesce("_page.results", json_text.parse_tolerantly("body", declared_type)["results"]),
-    }
-    return with_parsed(pages, "_page", json_text.parse("body", declared_type)).withColumns(columns).drop("_page")
+    parsed = with_parsed(pages, "_page", json_text.parse_tolerantly("body", declared_type))
+    columns = {"announced": integer(F.col("_page.count")), "results": F.col("_page.results")}
+    return parsed.withColumns(columns).drop("_page")
 
 
 def detail_outlines(details: DataFrame) -> DataFrame:

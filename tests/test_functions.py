@@ -1,5 +1,6 @@
 """Column expressions. The broken JSON in here is made up for the tests."""
 
+import json
 from datetime import datetime
 
 import pytest
@@ -49,6 +50,22 @@ def test_a_nested_member_that_is_no_array_spoils_nothing_else(spark):
     assert parsed[text] == [{"id": "2", "editors": None}, {"id": "4", "editors": [{"id": "3"}]}]
 
 
+def is_json(text):
+    try:
+        json.loads(text)
+    except ValueError:
+        return False
+    return True
+
+
+def test_a_damaged_array_has_no_elements_wherever_the_damage_is(spark):
+    text = '[{"id": 1, "editors": [{"id": 3, "name": "\\u0416"}, {"id": "4"}]}, {"id": 2, "editors": []}]'
+    edits = (text[:at] + new + text[at + 1 :] for at in range(len(text)) for new in ["", *',:"\\{}[]x\n'])
+    damaged = {edit for edit in edits if not is_json(edit)} | {text[:at] for at in range(len(text))}
+    parsed = evaluate(spark, lambda column: json_text.elements(column, ["id", "editors.id"]), damaged)
+    assert parsed == dict.fromkeys(damaged)
+
+
 def test_canonical_ignores_spelling_but_not_order_or_type(spark):
     alike = ['[{"a": "\\u0416\\/\\ud83d\\ude00", "b": 1}]', ' [{"a":"Ж/😀","b":1}]\n']
     others = ['[{"b":1,"a":"Ж/😀"}]', '[{"a":"Ж/😀","b":"1"}]', "[]", '"[]"', "-1", '"-1"', "null", None, "[1", "[ 1"]
