@@ -2,6 +2,7 @@
 
     <root>/<table>/<write id>/part-*.parquet    written once, never changed or deleted
     <root>/_jobs/00000007.json                  one record per finished job, naming its writes
+    <root>/_jobs/bundles/00000100.jsonl         copies of a hundred records, to read them faster
 
 A write counts only once a job record names it. Creating that one small file therefore publishes
 all of a job's tables and marks the job as finished in the same instant. Whatever a stopped job
@@ -30,6 +31,8 @@ from snapmart.tables import Table
 
 logger = logging.getLogger(__name__)
 
+BUNDLE_SIZE = 100
+
 
 class ConcurrentWrite(Exception):
     """Another job changed a table while this one was working on it."""
@@ -57,6 +60,14 @@ class JobRecord:
     def tables(self) -> set[str]:
         return {write.table for write in self.writes}
 
+    def to_json(self) -> str:
+        return json.dumps(asdict(self))
+
+    @classmethod
+    def from_json(cls, text: str) -> JobRecord:
+        fields = json.loads(text)
+        return cls(**{**fields, "writes": [Write(**write) for write in fields["writes"]]})
+
 
 def _folders_in_use(records: Sequence[JobRecord]) -> dict[str, list[str]]:
     by_table = defaultdict(list)
@@ -86,10 +97,8 @@ class Warehouse:
     def records(self) -> list[JobRecord]:
         """Return all finished jobs, oldest first, including those of other processes."""
         with self._lock:
-            while (text := read_text(self.spark, self._next_record_path())) is not None:
-                fields = json.loads(text)
-                writes = [Write(**write) for write in fields.pop("writes")]
-                self._records.append(JobRecord(**fields, writes=writes))
+            while (text := self._read_next_records()) is not None:
+                self._records += map(JobRecord.from_json, text.splitlines())
             return list(self._records)
 
     def has_finished(self, job: str, run: str) -> bool:
@@ -137,14 +146,25 @@ class Warehouse:
                     if contested := other.tables & record.tables:
                         raise ConcurrentWrite(f"{other.job} changed {min(contested)} while {record.job} was running")
                 with suppress(FileExistsError):
-                    create_text(self.spark, self._next_record_path(), json.dumps(asdict(record)))
+                    create_text(self.spark, self._next_record_path(), record.to_json())
                     break
             self._records.append(record)
+            if len(self._records) % BUNDLE_SIZE == 0:
+                lines = map(JobRecord.to_json, self._records[-BUNDLE_SIZE:])
+                create_text(self.spark, self._bundle_path(len(self._records)), "\n".join(lines))
         logger.info("finished %s", f"{record.job} {record.run}" if record.run else record.job)
 
     def _next_record_path(self) -> str:
         return f"{self.root}/_jobs/{len(self._records) + 1:08d}.json"
 
+    def _bundle_path(self, last_record: int) -> str:
+        return f"{self.root}/_jobs/bundles/{last_record:08d}.jsonl"
+
+    def _read_next_records(self) -> str | None:
+        known = len(self._records)
+        bundle = read_text(self.spark, self._bundle_path(known + BUNDLE_SIZE)) if known % BUNDLE_SIZE == 0 else None
+        return bundle or read_text(self.spark, self._next_record_path())
+
 
 class Job:
     """The writes of one job.

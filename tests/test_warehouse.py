@@ -1,5 +1,6 @@
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 from snapmart.operators.changes import upsert
 from snapmart.operators.constraints import ConstraintViolation
 from snapmart.plans.detail.migration import retype_column
+from snapmart.sources import warehouse as warehouses
 from snapmart.sources.scratch import Scratch, scratch_folder
 from snapmart.sources.upserts import UpsertTable
 from snapmart.sources.warehouse import ConcurrentWrite, Warehouse, append_to_table, publish_table, read_table
@@ -84,6 +86,16 @@ def test_a_rewrite_is_refused_if_it_would_lose_rows_appended_meanwhile(spark, wa
     assert_same_rows(rows(warehouse.read(NOTES)), [(1, "a"), (2, "b")])
 
 
+def test_a_long_history_of_jobs_is_read_in_bundles(spark, warehouse, monkeypatch):
+    for run in range(2 * warehouses.BUNDLE_SIZE + 3):
+        with warehouse.job("nightly", str(run)):
+            pass
+    read_text = Mock(wraps=warehouses.read_text)
+    monkeypatch.setattr(warehouses, "read_text", read_text)
+    assert Warehouse(spark, warehouse.root).records() == warehouse.records()
+    assert read_text.call_count < 10
+
+
 def test_unread_gives_new_rows_and_everything_after_a_replacement(spark, warehouse):
     def consume():
         with warehouse.job("consumer") as job:
