@@ -10,7 +10,7 @@ from collections import Counter, defaultdict, deque
 from itertools import count
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapmart.operators.joins import salted_join
@@ -20,6 +20,8 @@ from snapmart.sources.scratch import Scratch, materialise
 TAIL_AFTER_STEPS = 10
 TAIL_LINKS = 100_000
 
+_PASSES_BY_ID = 2
+
 
 def _both_ways(links: DataFrame) -> DataFrame:
     forwards = F.struct("node", "neighbour")
@@ -28,20 +30,28 @@ def _both_ways(links: DataFrame) -> DataFrame:
     return proper.select(F.inline(F.array(forwards, backwards))).distinct()
 
 
+def _first_in_reach(passes_done: int) -> Column:
+    """Pick the node itself or one of its neighbours, whichever this pass ranks first."""
+    if passes_done < _PASSES_BY_ID:
+        return F.min(F.least("node", "neighbour"))
+    seed = F.lit(passes_done)
+    own, other = (F.struct(F.xxhash64(seed, name), F.col(name).alias("id")) for name in ("node", "neighbour"))
+    return F.min(F.least(own, other))["id"]
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Give each `node` that is linked to a different `neighbour` a `root` that names its component.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the
     neighbour with the least hash. The graph shrinks by a constant factor per pass, so even a
-    chain of n nodes takes about log n passes.
+    chain of n nodes takes about log n passes. The first passes rank by id instead, which folds
+    stars around their least node, the usual shape of links between duplicates, at once.
     """
     scratch = Scratch(links.sparkSession)
     edges = scratch.save(_both_ways(links))
     merges = []
     while not edges.isEmpty():
-        seed = F.lit(len(merges))
-        own, other = (F.struct(F.xxhash64(seed, name), F.col(name).alias("id")) for name in ("node", "neighbour"))
-        merge = edges.groupBy("node").agg(F.min(F.least(own, other))["id"].alias("root"))
+        merge = edges.groupBy("node").agg(_first_in_reach(len(merges)).alias("root"))
         merges.append(merge)
         one_end_moved = salted_join(edges, merge, ["node"]).select(
             F.col("neighbour").alias("node"), F.col("root").alias("neighbour"), F.col("node").alias("origin")
