@@ -1,35 +1,53 @@
-"""A quality score from compression: good text shrinks more with a dictionary of good text than with one of bad."""
+"""A quality score from compression: good text shrinks more with a dictionary of good text than with one of bad.
+
+The evidence is the difference between the two compressed sizes, per byte of text. Text that merely
+repeats itself shrinks to almost nothing with either dictionary, so the calibration reads the
+difference in the light of the size that is left.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snapmart.llm import ragged
-from snapmart.llm.runtime import FrugalScratch, ids_and_texts, ship_package
+from snapmart.llm.runtime import FrugalScratch, ids_and_texts, map_texts, ship_package
+
+# One number for the bytes saved and one for the bytes left.
+Pair = tuple[float, float]
 
 _LEVEL = 3
 # Texts are compressed in parts of this size; further on, a text's own past would drown the dictionary.
-_PART_BYTES = 1024
+_PART_BYTES = 512
+# Each sampled document lends this much to its dictionary, so that long ones don't crowd out the rest.
+_EXCERPT_BYTES = 1024
 # A few words prove little, so every text is scored as if this much typical text were added to it.
 _PRIOR_BYTES = 200
-# The trainer needs many more samples than fit the dictionary. Fewer are used as they are.
-_LEAST_SAMPLE_RATIO = 4
+_FOLDS = 4
+# This keeps the calibration's slopes finite when its two classes don't overlap.
+_RIDGE = 0.05
 
 
-def _build_dictionary(samples: list[bytes], size: int) -> bytes:
-    if sum(map(len, samples)) < _LEAST_SAMPLE_RATIO * max(size, 4 * _PART_BYTES):
-        return b"".join(samples)
-    return zstandard.train_dictionary(size, samples, k=200, d=6, level=_LEVEL).as_bytes()
+def _build_dictionary(excerpts: list[bytes], size: int) -> bytes:
+    try:
+        return zstandard.train_dictionary(size, excerpts, k=200, d=6, level=_LEVEL).as_bytes()
+    except zstandard.ZstdError:
+        # The trainer refuses a mere handful of samples. They make a dictionary as they are.
+        return b"".join(excerpts)
 
 
 def _compressed_sizes(texts: pa.Array, dictionary: bytes) -> np.ndarray:
-    """Compress each whole text, in equal parts of at most `_PART_BYTES`, and add up their sizes."""
+    """Compress each whole text in parts of `_PART_BYTES`, and add up their sizes.
+
+    Shorter parts compress worse, so the parts overlap instead, and the sum is scaled back accordingly.
+    """
     compressor = zstandard.ZstdCompressor(
         _LEVEL, zstandard.ZstdCompressionDict(dictionary), write_content_size=False, write_dict_id=False
     )
@@ -37,63 +55,86 @@ def _compressed_sizes(texts: pa.Array, dictionary: bytes) -> np.ndarray:
     lengths = np.diff(offsets)
     part_counts = -(-lengths // _PART_BYTES)
     text = ragged.owners(part_counts)
-    cuts = (offsets[text] + ragged.ranges(0, part_counts) * lengths[text] // part_counts[text]).tolist()
+    width = np.minimum(lengths, _PART_BYTES)[text]
+    starts = offsets[text] + ragged.ranges(0, part_counts) * (lengths[text] - width) // (part_counts[text] - 1).clip(1)
     view = memoryview(content)
-    sizes = [len(compressor.compress(view[start:end])) for start, end in zip(cuts, [*cuts[1:], len(content)])]
-    return np.bincount(text, sizes, len(texts)).astype(np.int64)
+    sizes = [len(compressor.compress(view[start:end])) for start, end in zip(starts, starts + width, strict=True)]
+    return np.bincount(text, sizes * lengths[text] / (part_counts[text] * width), len(texts))
+
+
+@dataclass(frozen=True)
+class Dictionaries:
+    good: bytes = field(repr=False)
+    bad: bytes = field(repr=False)
 
+    @classmethod
+    def build(cls, sample: Sequence[Row], size: int) -> Dictionaries:
+        classes = ([bytes(row.excerpt) for row in sample if row.good == wanted] for wanted in (True, False))
+        return cls(*(_build_dictionary(excerpts, size) for excerpts in classes))
 
-def _bytes_saved(text: Column | str, good: bytes, bad: bytes) -> Column:
-    """Return by how many bytes the good dictionary beats the bad one on each text."""
+    def measure(self, texts: pa.Array) -> np.ndarray:
+        """Return per text its length, the bytes that the good dictionary saves over the bad, and those it leaves."""
+        with_good, with_bad = _compressed_sizes(texts, self.good), _compressed_sizes(texts, self.bad)
+        return np.column_stack([np.diff(ragged.from_binary(texts)[0]), with_bad - with_good, with_good]).astype(float)
 
-    @F.arrow_udf("long")
-    def bytes_saved(texts: pa.Array) -> pa.Array:
-        return pa.array(_compressed_sizes(texts, bad) - _compressed_sizes(texts, good))
 
-    ship_package(SparkSession.active())
-    return bytes_saved(text)
+def _per_byte(measures: np.ndarray, typical: Pair) -> np.ndarray:
+    """Normalise the saved and the remaining bytes by length, as departures from what is typical."""
+    lengths = measures[:, :1]
+    return (measures[:, 1:] - lengths * typical) / (lengths + _PRIOR_BYTES)
 
 
-def _margin(saved: Column | np.ndarray, length: Column | np.ndarray, typical: float) -> Column | np.ndarray:
-    return (saved + typical * _PRIOR_BYTES) / (length + _PRIOR_BYTES)
+def _sigmoid(odds: np.ndarray) -> np.ndarray:
+    return (1 + np.tanh(odds / 2)) / 2
 
 
-def _fit_sigmoid(margins: np.ndarray, good: np.ndarray, good_share: float) -> tuple[float, float]:
-    """Return the slope and intercept of Platt scaling, for a population with the given share of good texts."""
-    n_good, n_bad = good.sum(), (~good).sum()
-    prior_odds = float(np.log(good_share / (1 - good_share)))
-    if not n_good or not n_bad or not margins.std():
-        return 0.0, prior_odds
-    targets = np.where(good, (n_good + 1) / (n_good + 2), 1 / (n_bad + 2))
-    weights = np.where(good, good_share / n_good, (1 - good_share) / n_bad)
-    centre, spread = margins.mean(), margins.std()
-    inputs = np.column_stack([(margins - centre) / spread, np.ones(len(margins))])
-    # A quarter bounds the logistic curvature (Böhning and Lindsay, 1988), so these steps can't overshoot.
-    step = np.linalg.solve(inputs.T * weights @ inputs / 4, inputs.T * weights)
-    fitted = np.array([0.0, prior_odds])
-    for _ in range(10_000):
-        change = step @ (targets - (1 + np.tanh(inputs @ fitted / 2)) / 2)
-        fitted += change
-        if np.abs(change).max() < 1e-5:
-            break
-    return float(fitted[0] / spread), float(fitted[1] - fitted[0] * centre / spread)
+def _calibrate(measures: np.ndarray, good: np.ndarray, good_share: float) -> tuple[Pair, Pair, float]:
+    """Return the typical rates, and a logistic curve's slopes and intercept, given the corpus's share of good texts."""
+    if good.all() or not good.any():
+        return (0.0, 0.0), (0.0, 0.0), float(np.log(good_share / (1 - good_share)))
+    weights = np.where(good, good_share / good.mean(), (1 - good_share) / (1 - good.mean()))
+    rates = measures[:, 1:] / np.maximum(measures[:, :1], 1)
+    typical = np.quantile(rates, 0.5, axis=0, weights=weights, method="inverted_cdf")
+    evidence = _per_byte(measures, typical)
+    # One scale for both, so that a remaining size that hardly varies can't pass for strong evidence.
+    spread = max(evidence[:, 0].std(), 1e-3)
+    inputs = np.column_stack([evidence / spread, np.ones(len(good))])
+    fitted, penalty = np.zeros(3), np.diag([_RIDGE, _RIDGE, 0])
+    for _ in range(100):
+        chances = _sigmoid(inputs @ fitted)
+        curvature = inputs.T * (weights * chances * (1 - chances)) @ inputs + penalty
+        step = np.linalg.solve(curvature, inputs.T @ (weights * (good - chances)) - penalty @ fitted)
+        # Full Newton steps can overshoot while the fit is still far off.
+        fitted += step / max(1, np.abs(step).max())
+    return tuple(typical.tolist()), tuple((fitted[:2] / spread).tolist()), float(fitted[2])
 
 
 @dataclass(frozen=True)
 class CompressionClassifier:
-    """Two zstandard dictionaries, and the curve that turns their difference per byte into a probability."""
+    """Two zstandard dictionaries, and the curve that turns what they make of a text into a probability."""
 
-    good: bytes = field(repr=False)
-    bad: bytes = field(repr=False)
-    typical_margin: float
-    slope: float
+    dictionaries: Dictionaries
+    typical: Pair
+    slopes: Pair
     intercept: float
 
     def score(self, text: Column | str) -> Column:
         """Return the probability that each whole text is good. A null or empty text scores as a typical one."""
-        length = F.coalesce(F.octet_length(text), F.lit(0))
-        margin = _margin(_bytes_saved(text, self.good, self.bad), length, self.typical_margin)
-        return 1 / (1 + F.exp(-(margin * self.slope + self.intercept)))
+
+        @F.arrow_udf("double")
+        def quality_score(texts: pa.Array) -> pa.Array:
+            evidence = _per_byte(self.dictionaries.measure(texts), self.typical)
+            return pa.array(_sigmoid((evidence * self.slopes).sum(axis=1) + self.intercept))
+
+        ship_package(SparkSession.active())
+        return quality_score(text)
+
+
+def _measured(sample: DataFrame, dictionaries: Dictionaries) -> DataFrame:
+    def measure(batch: pa.RecordBatch) -> pa.RecordBatch:
+        return batch.drop_columns("text").append_column("measures", pa.array(list(dictionaries.measure(batch["text"]))))
+
+    return map_texts(sample, measure, "good boolean, draw int, measures array<double>")
 
 
 def fit_compression_classifier(
@@ -102,8 +143,9 @@ def fit_compression_classifier(
     """Learn from documents and rows of `doc_id` and `quality` (1 for good, 0 for bad).
 
     At most `sample_per_class` labelled documents of each class take part, chosen by a hash of their
-    id. Half of them lend one part each, from a hashed place, to their class's dictionary; the other
-    half are scored whole to calibrate. So the sample bounds all that is broadcast or collected.
+    id; that bounds all that is broadcast or collected. Each lends an excerpt, from a hashed place,
+    to its class's dictionary. For the calibration, each is compressed whole with dictionaries that
+    were built without it.
 
     Labels that are null or neither 0 nor 1, and null ids, are ignored. An id with both labels is
     bad, and of several texts with one id the greatest counts. Without examples of both classes,
@@ -112,27 +154,22 @@ def fit_compression_classifier(
     usable = labels.where(F.col("doc_id").isNotNull() & F.col("quality").isin(0, 1))
     verdicts = usable.groupBy("doc_id").agg((F.min("quality") == 1).alias("good"))
     n_good, n_labelled = verdicts.agg(F.count_if("good"), F.count("*")).first()
-    draw = F.row_number().over(Window.partitionBy("good").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = verdicts.withColumn("draw", draw).where(F.col("draw") <= sample_per_class)
+    lot = F.xxhash64("doc_id"), "doc_id"
+    good_ids, bad_ids = (verdicts.where(side).orderBy(*lot).limit(sample_per_class) for side in ("good", "NOT good"))
+    chosen = good_ids.union(bad_ids).withColumn("draw", F.row_number().over(Window.partitionBy("good").orderBy(*lot)))
 
     with FrugalScratch(docs.sparkSession) as scratch:
         found = ids_and_texts(docs).join(F.broadcast(chosen), "doc_id")
         sample = scratch.save(found.groupBy("good", "draw").agg(F.max("text").alias("text")))
-        length = F.octet_length("text")
-        start = F.pmod(F.xxhash64("text"), F.greatest(length - _PART_BYTES, F.lit(0)) + 1).cast("int") + 1
-        part = F.substring(F.col("text").cast("binary"), start, _PART_BYTES).alias("part")
-        parts = sorted(sample.where("draw % 2 = 1 AND text != ''").select("draw", "good", part).collect())
-        good, bad = (
-            _build_dictionary([bytes(row.part) for row in parts if row.good == wanted], dictionary_bytes)
-            for wanted in (True, False)
-        )
-        measures = _bytes_saved("text", good, bad).alias("saved"), length.alias("length")
-        held_back = sample.where("draw % 2 = 0").select("good", "draw", *measures).toArrow()
-
-    held_back = held_back.sort_by([("good", "ascending"), ("draw", "ascending")])
-    is_good, saved, lengths = (held_back[name].to_numpy() for name in ("good", "saved", "length"))
-    good_share = (n_good + 1) / (n_labelled + 2)
-    rates = saved / np.maximum(lengths, 1)
-    classes = ((good_share, rates[is_good]), (1 - good_share, rates[~is_good]))
-    typical = float(sum(share * np.median(own) for share, own in classes if len(own)))
-    return CompressionClassifier(good, bad, typical, *_fit_sigmoid(_margin(saved, lengths, typical), is_good, good_share))
+        start = F.pmod(F.xxhash64("text"), F.greatest(F.octet_length("text") - _EXCERPT_BYTES, F.lit(0)) + 1)
+        excerpt = F.substring(F.col("text").cast("binary"), start.cast("int") + 1, _EXCERPT_BYTES).alias("excerpt")
+        excerpts = sorted(sample.where("text != ''").select("draw", "good", excerpt).collect())
+        folds = []
+        for fold in range(_FOLDS):
+            without_fold = Dictionaries.build([row for row in excerpts if row.draw % _FOLDS != fold], dictionary_bytes)
+            folds.append(_measured(sample.where(F.col("draw") % _FOLDS == fold), without_fold))
+        unseen = sorted(reduce(DataFrame.union, folds).collect())
+
+    measures, good = np.array([row.measures for row in unseen]).reshape(-1, 3), np.array([row.good for row in unseen])
+    curve = _calibrate(measures, good, (n_good + 1) / (n_labelled + 2))
+    return CompressionClassifier(Dictionaries.build(excerpts, dictionary_bytes), *curve)
