@@ -19,6 +19,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    file_system, location = hadoop_path(spark, path)
+    return sorted(entry.getPath().getName() for entry in file_system.listStatus(location) if entry.isDirectory())
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """Return a file's text, or None if there is no such file."""
     file_system, location = hadoop_path(spark, path)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,11 @@ from pyspark.sql.types import StructType
 from snapmart.sources.files import hadoop_path
 
 
+@cache
+def _folder_of_local_sessions() -> str:
+    return f"file://{tempfile.mkdtemp(prefix='snapmart-')}"
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """Name a new folder under `spark.checkpoint.dir`. Only a local session may leave that unset."""
     context = spark.sparkContext
@@ -20,8 +26,7 @@ def scratch_folder(spark: SparkSession) -> str:
     if not shared:
         if context.master != "local" and not context.master.startswith("local["):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="snapmart-"))
-        shared = context.getCheckpointDir()
+        shared = _folder_of_local_sessions()
     return f"{shared.rstrip('/')}/snapmart-{uuid4().hex}"
 
 
@@ -44,8 +49,14 @@ class Scratch:
         self._saved.append(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
+    def save_by(self, rows: DataFrame, column: str) -> DataFrame:
+        """Like `save`, with a folder per value of a column, so that a filter on it opens only its own files."""
+        path = f"{self._folder}/{uuid4().hex}"
+        rows.write.partitionBy(column).parquet(path)
+        return self._spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
     def read_all(self, schema: StructType) -> DataFrame:
-        """Read everything saved so far as one table."""
+        """Read everything that `save` has stored so far as one table."""
         return self._spark.read.schema(schema).parquet(*self._saved)
 
     def __enter__(self) -> Scratch:

@@ -1,16 +1,44 @@
-"""Upserts whose cost follows the batch and not the table."""
+"""Appends and upserts whose cost follows the batch and not the table."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from concurrent.futures import Future
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from snapmart.operators.latest import greatest_per_key
 from snapmart.sources.warehouse import Job, Warehouse
 from snapmart.tables import Table
 
+# A table or partition is rewritten once batches have left it in this many folders.
+MAX_FOLDERS = 32
+
+# Tables that are looked up by id have this many partitions. Changing it needs a new warehouse.
+ID_BUCKETS = 16
+
+
+def id_bucket(key: str = "id") -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(ID_BUCKETS)).cast("int")
+
+
+def buckets_of(rows: DataFrame) -> list[int]:
+    return [bucket for (bucket,) in rows.select("bucket").distinct().collect()]
+
+
+def crowded_rows(
+    warehouse: Warehouse, table: Table, partitions: Sequence | None = None, max_folders: int = MAX_FOLDERS
+) -> DataFrame | None:
+    """Read the table, or those of the given partitions, that lie in too many folders; None if there are none."""
+    if len(warehouse.folders(table, partitions=partitions)) < max_folders:
+        return None
+    if partitions is None:
+        return warehouse.read(table)
+    crowded = [value for value in partitions if len(warehouse.folders(table, partitions=[value])) >= max_folders]
+    return warehouse.read(table, partitions=crowded) if crowded else None
+
 
 @dataclass(frozen=True)
 class UpsertTable:
@@ -18,18 +46,23 @@ class UpsertTable:
 
     Parquet can't change a row in place, and rewriting the table for every batch would soon cost
     more than the batch. So a batch only adds its rows and readers pick the winners. Once the
-    table has `max_folders` parts, the next batch first rewrites it without the superseded rows.
+    table, or a partition that the batch touches, has `max_folders` parts, the batch first rewrites
+    it without the superseded rows.
     """
 
     table: Table
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    max_folders: int = 32
+    max_folders: int = MAX_FOLDERS
 
     def read(self, warehouse: Warehouse) -> DataFrame:
-        return greatest_per_key(warehouse.read(self.table), self.keys, self.order)
+        return self.winners(warehouse.read(self.table))
+
+    def winners(self, rows: DataFrame) -> DataFrame:
+        return greatest_per_key(rows, self.keys, self.order)
 
-    def upsert(self, job: Job, rows: DataFrame) -> Future[DataFrame]:
-        if len(job.warehouse.folders(self.table)) >= self.max_folders:
-            job.replace(self.table, self.read(job.warehouse))
+    def upsert(self, job: Job, rows: DataFrame, touched: Sequence | None = None) -> Future[DataFrame]:
+        """Add rows. For a partitioned table, `touched` lists the partitions that they fall into."""
+        if (crowded := crowded_rows(job.warehouse, self.table, touched, self.max_folders)) is not None:
+            job.replace(self.table, self.winners(crowded))
         return job.append(self.table, rows)

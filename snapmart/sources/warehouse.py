@@ -1,6 +1,7 @@
 """A folder of Parquet tables that jobs change whole or not at all.
 
     <root>/<table>/<write id>/part-*.parquet    written once, never changed or deleted
+    <root>/<table>/<write id>/part=<value>/     the same, for each value of a partitioned table
     <root>/_jobs/00000007.json                  one record per finished job, naming its writes
     <root>/_jobs/bundles/00000100.jsonl         copies of a hundred records, to read them faster
 
@@ -14,7 +15,7 @@ from __future__ import annotations
 import json
 import logging
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from concurrent.futures import Executor, Future, ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager, suppress
 from dataclasses import asdict, dataclass
@@ -22,10 +23,11 @@ from threading import RLock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from snapmart.concurrency import submit
 from snapmart.operators.constraints import check_constraints
-from snapmart.sources.files import create_text, exists, read_text
+from snapmart.sources.files import create_text, exists, read_text, subfolders
 from snapmart.sources.scratch import scratch_folder, stored
 from snapmart.tables import Table
 
@@ -38,23 +40,32 @@ class ConcurrentWrite(Exception):
     """Another job changed a table while this one was working on it."""
 
 
+class OutOfOrder(Exception):
+    """A job was started before one that has to come first."""
+
+
 @dataclass(frozen=True)
 class Write:
-    """A folder of rows that were added to a table or took its place."""
+    """A folder of rows that were added to a table, or to one `partition` of it, or took its place."""
 
     table: str
     folder: str
     replaces: bool
+    partition: str | None = None
 
 
 @dataclass(frozen=True)
 class JobRecord:
-    """A finished job. `run` is its night or batch; `started_after` counts the records it began with."""
+    """A finished job. `run` is its night or batch; `started_after` counts the records it began with.
+
+    A stream's batch also names the `checkpoint` that numbered it.
+    """
 
     job: str
     run: str | None
     started_after: int
     writes: Sequence[Write]
+    checkpoint: str | None = None
 
     @property
     def tables(self) -> set[str]:
@@ -69,14 +80,14 @@ class JobRecord:
         return cls(**{**fields, "writes": [Write(**write) for write in fields["writes"]]})
 
 
-def _folders_in_use(records: Sequence[JobRecord]) -> dict[str, list[str]]:
-    by_table = defaultdict(list)
+def _writes_in_use(records: Sequence[JobRecord]) -> list[Write]:
+    by_place = defaultdict(list)
     for record in records:
         for write in record.writes:
             if write.replaces:
-                by_table[write.table].clear()
-            by_table[write.table].append(write.folder)
-    return by_table
+                by_place[write.table, write.partition].clear()
+            by_place[write.table, write.partition].append(write)
+    return [write for writes in by_place.values() for write in writes]
 
 
 class Warehouse:
@@ -101,42 +112,54 @@ class Warehouse:
                 self._records += map(JobRecord.from_json, text.splitlines())
             return list(self._records)
 
-    def has_finished(self, job: str, run: str) -> bool:
+    def has_finished(self, job: str, run: str | None = None) -> bool:
         return any(record.job == job and record.run == run for record in self.records())
 
-    def folders(self, table: Table, since: int = 0) -> list[str]:
-        """List the folders that make up a table, leaving out those of the first `since` records."""
-        return [f"{self.root}/{folder}" for folder in _folders_in_use(self.records()[since:])[table.name]]
+    def last_run(self, job: str) -> JobRecord | None:
+        return next((record for record in reversed(self.records()) if record.job == job), None)
+
+    def folders(self, table: Table, records: slice = slice(None), partitions: Iterable | None = None) -> list[str]:
+        """List the folders that make up a table, or only those of some job `records` or some `partitions`."""
+        writes = [write for write in _writes_in_use(self.records()[records]) if write.table == table.name]
+        if partitions is not None:
+            wanted = set(map(str, partitions))
+            writes = [write for write in writes if write.partition in wanted]
+        return [f"{self.root}/{write.folder}" for write in writes]
 
     def superseded_folders(self) -> list[str]:
         """List the folders that replacements have left behind. Delete them once no reader can be using them."""
         records = self.records()
-        in_use = {folder for folders in _folders_in_use(records).values() for folder in folders}
+        in_use = {write.folder for write in _writes_in_use(records)}
         written = (write.folder for record in records for write in record.writes)
         return [f"{self.root}/{folder}" for folder in written if folder not in in_use]
 
     def holds(self, table: Table) -> bool:
         return bool(self.folders(table))
 
-    def read(self, table: Table, since: int = 0) -> DataFrame:
-        """Read a table as it stands now; later jobs don't change the result. Unwritten tables are empty."""
-        folders = self.folders(table, since)
+    def read(self, table: Table, records: slice = slice(None), partitions: Iterable | None = None) -> DataFrame:
+        """Read those `folders` of a table; later jobs don't change the result. Unwritten tables are empty."""
+        folders = self.folders(table, records, partitions)
         return self.spark.read.schema(table.schema).parquet(*folders) if folders else table.empty(self.spark)
 
+    def has_created(self, table: Table) -> bool:
+        return self.has_finished(f"create_{table.name}")
+
     def create(self, table: Table, rows: DataFrame) -> None:
-        """Start a table from existing rows, unless the warehouse holds it already."""
-        if not self.holds(table):
-            with self.job(f"create_{table.name}") as job:
-                job.replace(table, rows)
+        """Start a table from existing rows, once. It is an error if another job has written it first."""
+        if self.has_created(table):
+            return
+        if self.holds(table):
+            raise OutOfOrder(f"{table.name} was written before it was created, so its history can't be imported")
+        with self.job(f"create_{table.name}") as job:
+            job.replace(table, rows)
 
     @contextmanager
-    def job(self, name: str, run: str | None = None) -> Iterator[Job]:
+    def job(self, name: str, run: str | None = None, checkpoint: str | None = None) -> Iterator[Job]:
         """Publish everything that the block writes, or nothing if the block or any write fails."""
-        started_after = len(self.records())
         with ExitStack() as cleanup, ThreadPoolExecutor() as pool:
             job = Job(self, name, pool, cleanup)
             yield job
-        self.publish(JobRecord(name, run, started_after, job.completed_writes()))
+        self.publish(JobRecord(name, run, job.started_after, job.completed_writes(), checkpoint))
 
     def publish(self, record: JobRecord) -> None:
         """Record a job as finished, under the next number that no other process has taken."""
@@ -176,9 +199,10 @@ class Job:
     def __init__(self, warehouse: Warehouse, name: str, pool: Executor, cleanup: ExitStack) -> None:
         self.warehouse = warehouse
         self.name = name
+        self.started_after = len(warehouse.records())
         self._pool = pool
         self._cleanup = cleanup
-        self._writes: dict[Write, Future[DataFrame]] = {}
+        self._writes: dict[Future[DataFrame], list[Write]] = {}
 
     def append(self, table: Table, rows: DataFrame) -> Future[DataFrame]:
         if table.unique:
@@ -186,6 +210,7 @@ class Job:
         return self._write(table, rows, replaces=False)
 
     def replace(self, table: Table, rows: DataFrame) -> Future[DataFrame]:
+        """Replace a table or, if it is partitioned, the partitions that the rows fall into."""
         return self._write(table, rows, replaces=True)
 
     def share(self, rows: DataFrame) -> DataFrame:
@@ -194,28 +219,37 @@ class Job:
 
     def unread(self, table: Table) -> DataFrame:
         """Read what a table has gained since this job last ran: all of it at first, or after a replacement."""
-        earlier_runs = [record.started_after for record in self.warehouse.records() if record.job == self.name]
-        return self.warehouse.read(table, since=max(earlier_runs, default=0))
+        last_run = self.warehouse.last_run(self.name)
+        return self.warehouse.read(table, slice(last_run.started_after if last_run else 0, None))
 
     def completed_writes(self) -> list[Write]:
         """Wait for all writes and raise the first failure among them."""
-        for written in self._writes.values():
+        for written in self._writes:
             written.result()
-        return list(self._writes)
+        return [write for writes in self._writes.values() for write in writes]
 
     def _write(self, table: Table, rows: DataFrame, replaces: bool) -> Future[DataFrame]:
         spark = self.warehouse.spark
-        write = Write(table.name, f"{table.name}/{uuid4().hex}", replaces)
-        path = f"{self.warehouse.root}/{write.folder}"
+        folder = f"{table.name}/{uuid4().hex}"
+        path = f"{self.warehouse.root}/{folder}"
+        writes: list[Write] = []
 
         def write_and_check() -> DataFrame:
-            table.conform(rows).write.parquet(path)
-            written = spark.read.schema(table.schema).parquet(path)
+            if table.partition:
+                parts = table.conform(rows).withColumn("part", F.col(table.partition)).hint("rebalance", "part")
+                parts.write.partitionBy("part").parquet(path)
+                for name in subfolders(spark, path):
+                    writes.append(Write(table.name, f"{folder}/{name}", replaces, name.removeprefix("part=")))
+            else:
+                table.conform(rows).write.parquet(path)
+                writes.append(Write(table.name, folder, replaces))
+            written = spark.read.schema(table.schema).parquet(path, recursiveFileLookup=True)
             check_constraints(written, table)
             return written
 
-        self._writes[write] = submit(spark, self._pool, write_and_check)
-        return self._writes[write]
+        written = submit(spark, self._pool, write_and_check)
+        self._writes[written] = writes
+        return written
 
 
 def read_table(spark: SparkSession, folder: str, table: Table, *, missing_ok: bool = False) -> DataFrame:

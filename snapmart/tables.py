@@ -14,12 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name, its columns in order, and the constraints checked before it is published."""
+    """A table's name, its columns in order, and the constraints checked before it is published.
+
+    `partition` names a date or integer column, never null, whose values are stored apart.
+    """
 
     name: str
     columns: Mapping[str, str]
     unique: tuple[str, ...] = ()
     max_lengths: Mapping[str, int] = field(default_factory=dict)
+    partition: str | None = None
 
     @property
     def key(self) -> str:
