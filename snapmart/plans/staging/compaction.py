@@ -15,7 +15,7 @@ from snapmart.operators.constraints import ConstraintViolation
 from snapmart.operators.latest import greatest_per_key
 from snapmart.operators.timeline import SLICE_LENGTH, along_timeline, following, previous, total_after, with_even_slices
 from snapmart.operators.unnest import with_parsed
-from snapmart.plans.staging.audit import audited
+from snapmart.plans.staging.audit import audited, require_log
 from snapmart.sources.logs import PROGRAMME_MEMBERS
 from snapmart.sources.warehouse import Warehouse, read_table
 from snapmart.tables import PLAN_LOG
@@ -77,6 +77,7 @@ def without_respellings(plan_log: DataFrame, rows_per_task: int = ROWS_PER_TASK)
 
 def compact(warehouse: Warehouse) -> DataFrame:
     """Replace the warehouse's plan log by its compacted form, provided every row is accounted for."""
+    require_log(warehouse, PLAN_LOG)
     log = warehouse.read(audited(PLAN_LOG))
     with warehouse.job("compact_plan_log") as job:
         written = job.replace(audited(PLAN_LOG).with_columns(absorbed="bigint"), without_respellings(log))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from snapmart.functions.clock import utc_clock
 from snapmart.functions.json_text import WHITE_SPACE, integer
 from snapmart.sources.answers import body_problem, page_outlines
+from snapmart.sources.files import exists
 from snapmart.sources.quarantine import quarantine_table, rejects
 from snapmart.sources.warehouse import Warehouse
 from snapmart.tables import LANDED_DETAILS, LANDED_PAGES, LANDED_UNITS, Table
@@ -47,12 +48,20 @@ def read_answer_files(spark: SparkSession, folder: str, table: Table) -> DataFra
 
 
 def import_answers(warehouse: Warehouse, landing: str, night: date) -> None:
-    """Append a finished night's files under `<landing>/<table name>/` to the three landed tables, once."""
+    """Append a finished night's files under `<landing>/<table name>/` to the three landed tables, once.
+
+    A night may lack one or two of the feeds, but not all three.
+    """
     if warehouse.has_finished("import_answers", night.isoformat()):
         return
+    spark = warehouse.spark
+    tables = (LANDED_PAGES, LANDED_UNITS, LANDED_DETAILS)
+    feeds = [(table, f"{landing}/{table.name}/run_date={night}") for table in tables]
+    if not any(exists(spark, folder) for _, folder in feeds):
+        raise FileNotFoundError(f"{landing} has no answers of {night}")
     with warehouse.job("import_answers", night.isoformat()) as job:
-        for table in (LANDED_PAGES, LANDED_UNITS, LANDED_DETAILS):
-            job.append(table, read_answer_files(warehouse.spark, f"{landing}/{table.name}/run_date={night}", table))
+        for table, folder in feeds:
+            job.append(table, read_answer_files(spark, folder, table) if exists(spark, folder) else table.empty(spark))
 
 
 def read_page_documents(spark: SparkSession, landing: str) -> DataFrame:

@@ -7,14 +7,15 @@ from datetime import date, datetime, timezone
 import pytest
 
 from snapmart.plans import nightly
+from snapmart.plans.staging import audit
 from snapmart.plans.staging.audit import create_logs, version_counts
 from snapmart.plans.staging.capture import DETAIL_FEED, PLAN_FEED, capture_nights, capture_plans
 from snapmart.plans.staging.compaction import compact, without_respellings
 from snapmart.plans.staging.landing import import_answers, summarise_landing
 from snapmart.sources.quarantine import read_quarantine
-from snapmart.sources.warehouse import Warehouse, read_table
+from snapmart.sources.warehouse import OutOfOrder, Warehouse, append_to_table, read_table
 from snapmart.sql import duckdb_statements
-from snapmart.tables import DETAIL_LOG, LANDED_DETAILS, LANDED_PAGES, PLAN_LOG, PROGRAMME_LOG, PROGRAMMES
+from snapmart.tables import DETAIL_LOG, LANDED_DETAILS, LANDED_PAGES, LANDED_UNITS, PLAN_LOG, PROGRAMME_LOG, PROGRAMMES
 from tests.support.answers import Stop, StopsBeforePublishing, fetched, night, page
 from tests.support.frames import assert_matches_sql, assert_same_rows, frame, rows, settings, write_tables
 
@@ -142,3 +143,38 @@ def test_a_new_warehouse_fills_from_answer_files_alone(warehouse, tmp_path):
     assert rows(warehouse.read(LANDED_PAGES), "crawl_id", "page_no", "fetched_utc") == [(4, 2, fetched(1))]
     assert rows(warehouse.read(DETAIL_LOG), "id", "laboriousness") == [(1, 240)]
     assert rows(warehouse.read(PROGRAMMES), "wp_id", "unit_id", "update_ts") == [(10, 7, fetched(1, hour=6))]
+
+
+def test_a_night_may_lack_some_feeds_but_not_all(spark, warehouse, tmp_path):
+    file = tmp_path / "landing" / "landed_units" / f"run_date={night(1)}" / "answer.json"
+    file.parent.mkdir(parents=True)
+    file.write_text("[]")
+    import_answers(warehouse, str(tmp_path / "landing"), date(2023, 10, 1))
+    assert [read_table(spark, warehouse.root, table).count() for table in (LANDED_UNITS, LANDED_PAGES)] == [1, 0]
+    with pytest.raises(FileNotFoundError):
+        import_answers(warehouse, str(tmp_path / "landing"), date(2023, 10, 2))
+
+
+def test_an_early_compaction_is_refused_and_the_history_is_still_imported(warehouse, tmp_path):
+    with pytest.raises(OutOfOrder):
+        compact(warehouse)
+    create_logs(warehouse, write_tables(tmp_path, stg_work_programs=[(1, None, "[]", EARLIER)]), PLAN_LOG)
+    assert rows(warehouse.read(PLAN_LOG), "id") == [(1,)]
+
+
+def test_a_history_is_never_skipped_in_silence(spark, warehouse, empty_folder):
+    append_to_table(warehouse, PLAN_LOG, frame(spark, PLAN_LOG, [(1, None, "[]", LATER)]))
+    with pytest.raises(OutOfOrder):
+        create_logs(warehouse, empty_folder, PLAN_LOG)
+
+
+def test_nights_are_compared_with_a_summary_and_not_the_whole_history(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(audit, "SUMMARY_INTERVAL", 2)
+    stored = [(1, None, f'[{{"id": {key}}}]', EARLIER) for key in range(50)] + [(2, None, "[]", None)]
+    stored += [(3, None, f'[{{"id": {key}}}]', LATER) for key in (30, 31)]
+    create_logs(warehouse, write_tables(tmp_path, stg_work_programs=stored), PLAN_LOG)
+    pages = [page(day, fetched(day), (1, [100 + day // 3]), (2, []), (3, [30 + day % 2])) for day in range(1, 6)]
+
+    captured = capture_nights(warehouse, PLAN_FEED, frame(spark, LANDED_PAGES, pages))
+    assert sorted(rows(captured, "fetch_id", "id")) == [(1, 1), (3, 1)]
+    assert audit.read_fingerprints(warehouse, PLAN_LOG).count() == 4
