@@ -1,8 +1,9 @@
 """Capturing changed plans as page answers arrive, in place of once a night.
 
 A record is compared with the stream's previous record of its plan, and only a plan's very first
-record with the log. Files must therefore arrive in order of `fetched_utc`; how they are cut into
-batches makes no difference.
+record with the log, as it stood when the stream was first started. The files of one batch may be in
+any order, and a backlog is never cut. A record that arrives after a later one of its plan has been
+handled can't be compared properly any more, so it stops the stream with nothing published.
 """
 
 from __future__ import annotations
@@ -13,28 +14,40 @@ from pyspark.sql.streaming import StreamingQuery
 
 from snapmart.operators.changes import new_or_changed
 from snapmart.operators.joins import salted_join
-from snapmart.operators.latest import greatest_per_key
 from snapmart.operators.timeline import along_timeline, previous, with_even_slices
-from snapmart.plans.staging.audit import audited, captured_rows, read_fingerprints
+from snapmart.plans.staging.audit import audited, captured_rows, newest_fingerprints, require_log
 from snapmart.plans.staging.capture import PLAN_FEED, RECORD_ID
-from snapmart.sources.upserts import UpsertTable
+from snapmart.sources.upserts import UpsertTable, buckets_of, id_bucket
 from snapmart.sources.warehouse import Job, Warehouse
 from snapmart.streaming.runner import arriving, start_stream
 from snapmart.tables import LANDED_PAGES, PLAN_LOG, Table
 
 _ARRIVAL = {"fetched_utc": "timestamp_ntz", "fetch_id": "bigint", "position": "int"}
+_OUTLINE = {"id": "bigint", "fingerprint": "binary", "bucket": "int"}
 
+STARTING_VERSIONS = Table("stream_starting_plans", {**_OUTLINE, "update_ts": "timestamp_ntz"}, partition="bucket")
 LAST_RECORDS = UpsertTable(
-    Table("stream_last_plan_records", {"id": "bigint", **_ARRIVAL, "fingerprint": "binary"}),
-    keys=("id",),
-    order=tuple(_ARRIVAL),
+    Table("stream_last_plan_records", {**_OUTLINE, **_ARRIVAL}, partition="bucket"), keys=("id",), order=tuple(_ARRIVAL)
 )
 
 
+class LateRecord(Exception):
+    """A record is older than one of the same plan that an earlier batch has handled."""
+
+
+def _refuse_late_records(first_records: DataFrame, known: DataFrame) -> None:
+    place = F.struct(*_ARRIVAL)
+    arriving_first = first_records.select("id", place.alias("arriving"))
+    handled_last = known.groupBy("id").agg(F.max(place).alias("handled"))
+    if late := arriving_first.join(handled_last, "id").where("arriving < handled").first():
+        raise LateRecord(f"plan {late.id}: answer {late.arriving.fetch_id} came after answer {late.handled.fetch_id}")
+
+
 def _capture_batch(job: Job, pages: DataFrame) -> None:
     records = PLAN_FEED.screen(job, job.share(PLAN_FEED.records(pages)))
-    outline = LAST_RECORDS.table.conform(records)
-    last_records = LAST_RECORDS.upsert(job, greatest_per_key(outline, LAST_RECORDS.keys, LAST_RECORDS.order))
+    outline = LAST_RECORDS.table.conform(records.withColumn("bucket", id_bucket()))
+    touched = buckets_of(outline)
+    last_records = LAST_RECORDS.upsert(job, LAST_RECORDS.winners(outline), touched)
 
     # A batch may span only seconds, too few for the clock to split a hot plan.
     sliced = with_even_slices(outline, ["id"], LAST_RECORDS.order)
@@ -43,11 +56,14 @@ def _capture_batch(job: Job, pages: DataFrame) -> None:
     )
 
     # Log rows have no place in the stream, so any record from it outranks them.
-    in_log = read_fingerprints(job.warehouse, PLAN_LOG)
-    known = job.warehouse.read(LAST_RECORDS.table).unionByName(in_log, allowMissingColumns=True)
-    known = salted_join(known, last_records.result().select("id"), ["id"], "left_semi")
+    streamed = job.warehouse.read(LAST_RECORDS.table, partitions=touched)
+    logged = job.warehouse.read(STARTING_VERSIONS, partitions=touched)
+    known = streamed.unionByName(logged, allowMissingColumns=True)
+    known = job.share(salted_join(known, last_records.result().select("id"), ["id"], "left_semi"))
 
-    first = new_or_changed(in_order.where(F.col("before").isNull()), known, "id", [*_ARRIVAL, "update_ts"], RECORD_ID)
+    first_records = in_order.where(F.col("before").isNull())
+    _refuse_late_records(first_records, known)
+    first = new_or_changed(first_records, known, "id", [*_ARRIVAL, "update_ts"], RECORD_ID)
     later = in_order.where(F.col("before") != F.col("fingerprint")).withColumn("is_new", F.lit(False))
     changes = first.unionByName(later).select(*RECORD_ID, "is_new")
     job.append(audited(PLAN_LOG), records.join(changes, RECORD_ID))
@@ -55,7 +71,9 @@ def _capture_batch(job: Job, pages: DataFrame) -> None:
 
 def start_plan_capture(warehouse: Warehouse, inbox: str, every: str | None = None) -> StreamingQuery:
     """Append the changed plans of arriving page answers to the warehouse's plan log."""
-    pages = arriving(warehouse.spark, inbox, LANDED_PAGES)
+    require_log(warehouse, PLAN_LOG)
+    warehouse.create(STARTING_VERSIONS, newest_fingerprints(warehouse, PLAN_LOG).withColumn("bucket", id_bucket()))
+    pages = arriving(warehouse.spark, inbox, LANDED_PAGES, order_matters=True)
     return start_stream(warehouse, "stream_capture_plans", pages, _capture_batch, every)
 
 

@@ -26,7 +26,11 @@ MATCH_WINDOW = timedelta(hours=2)
 
 _KEYS = {"run_date": "date", "plan_id": "bigint"}
 
-FETCHES = Table("stream_fetches", {**_KEYS, "fetched_utc": "timestamp_ntz", "is_listing": "boolean", "count": "bigint"})
+FETCHES = Table(
+    "stream_fetches",
+    {**_KEYS, "fetched_utc": "timestamp_ntz", "is_listing": "boolean", "count": "bigint"},
+    partition="run_date",
+)
 
 # A plan's fetches grow with every update of its row, so the greatest count marks the latest update.
 MATCHES = UpsertTable(
@@ -63,7 +67,7 @@ def match_fetches(fetches: DataFrame) -> DataFrame:
 
 def _match_batch(job: Job, fetches: DataFrame) -> None:
     counted = fetches.groupBy(*fetches.columns).count()
-    MATCHES.upsert(job, match_fetches(append_and_recall(job, FETCHES, counted, "run_date", list(_KEYS))))
+    MATCHES.upsert(job, match_fetches(append_and_recall(job, FETCHES, counted, list(_KEYS))))
 
 
 def start_detail_matching(

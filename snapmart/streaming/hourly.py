@@ -19,6 +19,7 @@ from snapmart.tables import PLAN_LOG, Table
 SEEN_VERSIONS = Table(
     "stream_seen_versions",
     {"day": "date", "window_start": "timestamp_ntz", "id": "bigint", "update_ts": "timestamp_ntz"},
+    partition="day",
 )
 
 # An hour's versions never fall, so the greatest count marks the latest update.
@@ -37,7 +38,7 @@ def _count_batch(job: Job, plan_versions: DataFrame) -> None:
     versions = plan_versions.select("id", "update_ts").where(moment.isNotNull()).distinct()
     placed = versions.withColumns({"day": moment.cast("date"), "window_start": hour_start(moment)})
     counts = (
-        append_and_recall(job, SEEN_VERSIONS, placed, "day", ["window_start"])
+        append_and_recall(job, SEEN_VERSIONS, placed, ["window_start"])
         .groupBy("window_start", "id")
         .agg(F.count_distinct("update_ts").alias("versions"))
         .groupBy("window_start")

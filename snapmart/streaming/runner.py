@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from snapmart.operators.batches import distinct_days
 from snapmart.operators.joins import salted_join
+from snapmart.sources.files import exists, read_text
+from snapmart.sources.upserts import crowded_rows
 from snapmart.sources.warehouse import Job, Warehouse
 from snapmart.tables import Table
 
@@ -17,11 +19,38 @@ from snapmart.tables import Table
 BATCH_BYTES = 256 * 2**30
 
 
-def arriving(spark: SparkSession, inbox: str, table: Table) -> DataFrame:
-    """Stream the Parquet files in and below a folder, oldest first, under a table's declared schema."""
+class CheckpointMismatch(Exception):
+    """A stream's checkpoint and its warehouse disagree about which batches are done."""
+
+
+def arriving(spark: SparkSession, inbox: str, table: Table, *, order_matters: bool = False) -> DataFrame:
+    """Stream the Parquet files in and below a folder, under a table's declared schema.
+
+    Spark cuts a backlog by the age of its files, which says nothing about the rows in them. So a
+    stream to which `order_matters` always takes its whole backlog as one batch.
+    """
     # By default Spark ignores a file that is a week older than the newest it has seen.
-    options = {"recursiveFileLookup": "true", "maxBytesPerTrigger": BATCH_BYTES, "maxFileAge": "36500d"}
-    return spark.readStream.schema(table.schema).options(**options).parquet(inbox)
+    reader = spark.readStream.schema(table.schema).options(recursiveFileLookup="true", maxFileAge="36500d")
+    return (reader if order_matters else reader.option("maxBytesPerTrigger", BATCH_BYTES)).parquet(inbox)
+
+
+def _checkpoint_id(spark: SparkSession, checkpoint: str) -> str | None:
+    metadata = read_text(spark, f"{checkpoint}/metadata")
+    return json.loads(metadata)["id"] if metadata else None
+
+
+def _check_in_step(warehouse: Warehouse, name: str, checkpoint: str) -> None:
+    """Refuse a checkpoint that is not the one that numbered the published batches, or is behind or ahead of them."""
+    spark, last = warehouse.spark, warehouse.last_run(name)
+    if last and last.checkpoint not in (None, _checkpoint_id(spark, checkpoint)):
+        problem = "is not the one that fed this warehouse"
+    elif last and not exists(spark, f"{checkpoint}/offsets/{last.run}"):
+        problem = f"doesn't know the published batch {last.run}"
+    elif exists(spark, f"{checkpoint}/commits/{int(last.run) + 1 if last else 0}"):
+        problem = "has finished a batch that the warehouse lacks"
+    else:
+        return
+    raise CheckpointMismatch(f"{checkpoint} {problem}; restore both together, or stream into a new warehouse")
 
 
 def start_stream(
@@ -30,32 +59,39 @@ def start_stream(
     """Hand each batch of new or updated rows to `write`, as one warehouse job.
 
     Spark replays a batch if it stopped before noting it in the checkpoint. The job record then
-    shows whether that batch's writes were already published.
+    shows whether that batch's writes were already published. Batch numbers mean something only
+    within one checkpoint, so any other raises `CheckpointMismatch`.
     """
+    checkpoint = f"{warehouse.root}/_streams/{name}"
+    _check_in_step(warehouse, name, checkpoint)
 
     def handle(batch: DataFrame, number: int) -> None:
         if warehouse.has_finished(name, str(number)):
             # The rows still have to flow, or the stream's state would miss this batch.
             batch.write.format("noop").mode("append").save()
             return
-        with warehouse.job(name, str(number)) as job:
+        with warehouse.job(name, str(number), _checkpoint_id(warehouse.spark, checkpoint)) as job:
             write(job, batch)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         rows.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
+        .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
         .foreachBatch(handle)
         .start()
     )
 
 
-def append_and_recall(job: Job, table: Table, rows: DataFrame, day: str, keys: Sequence[str]) -> DataFrame:
+def append_and_recall(job: Job, table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Append a batch, and return it together with the stored rows of the keys that it touches.
 
-    A key's rows must all have the same `day`, by which the files of other days are skipped.
+    The table is partitioned by a day that all rows of a key share, and only the batch's days are opened.
     """
-    arrived = job.append(table, rows).result()
-    same_days = job.warehouse.read(table).where(F.col(day).isin(distinct_days(day, arrived)))
+    arrived = job.share(table.conform(rows))
+    days = distinct_days(table.partition, arrived)
+    if (crowded := crowded_rows(job.warehouse, table, days)) is not None:
+        job.replace(table, crowded)
+    job.append(table, arrived)
+    same_days = job.warehouse.read(table, partitions=days)
     return arrived.unionByName(salted_join(same_days, arrived.select(*keys).distinct(), keys, "left_semi"))

@@ -8,8 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from snapmart.functions.measures import is_annotated, is_approved, shares
 from snapmart.operators.cumulative import running_totals
-from snapmart.operators.latest import latest_per_key
-from snapmart.sources.upserts import UpsertTable
+from snapmart.sources.upserts import UpsertTable, buckets_of, id_bucket
 from snapmart.sources.warehouse import Job, Warehouse
 from snapmart.streaming.runner import arriving, start_stream
 from snapmart.tables import PROGRAMME_LOG, Table
@@ -19,7 +18,8 @@ _COUNTS = ("programmes", "approved", "annotated")
 PROGRAMME_STATES = UpsertTable(
     Table(
         "stream_programme_states",
-        {"id": "bigint", "update_ts": "timestamp_ntz", "status": "string", "annotated": "boolean"},
+        {"id": "bigint", "update_ts": "timestamp_ntz", "status": "string", "annotated": "boolean", "bucket": "int"},
+        partition="bucket",
     ),
     keys=("id",),
     order=("update_ts",),
@@ -39,9 +39,12 @@ def _weighted(states: DataFrame, weight: int) -> DataFrame:
 
 def _refresh_trend(job: Job, batch: DataFrame) -> None:
     """Move the updated programmes from their former day to their new one, leaving all others alone."""
-    updated = PROGRAMME_STATES.upsert(job, batch).result()
-    stored = job.warehouse.read(PROGRAMME_STATES.table)
-    former = latest_per_key(stored.join(updated, "id", "left_semi"), "id")
+    arrived = job.share(PROGRAMME_STATES.winners(batch))
+    touched = buckets_of(arrived)
+    PROGRAMME_STATES.upsert(job, arrived, touched)
+    stored = job.warehouse.read(PROGRAMME_STATES.table, partitions=touched)
+    former = job.share(PROGRAMME_STATES.winners(stored.join(arrived, "id", "left_semi")))
+    updated = PROGRAMME_STATES.winners(former.unionByName(arrived))
     sums = {name: F.sum(name) for name in _COUNTS}
     days = (
         job.warehouse.read(DAILY_COUNTS)
@@ -60,6 +63,6 @@ def start_share_trend(warehouse: Warehouse, inbox: str, every: str | None = None
     versions = (
         arriving(warehouse.spark, inbox, PROGRAMME_LOG)
         .dropna(subset=["id", "update_ts"])
-        .select("id", "update_ts", "status", is_annotated().alias("annotated"))
+        .select("id", "update_ts", "status", is_annotated().alias("annotated"), id_bucket().alias("bucket"))
     )
-    return start_stream(warehouse, "stream_share_trend", latest_per_key(versions, "id"), _refresh_trend, every)
+    return start_stream(warehouse, "stream_share_trend", versions, _refresh_trend, every)

@@ -2,7 +2,9 @@
 
 import json
 import os
+import shutil
 from datetime import date, datetime
+from functools import partial
 from itertools import count
 
 import pytest
@@ -10,13 +12,15 @@ from pyspark.errors import StreamingQueryException
 
 from snapmart.plans.staging.audit import captured_rows, create_logs
 from snapmart.sources.quarantine import read_quarantine
-from snapmart.sources.warehouse import Warehouse
+from snapmart.sources.upserts import crowded_rows
+from snapmart.sources.warehouse import OutOfOrder, Warehouse
+from snapmart.streaming import runner
 from snapmart.streaming.capture import read_captured_plans, start_plan_capture
 from snapmart.streaming.detail_matches import read_detail_matches, start_detail_matching
 from snapmart.streaming.editors import LIVE_EDITORS, start_editor_upsert
-from snapmart.streaming.hourly import HOURLY_VERSIONS, start_hourly_versions
+from snapmart.streaming.hourly import HOURLY_VERSIONS, SEEN_VERSIONS, start_hourly_versions
 from snapmart.streaming.programmes import CURRENT_PROGRAMMES, start_current_programmes
-from snapmart.streaming.share_trend import SHARE_TREND, start_share_trend
+from snapmart.streaming.share_trend import PROGRAMME_STATES, SHARE_TREND, start_share_trend
 from snapmart.tables import EDITORS, LANDED_DETAILS, LANDED_PAGES, LANDED_UNITS, PLAN_LOG, PROGRAMME_LOG
 from tests.support.answers import Stop, StopsBeforePublishing, fetched, page
 from tests.support.frames import assert_same_rows, frame, rows, write_table, write_tables
@@ -28,6 +32,18 @@ class StopsAfterPublishing(Warehouse):
         raise Stop
 
 
+class NotesWhatItOpens(Warehouse):
+    def __init__(self, warehouse, table):
+        super().__init__(warehouse.spark, warehouse.root)
+        self.watched, self.opened = table, set()
+
+    def read(self, table, *records, **partitions):
+        result = super().read(table, *records, **partitions)
+        if table == self.watched:
+            self.opened |= set(result.inputFiles())
+        return result
+
+
 @pytest.fixture
 def deliver(tmp_path):
     numbers = count()
@@ -134,3 +150,57 @@ def test_a_late_page_moves_the_window_in_which_details_match(warehouse, deliver)
         run([page(2, fetched(1, 2), (1, []), (2, []))]),
         [(1, fetched(1, 2), 1, fetched(1, 2)), (2, fetched(1, 2), 0, None)],
     )
+
+
+def test_a_backlog_of_unordered_files_is_captured_whole_however_large(warehouse, deliver, empty_folder, monkeypatch):
+    monkeypatch.setattr(runner, "BATCH_BYTES", 1)
+    create_logs(warehouse, empty_folder, PLAN_LOG)
+    deliver(LANDED_PAGES, page(1, fetched(1), (1, [10])), page(3, fetched(3), (1, [10])))
+    start_plan_capture(warehouse, deliver(LANDED_PAGES, page(2, fetched(2), (1, [11])))).awaitTermination()
+    assert sorted(rows(read_captured_plans(warehouse), "fetch_id")) == [(1,), (2,), (3,)]
+
+
+def test_a_record_that_comes_too_late_stops_the_capture(warehouse, deliver, empty_folder):
+    create_logs(warehouse, empty_folder, PLAN_LOG)
+    start_plan_capture(warehouse, deliver(LANDED_PAGES, page(2, fetched(2), (1, [10])))).awaitTermination()
+    with pytest.raises(StreamingQueryException, match="plan 1: answer 1 came after answer 2"):
+        start_plan_capture(warehouse, deliver(LANDED_PAGES, page(1, fetched(1), (1, [11]), (2, [])))).awaitTermination()
+    assert rows(read_captured_plans(warehouse), "fetch_id") == [(2,)]
+
+
+def test_capture_refuses_a_log_that_was_never_created(warehouse, deliver):
+    with pytest.raises(OutOfOrder):
+        start_plan_capture(warehouse, deliver(LANDED_PAGES))
+
+
+@pytest.mark.parametrize("lost", ["_streams", "metadata", "offsets", "_jobs"])
+def test_a_checkpoint_that_is_out_of_step_with_its_warehouse_is_refused(spark, warehouse, deliver, tmp_path, lost):
+    start_hourly_versions(warehouse, deliver(PLAN_LOG, version(1, "WK", fetched(1)))).awaitTermination()
+    restored = shutil.copytree(warehouse.root, tmp_path / "restored", ignore=shutil.ignore_patterns(lost))
+    with pytest.raises(runner.CheckpointMismatch):
+        start_hourly_versions(Warehouse(spark, str(restored)), deliver(PLAN_LOG, version(2, "WK", fetched(1))))
+
+
+def test_a_batch_opens_only_its_own_days_and_merges_their_folders(warehouse, deliver, monkeypatch):
+    monkeypatch.setattr(runner, "crowded_rows", partial(crowded_rows, max_folders=2))
+    month = [version(1, "WK", fetched(day)) for day in range(1, 31)]
+    start_hourly_versions(warehouse, deliver(PLAN_LOG, *month)).awaitTermination()
+
+    watching = NotesWhatItOpens(warehouse, SEEN_VERSIONS)
+    for plan_id in (2, 3):
+        start_hourly_versions(watching, deliver(PLAN_LOG, version(plan_id, "WK", fetched(7)))).awaitTermination()
+    assert len(watching.opened) == 2 and all("part=2023-10-07" in file for file in watching.opened)
+    assert len(warehouse.folders(SEEN_VERSIONS)) == 31
+    assert sorted(rows(HOURLY_VERSIONS.read(warehouse), "plans")) == [(1,)] * 29 + [(3,)]
+
+
+def test_a_batch_opens_only_the_buckets_of_its_own_programmes(warehouse, deliver):
+    def run(target, keys, day):
+        versions = [(key, None, None, None, "AC", fetched(day)) for key in keys]
+        start_share_trend(target, deliver(PROGRAMME_LOG, *versions)).awaitTermination()
+
+    run(warehouse, range(200), 1)
+    watching = NotesWhatItOpens(warehouse, PROGRAMME_STATES.table)
+    run(watching, [5], 2)
+    assert len(watching.opened) == 1 and len(warehouse.folders(PROGRAMME_STATES.table)) > 10
+    assert sorted(rows(warehouse.read(SHARE_TREND), "programmes")) == [(199,), (200,)]
