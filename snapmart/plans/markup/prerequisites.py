@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from snapmart.concurrency import side_by_side
 from snapmart.functions.json_text import integer
-from snapmart.operators.graph import unlock_steps
 from snapmart.operators.joins import salted_join
 from snapmart.operators.overlap import unmet_needs
+from snapmart.operators.unlocking import unlock_steps
 from snapmart.operators.unnest import unnest
 from snapmart.sources.logs import plan_programmes, read_latest
 from snapmart.sources.scratch import materialise

@@ -3,7 +3,9 @@ from random import Random
 
 import pytest
 
-from snapmart.operators.graph import connected_components, group_by_shared_values, unlock_steps
+from snapmart.operators.graph import connected_components, group_by_shared_values
+from snapmart.operators.unlocking import unlock_steps
+from snapmart.sources.scratch import Scratch
 from tests.support.frames import assert_same_rows, rows
 
 LINKS = "node bigint, item bigint, gives boolean"
@@ -28,16 +30,38 @@ def test_groups_follow_shared_values_but_not_nulls(spark):
     assert_same_rows(rows(groups), [(1, 1, 3, 2), (2, 1, 3, 2), (3, 1, 3, 2), (4, 4, 1, 0), (5, 5, 1, 1)])
 
 
-@pytest.mark.parametrize("tail_links", [0, 1_000])
-def test_steps_are_the_same_with_and_without_finishing_the_tail(spark, tail_links):
+@pytest.fixture
+def written(monkeypatch):
+    """List the number of rows in each intermediate result that gets stored."""
+    sizes, save = [], Scratch.save
+
+    def save_and_count(scratch, result):
+        saved = save(scratch, result)
+        sizes.append(saved.count())
+        return saved
+
+    monkeypatch.setattr(Scratch, "save", save_and_count)
+    return sizes
+
+
+def test_cycles_stay_locked_unless_they_have_a_way_in(spark):
     closed_cycles = [(node, node + side, side == 0) for node in range(100, 120) for side in (0, 1 - node % 2 * 2)]
     cycle_with_a_way_in = [(50, 50, True), (50, 11, False), (51, 11, True), (51, 50, False), (51, 51, True)]
     waits_for_its_last_need = [(60, 0, False), (60, 10, False), (60, 12, False), (60, 60, True)]
     links = spark.createDataFrame(chain(13) + closed_cycles + cycle_with_a_way_in + waits_for_its_last_need, LINKS)
     expected = {**{item: item + 1 for item in range(13)}, 50: 13, 51: 14, 60: 14}
-    assert_same_rows(rows(unlock_steps(links, tail_links)), list(expected.items()))
+    assert_same_rows(rows(unlock_steps(links)), list(expected.items()))
 
 
-def test_a_chain_may_have_any_length(spark):
+def test_a_chain_of_any_length_takes_a_logarithmic_number_of_passes(spark, written):
     steps = unlock_steps(spark.createDataFrame(chain(3_000), LINKS))
     assert_same_rows(rows(steps), [(item, item + 1) for item in range(3_000)])
+    assert len(written) < 25
+
+
+def test_a_shorter_way_that_is_found_later_lowers_all_that_follows(spark):
+    needs = {40: [0, 1], 41: [0, 40], 42: [0, 41], 50: [0, 29], 51: [1, 50]}
+    links = [(node, item, False) for node, items in needs.items() for item in items]
+    links += [*chain(30), *((node, node, True) for node in needs), (42, 29, True)]
+    expected = {**{item: item + 1 for item in range(29)}, 40: 3, 41: 4, 42: 5, 29: 5, 50: 6, 51: 7}
+    assert_same_rows(rows(unlock_steps(spark.createDataFrame(links, LINKS))), list(expected.items()))
