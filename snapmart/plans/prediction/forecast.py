@@ -1,20 +1,20 @@
 """Where each unit's approved share is heading.
 
-Most units have a handful of programmes, and what moves their share is that they gain more. So the
-forecast carries on a unit's mean weekly growth, and expects the newcomers to be approved at its own
-rate, drawn towards that of all units the more the smaller the unit is (a beta-binomial model).
-Carrying on the trend of the share itself does worse on past data than assuming no change.
+A unit's share moves by three weekly flows: programmes arrive, gain approval and lose it. Each is
+estimated from the unit's own history, recent weeks counting most, and carried on to the target date.
+Most units have a handful of programmes, so their rates are drawn towards what the rates of all units
+would give for their size, the more the less they have seen (a gamma-Poisson model).
 """
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapmart.functions.measures import is_approved
-from snapmart.operators.cumulative import fill_quiet_periods, running_totals, state_changes
+from snapmart.operators.cumulative import state_changes
 from snapmart.operators.joins import salted_join
 from snapmart.operators.latest import latest_per_key
 from snapmart.sources.logs import current_unit_programmes
@@ -25,6 +25,14 @@ from snapmart.tables import PROGRAMME_LOG, UNIT_LOG
 # The academic year starts on the first day of this month.
 FIRST_MONTH = 9
 
+# A week counts half as much as one that is this many weeks more recent.
+HALF_LIFE_WEEKS = 26
+
+# A unit's own rate counts as much as the common one once this many events were to be expected of it.
+PRIOR_EVENTS = 20
+
+_FLOWS = ("arrived", "arrived_approved", "gained", "lost")
+
 
 def next_academic_year(day: date) -> date:
     """Return the first start of an academic year after a day."""
@@ -33,46 +41,49 @@ def next_academic_year(day: date) -> date:
 
 
 def weekly_history(programme_log: DataFrame, unit_log: DataFrame, last_day: date) -> DataFrame:
-    """Count each unit's `programmes`, and the `approved` ones, at the end of every `week` up to a day."""
+    """Count per unit and `week`, up to a day, the programmes that arrived, did so approved, gained or lost approval."""
     day = F.col("update_ts").cast("date")
     versions = programme_log.where(F.col("id").isNotNull() & (day <= last_day)).select(
         F.col("id").alias("wp_id"), F.trunc(day, "week").alias("week"), "update_ts", "status"
     )
     counts = {"programmes": F.lit(1), "approved": is_approved().cast("int")}
     changes = state_changes(latest_per_key(versions, "wp_id", "week").withColumns(counts), "wp_id", "week", counts)
-    in_units = salted_join(current_unit_programmes(unit_log), changes, ["wp_id"])
-    busy_weeks = running_totals(in_units, ["unit_id"], "week", **{name: F.sum(name) for name in counts})
-    return fill_quiet_periods(busy_weeks, ["unit_id"], "week", timedelta(weeks=1), last_day)
-
-
-def _common_rate_and_likeness(units: DataFrame) -> tuple[float, float]:
-    """Estimate the approved share over all units, and how alike two programmes of one unit fare, from 0 to 1.
-
-    The second is how much more the units scatter around the first than chance would make them.
-    """
-    size, approved = F.col("programmes").cast("double"), F.col("approved")
-    rate = units.agg(F.try_divide(F.sum(approved), F.sum(size))).first()[0] or 0.0
-    variance = rate * (1 - rate)
-    excess = F.sum(F.pow(approved - size * rate, 2) - size * variance)
-    likeness = units.agg(F.try_divide(excess, F.sum(size * (size - 1) * variance))).first()[0] or 0.0
-    return rate, min(max(likeness, 0.0), 1.0)
+    is_new, change = F.col("programmes") > 0, F.col("approved")
+    flows = (is_new, is_new & (change > 0), ~is_new & (change > 0), change < 0)
+    return (
+        salted_join(materialise(current_unit_programmes(unit_log)), changes, ["wp_id"])
+        .groupBy("unit_id", "week")
+        .agg(*(F.count_if(flow).alias(name) for name, flow in zip(_FLOWS, flows, strict=True)))
+    )
 
 
 def forecast_shares(history: DataFrame, last_day: date, target: date) -> DataFrame:
     """Project each unit's size and approved share from its weekly history, which ends at `last_day`, to `target`."""
+    decay = 0.5 ** (1 / HALF_LIFE_WEEKS)
+    age = F.floor(F.datediff(F.lit(last_day), "week") / 7)
     units = materialise(
         history.groupBy("unit_id").agg(
-            F.count("*").alias("weeks"),
-            F.max("programmes").alias("programmes"),
-            F.max_by("approved", "week").alias("approved"),
+            (F.max(age) + 1).alias("weeks"),
+            F.sum("arrived").alias("programmes"),
+            F.sum(F.expr("arrived_approved + gained - lost")).alias("approved"),
+            *(F.sum(F.col(name) * F.pow(F.lit(decay), age)).alias(name) for name in _FLOWS),
         )
     )
-    common_rate, likeness = _common_rate_and_likeness(units)
+    sums = (F.sum(name).alias(name) for name in ("programmes", *_FLOWS))
+    overall = units.agg(F.max("weeks").alias("weeks"), *sums).fillna(1).first()
+    # All units were watched for the same weeks, of which the last may be unfinished.
+    watched = sum(decay**age for age in range(1, overall.weeks)) + last_day.isoweekday() / 7
     size, approved = F.col("programmes"), F.col("approved")
-    # The weeks before a unit's first programme count too, as weeks in which it gained none.
-    weekly_growth = size / units.agg(F.max("weeks")).scalar()
-    newcomers = weekly_growth * (target - last_day).days / 7
-    own_rate = (likeness * approved + (1 - likeness) * common_rate) / (likeness * size + 1 - likeness)
+
+    def per_week(flow: str) -> Column:
+        expected = size * (overall[flow] / overall.programmes)
+        return expected * (F.col(flow) + PRIOR_EVENTS) / (expected + PRIOR_EVENTS) / watched
+
+    weeks_ahead = (target - last_day).days / 7
+    approved_arrivals = per_week("arrived") * (overall.arrived_approved / overall.arrived)
+    net_approvals = approved_arrivals + per_week("gained") - per_week("lost")
+    future_size = size + weeks_ahead * per_week("arrived")
+    future_share = (approved + weeks_ahead * net_approvals) / future_size
     return units.select(
         "unit_id",
         F.lit(last_day).alias("as_of"),
@@ -80,14 +91,16 @@ def forecast_shares(history: DataFrame, last_day: date, target: date) -> DataFra
         "weeks",
         "programmes",
         (approved / size).alias("current_share"),
-        (size + newcomers).alias("forecast_programmes"),
-        ((approved + newcomers * own_rate) / (size + newcomers)).alias("forecast_share"),
+        *(per_week(flow).alias(f"{flow}_per_week") for flow in ("arrived", "gained", "lost")),
+        future_size.alias("forecast_programmes"),
+        F.least(F.greatest(future_share, F.lit(0.0)), F.lit(1.0)).alias("forecast_share"),
     )
 
 
 def approved_share_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Forecast each unit's approved share for the start of the academic year after the last capture."""
     programme_log = read_table(spark, folder, PROGRAMME_LOG)
-    last_day = programme_log.agg(F.max("update_ts").cast("date")).first()[0] or date.today()
+    # A log without times has no history and gives no rows, whichever day stands in here.
+    last_day = programme_log.agg(F.max("update_ts").cast("date")).first()[0] or date(1970, 1, 1)
     history = weekly_history(programme_log, read_table(spark, folder, UNIT_LOG), last_day)
     return forecast_shares(history, last_day, next_academic_year(last_day))

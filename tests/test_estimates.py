@@ -1,7 +1,8 @@
 """Estimates and predictions, against exact answers and held-out data."""
 
+import json
 from collections import Counter, defaultdict
-from datetime import date
+from datetime import date, datetime, timedelta
 from itertools import pairwise
 from math import ceil, floor
 from statistics import mean
@@ -125,3 +126,18 @@ def test_a_forecast_from_the_past_beats_assuming_no_change(spark, sample_folder,
 
     assert current == pytest.approx(shares_on(sample_folder, cut))
     assert squared_error(expected) < squared_error(current)
+
+
+def test_a_rising_unit_is_forecast_above_a_falling_one_with_the_same_counts(spark, tmp_path):
+    start = datetime(2023, 5, 1)
+    courses = {1: ("WK", "AC"), 2: ("AC", "WK")}
+    log, units = [], []
+    for unit, (first, then) in courses.items():
+        keys = range(100 * unit, 100 * unit + 10)
+        units.append((unit, None, json.dumps([{"id": key} for key in keys]), start))
+        log += [(key, None, None, None, first, start) for key in keys]
+        log += [(key, None, None, None, then, start + timedelta(weeks=week)) for week, key in enumerate(keys[:5], 1)]
+    result = forecast.approved_share_forecast(spark, write_tables(tmp_path, stg_wp_detail=log, stg_su_wp=units))
+    rising, falling = sorted(rows(result, "unit_id", "programmes", "current_share", "forecast_share"))
+    assert rising[1:3] == falling[1:3] == (10, 0.5)
+    assert rising[3] > 0.5 > falling[3]
