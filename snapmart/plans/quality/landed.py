@@ -17,8 +17,7 @@ from snapmart.sources.answers import (
     detail_outlines,
     editor_occurrences,
     landed_nights,
-    listed_plans,
-    listed_units,
+    listed_objects,
     page_outlines,
     with_listed_editors,
 )
@@ -99,11 +98,10 @@ def plan_detail_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 def landed_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Show the member layouts that the source sent each night, to reveal added, lost or reordered members."""
-    is_listed = F.col("position").isNotNull()
     details = read_table(spark, folder, LANDED_DETAILS).withColumnRenamed("body", "record")
     sources = {
-        "pages": listed_plans(read_table(spark, folder, LANDED_PAGES)).where(is_listed),
-        "units": listed_units(read_table(spark, folder, LANDED_UNITS)).where(is_listed),
+        "pages": listed_objects(read_table(spark, folder, LANDED_PAGES), "results"),
+        "units": listed_objects(read_table(spark, folder, LANDED_UNITS)),
         "details": details.where(json_text.kind(F.col("record")) == "object"),
     }
     layout = F.array_join(F.json_object_keys("record"), ",").alias("layout")

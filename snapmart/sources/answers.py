@@ -60,6 +60,23 @@ def listed_units(unit_lists: DataFrame) -> DataFrame:
     return _listed(unit_lists, json_text.parse("body", _UNIT_LIST))
 
 
+def listed_objects(answers: DataFrame, member: str | None = None) -> DataFrame:
+    """Give the JSON text (`record`) of each object in a body's array, or in the array that is its `member`.
+
+    Read as text, a string loses its quotes and may look like an object. So a second reading,
+    which keeps no content, tells the elements' types.
+    """
+
+    def elements(element_type: str) -> Column:
+        if member is None:
+            return json_text.parse_tolerantly("body", f"array<{element_type}>")
+        return json_text.parse_tolerantly("body", f"struct<{member}: array<{element_type}>>")[member]
+
+    texts, outlines = elements("string"), elements("struct<id: string>")
+    objects = F.zip_with(texts, outlines, lambda text, outline: F.when(outline.isNotNull(), text))
+    return answers.withColumn("record", F.explode(objects)).where(F.col("record").isNotNull()).drop("body")
+
+
 def _log_rows(records: DataFrame, members: Sequence[str], columns: dict[str, Column], reason: Column) -> DataFrame:
     """Parse the members of each `record`, derive `columns` from them, and test those with `reason`."""
     return (
