@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from snapmart.operators.batches import distinct_days, quarter_batches
 from snapmart.operators.joins import salted_join
 from snapmart.plans.detail.builders import match_by_code, plan_listings, unit_listings
+from snapmart.sources.scratch import Scratch
 from snapmart.sources.warehouse import Warehouse, read_table
 from snapmart.tables import PLAN_LOG, UNIT_LOG, Table
 
@@ -64,10 +65,10 @@ def merge_programmes(warehouse: Warehouse, batch: str, plan_versions: DataFrame,
         waiting = warehouse.read(UNMATCHED).union(UNMATCHED.conform(new_plans))
         claimed = all_units.select("discipline_code").distinct()
         job.replace(UNMATCHED, salted_join(waiting, claimed, ["discipline_code"], "left_anti", ["wp_id", "update_ts"]))
-        job.append(
-            MATCHED,
-            match_by_code(new_plans, all_units, "inner").unionByName(match_by_code(known_plans, new_units, "inner")),
-        )
+        job.append(MATCHED, match_by_code(new_plans, all_units, "inner"))
+        new_codes = new_units.select("discipline_code").distinct()
+        affected = salted_join(known_plans, new_codes, ["discipline_code"], "left_semi", ["wp_id", "update_ts"])
+        job.append(MATCHED, match_by_code(job.share(affected), new_units, "inner"))
 
 
 def read_programmes(warehouse: Warehouse) -> DataFrame:
@@ -79,6 +80,7 @@ def incremental_programme_load(spark: SparkSession, folder: str) -> DataFrame:
     """Build the programme table by merging the logs in batches: rows without time, then each quarter."""
     warehouse = Warehouse(spark)
     plan_log, unit_log = read_table(spark, folder, PLAN_LOG), read_table(spark, folder, UNIT_LOG)
-    for batch, in_batch in quarter_batches(plan_log, unit_log).items():
-        merge_programmes(warehouse, batch, plan_log.where(in_batch), unit_log.where(in_batch))
+    with Scratch(spark) as scratch:
+        for batch, versions in quarter_batches(scratch, plan_log, unit_log).items():
+            merge_programmes(warehouse, batch, *versions)
     return read_programmes(warehouse)

@@ -9,6 +9,7 @@ from snapmart.functions.measures import STATE_NAMES, state_name
 from snapmart.operators.batches import quarter_batches
 from snapmart.operators.latest import greatest_per_key, latest_per_key
 from snapmart.plans.detail.builders import is_state_code
+from snapmart.sources.scratch import Scratch
 from snapmart.sources.warehouse import Warehouse, read_table
 from snapmart.tables import PROGRAMME_LOG, Table
 
@@ -50,6 +51,7 @@ def upsert_states_by_name(spark: SparkSession, folder: str) -> DataFrame:
     """Build the table of named states from the programme log, one quarter at a time."""
     warehouse = Warehouse(spark)
     versions = read_table(spark, folder, PROGRAMME_LOG).where(F.col("update_ts").isNotNull())
-    for batch, in_batch in quarter_batches(versions).items():
-        upsert_named_states(warehouse, batch, versions.where(in_batch))
+    with Scratch(spark) as scratch:
+        for batch, (in_batch,) in quarter_batches(scratch, versions.select("status", "update_ts")).items():
+            upsert_named_states(warehouse, batch, in_batch)
     return warehouse.read(NAMED_STATES)
