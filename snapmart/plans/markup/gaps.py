@@ -6,13 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapmart.functions import json_text
+from snapmart.functions.json_text import distinct_integers, integer
 from snapmart.functions.measures import STATE_NAMES
-from snapmart.operators.joins import not_in, salted_join
-from snapmart.plans.detail.builders import build_programme_editors, build_programme_plans, build_states
-from snapmart.sources.logs import current_plan_programmes, plan_programmes, plan_study_fields, read_latest
-from snapmart.sources.scratch import materialise
-from snapmart.sources.warehouse import read_table
-from snapmart.tables import INTAKES, MARKUP, PLAN_LOG, UNIT_LOG
+from snapmart.operators.joins import salted_join
+from snapmart.operators.unnest import with_parsed
+from snapmart.plans.detail.builders import build_programme_editors, build_states
+from snapmart.sources.logs import current_plan_programmes, plan_programmes, read_latest
+from snapmart.sources.scratch import Scratch, materialise
+from snapmart.sources.warehouse import Warehouse, read_table
+from snapmart.tables import INTAKES, MARKUP, PLAN_LOG, PROGRAMME_PLANS, PROGRAMMES, UNIT_LOG
 
 # How the markup tool stores a list that was never filled in.
 UNFILLED = "[]"
@@ -24,26 +26,59 @@ EXEMPT_STATE = 4
 _LISTS = ("prerequisites", "outcomes")
 
 
-def _unfilled_markup(spark: SparkSession, folder: str) -> DataFrame:
+def unfilled_markup(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the markup rows, with their id as `wp_id`, that lack prerequisites or outcomes."""
     markup = read_table(spark, folder, MARKUP).withColumnRenamed("id", "wp_id").where(F.col("wp_id").isNotNull())
     return markup.where((F.col("prerequisites") == UNFILLED) | (F.col("outcomes") == UNFILLED))
 
 
-def _gaps_in_intake(spark: SparkSession, folder: str, programme_plans: DataFrame, intake: str) -> DataFrame:
-    """Give `wp_id` and `discipline_code` of the unfilled markup that belongs to a plan of the intake."""
+def _in_intake(spark: SparkSession, folder: str, rows: DataFrame, intake: str) -> DataFrame:
+    """Keep the rows whose `up_id` is a field of study of the intake."""
     study_fields = read_table(spark, folder, INTAKES).where(F.col("selection_year") == intake)
-    in_intake = salted_join(
-        programme_plans, study_fields.select(F.col("id").alias("up_id")).distinct(), ["up_id"], "left_semi"
+    return salted_join(rows, study_fields.select(F.col("id").alias("up_id")).distinct(), ["up_id"], "left_semi")
+
+
+def _id_lists(plan_log: DataFrame, *members: str) -> DataFrame:
+    """Parse each version once, into its `up_ids` and its `listings`. Versions that agree in these become one."""
+    listed = with_parsed(plan_log, "elements", json_text.elements("wp_in_academic_plan", ["id", *members]))
+    fields = json_text.elements("academic_plan_in_field_of_study", ["ap_isu_id"])["ap_isu_id"]
+    listings = F.transform(
+        "elements", lambda it: F.struct(integer(it["id"]).alias("wp_id"), *(it[name].alias(name) for name in members))
     )
-    gaps = _unfilled_markup(spark, folder).select("wp_id", "discipline_code").distinct()
-    return salted_join(gaps, in_intake.select("wp_id").distinct(), ["wp_id"], "left_semi")
+    return listed.select(distinct_integers(fields).alias("up_ids"), F.sort_array(listings).alias("listings")).distinct()
+
+
+def _programmes(spark: SparkSession, folder: str, intake: str, state: int | None) -> tuple[DataFrame, DataFrame | None]:
+    """Give the `wp_id` of the intake's programmes and, if a state is named, of those ever seen in it.
+
+    They come from the detail layer if the folder is a warehouse that holds one, else from the plan log.
+    """
+    warehouse = Warehouse(spark, folder)
+    if warehouse.holds(PROGRAMME_PLANS) and warehouse.holds(PROGRAMMES):
+        in_intake = _in_intake(spark, folder, warehouse.read(PROGRAMME_PLANS), intake).select("wp_id")
+        in_state = warehouse.read(PROGRAMMES).where(F.col("wp_status") == state).select("wp_id")
+        return in_intake, None if state is None else in_state
+
+    scratch = Scratch(spark)
+    versions = scratch.save(_id_lists(read_table(spark, folder, PLAN_LOG), *([] if state is None else ["status"])))
+    by_field = versions.select(F.explode("up_ids").alias("up_id"), F.col("listings.wp_id").alias("wp_ids"))
+    in_intake = _in_intake(spark, folder, by_field, intake).select(F.explode("wp_ids").alias("wp_id"))
+    if state is None:
+        return in_intake, None
+    listings = versions.select(F.inline("listings"))
+    code = build_states(listings).where(F.col("id") == state).agg(F.max("cop_state")).first()[0]
+    return in_intake, listings.where(F.col("status") == code).select("wp_id")
+
+
+def _gaps_of(spark: SparkSession, folder: str, programmes: DataFrame) -> DataFrame:
+    gaps = unfilled_markup(spark, folder).select("wp_id", "discipline_code").distinct()
+    return salted_join(gaps, programmes, ["wp_id"], "left_semi")
 
 
 def markup_gap_count(spark: SparkSession, folder: str, intake: str = INTAKE) -> DataFrame:
     """Count the disciplines in the intake's plans whose prerequisites or outcomes aren't filled in."""
-    programme_plans = materialise(build_programme_plans(read_table(spark, folder, PLAN_LOG)))
-    gaps = _gaps_in_intake(spark, folder, programme_plans, intake)
-    return gaps.agg(F.count_distinct("discipline_code").alias("disciplines"))
+    in_intake, _ = _programmes(spark, folder, intake, None)
+    return _gaps_of(spark, folder, in_intake.distinct()).agg(F.count_distinct("discipline_code").alias("disciplines"))
 
 
 def markup_gap_list(spark: SparkSession, folder: str, intake: str = INTAKE, state: int = EXEMPT_STATE) -> DataFrame:
@@ -52,21 +87,23 @@ def markup_gap_list(spark: SparkSession, folder: str, intake: str = INTAKE, stat
     The exception follows SQL's `NOT IN`: one exempt listing without an id could be any programme,
     and so empties the list. `null_aware_status_exclusion` shows when that is the case.
     """
-    with_fields = plan_study_fields(read_table(spark, folder, PLAN_LOG), keep_empty=True)
-    listings = materialise(plan_programmes(with_fields, "status").select("wp_id", "up_id", "status").distinct())
-    exempt_code = build_states(listings).where(F.col("id") == state).select("cop_state").scalar()
-    exempt = listings.where(F.col("status") == exempt_code)
-    gaps = _gaps_in_intake(spark, folder, listings, intake)
-    return not_in(gaps, exempt, "wp_id").select("discipline_code").distinct()
+    in_intake, exempt = _programmes(spark, folder, intake, state)
+    due = (
+        in_intake.unionByName(exempt.withColumn("exempt", F.lit(True)), allowMissingColumns=True)
+        .groupBy("wp_id")
+        .agg(F.max("exempt").alias("exempt"))
+        .where(F.col("exempt").isNull() & F.lit(exempt.where(F.col("wp_id").isNull()).isEmpty()))
+    )
+    return _gaps_of(spark, folder, due).select("discipline_code").distinct()
 
 
 def markup_gap_worklist(spark: SparkSession, folder: str) -> DataFrame:
     """Tell each editor which of their programmes lack markup, and how many current plans that affects."""
     flags = (F.bool_or(F.col(name).eqNullSafe(UNFILLED)).alias(f"no_{name}") for name in _LISTS)
-    gaps = _unfilled_markup(spark, folder).groupBy("wp_id").agg(*flags)
+    gaps = unfilled_markup(spark, folder).groupBy("wp_id").agg(*flags)
     in_plans = current_plan_programmes(read_table(spark, folder, PLAN_LOG)).groupBy("wp_id")
     affected = gaps.join(in_plans.agg(F.count("*").alias("plans")), "wp_id", "left").fillna(0, ["plans"])
-    assignments = build_programme_editors(read_latest(spark, folder, UNIT_LOG))
+    assignments = materialise(build_programme_editors(read_latest(spark, folder, UNIT_LOG)))
     return salted_join(assignments, affected, ["wp_id"], "right")
 
 
