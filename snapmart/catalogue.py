@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from snapmart.plans import nightly
-from snapmart.plans.detail import incremental, loads, lockstep, named_states
-from snapmart.plans.history import as_of, intervals, memberships, review_flow
-from snapmart.plans.markup import gaps, prerequisites
-from snapmart.plans.marts import cards, current, export, slices, trends
+from snapmart.plans.detail import feed, incremental, loads, lockstep, named_states
+from snapmart.plans.history import as_of, intervals, memberships, nightly_merge, review_flow
+from snapmart.plans.markup import audit, gaps, prerequisites
+from snapmart.plans.marts import cards, current, export, layer, slices, trends
 from snapmart.plans.monitoring import disciplines, volume
 from snapmart.plans.prediction import approval, forecast
-from snapmart.plans.quality import identity, keys, landed, stored
+from snapmart.plans.quality import identity, keys, landed, stale, stored
 from snapmart.plans.staging import capture, compaction, programmes
 
 REPORTS = {
@@ -18,6 +18,10 @@ REPORTS = {
         nightly.nightly_capture,
         nightly.load_detail_layer,
         nightly.nightly_dashboard_refresh,
+        layer.load_mart_layer,
+        nightly_merge.nightly_history_refresh,
+        audit.audit_detail_markup,
+        feed.detail_change_feed,
         capture.capture_plans,
         capture.capture_units,
         capture.capture_plan_details,
@@ -79,6 +83,7 @@ REPORTS = {
         keys.unique_key_violations,
         keys.dangling_references,
         keys.discipline_code_fanout,
+        stale.stale_programme_copies,
         identity.programme_identity_groups,
         identity.duplicate_editor_accounts,
         volume.capture_volume_daily,

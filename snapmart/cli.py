@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -13,22 +13,40 @@ from pyspark.sql import DataFrame
 from snapmart.catalogue import REPORTS
 from snapmart.functions.clock import GRAINS
 from snapmart.plans import nightly
-from snapmart.plans.history.intervals import rebuild_histories
-from snapmart.plans.marts.current import publish_marts
+from snapmart.plans.detail.feed import publish_detail_changes
+from snapmart.plans.detail.incremental import merge_programmes
+from snapmart.plans.detail.migration import retype_column
+from snapmart.plans.history.intervals import merge_history, rebuild_histories
+from snapmart.plans.history.nightly_merge import refresh_histories
+from snapmart.plans.markup.audit import publish_markup_findings
+from snapmart.plans.marts.layer import publish_marts
+from snapmart.plans.staging.audit import create_logs
 from snapmart.plans.staging.compaction import compact
 from snapmart.plans.staging.landing import import_answers, summarise_landing
 from snapmart.session import get_session
-from snapmart.sources.warehouse import Warehouse
+from snapmart.sources.warehouse import Warehouse, read_table
 from snapmart.streaming.capture import start_plan_capture
 from snapmart.streaming.detail_matches import start_detail_matching
 from snapmart.streaming.editors import start_editor_upsert
 from snapmart.streaming.hourly import start_hourly_versions
 from snapmart.streaming.programmes import start_current_programmes
 from snapmart.streaming.share_trend import start_share_trend
+from snapmart.tables import DETAIL_TABLES, LOGS, PLAN_LOG, UNIT_LOG
 from snapmart.views import create_views
 
-NIGHTLY_STEPS = {"capture": nightly.capture, "load": nightly.load, "refresh": nightly.refresh}
-WAREHOUSE_JOBS = {"marts": publish_marts, "histories": rebuild_histories, "compact": compact}
+NIGHTLY_STEPS = {
+    "capture": nightly.capture,
+    "load": nightly.load,
+    "refresh": nightly.refresh,
+    "refresh-histories": refresh_histories,
+}
+WAREHOUSE_JOBS = {
+    "marts": publish_marts,
+    "audit-markup": publish_markup_findings,
+    "change-feed": publish_detail_changes,
+    "histories": rebuild_histories,
+    "compact": compact,
+}
 STREAMS = {
     "stream-plans": start_plan_capture,
     "stream-editors": start_editor_upsert,
@@ -38,6 +56,21 @@ STREAMS = {
     "stream-detail-matches": start_detail_matching,
 }
 
+# The parameters of reports and jobs that can be set from the command line.
+OPTIONS = {
+    "grain": {"choices": GRAINS, "help": "the periods of a sliced trend"},
+    "grains": {"nargs": "+", "choices": GRAINS, "help": "the periods of the trend cards and published trends"},
+    "year": {"type": int, "help": "the academic year to report on"},
+    "years": {"nargs": "+", "type": int, "help": "the academic years of a slice by level"},
+    "intake": {"help": "the intake of a markup check, such as 2022"},
+    "intakes": {"nargs": "+", "help": "the intakes of the markup audit; all by default"},
+    "state": {"type": int, "help": "the id of the state that exempts a programme from markup"},
+    "target": {"help": "a new folder for exported documents"},
+}
+
+_LOGS = {log.name: log for log in LOGS}
+_DETAIL_TABLES = {table.name: table for table in DETAIL_TABLES}
+
 
 def _summary(function: object) -> str:
     return inspect.getdoc(function).splitlines()[0]
@@ -59,10 +92,17 @@ def _list_reports(args: argparse.Namespace) -> None:
         print(f"{name:38}{_summary(report)}")
 
 
+def _options_of(function: Callable) -> list[str]:
+    return [name for name in OPTIONS if name in inspect.signature(function).parameters]
+
+
+def _given_options(args: argparse.Namespace) -> dict[str, object]:
+    return {name: value for name, value in vars(args).items() if name in OPTIONS and value is not None}
+
+
 def _run_report(args: argparse.Namespace) -> None:
-    report = REPORTS[args.name]
-    options = {name: value for name in ("grains", "year") if (value := getattr(args, name)) is not None}
-    if unknown := options.keys() - inspect.signature(report).parameters.keys():
+    report, options = REPORTS[args.name], _given_options(args)
+    if unknown := options.keys() - _options_of(report):
         raise SystemExit(f"{args.name} doesn't take --{min(unknown)}")
     _deliver(report(get_session(), args.tables, **options), args.output)
 
@@ -78,7 +118,26 @@ def _run_nightly_step(args: argparse.Namespace) -> None:
 
 
 def _run_warehouse_job(args: argparse.Namespace) -> None:
-    WAREHOUSE_JOBS[args.command](_warehouse(args))
+    WAREHOUSE_JOBS[args.command](_warehouse(args), **_given_options(args))
+
+
+def _merge_programmes(args: argparse.Namespace) -> None:
+    warehouse = _warehouse(args)
+    versions = (read_table(warehouse.spark, args.tables, log) for log in (PLAN_LOG, UNIT_LOG))
+    merge_programmes(warehouse, args.batch, *versions)
+
+
+def _merge_history(args: argparse.Namespace) -> None:
+    warehouse, log = _warehouse(args), _LOGS[args.log]
+    merge_history(warehouse, log, args.batch, read_table(warehouse.spark, args.tables, log))
+
+
+def _retype(args: argparse.Namespace) -> None:
+    table = _DETAIL_TABLES[args.table]
+    if args.column not in table.columns:
+        raise SystemExit(f"{table.name} has no column {args.column}")
+    as_stored = table.with_columns(**{args.column: args.stored_as})
+    retype_column(_warehouse(args), as_stored, args.column, table.columns[args.column])
 
 
 def _run_stream(args: argparse.Namespace) -> None:
@@ -99,8 +158,8 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="List the reports.").set_defaults(run=_list_reports)
     command = commands.add_parser("report", parents=[tables, output], help="Run one report.")
     command.add_argument("name", choices=REPORTS, metavar="name")
-    command.add_argument("--grains", nargs="+", choices=GRAINS, help="for the two trend cards")
-    command.add_argument("--year", type=int, help="for the reports on one year's plans")
+    for option, settings in OPTIONS.items():
+        command.add_argument(f"--{option}", **settings)
     command.set_defaults(run=_run_report)
 
     command = commands.add_parser("sql", parents=[warehouse, output], help="Query the warehouse in Spark SQL.")
@@ -108,7 +167,28 @@ def _parser() -> argparse.ArgumentParser:
     command.set_defaults(run=_run_sql)
 
     for name, job in WAREHOUSE_JOBS.items():
-        commands.add_parser(name, parents=[warehouse], help=_summary(job)).set_defaults(run=_run_warehouse_job)
+        command = commands.add_parser(name, parents=[warehouse], help=_summary(job))
+        for option in _options_of(job):
+            command.add_argument(f"--{option}", **OPTIONS[option])
+        command.set_defaults(run=_run_warehouse_job)
+
+    command = commands.add_parser("create", parents=[warehouse, tables], help=_summary(create_logs))
+    command.set_defaults(run=lambda args: create_logs(_warehouse(args), args.tables, *LOGS))
+
+    command = commands.add_parser("merge-programmes", parents=[warehouse, tables], help=_summary(merge_programmes))
+    command.add_argument("batch", help="a name for the plan and unit versions in --tables")
+    command.set_defaults(run=_merge_programmes)
+
+    command = commands.add_parser("merge-history", parents=[warehouse, tables], help=_summary(merge_history))
+    command.add_argument("log", choices=_LOGS)
+    command.add_argument("batch", help="a name for that log's rows in --tables")
+    command.set_defaults(run=_merge_history)
+
+    command = commands.add_parser("retype", parents=[warehouse], help="Bring a stored column to its declared type.")
+    command.add_argument("table", choices=_DETAIL_TABLES)
+    command.add_argument("column")
+    command.add_argument("--stored-as", required=True, help="the type that the files have now, such as int")
+    command.set_defaults(run=_retype)
 
     command = commands.add_parser("import", parents=[warehouse], help=_summary(import_answers))
     command.add_argument("folder", help="the landing folder, with one answer per file")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column
@@ -42,6 +43,12 @@ def time_label(moment: Column, grain: str) -> Column:
     return F.left(moment.cast("string"), F.lit(len(_LABEL_SHAPES[grain])))
 
 
+def time_labels(moment: Column, grains: Sequence[str]) -> Column:
+    """Generate a row with `grain` and the moment's label as `time_interval` for each of the grains."""
+    labels = (F.struct(F.lit(name).alias("grain"), time_label(moment, name).alias("time_interval")) for name in grains)
+    return F.inline(F.array(*labels))
+
+
 def slice_number(moment: Column, length: timedelta) -> Column:
     """Number the slices of time of a given length, counting from the start of 1970."""
     return F.floor((moment - midnight(_EPOCH)).cast("bigint") / length.total_seconds())

@@ -46,6 +46,13 @@ def type2_history(log: DataFrame, key: str) -> DataFrame:
     )
 
 
+def every_version(log: DataFrame, key: str) -> DataFrame:
+    """Give a log one interval per key and time, also where a row repeats its predecessor's values."""
+    states = greatest_per_key(_versions(log, key), [key, "valid_from"])
+    versions = along_timeline(states, [key], "valid_from", valid_to=following("valid_from"))
+    return versions.withColumn("is_current", F.col("valid_to").isNull())
+
+
 def changed_intervals(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """Give the intervals that log rows add to or alter in a history with one interval per key and time.
 

@@ -29,7 +29,8 @@ def intervals_table(log: Table) -> UpsertTable:
     return UpsertTable(table, keys=(log.key, "valid_from"), order=("revision",))
 
 
-def _unplaceable(rows: DataFrame, log: Table) -> DataFrame:
+def unplaceable(rows: DataFrame, log: Table) -> DataFrame:
+    """Return quarantine entries for the log rows that lack an id or a time."""
     no_id, no_time = F.col(log.key).isNull(), F.col("update_ts").isNull()
     reason = F.when(no_id, "no_id").otherwise("no_time")
     return rejects(rows.where(no_id | no_time), log, None, as_document(*log.columns), reason)
@@ -39,7 +40,7 @@ def rebuild_history(warehouse: Warehouse, log: Table, rows: DataFrame) -> DataFr
     """Replace a log's history, with a version for each change; rows without id or time are set aside."""
     table = history_table(log)
     with warehouse.job(f"rebuild_{table.name}") as job:
-        job.replace(quarantine_table(job.name), _unplaceable(rows, log))
+        job.replace(quarantine_table(job.name), unplaceable(rows, log))
         written = job.replace(table, type2_history(rows, log.key))
     return written.result()
 
@@ -60,7 +61,7 @@ def merge_history(warehouse: Warehouse, log: Table, batch: str, rows: DataFrame)
     name = f"merge_{history.table.name}"
     if not warehouse.has_finished(name, batch):
         with warehouse.job(name, batch) as job:
-            job.append(quarantine_table(name), _unplaceable(rows, log))
+            job.append(quarantine_table(name), unplaceable(rows, log))
             changes = changed_intervals(warehouse.read(history.table), rows, log.key)
             history.upsert(job, changes.withColumn("revision", F.lit(len(warehouse.records()))))
     return history.read(warehouse).drop("revision")

@@ -10,6 +10,7 @@ from snapmart.functions.measures import is_approved
 from snapmart.operators.joins import salted_join
 from snapmart.operators.timeline import along_timeline, previous
 from snapmart.sources.logs import current_unit_programmes
+from snapmart.sources.scratch import materialise
 from snapmart.sources.warehouse import read_table
 from snapmart.tables import PROGRAMME_LOG, UNIT_LOG
 
@@ -48,8 +49,9 @@ def approval_lead_time(spark: SparkSession, folder: str) -> DataFrame:
         .groupBy(F.col("id").alias("wp_id"))
         .agg(days_between(F.min("update_ts"), first_approval).alias("days"))
     )
+    members = materialise(current_unit_programmes(read_table(spark, folder, UNIT_LOG)))
     return (
-        salted_join(current_unit_programmes(read_table(spark, folder, UNIT_LOG)), lead_times, ["wp_id"])
+        salted_join(members, lead_times, ["wp_id"])
         .groupBy("unit_id")
         .agg(
             F.count("*").alias("programmes"),

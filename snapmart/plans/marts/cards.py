@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapmart.functions.clock import GRAINS, time_label
+from snapmart.functions.clock import GRAINS, time_labels
 from snapmart.functions.measures import REPORT_YEAR, has_wrong_load, is_annotated, is_approved, is_verified
 from snapmart.operators.cumulative import running_totals
 from snapmart.operators.latest import latest_per_key
@@ -28,12 +28,8 @@ def _plan_share(plans: DataFrame, year: int, name: str, counts: Column) -> DataF
 
 def _trend(listings: DataFrame, counts: Column, grains: Sequence[str], total: str, hits: str, share: str) -> DataFrame:
     """Place each programme at its latest listing, and accumulate over the labels of every grain at once."""
-    labels = (
-        F.struct(F.lit(grain).alias("grain"), time_label(F.col("update_ts"), grain).alias("time_interval"))
-        for grain in grains
-    )
     latest = latest_per_key(listings, "wp_id", untimed_wins=True)
-    labelled = latest.select(counts.alias("counts"), F.inline(F.array(*labels)))
+    labelled = latest.select(counts.alias("counts"), time_labels(F.col("update_ts"), grains))
     totals = running_totals(labelled, ["grain"], "time_interval", **{total: F.count("*"), hits: F.count_if("counts")})
     return totals.withColumn(share, F.col(hits) / F.col(total)).orderBy("grain", F.asc_nulls_last("time_interval"))
 

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapmart.functions.measures import REPORT_YEAR, is_annotated, is_approved
-from snapmart.operators.latest import latest_per_key
 from snapmart.operators.overlap import best_overlap
-from snapmart.sources.logs import current_plan_programmes, current_unit_programmes, detail_levels, plan_programmes
+from snapmart.plans.marts.inputs import MartInputs
+from snapmart.sources.logs import detail_levels, plan_members, plan_programmes, unit_members
 
 # Sliced reports cover the current academic year and the next.
 REPORT_YEARS = (REPORT_YEAR, REPORT_YEAR + 1)
@@ -30,22 +30,22 @@ def count_distinct_programmes(listings: DataFrame, *groups: str) -> DataFrame:
     )
 
 
-def listings_by_level(plan_log: DataFrame, detail_log: DataFrame, years: Sequence[int]) -> DataFrame:
+def listings_by_level(inputs: MartInputs, years: Sequence[int]) -> DataFrame:
     """Give the current plans' listings once for each `year` and `qualification` that the plan is for.
 
-    Both logs are down to one row per plan, and partitioned by it, before they meet.
+    Both logs are down to one row per plan before they meet.
     """
-    levels = detail_levels(latest_per_key(detail_log, "id")).where(F.col("year").isin(*years))
-    listings = plan_programmes(latest_per_key(plan_log, "id"), "status", "description")
+    levels = detail_levels(inputs.details).where(F.col("year").isin(*years))
+    listings = plan_programmes(inputs.plans, "status", "description")
     return listings.where(F.col("wp_id").isNotNull()).join(
         levels.select("plan_id", "year", "qualification").distinct(), "plan_id"
     )
 
 
-def lead_units(plan_log: DataFrame, unit_log: DataFrame) -> DataFrame:
+def lead_units(inputs: MartInputs) -> DataFrame:
     """Give each `plan_id` the `unit_id` that holds most of its current programmes, if any unit holds one.
 
     The source names no owner of a plan, so this stands in for one.
     """
-    wanted, held = current_plan_programmes(plan_log), current_unit_programmes(unit_log)
+    wanted, held = plan_members(inputs.plans), unit_members(inputs.units)
     return best_overlap(wanted, held, "plan_id", "unit_id", "wp_id")

@@ -5,20 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapmart.functions.json_text import elements, integer
+from snapmart.functions.json_text import integer
 from snapmart.functions.measures import has_wrong_load, is_annotated, is_approved, is_verified
-from snapmart.operators.latest import greatest_per_key, latest_per_key
-from snapmart.operators.unnest import with_parsed
+from snapmart.operators.latest import latest_per_key
+from snapmart.operators.unnest import elements_of, with_parsed
 from snapmart.plans.marts.counting import count_distinct_programmes
-from snapmart.sources.logs import (
-    LISTING_ORDER,
-    PROGRAMME_MEMBERS,
-    current_plan_programmes,
-    plan_programmes,
-    unit_editors,
-)
+from snapmart.plans.marts.inputs import MartInputs
+from snapmart.sources.logs import latest_listings, plan_members, plan_programmes, unit_editors
 from snapmart.sources.warehouse import Warehouse, publish_table, read_table
-from snapmart.tables import DETAIL_LOG, MISSING, PLAN_LOG, UNIT_LOG, Table
+from snapmart.tables import DETAIL_LOG, MISSING, PLAN_LOG, Table
 
 PROGRAMME_MART = Table(
     "cdm_programmes",
@@ -55,16 +50,14 @@ PLAN_MART = Table(
     unique=("plan_id",),
 )
 CURRENT_PLANS = Table("cdm_current_plans", {**PLAN_LOG.columns, "versions": "bigint", "first_ts": "timestamp_ntz"})
-MARTS = (PROGRAMME_MART, PLAN_MART, CURRENT_PLANS)
 
 
-def build_programme_mart(plan_log: DataFrame, unit_log: DataFrame) -> DataFrame:
+def build_programme_mart(inputs: MartInputs) -> DataFrame:
     """Describe each programme by its latest listing, and count the plans, units and editors it has now."""
-    listings = plan_programmes(plan_log, *PROGRAMME_MEMBERS).where(F.col("wp_id").isNotNull())
-    latest = greatest_per_key(listings.select("wp_id", *LISTING_ORDER), ["wp_id"])
-    in_plans = current_plan_programmes(plan_log).groupBy("wp_id").agg(F.count("*").alias("plans"))
+    latest = latest_listings(inputs.plan_log)
+    in_plans = plan_members(inputs.plans).groupBy("wp_id").agg(F.count("*").alias("plans"))
     in_units = (
-        unit_editors(latest_per_key(unit_log, "fak_id"), keep_empty=True)
+        unit_editors(inputs.units, keep_empty=True)
         .groupBy("wp_id")
         .agg(
             F.count_distinct("unit_id").alias("units"),
@@ -81,11 +74,11 @@ def build_programme_mart(plan_log: DataFrame, unit_log: DataFrame) -> DataFrame:
     )
 
 
-def build_plan_mart(detail_log: DataFrame, plan_log: DataFrame) -> DataFrame:
+def build_plan_mart(inputs: MartInputs) -> DataFrame:
     """Describe each plan that either log knows by its latest details and its latest list of programmes."""
-    first_level = F.get(elements("academic_plan_in_field_of_study", ["year", "qualification"]), 0)
+    first_level = F.get(elements_of(inputs.details, "academic_plan_in_field_of_study", ["year", "qualification"]), 0)
     details = (
-        with_parsed(latest_per_key(detail_log, "id"), "level", first_level)
+        with_parsed(inputs.details, "level", first_level)
         .select(
             F.col("id").alias("plan_id"),
             *(
@@ -97,7 +90,7 @@ def build_plan_mart(detail_log: DataFrame, plan_log: DataFrame) -> DataFrame:
         )
         .withColumns({"verified": is_verified(), "wrong_load": has_wrong_load()})
     )
-    listings = plan_programmes(latest_per_key(plan_log, "id"), "status", "description", keep_empty=True)
+    listings = plan_programmes(inputs.plans, "status", "description", keep_empty=True)
     counts = count_distinct_programmes(listings, "plan_id")
     return details.join(counts, "plan_id", "full").fillna(0, ["programmes", "approved", "annotated"])
 
@@ -107,25 +100,14 @@ def build_current_plans(plan_log: DataFrame) -> DataFrame:
     return latest_per_key(plan_log, "id", versions=F.count("*"), first_ts=F.min("update_ts"))
 
 
-def publish_marts(warehouse: Warehouse) -> None:
-    """Replace the programme mart, the plan mart and the current plan versions together, from the logs."""
-    plan_log, unit_log, detail_log = map(warehouse.read, (PLAN_LOG, UNIT_LOG, DETAIL_LOG))
-    with warehouse.job("publish_marts") as job:
-        job.replace(PROGRAMME_MART, build_programme_mart(plan_log, unit_log))
-        current_plans = job.replace(CURRENT_PLANS, build_current_plans(plan_log)).result()
-        job.replace(PLAN_MART, build_plan_mart(detail_log, PLAN_LOG.conform(current_plans)))
-
-
 def programme_mart(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the mart of current programmes with their state, annotation flag, unit, editors and plans."""
-    mart = build_programme_mart(read_table(spark, folder, PLAN_LOG), read_table(spark, folder, UNIT_LOG))
-    return publish_table(Warehouse(spark), PROGRAMME_MART, mart)
+    return publish_table(Warehouse(spark), PROGRAMME_MART, build_programme_mart(MartInputs(spark, folder)))
 
 
 def plan_mart(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the mart of current plans with their review state, credit-load check and programme counts."""
-    mart = build_plan_mart(read_table(spark, folder, DETAIL_LOG), read_table(spark, folder, PLAN_LOG))
-    return publish_table(Warehouse(spark), PLAN_MART, mart)
+    return publish_table(Warehouse(spark), PLAN_MART, build_plan_mart(MartInputs(spark, folder)))
 
 
 def current_plan_versions(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,26 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapmart.operators.latest import latest_per_key
-from snapmart.sources.logs import unit_editors
-from snapmart.sources.scratch import scratch_folder
-from snapmart.sources.warehouse import read_table
+from snapmart.sources.logs import read_latest, unit_editors
+from snapmart.sources.scratch import materialise, scratch_folder, stored
 from snapmart.tables import UNIT_LOG
 
 
-def nest_assignments(unit_log: DataFrame) -> DataFrame:
-    """Give each editor's `id` and their `units`, each with its `id` and their `programmes` there, all ascending.
+def editor_documents(assignments: DataFrame) -> DataFrame:
+    """Spell distinct rows of `editor_id`, `unit_id` and `wp_id` as one `document` per editor, with its counts.
 
-    A unit's programme lists are built where its latest row already lies. Only those finished lists
-    move to the editor, so the last task holds no more than the document that it has to write.
+    Each unit's part is serialised on its own, and the counts come from an ordinary aggregate. All
+    that is left for the task of a busy editor is to join the finished parts, once.
     """
-    assignments = unit_editors(latest_per_key(unit_log, "fak_id")).select("unit_id", "editor_id", "wp_id").dropna()
-    return (
-        assignments.groupBy("unit_id", "editor_id")
-        .agg(F.sort_array(F.collect_set("wp_id")).alias("programmes"))
-        .groupBy(F.col("editor_id").alias("id"))
-        .agg(F.sort_array(F.collect_list(F.struct(F.col("unit_id").alias("id"), "programmes"))).alias("units"))
+    programmes = F.sort_array(F.collect_list("wp_id")).alias("programmes")
+    parts = assignments.groupBy("editor_id", "unit_id").agg(
+        F.to_json(F.struct(F.col("unit_id").alias("id"), programmes)).alias("part")
     )
+    in_order = F.array_join(F.sort_array(F.collect_list(F.struct("unit_id", "part")))["part"], ",")
+    document = F.concat(F.lit('{"id":'), F.col("editor_id").cast("string"), F.lit(',"units":['), in_order, F.lit("]}"))
+    documents = parts.groupBy("editor_id").agg(document.alias("document"), F.count("*").alias("units"))
+    counts = assignments.groupBy("editor_id").agg(F.count_distinct("wp_id").alias("programmes"))
+    return documents.join(counts, "editor_id")
 
 
 def export_editor_documents(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -32,12 +32,8 @@ def export_editor_documents(spark: SparkSession, folder: str, target: str | None
 
     A document looks like `{"id":5,"units":[{"id":3,"programmes":[11,12]}]}`.
     """
-    target = target or scratch_folder(spark)
-    documents = nest_assignments(read_table(spark, folder, UNIT_LOG))
-    documents.write.json(target)
-    return spark.read.json(target, documents.schema).select(
-        F.col("id").alias("editor_id"),
-        F.to_json(F.struct("id", "units")).alias("document"),
-        F.size("units").cast("bigint").alias("units"),
-        F.size(F.array_distinct(F.flatten("units.programmes"))).cast("bigint").alias("programmes"),
-    )
+    listed = unit_editors(read_latest(spark, folder, UNIT_LOG))
+    with stored(listed.select("unit_id", "editor_id", "wp_id").dropna().distinct()) as assignments:
+        documents = materialise(editor_documents(assignments))
+    documents.select("document").write.text(target or scratch_folder(spark))
+    return documents

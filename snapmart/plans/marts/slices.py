@@ -14,9 +14,8 @@ from snapmart.functions.measures import REPORT_YEAR, has_study_field, has_wrong_
 from snapmart.operators.joins import salted_join
 from snapmart.plans.detail.builders import build_programme_editors
 from snapmart.plans.marts.counting import REPORT_YEARS, count_distinct_programmes, lead_units, listings_by_level
-from snapmart.sources.logs import detail_levels, plan_programmes, programme_states, read_latest
-from snapmart.sources.warehouse import read_table
-from snapmart.tables import DETAIL_LOG, PLAN_LOG, UNIT_LOG
+from snapmart.plans.marts.inputs import MartInputs
+from snapmart.sources.logs import detail_levels, plan_programmes, programme_states
 
 _DIMENSIONS = ("year", "qualification")
 _SLICES = {"year_level": _DIMENSIONS, "year": ("year",), "level": ("qualification",), "all": ()}
@@ -47,16 +46,15 @@ def _plan_counts() -> list[Column]:
     return [F.count("*").alias("plans"), F.count_if("verified").alias("verified"), F.count_if("wrong").alias("wrong")]
 
 
-def plan_measures_by_level_and_year(spark: SparkSession, folder: str, years: Sequence[int] = REPORT_YEARS) -> DataFrame:
-    """Report the verified and wrong-load shares of plans by level and year, with subtotals and a total."""
+def plans_by_level_and_year(inputs: MartInputs, years: Sequence[int]) -> DataFrame:
     measures = {"plan_rows": F.lit(True), "verified": is_verified(), "wrong": has_wrong_load()}
     plan_rows = (
-        detail_levels(read_latest(spark, folder, DETAIL_LOG))
+        detail_levels(inputs.details)
         .where(F.col("year").isin(*years))
         .select(*_DIMENSIONS, *(counts.alias(name) for name, counts in measures.items()))
     )
     # An empty row keeps the total in the report even when there is nothing to count.
-    total = spark.range(1).select(F.lit("all").alias("slice"))
+    total = inputs.spark.range(1).select(F.lit("all").alias("slice"))
     return (
         _in_every_slice(plan_rows)
         .unionByName(total, allowMissingColumns=True)
@@ -66,10 +64,8 @@ def plan_measures_by_level_and_year(spark: SparkSession, folder: str, years: Seq
     )
 
 
-def plan_measures_by_lead_unit(spark: SparkSession, folder: str, year: int = REPORT_YEAR) -> DataFrame:
-    """Report the verified and wrong-load shares of the year's plans by the unit with most of their programmes."""
-    plans = _plan_years(read_latest(spark, folder, DETAIL_LOG)).where(F.col("year") == year)
-    leads = lead_units(read_table(spark, folder, PLAN_LOG), read_table(spark, folder, UNIT_LOG))
+def plans_by_lead_unit(inputs: MartInputs, leads: DataFrame, year: int) -> DataFrame:
+    plans = _plan_years(inputs.details).where(F.col("year") == year)
     return (
         plans.join(leads, "plan_id", "left")
         .groupBy("unit_id")
@@ -78,10 +74,9 @@ def plan_measures_by_lead_unit(spark: SparkSession, folder: str, year: int = REP
     )
 
 
-def measures_by_study_field(spark: SparkSession, folder: str) -> DataFrame:
-    """Report the counts behind all four dashboard measures per field of study and year."""
-    plans = _plan_years(read_latest(spark, folder, DETAIL_LOG)).where(has_study_field() & F.col("year").isNotNull())
-    listings = plan_programmes(read_latest(spark, folder, PLAN_LOG), "status", "description")
+def all_by_study_field(inputs: MartInputs) -> DataFrame:
+    plans = _plan_years(inputs.details).where(has_study_field() & F.col("year").isNotNull())
+    listings = plan_programmes(inputs.plans, "status", "description")
     programmes = count_distinct_programmes(listings.join(plans, "plan_id"), "ap_isu_id", "year")
     return (
         plans.groupBy("ap_isu_id", "year")
@@ -92,22 +87,15 @@ def measures_by_study_field(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def programme_measures_by_level_and_year(
-    spark: SparkSession, folder: str, years: Sequence[int] = REPORT_YEARS
-) -> DataFrame:
-    """Report the approved and annotated shares of programmes by level and year.
-
-    A programme counts once in each group that has it, so the subtotals are not sums.
-    """
-    listings = listings_by_level(read_table(spark, folder, PLAN_LOG), read_table(spark, folder, DETAIL_LOG), years)
+def programmes_by_level_and_year(inputs: MartInputs, years: Sequence[int]) -> DataFrame:
+    listings = listings_by_level(inputs, years)
     counts = count_distinct_programmes(_in_every_slice(listings), "slice", *_DIMENSIONS)
     return counts.withColumns(shares("programmes", "approved", "annotated"))
 
 
-def programme_measures_by_editor(spark: SparkSession, folder: str) -> DataFrame:
-    """Report the approved and annotated shares of the programmes that each editor serves now."""
-    assignments = build_programme_editors(read_latest(spark, folder, UNIT_LOG))
-    states = programme_states(read_table(spark, folder, PLAN_LOG))
+def programmes_by_editor(inputs: MartInputs) -> DataFrame:
+    assignments = inputs.scratch.save(build_programme_editors(inputs.units))
+    states = programme_states(inputs.plan_log)
     return (
         salted_join(assignments, states, ["wp_id"], "left")
         .groupBy("editor_id")
@@ -119,3 +107,34 @@ def programme_measures_by_editor(spark: SparkSession, folder: str) -> DataFrame:
         )
         .withColumns(shares("programmes", "approved", "annotated"))
     )
+
+
+def plan_measures_by_level_and_year(spark: SparkSession, folder: str, years: Sequence[int] = REPORT_YEARS) -> DataFrame:
+    """Report the verified and wrong-load shares of plans by level and year, with subtotals and a total."""
+    return plans_by_level_and_year(MartInputs(spark, folder), years)
+
+
+def plan_measures_by_lead_unit(spark: SparkSession, folder: str, year: int = REPORT_YEAR) -> DataFrame:
+    """Report the verified and wrong-load shares of the year's plans by the unit with most of their programmes."""
+    inputs = MartInputs(spark, folder)
+    return plans_by_lead_unit(inputs, lead_units(inputs), year)
+
+
+def measures_by_study_field(spark: SparkSession, folder: str) -> DataFrame:
+    """Report the counts behind all four dashboard measures per field of study and year."""
+    return all_by_study_field(MartInputs(spark, folder))
+
+
+def programme_measures_by_level_and_year(
+    spark: SparkSession, folder: str, years: Sequence[int] = REPORT_YEARS
+) -> DataFrame:
+    """Report the approved and annotated shares of programmes by level and year.
+
+    A programme counts once in each group that has it, so the subtotals are not sums.
+    """
+    return programmes_by_level_and_year(MartInputs(spark, folder), years)
+
+
+def programme_measures_by_editor(spark: SparkSession, folder: str) -> DataFrame:
+    """Report the approved and annotated shares of the programmes that each editor serves now."""
+    return programmes_by_editor(MartInputs(spark, folder))

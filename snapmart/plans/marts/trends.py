@@ -1,4 +1,8 @@
-"""Weekly cumulative shares of approved and annotated programmes, per unit, level, field and editor."""
+"""Cumulative shares of approved and annotated programmes, per unit, level, field and editor.
+
+The `*_trends` functions answer several grains in one pass, with a `grain` and its `time_interval`
+in each row. The reports take one grain, by default the week, and name the label's column after it.
+"""
 
 from __future__ import annotations
 
@@ -7,88 +11,110 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapmart.functions.clock import time_label
+from snapmart.functions.clock import time_labels
 from snapmart.functions.measures import has_study_field, is_annotated, is_approved, shares
 from snapmart.operators.cumulative import running_totals
 from snapmart.operators.joins import salted_join
 from snapmart.operators.latest import latest_per_key
 from snapmart.plans.detail.builders import build_programme_editors
 from snapmart.plans.marts.counting import REPORT_YEARS, lead_units, listings_by_level
-from snapmart.sources.logs import detail_levels, plan_programmes, programme_states, read_latest, unit_programmes
-from snapmart.sources.scratch import materialise
-from snapmart.sources.warehouse import read_table
-from snapmart.tables import DETAIL_LOG, PLAN_LOG, UNIT_LOG
+from snapmart.plans.marts.inputs import MartInputs
+from snapmart.sources.logs import detail_levels, plan_programmes, programme_states, unit_programmes
 
 _COUNTS = ("programmes", "approved", "annotated")
 
 
 def _as_counts(states: DataFrame, *kept: str) -> DataFrame:
-    """Turn each programme's state into what it adds to the counts of its week."""
+    """Turn each programme's state into what it adds to the counts from its `update_ts` on."""
     return states.select(
         *kept,
-        time_label(F.col("update_ts"), "week").alias("week"),
+        "update_ts",
         F.lit(1).alias("programmes"),
         is_approved().cast("int").alias("approved"),
         F.col("annotated").cast("int"),
     )
 
 
+def _labelled(counts: DataFrame, grains: Sequence[str]) -> DataFrame:
+    return counts.select("*", time_labels(F.col("update_ts"), grains))
+
+
 def _accumulate(counts: DataFrame, *groups: str) -> DataFrame:
-    totals = running_totals(counts, groups, "week", **{name: F.sum(name) for name in _COUNTS})
+    totals = running_totals(counts, [*groups, "grain"], "time_interval", **{name: F.sum(name) for name in _COUNTS})
     return totals.withColumns(shares(*_COUNTS))
 
 
-def _trend_of_listings(listings: DataFrame, *groups: str) -> DataFrame:
+def _trends_of_listings(listings: DataFrame, grains: Sequence[str], *groups: str) -> DataFrame:
     """Accumulate each programme's latest listing within each group."""
     flagged = listings.select(*groups, "wp_id", "update_ts", "status", is_annotated().alias("annotated"))
-    return _accumulate(_as_counts(latest_per_key(flagged, *groups, "wp_id"), *groups), *groups)
+    latest = latest_per_key(flagged.where(F.col("wp_id").isNotNull()), *groups, "wp_id")
+    return _accumulate(_labelled(_as_counts(latest, *groups), grains), *groups)
 
 
-def unit_share_trend(spark: SparkSession, folder: str) -> DataFrame:
-    """Give the trend of each unit over the programmes whose discipline code it lists; null is no unit.
-
-    Programmes are counted per code and week before they meet the units, so a code that many
-    programmes and many units share doesn't pair them all.
-    """
+def unit_trends(inputs: MartInputs, grains: Sequence[str]) -> DataFrame:
+    """Count programmes per code and period before they meet the units, so that a common code doesn't pair them all."""
     members = ("status", "description", "discipline_code")
-    listings = plan_programmes(read_table(spark, folder, PLAN_LOG), *members).where(F.col("wp_id").isNotNull())
+    listings = plan_programmes(inputs.plan_log, *members).where(F.col("wp_id").isNotNull())
     states = latest_per_key(listings.select("wp_id", "update_ts", *members), "wp_id")
-    weekly = (
-        _as_counts(states.withColumn("annotated", is_annotated()), "discipline_code")
-        .groupBy("discipline_code", "week")
+    per_code = (
+        _labelled(_as_counts(states.withColumn("annotated", is_annotated()), "discipline_code"), grains)
+        .groupBy("discipline_code", "grain", "time_interval")
         .agg(*(F.sum(name).alias(name) for name in _COUNTS))
     )
-    unit_codes = unit_programmes(read_latest(spark, folder, UNIT_LOG), "discipline_code")
-    unit_codes = unit_codes.select("unit_id", "discipline_code").distinct()
-    return _accumulate(salted_join(unit_codes, weekly, ["discipline_code"], "right"), "unit_id")
+    unit_codes = unit_programmes(inputs.units, "discipline_code").select("unit_id", "discipline_code").distinct()
+    return _accumulate(salted_join(inputs.scratch.save(unit_codes), per_code, ["discipline_code"], "right"), "unit_id")
+
+
+def level_trends(inputs: MartInputs, years: Sequence[int], grains: Sequence[str]) -> DataFrame:
+    return _trends_of_listings(listings_by_level(inputs, years), grains, "year", "qualification")
+
+
+def study_field_trends(inputs: MartInputs, grains: Sequence[str]) -> DataFrame:
+    plans = detail_levels(inputs.details).where(has_study_field() & F.col("year").isNotNull())
+    listings = plan_programmes(inputs.plans, "status", "description")
+    in_fields = listings.join(plans.select("plan_id", "ap_isu_id", "year").distinct(), "plan_id")
+    return _trends_of_listings(in_fields, grains, "ap_isu_id", "year")
+
 
+def lead_unit_trends(inputs: MartInputs, leads: DataFrame, grains: Sequence[str]) -> DataFrame:
+    listings = plan_programmes(inputs.plans, "status", "description")
+    return _trends_of_listings(listings.join(leads, "plan_id", "left"), grains, "unit_id")
 
-def level_share_trend(spark: SparkSession, folder: str, years: Sequence[int] = REPORT_YEARS) -> DataFrame:
+
+def editor_trends(inputs: MartInputs, grains: Sequence[str]) -> DataFrame:
+    counts = _as_counts(programme_states(inputs.plan_log), "wp_id")
+    assignments = inputs.scratch.save(build_programme_editors(inputs.unit_log))
+    return _accumulate(_labelled(salted_join(assignments, counts, ["wp_id"]), grains), "editor_id")
+
+
+def _named_after(grain: str, trend: DataFrame) -> DataFrame:
+    return trend.drop("grain").withColumnRenamed("time_interval", grain)
+
+
+def unit_share_trend(spark: SparkSession, folder: str, grain: str = "week") -> DataFrame:
+    """Give the trend of each unit over the programmes whose discipline code it lists; null is no unit."""
+    return _named_after(grain, unit_trends(MartInputs(spark, folder), [grain]))
+
+
+def level_share_trend(
+    spark: SparkSession, folder: str, years: Sequence[int] = REPORT_YEARS, grain: str = "week"
+) -> DataFrame:
     """Give the trend of each education level and academic year over the programmes of its current plans."""
-    listings = listings_by_level(read_table(spark, folder, PLAN_LOG), read_table(spark, folder, DETAIL_LOG), years)
-    return _trend_of_listings(listings, "year", "qualification")
+    return _named_after(grain, level_trends(MartInputs(spark, folder), years, [grain]))
 
 
-def study_field_share_trend(spark: SparkSession, folder: str) -> DataFrame:
+def study_field_share_trend(spark: SparkSession, folder: str, grain: str = "week") -> DataFrame:
     """Give the trend of each field of study and year over the programmes of its current plans."""
-    plans = detail_levels(read_latest(spark, folder, DETAIL_LOG)).where(has_study_field() & F.col("year").isNotNull())
-    listings = plan_programmes(read_latest(spark, folder, PLAN_LOG), "status", "description")
-    in_fields = listings.where(F.col("wp_id").isNotNull()).join(
-        plans.select("plan_id", "ap_isu_id", "year").distinct(), "plan_id"
-    )
-    return _trend_of_listings(in_fields, "ap_isu_id", "year")
+    return _named_after(grain, study_field_trends(MartInputs(spark, folder), [grain]))
 
 
-def lead_unit_share_trend(spark: SparkSession, folder: str) -> DataFrame:
+def lead_unit_share_trend(spark: SparkSession, folder: str, grain: str = "week") -> DataFrame:
     """Give the trend of each unit over the programmes of the current plans that it leads; null is no unit."""
-    plans = materialise(read_latest(spark, folder, PLAN_LOG))
-    listings = plan_programmes(plans, "status", "description").where(F.col("wp_id").isNotNull())
-    leads = lead_units(plans, read_table(spark, folder, UNIT_LOG))
-    return _trend_of_listings(listings.join(leads, "plan_id", "left"), "unit_id")
+    inputs = MartInputs(spark, folder)
+    inputs.plans = inputs.scratch.save(inputs.plans)
+    return _named_after(grain, lead_unit_trends(inputs, lead_units(inputs), [grain]))
 
 
-def editor_share_trend(spark: SparkSession, folder: str) -> DataFrame:
+def editor_share_trend(spark: SparkSession, folder: str, grain: str = "week") -> DataFrame:
     """Give the trend of each editor over all the programmes that they ever served."""
-    counts = _as_counts(programme_states(read_table(spark, folder, PLAN_LOG)), "wp_id")
-    assignments = materialise(build_programme_editors(read_table(spark, folder, UNIT_LOG)))
-    return _accumulate(salted_join(assignments, counts, ["wp_id"]), "editor_id")
+    return _named_after(grain, editor_trends(MartInputs(spark, folder), [grain]))

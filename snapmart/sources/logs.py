@@ -68,14 +68,30 @@ def unit_editors(units: DataFrame, *members: str, keep_empty: bool = False) -> D
     return _with_integer_id(unnest(programmes, "editors", members, keep_empty=keep_empty), "editor_id", *members)
 
 
+def plan_members(plans: DataFrame) -> DataFrame:
+    """Give the distinct pairs of `plan_id` and `wp_id` in some plan versions."""
+    return plan_programmes(plans).select("plan_id", "wp_id").dropna().distinct()
+
+
+def unit_members(units: DataFrame) -> DataFrame:
+    """Give the distinct pairs of `unit_id` and `wp_id` in some unit versions."""
+    return unit_programmes(units).select("unit_id", "wp_id").dropna().distinct()
+
+
 def current_plan_programmes(plan_log: DataFrame) -> DataFrame:
     """Give the distinct pairs of `plan_id` and `wp_id` in the plans' latest versions."""
-    return plan_programmes(latest_per_key(plan_log, "id")).select("plan_id", "wp_id").dropna().distinct()
+    return plan_members(latest_per_key(plan_log, "id"))
 
 
 def current_unit_programmes(unit_log: DataFrame) -> DataFrame:
     """Give the distinct pairs of `unit_id` and `wp_id` in the units' latest versions."""
-    return unit_programmes(latest_per_key(unit_log, "fak_id")).select("unit_id", "wp_id").dropna().distinct()
+    return unit_members(latest_per_key(unit_log, "fak_id"))
+
+
+def latest_listings(plan_log: DataFrame) -> DataFrame:
+    """Give each programme's latest listing in any plan: its `wp_id`, `update_ts` and members."""
+    listings = plan_programmes(plan_log, *PROGRAMME_MEMBERS).where(F.col("wp_id").isNotNull())
+    return latest_per_key(listings.select("wp_id", *LISTING_ORDER), "wp_id")
 
 
 def programme_states(plan_log: DataFrame) -> DataFrame:

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
-from snapmart.plans.history.intervals import history_table
-from snapmart.plans.marts.current import MARTS
+from snapmart.plans.detail.feed import feed_table
+from snapmart.plans.detail.incremental import read_programmes
+from snapmart.plans.history.intervals import history_table, intervals_table
+from snapmart.plans.history.nightly_merge import read_versions
+from snapmart.plans.markup.audit import MARKUP_FINDINGS
 from snapmart.plans.marts.dashboard import CARDS
+from snapmart.plans.marts.layer import MARTS
 from snapmart.sources.quarantine import read_quarantine
 from snapmart.sources.warehouse import Warehouse, read_table
 from snapmart.streaming.detail_matches import MATCHES
@@ -17,10 +21,14 @@ from snapmart.tables import DETAIL_TABLES, INTAKES, LOGS, MARKUP
 
 def create_views(warehouse: Warehouse) -> None:
     """Make each table, as it stands now, a temporary view of its own name, and all quarantines one view."""
-    for table in (*LOGS, *map(history_table, LOGS), *DETAIL_TABLES, *CARDS, *MARTS, SHARE_TREND):
+    derived = (*map(history_table, LOGS), *map(feed_table, DETAIL_TABLES))
+    for table in (*LOGS, *DETAIL_TABLES, *derived, *CARDS, *MARTS, MARKUP_FINDINGS, SHARE_TREND):
         warehouse.read(table).createOrReplaceTempView(table.name)
     for table in (MARKUP, INTAKES):
         read_table(warehouse.spark, warehouse.root, table, missing_ok=True).createOrReplaceTempView(table.name)
-    for upserted in (LIVE_EDITORS, CURRENT_PROGRAMMES, HOURLY_VERSIONS, MATCHES):
+    for upserted in (LIVE_EDITORS, CURRENT_PROGRAMMES, HOURLY_VERSIONS, MATCHES, *map(intervals_table, LOGS)):
         upserted.read(warehouse).createOrReplaceTempView(upserted.table.name)
+    for log in LOGS:
+        read_versions(warehouse, log).createOrReplaceTempView(f"{log.name}_versions")
+    read_programmes(warehouse).createOrReplaceTempView("dds_wp_merged")
     read_quarantine(warehouse).createOrReplaceTempView("quarantine")

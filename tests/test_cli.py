@@ -3,9 +3,9 @@ import pytest
 from snapmart import cli
 from snapmart.catalogue import REPORTS
 from snapmart.streaming.hourly import HOURLY_VERSIONS
-from snapmart.tables import PLAN_LOG
+from snapmart.tables import PLAN_LOG, PROGRAMMES
 from tests.support.answers import fetched, page
-from tests.support.frames import rows, write_table, write_tables
+from tests.support.frames import frame, rows, write_table, write_tables
 
 
 @pytest.fixture(autouse=True)
@@ -49,3 +49,29 @@ def test_a_stream_handles_its_inbox_and_stops(warehouse, tmp_path):
 def test_an_option_that_a_report_lacks_is_refused(empty_folder):
     with pytest.raises(SystemExit, match="--grains"):
         cli.main(["report", "verified_plan_share", "--tables", empty_folder, "--grains", "day"])
+
+
+def test_batches_are_merged_and_an_old_column_is_retyped(spark, warehouse, tmp_path):
+    tables = write_tables(tmp_path / "batch", stg_work_programs=[(1, None, '[{"id": 10}]', fetched(1))])
+    as_stored = PROGRAMMES.with_columns(discipline_code="int")
+    warehouse.create(as_stored, frame(spark, as_stored, [(10, 7, None, None, None, None, None)]))
+    for command in (
+        ["merge-programmes", "first", "--tables", tables],
+        ["merge-history", PLAN_LOG.name, "first", "--tables", tables],
+        ["retype", PROGRAMMES.name, "discipline_code", "--stored-as", "int"],
+    ):
+        cli.main([*command, "--warehouse", warehouse.root])
+
+    statement = """
+        SELECT dds_wp.discipline_code, (SELECT count(*) FROM stg_work_programs_intervals) AS intervals
+        FROM dds_wp JOIN dds_wp_merged USING (wp_id)
+    """
+    cli.main(["sql", statement, "--warehouse", warehouse.root, "--output", str(tmp_path / "answer")])
+    assert rows(spark.read.parquet(str(tmp_path / "answer"))) == [("7", 1)]
+
+
+def test_documents_are_exported_to_the_given_target(tmp_path):
+    tables = write_tables(tmp_path, stg_su_wp=[(3, None, '[{"id": 11, "editors": [{"id": 5}]}]', None)])
+    cli.main(["report", "export_editor_documents", "--tables", tables, "--target", str(tmp_path / "export")])
+    exported = "".join(file.read_text() for file in (tmp_path / "export").glob("part-*"))
+    assert exported == '{"id":5,"units":[{"id":3,"programmes":[11]}]}\n'
