@@ -95,7 +95,8 @@ def _assemble(batch: pa.RecordBatch, template: ChatTemplate, learn_role: str, le
     markers = pa.array([*(marker for frame in frames for marker in frame), ""])
     sources = pa.concat_arrays([markers, turns.field("label").cast(pa.string()), turns.field("text").cast(pa.string())])
 
-    frame = pc.index_in(turns.field("role"), pa.array(template.roles, pa.string())).fill_null(len(frames) - 1).to_numpy()
+    known_roles = pa.array(template.roles, pa.string())
+    frame = pc.index_in(turns.field("role"), known_roles).fill_null(len(frames) - 1).to_numpy()
     own_row = len(markers) + np.arange(len(turns))
     label = np.where(frame == len(frames) - 1, own_row, len(markers) - 1)
     source = np.column_stack([3 * frame, label, 3 * frame + 1, own_row + len(turns), 3 * frame + 2]).ravel()

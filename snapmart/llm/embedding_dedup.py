@@ -61,7 +61,8 @@ class CollisionCounter:
         for centres, places in zip((queries @ lines).T, (points @ lines).T, strict=True):
             order = np.argsort(places)
             ranks[order] = np.arange(len(points))
-            first, after = np.searchsorted(places[order], [centres - self.reach, centres + self.reach]).astype(ranks.dtype)
+            windows = [centres - self.reach, centres + self.reach]
+            first, after = np.searchsorted(places[order], windows).astype(ranks.dtype)
             counts += (ranks >= first[:, None]) & (ranks < after[:, None])
         return counts
 

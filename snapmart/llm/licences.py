@@ -84,7 +84,8 @@ def _within_reach(words: Column, templates: Sequence[Template]) -> Column:
 
     def reachable(present: Column) -> Column:
         def has_enough(template: Column) -> Column:
-            return F.size(F.filter(template["words"], lambda word: F.array_contains(present, word))) >= template["needed"]
+            found = F.filter(template["words"], lambda word: F.array_contains(present, word))
+            return F.size(found) >= template["needed"]
 
         return F.filter(table, has_enough)["number"]
 
@@ -135,5 +136,8 @@ def scan_licences(
     schema = "doc_id long, matches array<struct<licence: string, coverage: double, start: long, end: long>>"
     best = F.get("matches", 0)
     return shortlisted.mapInArrow(scan, schema).select(
-        "doc_id", best["licence"].alias("licence"), F.coalesce(best["coverage"], F.lit(0.0)).alias("coverage"), "matches"
+        "doc_id",
+        best["licence"].alias("licence"),
+        F.coalesce(best["coverage"], F.lit(0.0)).alias("coverage"),
+        "matches",
     )

@@ -87,7 +87,9 @@ def mix_sources(
     # Wrapped in a struct, a null source joins like any other.
     counted = scratch.save(
         docs.select(
-            "doc_id", F.struct("source").alias("origin"), F.greatest("n_tokens", F.lit(1)).cast("long").alias("n_tokens")
+            "doc_id",
+            F.struct("source").alias("origin"),
+            F.greatest("n_tokens", F.lit(1)).cast("long").alias("n_tokens"),
         )
     )
     rank = F.xxhash64(F.lit(seed), "doc_id", "n_tokens")

@@ -16,7 +16,9 @@ from snapmart.llm.runtime import count_blocks, ids_and_texts, map_texts
 from snapmart.llm.tokens import TOKENISER_SLICE_BYTES, Tokeniser
 
 _CHUNKS = "doc_id long, start long, doc_tokens long, ids binary"
-_PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, cost double, ids binary"
+_PIECES = (
+    "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, cost double, ids binary"
+)
 
 
 class Placement(NamedTuple):
