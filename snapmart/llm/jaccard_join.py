@@ -15,19 +15,19 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapmart.llm import links, ragged
 from snapmart.llm.calibration import assured_successes, binomial, risk_per_filter
 from snapmart.llm.runtime import FrugalScratch, having_ids, ids_and_texts, map_texts
-from snapmart.llm.words import Words
+from snapmart.llm.words import Words, mix
 from snapmart.sources.scratch import Scratch, materialise
 
 # Each set is sampled once by this many hash functions, from which every bucket picks its own.
 _SAMPLES = 128
+_TOKEN_BYTES = 4
 _LEAST_DEPTH = 5
 _SHINGLES_PER_BLOCK = 1 << 19
 
@@ -75,9 +75,24 @@ def _contents(sets: list[np.ndarray]) -> pa.Array:
     return pa.array([xxhash.xxh3_128_digest(own) if len(own) else None for own in sets], pa.binary())
 
 
-def _sampled(docs: DataFrame, paths: ChosenPaths) -> DataFrame:
-    """Describe each document by a hash of its whole set, its sampled tokens, and one bit of each as a sketch."""
+def _follow_paths(tokens: np.ndarray, runs: int, depth: int) -> np.ndarray:
+    """Return the token that each set follows in each run and at each level.
+
+    A bucket picks its hash function by its own name, which is the path that leads to it. So a set
+    can work out its whole way in advance; how far it goes depends on the company it has.
+    """
+    buckets = np.tile(mix(np.arange(1, runs + 1, dtype=np.uint64)), (len(tokens), 1))
+    followed = np.empty((len(tokens), runs, depth), tokens.dtype)
+    for level in range(depth):
+        followed[:, :, level] = np.take_along_axis(tokens, (buckets % _SAMPLES).astype(np.intp), axis=1)
+        buckets = mix(buckets ^ followed[:, :, level])
+    return followed
+
+
+def _sampled(docs: DataFrame, paths: ChosenPaths, depth: int) -> DataFrame:
+    """Describe each document by a hash of its whole set, its paths, and one bit of each sampled token as a sketch."""
     multipliers = np.random.default_rng(paths.seed).integers(1 << 32, size=_SAMPLES, dtype=np.uint32) | np.uint32(1)
+    runs = paths.runs(depth)
 
     def sample(batch: pa.RecordBatch) -> pa.RecordBatch:
         sets = _shingle_sets(batch["text"], paths.shingle_words)
@@ -92,42 +107,40 @@ def _sampled(docs: DataFrame, paths: ChosenPaths) -> DataFrame:
                 "id": batch["doc_id"],
                 "content": _contents(sets),
                 "size": sizes,
-                "tokens": ragged.to_binary(rows * _SAMPLES, tokens.ravel()),
+                "paths": ragged.to_binary(rows * runs * depth, _follow_paths(tokens, runs, depth).ravel()),
                 "sketch": ragged.to_lists(rows * _SAMPLES // 64, sketches),
             }
         )
 
-    return map_texts(docs, sample, "id long, content binary, size long, tokens binary, sketch array<long>")
+    return map_texts(docs, sample, "id long, content binary, size long, paths binary, sketch array<long>")
 
 
-def _child(bucket: Column) -> Column:
-    """Name the part of a bucket that a set falls into, by the token that this bucket samples."""
-    sample = F.pmod(F.xxhash64(bucket), F.lit(_SAMPLES)).cast("int")
-    return F.xxhash64(bucket, F.substring("tokens", sample * 4 + 1, 4))
-
-
-def _leaves(nodes: DataFrame, paths: ChosenPaths, scratch: Scratch) -> DataFrame:
+def _leaves(nodes: DataFrame, paths: ChosenPaths, depth: int, scratch: Scratch) -> DataFrame:
     """Split the buckets of all runs level by level, and return rows of `node`, `bucket` and `blocks`.
 
     Sets that end up alone drop out. A bucket that outlasts all splits consists of sets that really
     are alike, and stays whole.
     """
-    depth = paths.depth(nodes.count())
-    roots = F.sequence(F.lit(1).cast("long"), F.lit(paths.runs(depth)))
-    sets = nodes.select("node", "size", "tokens")
-    pending = sets.withColumn("bucket", F.explode(roots))
+    path_bytes = depth * _TOKEN_BYTES
+    pending = nodes.withColumn("bucket", F.explode(F.sequence(F.lit(0), F.lit(paths.runs(depth) - 1))))
+    pending = pending.withColumn("ahead", F.substring("paths", F.col("bucket") * path_bytes + 1, path_bytes))
     leaves = []
     for level in range(1, depth + 1):
-        split = pending.select("node", "size", _child(F.col("bucket")).alias("bucket"))
+        split = pending.select(
+            "node",
+            "size",
+            F.xxhash64("bucket", F.substring("ahead", 1, _TOKEN_BYTES)).alias("bucket"),
+            F.substring("ahead", _TOKEN_BYTES + 1, path_bytes).alias("ahead"),
+        )
         blocks = F.ceil(F.greatest(F.count("*") / paths.block_size, F.sum("size") / _SHINGLES_PER_BLOCK))
         buckets = split.groupBy("bucket").agg(F.count("*").alias("sets"), F.least(blocks, F.count("*")).alias("blocks"))
         # With the counts stored, both sides come straight from a shuffle and Spark can split a hot bucket.
-        placed = scratch.save(split.drop("size").join(scratch.save(buckets.where("sets > 1")), "bucket"))
+        placed = scratch.save(split.join(scratch.save(buckets.where("sets > 1")), "bucket"))
         is_leaf = (F.col("sets") <= paths.leaf_size) | F.lit(level == depth)
         leaves.append(placed.where(is_leaf))
-        if placed.where(~is_leaf).isEmpty():
+        pending = placed.where(~is_leaf)
+        if pending.isEmpty():
             break
-        pending = placed.where(~is_leaf).join(sets, "node")
     return reduce(DataFrame.union, leaves)
 
 
@@ -177,9 +190,11 @@ def link_near_duplicate_texts(docs: DataFrame, paths: ChosenPaths = ChosenPaths(
         return common / (sizes[left, None] + sizes[right] - common) >= paths.threshold
 
     docs = ids_and_texts(docs)
+    depth = paths.depth(docs.count())
     with FrugalScratch(docs.sparkSession) as scratch:
-        members, nodes = links.collapse_copies(scratch.save(_sampled(docs, paths)), scratch)
-        seats = links.seat_in_tiles(_leaves(nodes, paths, scratch), nodes.select("node", "weight", "content", "sketch"))
+        members, nodes = links.collapse_copies(scratch.save(_sampled(docs, paths, depth)), scratch)
+        leaves = _leaves(nodes, paths, depth, scratch)
+        seats = links.seat_in_tiles(leaves, nodes.select("node", "weight", "content", "sketch"))
         seats = scratch.save(_with_a_likely_partner(seats, paths))
         seats = seats.join(_shingles_of(docs, seats, paths), ["node", "content"])
         summaries = scratch.save(links.compare_in_tiles(seats, compare))
