@@ -115,6 +115,11 @@ class Warehouse:
     def has_finished(self, job: str, run: str | None = None) -> bool:
         return any(record.job == job and record.run == run for record in self.records())
 
+    def records_up_to(self, job: str, run: str | None) -> int:
+        """Count the records up to and including a run of a job; 0 if it hasn't finished."""
+        numbered = enumerate(self.records(), 1)
+        return next((number for number, record in numbered if (record.job, record.run) == (job, run)), 0)
+
     def last_run(self, job: str) -> JobRecord | None:
         return next((record for record in reversed(self.records()) if record.job == job), None)
 

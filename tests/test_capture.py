@@ -178,3 +178,18 @@ def test_nights_are_compared_with_a_summary_and_not_the_whole_history(spark, war
     captured = capture_nights(warehouse, PLAN_FEED, frame(spark, LANDED_PAGES, pages))
     assert sorted(rows(captured, "fetch_id", "id")) == [(1, 1), (3, 1)]
     assert audit.read_fingerprints(warehouse, PLAN_LOG).count() == 4
+
+
+@pytest.mark.parametrize("job", ["capture_plan_details", "capture_programme_details"])
+def test_a_redone_job_does_not_see_the_plans_of_a_later_night(spark, warehouse, tmp_path, job):
+    pages = [page(1, fetched(1), (1, [10])), page(2, fetched(2), (2, [20]))]
+    details = [(day, date(2023, 10, day), 2, fetched(day), '{"id": 2}') for day in (1, 2)]
+    folder = write_tables(tmp_path, landed_pages=pages, landed_plan_details=details)
+    with pytest.raises(Stop):
+        nightly.capture(StopsBeforePublishing(warehouse, job, night(1)), folder)
+    assert warehouse.has_finished("capture_plans", night(2))
+
+    nightly.capture(warehouse, folder)
+    captured = (audit.captured_rows(warehouse, log) for log in (DETAIL_LOG, PROGRAMME_LOG))
+    days = [(key, run_date.day) for log in captured for key, run_date in sorted(rows(log, "id", "run_date"))]
+    assert days == [(2, 2), (10, 1), (20, 2)]
