@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapmart.operators.joins import salted_join
-from snapmart.sources.scratch import Scratch
+from snapmart.sources.scratch import Scratch, materialise
 
 _PASSES_BY_ID = 2
 
@@ -39,7 +39,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     chain of n nodes takes about log n passes. The first passes rank by id instead, which folds
     stars around their least node, the usual shape of links between duplicates, at once.
     """
-    scratch = Scratch(links.sparkSession)
+    with Scratch(links.sparkSession) as scratch:
+        return materialise(_contract(links, scratch))
+
+
+def _contract(links: DataFrame, scratch: Scratch) -> DataFrame:
     edges = scratch.save(_both_ways(links))
     merges = []
     while not edges.isEmpty():

@@ -42,7 +42,7 @@ def _checkpoint_id(spark: SparkSession, checkpoint: str) -> str | None:
 def _check_in_step(warehouse: Warehouse, name: str, checkpoint: str) -> None:
     """Refuse a checkpoint that is not the one that numbered the published batches, or is behind or ahead of them."""
     spark, last = warehouse.spark, warehouse.last_run(name)
-    if last and last.checkpoint not in (None, _checkpoint_id(spark, checkpoint)):
+    if last and last.checkpoint != _checkpoint_id(spark, checkpoint):
         problem = "is not the one that fed this warehouse"
     elif last and not exists(spark, f"{checkpoint}/offsets/{last.run}"):
         problem = f"doesn't know the published batch {last.run}"
