@@ -1,14 +1,11 @@
 """Removing passages that an earlier document already contains.
 
-Documents are dealt into blocks, and the blocks confer twice, through buckets of names:
+Documents are dealt into blocks, and the blocks confer twice, as `name_exchange` describes:
 
 1. *Reveal.* Each block posts the recompression symbols that anchor its windows, and hears back
    which of them occur in two documents. Windows with any other anchor can't be repeats.
 2. *Verify.* Each block posts a fingerprint of the words of each remaining window, and hears back
    the first document that has them.
-
-A block posts each name at most twice, so a passage that is in a third of all documents costs its
-bucket two entries per block rather than one per occurrence.
 """
 
 from __future__ import annotations
@@ -20,14 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapmart.llm import ragged
+from snapmart.llm.name_exchange import HOLDER_POSTS, NAME_POSTS, first_and_last, first_holders, post, shared_names
 from snapmart.llm.recompression import anchors
 from snapmart.llm.runtime import SLICE_BYTES, count_blocks, ids_and_texts, ship_package
 from snapmart.llm.words import Words, mix
 
-_ANCHOR_POSTS = "bucket long, block long, names array<long>"
-_ANCHOR_REPLIES = "block long, names array<long>"
-_WINDOW_POSTS = f"{_ANCHOR_POSTS}, docs array<long>"
-_WINDOW_REPLIES = f"{_ANCHOR_REPLIES}, docs array<long>"
 _RESULT = "doc_id long, text string, n_words long, n_removed long, removed array<struct<start: long, end: long>>"
 
 
@@ -35,51 +29,13 @@ class _Block:
     """The words of some documents in order of id, where each window starts, and the id of its document."""
 
     def __init__(self, rows: pa.Table, width: int) -> None:
+        self.number = rows["block"][0].as_py()
         self.rows = rows.sort_by("doc_id")
         self.words = Words(self.rows["text"].combine_chunks())
         window_counts = np.maximum(self.words.counts - width + 1, 0)
         self.windows = ragged.ranges(self.words.bounds[:-1], window_counts)
         self.docs = np.repeat(self.rows["doc_id"].fill_null(np.iinfo(np.int64).max).to_numpy(), window_counts)
 
-    def post(self, buckets: np.ndarray, **columns: np.ndarray) -> pa.Table:
-        """Bundle entries into one row per bucket."""
-        order = np.argsort(buckets, kind="stable")
-        starts = np.flatnonzero(ragged.changes(buckets[order]))
-        offsets = np.append(starts, len(order))
-        sender = self.rows["block"].take(np.zeros(len(starts), np.int64))
-        bundles = {name: ragged.to_lists(offsets, values[order].view(np.int64)) for name, values in columns.items()}
-        return pa.table({"bucket": buckets[order[starts]].astype(np.int64), "block": sender, **bundles})
-
-
-def _first_and_last(names: np.ndarray, docs: np.ndarray) -> np.ndarray:
-    """Pick each name's entry in its first document and, if that is another, in its last. `docs` ascend."""
-    order = np.argsort(names)
-    starts = np.flatnonzero(ragged.changes(names[order]))
-    first, last = np.minimum.reduceat(order, starts), np.maximum.reduceat(order, starts)
-    return np.sort(np.concatenate([first, last[docs[last] != docs[first]]]))
-
-
-def _reply(posts: pa.Table, offsets: np.ndarray, wanted: np.ndarray, **columns: np.ndarray) -> pa.Table:
-    """Send the wanted entries back to the blocks that posted them."""
-    kept = ragged.offsets_of(wanted)[offsets]
-    bundles = {name: ragged.to_lists(kept, values[wanted]) for name, values in columns.items()}
-    return pa.table({"block": posts["block"], **bundles}).filter(np.diff(kept) > 0)
-
-
-def _shared_anchors(posts: pa.Table) -> pa.Table:
-    offsets, names = ragged.from_lists(posts["names"].combine_chunks())
-    _, group, sizes = np.unique(names, return_inverse=True, return_counts=True)
-    return _reply(posts, offsets, sizes[group] > 1, names=names)
-
-
-def _first_documents(posts: pa.Table) -> pa.Table:
-    offsets, names = ragged.from_lists(posts["names"].combine_chunks())
-    _, docs = ragged.from_lists(posts["docs"].combine_chunks())
-    distinct, group = np.unique(names, return_inverse=True)
-    first = np.full(len(distinct), np.iinfo(np.int64).max)
-    np.minimum.at(first, group, docs)
-    return _reply(posts, offsets, first[group] < docs, names=names, docs=first[group])
-
 
 def _cut_out(block: _Block, repeated: np.ndarray, width: int) -> pa.Table:
     """Remove the words of the windows that start at the ascending positions `repeated`."""
@@ -102,7 +58,9 @@ def _cut_out(block: _Block, repeated: np.ndarray, width: int) -> pa.Table:
     )
 
 
-def remove_repeated_passages(docs: DataFrame, width: int = 50, block_bytes: int = SLICE_BYTES) -> DataFrame:
+def remove_repeated_passages(
+    docs: DataFrame, width: int = 50, block_bytes: int = SLICE_BYTES, fan_in: int = 500_000
+) -> DataFrame:
     """Remove every word in a window of `width` words that also occurs in a document with a smaller id.
 
     Words are divided by ASCII white space and compared unchanged. Windows are judged on the input,
@@ -114,10 +72,11 @@ def remove_repeated_passages(docs: DataFrame, width: int = 50, block_bytes: int
     and `removed`, the half-open spans of word positions.
 
     A null text has no words. Rows with the same id take nothing from each other, and a null id is
-    the greatest. No rows give no rows. Memory follows `block_bytes` plus the longest text.
+    the greatest. No rows give no rows. A task holds `block_bytes` of text plus the longest text, or
+    the posts of `fan_in` blocks to one bucket; neither setting changes the result.
     """
-    if width < 1:
-        raise ValueError("a window needs at least one word")
+    if width < 1 or fan_in < 2:
+        raise ValueError("a window needs at least one word, and fan_in must be at least 2")
     docs = ids_and_texts(docs)
     block_count = count_blocks(docs, block_bytes)
     # A block posts far fewer bytes than it holds, so a bucket can serve several blocks' worth.
@@ -127,8 +86,8 @@ def remove_repeated_passages(docs: DataFrame, width: int = 50, block_bytes: int
         block = _Block(rows, width)
         names = anchors(block.words, block.windows, width)
         distinct = ragged.changes(names) | ragged.changes(block.docs)
-        names = names[distinct][_first_and_last(names[distinct], block.docs[distinct])]
-        return block.post(names % bucket_count, names=names)
+        names = names[distinct][first_and_last(names[distinct], block.docs[distinct])]
+        return post(block.number, names % bucket_count, names=names)
 
     def post_windows(rows: pa.Table, shared: pa.Table) -> pa.Table:
         block = _Block(rows, width)
@@ -136,9 +95,9 @@ def remove_repeated_passages(docs: DataFrame, width: int = 50, block_bytes: int
         revealed = pc.is_in(anchor.view(np.int64), pc.list_flatten(shared["names"])).to_numpy(zero_copy_only=False)
         starts, holders = block.windows[revealed], block.docs[revealed]
         names = block.words.fingerprints(starts, starts + width)
-        posted = _first_and_last(names, holders)
+        posted = first_and_last(names, holders)
         buckets = mix(names ^ anchor[revealed])[posted] % bucket_count
-        return block.post(buckets, names=names[posted], docs=holders[posted])
+        return post(block.number, buckets, names=names[posted], docs=holders[posted])
 
     def cut(rows: pa.Table, verified: pa.Table) -> pa.Table:
         block = _Block(rows, width)
@@ -150,8 +109,7 @@ def remove_repeated_passages(docs: DataFrame, width: int = 50, block_bytes: int
     ship_package(docs.sparkSession)
     block_of = F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(block_count))
     blocks = docs.withColumn("block", block_of).groupBy("block")
-    anchor_posts = blocks.applyInArrow(post_anchors, _ANCHOR_POSTS)
-    shared = anchor_posts.groupBy("bucket").applyInArrow(_shared_anchors, _ANCHOR_REPLIES)
-    window_posts = blocks.cogroup(shared.groupBy("block")).applyInArrow(post_windows, _WINDOW_POSTS)
-    verified = window_posts.groupBy("bucket").applyInArrow(_first_documents, _WINDOW_REPLIES)
-    return blocks.cogroup(verified.groupBy("block")).applyInArrow(cut, _RESULT)
+    shared = shared_names(blocks.applyInArrow(post_anchors, NAME_POSTS), block_count, fan_in)
+    window_posts = blocks.cogroup(shared.groupBy("sender")).applyInArrow(post_windows, HOLDER_POSTS)
+    verified = first_holders(window_posts, block_count, fan_in)
+    return blocks.cogroup(verified.groupBy("sender")).applyInArrow(cut, _RESULT)

@@ -46,8 +46,8 @@ def test_neighbouring_windows_share_their_anchors(width, share):
     assert len(set(chosen)) < share * len(chosen)
 
 
-@pytest.mark.parametrize("width", [1, 4, 13, 50])
-def test_removal_equals_brute_force_across_many_blocks(spark, width):
+@pytest.mark.parametrize(("width", "fan_in"), [(1, 100), (4, 100), (4, 6), (13, 100), (13, 4), (50, 100)])
+def test_removal_equals_brute_force_across_many_blocks_and_lanes(spark, width, fan_in):
     random = Random(width)
     passage = prose(0, 3 * width).split()
     pairs = [(doc_id, prose(doc_id, 60, vocabulary=random.choice([2, 3, 50]))) for doc_id in range(40)]
@@ -58,7 +58,7 @@ def test_removal_equals_brute_force_across_many_blocks(spark, width):
     pairs += [(95, None), (96, " \n"), (None, prose(94, 70)), *[(97, prose(97, 70))] * 2, (98, "x x " * 60)]
     pairs += [(99, f"{prose(99, 30_000)} {prose(97, 70)}")]
 
-    cut = remove_repeated_passages(documents(spark, pairs), width, block_bytes=8_000)
+    cut = remove_repeated_passages(documents(spark, pairs), width, block_bytes=8_000, fan_in=fan_in)
     found = [
         (*row, tuple(place for span in spans for place in range(span["start"], span["end"])))
         for *row, spans in rows(cut)
