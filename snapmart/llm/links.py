@@ -122,7 +122,7 @@ def compare_in_tiles(seats: DataFrame, compare: Comparison) -> DataFrame:
 
 def link_classes(members: DataFrame, nodes: DataFrame, summaries: DataFrame, scratch: Scratch) -> DataFrame:
     """Return each member's `id`, its `n_links` to other members, and the least id that it reaches as `class_id`."""
-    roots = scratch.save(connected_components(summaries))
+    roots = connected_components(summaries)
     classes = salted_join(roots, roots.groupBy("root").agg(F.min("node").alias("class_id")), ["root"])
     # Each copy is linked to the other copies of its own node.
     own = nodes.select("node", "content", (F.col("weight") - 1).alias("links"), F.col("node").alias("class_id"))

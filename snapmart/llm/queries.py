@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snapmart.llm.chat import format_conversations
 from snapmart.llm.embedding_dedup import link_near_duplicate_vectors
 from snapmart.llm.exact_dedup import mark_exact_duplicates
 from snapmart.llm.jaccard_join import link_near_duplicate_texts
@@ -46,10 +47,10 @@ def document_licences(spark: SparkSession, folder: str) -> DataFrame:
     return scan_licences(read_table(spark, folder, "documents"))
 
 
-def training_shard_index(spark: SparkSession, folder: str) -> DataFrame:
-    """Write all documents to scratch space as shuffled, lossless token shards, and list where each sequence lies."""
+def training_shard_index(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Write all documents as shuffled, lossless token shards, by default to scratch space, and list the sequences."""
     tokeniser = Tokeniser.from_file("byte_bpe_50k.json", end_id=50256)
-    return write_training_shards(read_table(spark, folder, "documents"), scratch_folder(spark), tokeniser)
+    return write_training_shards(read_table(spark, folder, "documents"), target or scratch_folder(spark), tokeniser)
 
 
 def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,3 +93,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The classes of documents that are linked by five-word shingles with a Jaccard similarity of 0.8 or more."""
     return link_near_duplicate_texts(read_table(spark, folder, "documents"))
+
+
+def formatted_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """The conversations as training text, with the spans that the assistant says."""
+    return format_conversations(read_table(spark, folder, "conversations"))
