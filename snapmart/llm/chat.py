@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from snapmart.llm import ragged
 from snapmart.llm.runtime import ship_package, text_slices
+from snapmart.sources.scratch import materialise
 
-_FORMATTED = "conv_id long, part long, text string, loss_spans array<struct<start: long, end: long>>"
+_FORMATTED = "conv_id long, part long, piece long, text string, loss_spans array<struct<start: long, end: long>>"
 
 # A turn is five segments: header, role name, name terminator, content and footer. Some may be empty.
 _SEGMENTS = 5
@@ -116,14 +117,28 @@ def _assemble(batch: pa.RecordBatch, template: ChatTemplate, learn_role: str, le
     spans = characters[content] - text_start, characters[content + 1 + learn_footer] - text_start
     return pa.record_batch(
         {
-            "conv_id": batch["conv_id"],
-            "part": batch["part"],
+            **{name: batch[name] for name in ("conv_id", "part", "piece")},
             "text": ragged.to_binary(offsets[_SEGMENTS * first_turn], output).view(pa.string()),
             "loss_spans": ragged.to_spans(np.searchsorted(learnt, first_turn), *spans),
         }
     )
 
 
+def _with_pieces(rows: DataFrame, limit: int) -> DataFrame:
+    """Add a `piece` number that splits, in order, the parts that tied turn numbers have blown up. Elsewhere it is 0."""
+    keyed = rows.withColumn("key", F.struct("conv_id", "part"))
+    crowded = materialise(keyed.groupBy("key").count().where(F.col("count") > limit))
+    if crowded.isEmpty():
+        return rows.withColumn("piece", F.lit(0).cast("long"))
+    spread = (
+        keyed.join(crowded, "key", "left_semi")
+        .withColumn("piece", F.monotonically_increasing_id())
+        .orderBy("key", "turn", "role", "text", "piece")
+        .withColumn("piece", F.expr(f"monotonically_increasing_id() div {limit}"))
+    )
+    return keyed.join(crowded, "key", "left_anti").withColumn("piece", F.lit(0)).unionByName(spread)
+
+
 def format_conversations(
     turns: DataFrame,
     template: ChatTemplate = INSTRUCTION_TEMPLATE,
@@ -133,19 +148,20 @@ def format_conversations(
 ) -> DataFrame:
     """Render rows of `conv_id`, `turn`, `role` and `text`, escaping what could pass for a marker.
 
-    Returns `conv_id`, `part`, `text` and `loss_spans`: the half-open spans, in code points, of what
-    `learn_role` says, with its footer if `learn_footer`. A part holds a range of `turns_per_part`
-    turn numbers, so an endless conversation is spread over tasks. Most have only part 0; the
-    parts of the others, joined in order, give their whole text.
+    Returns `conv_id`, `part`, `piece`, `text` and `loss_spans`: the half-open spans, in code points,
+    of what `learn_role` says, with its footer if `learn_footer`. No row holds more than
+    `turns_per_part` turns, so an endless conversation is spread over tasks. Most are one row; the
+    rows of the others, joined in order of part and piece, give their whole text.
 
     A null text or role is empty. Turns without a number come last, and ties go by role and then by
     text. Repeated rows are all rendered. Rows without `conv_id` form one conversation. No rows give no rows.
     """
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
     number = F.coalesce(F.col("turn").cast("long"), F.lit(np.iinfo(np.int64).max))
+    rows = turns.select(F.col("conv_id").cast("long"), number.alias("turn"), role, text)
     parts = (
-        turns.select(F.col("conv_id").cast("long"), number.alias("turn"), role, text)
-        .groupBy("conv_id", F.expr(f"turn div {turns_per_part}").alias("part"))
+        _with_pieces(rows.withColumn("part", F.expr(f"turn div {turns_per_part}")), turns_per_part)
+        .groupBy("conv_id", "part", "piece")
         .agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
     )
 

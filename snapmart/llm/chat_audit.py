@@ -50,10 +50,12 @@ def conversation_digests(formatted: DataFrame, template: ChatTemplate = INSTRUCT
     read_back = formatted.withColumn("turns", template.parse(text)).select(
         "conv_id",
         "part",
+        "piece",
         F.size("turns").alias("n_turns"),
         F.array_join(transcript, "").alias("transcript"),
         template.masked_text(text, F.col("loss_spans")).alias("loss"),
         F.length(text).alias("formatted_chars"),
     )
     ship_package(formatted.sparkSession)
-    return read_back.repartition("conv_id").sortWithinPartitions("conv_id", "part").mapInArrow(_digest_all, _DIGESTS)
+    in_order = read_back.repartition("conv_id").sortWithinPartitions("conv_id", "part", "piece")
+    return in_order.mapInArrow(_digest_all, _DIGESTS)

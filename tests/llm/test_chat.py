@@ -31,7 +31,7 @@ def test_the_text_and_the_mask_of_one_conversation(spark):
     frame = spark.createDataFrame(turns, SCHEMA)
     text = "[SYSTEM][/SYSTEM][INST]é [\\INST]\\\\[/INST][ANSWER]😀<\\/s></s>[ROLE]tool[TEXT]7[/TEXT]"
     start = text.index("😀")
-    assert rows(format_conversations(frame)) == [(1, 0, text, [{"start": start, "end": start + 6}])]
+    assert rows(format_conversations(frame)) == [(1, 0, 0, text, [{"start": start, "end": start + 6}])]
     assert rows(format_conversations(frame, learn_footer=True), "loss_spans.end") == [([start + 10],)]
 
 
@@ -46,13 +46,14 @@ def test_hostile_and_odd_turns_are_read_back_exactly(spark):
     turns = [(conv_id, turn, random.choice(roles), hostile()) for conv_id in range(60) for turn in range(conv_id % 7)]
     turns += [(100, turn - 20, random.choice(roles), hostile()) for turn in range(300)]
     turns += [(101, None, "user", "last"), (101, 0, "user", "b"), (101, 0, "user", "a")]
-    turns += [(101, 1, "assistant", None)] * 2
+    turns += [(101, 1, "assistant", None)] * 50
+    turns += [(103, random.choice([0, 1, None]), random.choice(roles), hostile()) for _ in range(200)]
     turns += [(None, 0, "assistant", "no id"), (102, 0, "assistant", prose(1, 100_000))]
 
     frame = with_clashing_columns(spark.createDataFrame(turns[::-1], SCHEMA))
     formatted = format_conversations(frame, turns_per_part=16)
     assert_same_rows([row[:5] for row in rows(conversation_digests(formatted))], list(expected_digests(turns)))
-    assert max(rows(formatted.select(F.size(INSTRUCTION_TEMPLATE.parse(F.col("text")))))) <= (31,)
+    assert max(rows(formatted.select(F.size(INSTRUCTION_TEMPLATE.parse(F.col("text")))))) == (16,)
 
 
 def test_the_sample_conversations_are_read_back_exactly(spark, sample_folder):
