@@ -1,24 +1,27 @@
 """Type-2 histories of the four logs, kept current by merging each night's captured rows.
 
 A late row can split a version, replace it, or make the next one a mere repeat. Deciding that takes
-the rows that the history has absorbed, so a merge works out the versions of just tonight's ids
-from their log rows, and writes only those that differ from the stored ones.
+the later rows that the history has absorbed, but nothing older. So a merge takes the versions of
+tonight's ids that were in force at the night's earliest time, adds their log rows from then on, and
+writes only the versions that come out differently. Without late rows, no other night's rows are read.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapmart.concurrency import side_by_side
+from snapmart.operators.batches import distinct_days
 from snapmart.operators.cumulative import running_totals
 from snapmart.operators.history import every_version, type2_history
 from snapmart.plans import nightly
 from snapmart.plans.history.intervals import intervals_table, unplaceable
-from snapmart.plans.staging.audit import audited
+from snapmart.plans.staging.audit import audited, value_columns
 from snapmart.sources.quarantine import quarantine_table
 from snapmart.sources.upserts import UpsertTable
 from snapmart.sources.warehouse import Job, Warehouse
@@ -34,7 +37,8 @@ def _versions_table(log: Table) -> UpsertTable:
 
 
 def _merges_table(log: Table) -> Table:
-    return Table(f"{log.name}_merges", {"run_date": "date", **dict.fromkeys((*_CHANGES, "newly_current"), "bigint")})
+    counts = dict.fromkeys((*_CHANGES, "newly_current"), "bigint")
+    return Table(f"{log.name}_merges", {"run_date": "date", "newest_ts": "timestamp_ntz", **counts})
 
 
 def _standing(versions: DataFrame) -> DataFrame:
@@ -71,13 +75,34 @@ def _differences(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _changes_of_night(job: Job, log: Table, night: date) -> DataFrame:
-    history, rows = _versions_table(log), job.warehouse.read(audited(log))
+def _rows_of_nights(warehouse: Warehouse, log: Table, nights: Sequence[date | None]) -> DataFrame:
+    """Read what some nights have captured; None stands for the rows that the log was created with."""
+    wanted = F.col("run_date").isin([night for night in nights if night])
+    if None in nights:
+        wanted |= F.col("run_date").isNull()
+    return log.conform(warehouse.read(audited(log)).where(wanted))
+
+
+def _versions_since(warehouse: Warehouse, log: Table, ids: DataFrame, moment: Column) -> DataFrame:
+    """Read the ids' versions that lasted until a moment or longer. Others leave their values out of the shuffle."""
+    history = _versions_table(log)
+    lasted = F.col("valid_to").isNull() | (F.col("valid_to") >= moment)
+    values = {name: F.when(lasted, F.col(name)) for name in value_columns(log)}
+    stored = warehouse.read(history.table).withColumns(values)
+    return _standing(history.winners(stored.join(ids, log.key, "left_semi"))).where(lasted)
+
+
+def _changes_of_night(job: Job, log: Table, night: date, earliest: Column) -> DataFrame:
+    warehouse = job.warehouse
     # With the ids stored, both sides of each join come straight from a shuffle and Spark can split a hot id.
-    touched = job.share(rows.where(F.col("run_date") == night).select(log.key).distinct())
-    so_far = log.conform(rows.where(F.col("run_date").isNull() | (F.col("run_date") <= night)))
-    before = _standing(history.winners(job.warehouse.read(history.table).join(touched, log.key, "left_semi")))
-    return _differences(before, _versions_of(so_far.join(touched, log.key, "left_semi"), log), log.key)
+    touched = job.share(_rows_of_nights(warehouse, log, [night]).select(log.key).distinct())
+    before = job.share(_versions_since(warehouse, log, touched, earliest))
+    in_force = log.conform(before.where(F.col("valid_from") < earliest).withColumnRenamed("valid_from", "update_ts"))
+
+    overtaken = distinct_days("run_date", warehouse.read(_merges_table(log)).where(F.col("newest_ts") >= earliest))
+    since = _rows_of_nights(warehouse, log, [*overtaken, night]).where(F.col("update_ts") >= earliest)
+    after = _versions_of(in_force.union(since.join(touched, log.key, "left_semi")), log)
+    return _differences(before, after, log.key)
 
 
 def _merge(warehouse: Warehouse, log: Table, night: date | None) -> None:
@@ -87,16 +112,19 @@ def _merge(warehouse: Warehouse, log: Table, night: date | None) -> None:
     if warehouse.has_finished(name, run):
         return
     with warehouse.job(name, run) as job:
-        arrived = log.conform(warehouse.read(audited(log)).where(F.col("run_date").eqNullSafe(night)))
+        arrived = _rows_of_nights(warehouse, log, [night])
+        span = arrived.agg(F.min("update_ts").cast("string"), F.max("update_ts").cast("string")).first()
+        earliest, newest = (F.lit(moment).cast("timestamp_ntz") for moment in span)
         job.append(quarantine_table(name), unplaceable(arrived, log))
         if night:
-            changes = _changes_of_night(job, log, night)
+            changes = _changes_of_night(job, log, night, earliest)
         else:
             changes = _versions_of(arrived, log).withColumns({"change": F.lit("opened"), "was_current": F.lit(None)})
         written = history.upsert(job, changes.withColumn("revision", F.lit(job.started_after))).result()
         counts = (F.count_if(F.col("change") == change).alias(change) for change in _CHANGES)
         gained = F.expr("count_if(is_current AND change != 'withdrawn') - count_if(was_current) AS newly_current")
-        job.append(_merges_table(log), written.agg(F.lit(night).alias("run_date"), *counts, gained))
+        labels = F.lit(night).alias("run_date"), newest.alias("newest_ts")
+        job.append(_merges_table(log), written.agg(*labels, *counts, gained))
 
 
 def merge_night(warehouse: Warehouse, night: date | None) -> None:
@@ -124,4 +152,4 @@ def nightly_history_refresh(spark: SparkSession, folder: str, warehouse_folder:
     )
     sizes = {"versions": F.sum(F.col("opened") - F.col("withdrawn")), "current_versions": F.sum("newly_current")}
     totals = running_totals(merges, ["log_name"], "run_date", undated_first=True, **sizes)
-    return totals.join(merges, ["run_date", "log_name"]).drop("newly_current")
+    return totals.join(merges, ["run_date", "log_name"]).drop("newest_ts", "newly_current")
