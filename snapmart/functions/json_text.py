@@ -94,3 +94,15 @@ def canonical(text: Column) -> Column:
     Text that is no JSON stays as it is, and so equals no JSON value.
     """
     return F.coalesce(member_json(_envelope(text), "value", parse(text, "string")), text)
+
+
+def without_surrogate_escapes(text: Column) -> Column:
+    """Write out the characters, such as emoji, that Spark's JSON writer needlessly escapes as two halves."""
+    pair = r"\\u(D[89AB]..)\\u(D[C-F]..)"
+
+    def written_out(piece: Column) -> Column:
+        character = F.decode(F.unhex(F.regexp_replace(piece, pair, "$1$2")), "UTF-16BE")
+        return F.when(piece.rlike(pair), character).otherwise(piece)
+
+    pieces = F.regexp_extract_all(text, F.lit(rf"{pair}|\\.?|[^\\]+"), 0)
+    return F.when(text.rlike(pair), F.array_join(F.transform(pieces, written_out), "")).otherwise(text)

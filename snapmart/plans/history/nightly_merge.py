@@ -16,12 +16,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapmart.concurrency import side_by_side
+from snapmart.functions.json_text import without_surrogate_escapes
 from snapmart.operators.batches import distinct_days
 from snapmart.operators.cumulative import running_totals
 from snapmart.operators.history import every_version, type2_history
 from snapmart.plans import nightly
 from snapmart.plans.history.intervals import intervals_table, unplaceable
 from snapmart.plans.staging.audit import audited, value_columns
+from snapmart.sources.payloads import payload_columns
 from snapmart.sources.quarantine import quarantine_table
 from snapmart.sources.upserts import UpsertTable
 from snapmart.sources.warehouse import Job, Warehouse
@@ -76,11 +78,18 @@ def _differences(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
 
 
 def _rows_of_nights(warehouse: Warehouse, log: Table, nights: Sequence[date | None]) -> DataFrame:
-    """Read what some nights have captured; None stands for the rows that the log was created with."""
+    """Read what some nights have captured; None stands for the rows that the log was created with.
+
+    Versions compare as text. So captured JSON is spelled with necessary escapes only, and the rest as it is.
+    """
     wanted = F.col("run_date").isin([night for night in nights if night])
     if None in nights:
         wanted |= F.col("run_date").isNull()
-    return log.conform(warehouse.read(audited(log)).where(wanted))
+    spelled = {
+        name: F.when(F.col("run_date").isNull(), F.col(name)).otherwise(without_surrogate_escapes(F.col(name)))
+        for name in payload_columns(log)
+    }
+    return log.conform(warehouse.read(audited(log)).where(wanted).withColumns(spelled))
 
 
 def _versions_since(warehouse: Warehouse, log: Table, ids: DataFrame, moment: Column) -> DataFrame:

@@ -102,6 +102,14 @@ def test_a_late_row_splits_replaces_or_absorbs_a_version_once(spark, warehouse,
     ]
 
 
+def test_a_captured_emoji_equals_a_stored_one(spark, warehouse, tmp_path):
+    listed = r'[{"title":"😀\\uD83D\\uDE00\n"}]'
+    stored = [(1, None, listed, fetched(1, 0)), (1, None, "[]", fetched(2, 0))]
+    pages = [page(1, fetched(1), body=f'{{"results":[{{"id":1,"wp_in_academic_plan":{listed}}}]}}')]
+    nightly_history_refresh(spark, write_tables(tmp_path, stg_work_programs=stored, landed_pages=pages), warehouse.root)
+    assert warehouse.read(PLAN_LOG).count() == 3 and read_versions(warehouse, PLAN_LOG).count() == 2
+
+
 def test_the_feed_turns_the_old_detail_tables_into_the_new(spark, folder, warehouse, tmp_path):
     def loaded(source):
         results = (sql_rows(STATEMENTS[load], source) for load in LOADS.values())
