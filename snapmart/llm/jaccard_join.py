@@ -1,9 +1,11 @@
 """A Jaccard self-join of word shingles by chosen paths (Christiani, Pagh and Sivertsen, 2018).
 
-A bucket of sets is split on a sampled token: every set follows the least of its shingles under the
-bucket's own hash function, so two sets stay together with a probability equal to their similarity.
-Buckets are split until they are small, then searched by brute force, first on one-bit sketches and
-then exactly. Independent runs, made side by side, bring the recall up to its target.
+A bucket of sets is split on a sampled token: every set follows the least of its shingles under one
+of the bucket's hash functions, so two sets stay together with a probability equal to their
+similarity. A bucket samples 1 / threshold times on average, which lets a similar pair keep about one
+common path however deep it goes, while all other pairs die out. Small buckets are searched by brute
+force, first on one-bit sketches and then exactly. Independent runs, made side by side, bring the
+recall up to its target.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from pyspark.sql import functions as F
 from snapmart.llm import links, ragged
 from snapmart.llm.calibration import assured_successes, binomial, risk_per_filter
 from snapmart.llm.runtime import FrugalScratch, having_ids, ids_and_texts, map_texts
-from snapmart.llm.words import Words, mix
+from snapmart.llm.words import Words
 from snapmart.sources.scratch import Scratch, materialise
 
 # Each set is sampled once by this many hash functions, from which every bucket picks its own.
@@ -53,8 +55,12 @@ class ChosenPaths:
 
     def runs(self, depth: int) -> int:
         """Return how many runs keep a pair at the threshold together once, should all its paths be `depth` long."""
-        chances = binomial(_SAMPLES, self.threshold)
-        parted = 1 - (np.arange(_SAMPLES + 1) / _SAMPLES) ** depth
+        chances, agreement = binomial(_SAMPLES, self.threshold), np.arange(_SAMPLES + 1) / _SAMPLES
+        draws, extra_draw = divmod(1 / self.threshold, 1)
+        parted = np.zeros(_SAMPLES + 1)
+        for _ in range(depth):
+            carries_on = agreement * (1 - parted)
+            parted = (1 - carries_on) ** draws * (1 - extra_draw * carries_on)
         return next(runs for runs in count(1) if chances @ parted**runs <= risk_per_filter(self.recall))
 
     def most_differing_bits(self) -> int:
@@ -75,24 +81,9 @@ def _contents(sets: list[np.ndarray]) -> pa.Array:
     return pa.array([xxhash.xxh3_128_digest(own) if len(own) else None for own in sets], pa.binary())
 
 
-def _follow_paths(tokens: np.ndarray, runs: int, depth: int) -> np.ndarray:
-    """Return the token that each set follows in each run and at each level.
-
-    A bucket picks its hash function by its own name, which is the path that leads to it. So a set
-    can work out its whole way in advance; how far it goes depends on the company it has.
-    """
-    buckets = np.tile(mix(np.arange(1, runs + 1, dtype=np.uint64)), (len(tokens), 1))
-    followed = np.empty((len(tokens), runs, depth), tokens.dtype)
-    for level in range(depth):
-        followed[:, :, level] = np.take_along_axis(tokens, (buckets % _SAMPLES).astype(np.intp), axis=1)
-        buckets = mix(buckets ^ followed[:, :, level])
-    return followed
-
-
-def _sampled(docs: DataFrame, paths: ChosenPaths, depth: int) -> DataFrame:
-    """Describe each document by a hash of its whole set, its paths, and one bit of each sampled token as a sketch."""
+def _sampled(docs: DataFrame, paths: ChosenPaths) -> DataFrame:
+    """Describe each document by a hash of its whole set, its sampled tokens, and one bit of each as a sketch."""
     multipliers = np.random.default_rng(paths.seed).integers(1 << 32, size=_SAMPLES, dtype=np.uint32) | np.uint32(1)
-    runs = paths.runs(depth)
 
     def sample(batch: pa.RecordBatch) -> pa.RecordBatch:
         sets = _shingle_sets(batch["text"], paths.shingle_words)
@@ -107,40 +98,51 @@ def _sampled(docs: DataFrame, paths: ChosenPaths, depth: int) -> DataFrame:
                 "id": batch["doc_id"],
                 "content": _contents(sets),
                 "size": sizes,
-                "paths": ragged.to_binary(rows * runs * depth, _follow_paths(tokens, runs, depth).ravel()),
+                "tokens": ragged.to_binary(rows * _SAMPLES, tokens.ravel()),
                 "sketch": ragged.to_lists(rows * _SAMPLES // 64, sketches),
             }
         )
 
-    return map_texts(docs, sample, "id long, content binary, size long, paths binary, sketch array<long>")
+    return map_texts(docs, sample, "id long, content binary, size long, tokens binary, sketch array<long>")
 
 
-def _leaves(nodes: DataFrame, paths: ChosenPaths, depth: int, scratch: Scratch) -> DataFrame:
+def _split(pending: DataFrame, threshold: float) -> DataFrame:
+    """Send each set into a part of its bucket for each token that the bucket samples."""
+    luck = F.pmod(F.xxhash64("bucket"), F.lit(1 << 30)) / (1 << 30)
+    parts = []
+    for draw in range(math.ceil(1 / threshold)):
+        sampler = F.xxhash64("bucket", F.lit(draw))
+        token = F.substring("tokens", F.pmod(sampler, F.lit(_SAMPLES)).cast("int") * _TOKEN_BYTES + 1, _TOKEN_BYTES)
+        drawing = pending.where(luck + draw < 1 / threshold)
+        parts.append(drawing.select("node", "size", "tokens", F.xxhash64(sampler, token).alias("bucket")))
+    return reduce(DataFrame.union, parts)
+
+
+def _leaves(nodes: DataFrame, paths: ChosenPaths, scratch: Scratch) -> DataFrame:
     """Split the buckets of all runs level by level, and return rows of `node`, `bucket` and `blocks`.
 
     Sets that end up alone drop out. A bucket that outlasts all splits consists of sets that really
     are alike, and stays whole.
     """
-    path_bytes = depth * _TOKEN_BYTES
-    pending = nodes.withColumn("bucket", F.explode(F.sequence(F.lit(0), F.lit(paths.runs(depth) - 1))))
-    pending = pending.withColumn("ahead", F.substring("paths", F.col("bucket") * path_bytes + 1, path_bytes))
+    depth = paths.depth(nodes.count())
+    pending = nodes.withColumn("bucket", F.explode(F.sequence(F.lit(1), F.lit(paths.runs(depth)))))
     leaves = []
     for level in range(1, depth + 1):
-        split = pending.select(
-            "node",
-            "size",
-            F.xxhash64("bucket", F.substring("ahead", 1, _TOKEN_BYTES)).alias("bucket"),
-            F.substring("ahead", _TOKEN_BYTES + 1, path_bytes).alias("ahead"),
-        )
+        split = _split(pending, paths.threshold)
+        if level == 1:
+            # Nearly all sets end here, so the few that go on fetch their tokens afterwards.
+            split = split.drop("tokens")
         blocks = F.ceil(F.greatest(F.count("*") / paths.block_size, F.sum("size") / _SHINGLES_PER_BLOCK))
         buckets = split.groupBy("bucket").agg(F.count("*").alias("sets"), F.least(blocks, F.count("*")).alias("blocks"))
         # With the counts stored, both sides come straight from a shuffle and Spark can split a hot bucket.
         placed = scratch.save(split.join(scratch.save(buckets.where("sets > 1")), "bucket"))
         is_leaf = (F.col("sets") <= paths.leaf_size) | F.lit(level == depth)
-        leaves.append(placed.where(is_leaf))
+        leaves.append(placed.where(is_leaf).select("node", "bucket", "blocks"))
         pending = placed.where(~is_leaf)
         if pending.isEmpty():
             break
+        if level == 1:
+            pending = scratch.save(pending.join(nodes.select("node", "tokens"), "node"))
     return reduce(DataFrame.union, leaves)
 
 
@@ -190,10 +192,9 @@ def link_near_duplicate_texts(docs: DataFrame, paths: ChosenPaths = ChosenPaths(
         return common / (sizes[left, None] + sizes[right] - common) >= paths.threshold
 
     docs = ids_and_texts(docs)
-    depth = paths.depth(docs.count())
     with FrugalScratch(docs.sparkSession) as scratch:
-        members, nodes = links.collapse_copies(scratch.save(_sampled(docs, paths, depth)), scratch)
-        leaves = _leaves(nodes, paths, depth, scratch)
+        members, nodes = links.collapse_copies(scratch.save(_sampled(docs, paths)), scratch)
+        leaves = _leaves(nodes, paths, scratch)
         seats = links.seat_in_tiles(leaves, nodes.select("node", "weight", "content", "sketch"))
         seats = scratch.save(_with_a_likely_partner(seats, paths))
         seats = seats.join(_shingles_of(docs, seats, paths), ["node", "content"])

@@ -30,9 +30,10 @@ def test_shared_values_are_counted_across_several_matrix_parts():
     assert counts.tolist() == [[np.isin(sets[one], sets[other]).sum() for other in right] for one in left]
 
 
-def test_more_recall_and_deeper_paths_take_more_runs():
+def test_runs_grow_with_the_recall_and_about_linearly_with_the_depth():
     paths = ChosenPaths()
-    assert ChosenPaths(recall=0.9).runs(5) < paths.runs(5) < paths.runs(paths.depth(10**9))
+    assert ChosenPaths(recall=0.9).runs(5) < paths.runs(5) < paths.runs(paths.depth(10**10))
+    assert all(paths.runs(depth) / depth < 1.5 * paths.runs(5) / 5 for depth in range(5, paths.depth(10**10) + 1))
     with pytest.raises(ValueError, match="recall"):
         ChosenPaths(recall=1).runs(5)
 
@@ -59,6 +60,14 @@ def test_pairs_at_the_threshold_are_found_as_often_as_promised(spark):
     assert sum(n_links for _, n_links, *_ in linked) >= 0.9 * len(pairs)
 
 
+def test_pairs_deep_inside_a_crowd_are_found_as_often_as_promised(spark):
+    common = prose(0, 64)
+    pairs = [(2 * seed + more, f"{common} {prose(seed + 1, 20 + 20 * more)}") for seed in range(200) for more in (0, 1)]
+    linked = rows(link_near_duplicate_texts(documents(spark, pairs), ChosenPaths(recall=0.9, leaf_size=1)))
+    assert all(class_id // 2 == doc_id // 2 for doc_id, _, class_id, _ in linked)
+    assert sum(n_links for _, n_links, *_ in linked) >= 0.9 * len(pairs)
+
+
 def test_no_rows_give_no_rows(spark):
     assert rows(link_near_duplicate_texts(documents(spark, []))) == []
 
