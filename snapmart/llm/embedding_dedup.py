@@ -2,6 +2,7 @@
 
 On a random line, two close vectors lie close together. So each vector opens a window around itself
 on many lines, and only the vectors that fall into enough of its windows have their cosine computed.
+Counting needs two bytes per vector and line, so whole vectors travel only where they have a candidate.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ from snapmart.sources.scratch import materialise
 
 # A window reaches this many standard deviations of the gap between two vectors at the threshold.
 _WINDOW_DEVIATIONS = 1.5
+# Places on a line are kept in half precision, which can move two of them apart by this much.
+_ROUNDING = 2**-8
 
 
 def _directions(dimensions: int, count: int, *seed: int) -> np.ndarray:
@@ -46,31 +49,37 @@ class CollisionCounter:
 
     @property
     def reach(self) -> float:
-        rounding = 1e-9
-        return _WINDOW_DEVIATIONS * math.sqrt(2 - 2 * self.threshold) + rounding
+        return _WINDOW_DEVIATIONS * math.sqrt(2 - 2 * self.threshold) + _ROUNDING
 
     @property
     def least_collisions(self) -> int:
         return assured_successes(self.projections, math.erf(_WINDOW_DEVIATIONS / math.sqrt(2)), self.risk)
 
+    def project(self, vectors: np.ndarray) -> np.ndarray:
+        """Return the place of each vector's direction on each line."""
+        units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+        return (units @ _directions(vectors.shape[1], self.projections, self.seed, 0)).astype(np.float16)
+
     def count(self, queries: np.ndarray, points: np.ndarray) -> np.ndarray:
-        """Count for each pair of unit vectors the lines on which the point lies in the query's window."""
-        lines = _directions(points.shape[1], self.projections, self.seed, 0)
+        """Count for each pair of projected vectors the lines on which the point lies in the query's window."""
         counts = np.zeros((len(queries), len(points)), np.min_scalar_type(self.projections))
         ranks = np.empty(len(points), np.min_scalar_type(len(points)))
-        for centres, places in zip((queries @ lines).T, (points @ lines).T, strict=True):
+        for centres, places in zip(queries.T.astype(float), points.T.astype(float), strict=True):
             order = np.argsort(places)
             ranks[order] = np.arange(len(points))
             windows = [centres - self.reach, centres + self.reach]
             first, after = np.searchsorted(places[order], windows).astype(ranks.dtype)
-            counts += (ranks >= first[:, None]) & (ranks < after[:, None])
+            counts += ((ranks >= first[:, None]) & (ranks < after[:, None])).view(np.uint8)
         return counts
 
-    def compare(self, tile: pa.RecordBatch, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    def candidates(self, tile: pa.RecordBatch, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        places = ragged.from_binary(tile["projected"], np.float16)[1].reshape(len(tile), -1)
+        return self.count(places[left], places[right]) >= self.least_collisions
+
+    def verified(self, tile: pa.RecordBatch, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         vectors = _in_range(tile["vector"].flatten().to_numpy().reshape(len(tile), -1))
         squares = np.einsum("ij,ij->i", vectors, vectors)
-        units = vectors / np.sqrt(squares)[:, None]
-        similar = self.count(units[left], units[right]) >= self.least_collisions
+        similar = self.candidates(tile, left, right)
         for row in np.flatnonzero(similar.any(axis=1)):
             passed = np.flatnonzero(similar[row])
             query, points = left[row], right[passed]
@@ -79,8 +88,8 @@ class CollisionCounter:
         return similar
 
 
-def _cells(nodes: DataFrame, counter: CollisionCounter, cell_size: int) -> DataFrame:
-    """Divide each group into cells of about `cell_size` vectors, and return rows of `node` and `bucket`.
+def _outlines(nodes: DataFrame, counter: CollisionCounter, cell_size: int) -> DataFrame:
+    """Give each node its `projected` vector, and as `buckets` the cells of about `cell_size` vectors that it is in.
 
     A window holds a fixed share of its line, so counting over a whole group would be quadratic.
     Cells are cut by the signs of further projections instead, and cut afresh so many times that a
@@ -91,7 +100,7 @@ def _cells(nodes: DataFrame, counter: CollisionCounter, cell_size: int) -> DataF
     parted = 1 - (1 - math.acos(counter.threshold) / math.pi) ** cuts
     divisions = math.ceil(math.log(counter.risk, parted)) if parted else 1
 
-    def sides(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = batch["vector"].value_lengths().to_numpy()
             for size in np.unique(sizes):
@@ -99,13 +108,16 @@ def _cells(nodes: DataFrame, counter: CollisionCounter, cell_size: int) -> DataF
                 vectors = _in_range(rows["vector"].flatten().to_numpy().reshape(-1, size))
                 signs = vectors @ _directions(size, divisions * cuts, counter.seed, 1) > 0
                 cells = signs.reshape(len(rows) * divisions, cuts) @ (1 << np.arange(cuts))
-                listed = ragged.to_lists(np.arange(len(rows) + 1) * divisions, cells)
-                yield rows.select(["node", "group"]).append_column("cells", listed)
+                offsets = np.arange(len(rows) + 1)
+                projected = ragged.to_binary(offsets * counter.projections, counter.project(vectors).ravel())
+                outlined = rows.drop_columns("vector").append_column("projected", projected)
+                yield outlined.append_column("cells", ragged.to_lists(offsets * divisions, cells))
 
     ship_package(nodes.sparkSession)
-    cut = nodes.select("node", "group", "vector").mapInArrow(sides, "node long, group long, cells array<long>")
-    numbered = cut.select("node", "group", F.posexplode("cells").alias("division", "cell"))
-    return numbered.select("node", F.xxhash64("group", "division", "cell").alias("bucket"))
+    schema = "node long, weight long, group long, projected binary, cells array<long>"
+    buckets = F.transform("cells", lambda cell, division: F.xxhash64("group", division, cell)).alias("buckets")
+    outlined = nodes.select("node", "weight", "group", "vector").mapInArrow(outline, schema)
+    return outlined.select("node", "weight", "projected", buckets)
 
 
 def link_near_duplicate_vectors(
@@ -143,10 +155,13 @@ def link_near_duplicate_vectors(
     )
     with FrugalScratch(vectors.sparkSession) as scratch:
         members, nodes = links.collapse_copies(items, scratch)
-        cells = scratch.save(_cells(nodes, counter, block_size))
+        outlines = scratch.save(_outlines(nodes, counter, block_size))
+        cells = outlines.select("node", F.explode("buckets").alias("bucket"))
         crowded = cells.groupBy("bucket").count().where("count > 1")
         sized = crowded.select("bucket", F.ceil(F.col("count") / block_size).alias("blocks"))
-        seats = links.seat_in_tiles(salted_join(cells, sized, ["bucket"]), nodes.select("node", "weight", "vector"))
-        summaries = scratch.save(links.compare_in_tiles(seats, counter.compare))
+        seats = links.seat_in_tiles(salted_join(cells, sized, ["bucket"]), outlines.drop("buckets"))
+        seats = scratch.save(links.with_a_partner(seats, counter.candidates))
+        seats = seats.join(nodes.select("node", "vector"), "node")
+        summaries = scratch.save(links.compare_in_tiles(seats, counter.verified))
         classes = materialise(links.link_classes(members, nodes, summaries, scratch))
     return classes.toDF("vec_id", "n_links", "component_id").withColumn("kept", F.expr("vec_id = component_id"))

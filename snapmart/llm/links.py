@@ -96,19 +96,34 @@ def _least_reachable(size: int, one_end: np.ndarray, other_end: np.ndarray) -> n
     return root
 
 
+def _first_meetings(tile: pa.RecordBatch, compare: Comparison) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Return a tile's two sides, and which pairs of them are similar and have shared no earlier bucket."""
+    blocks, low, high = tile["block"].to_numpy(), tile["low"][0].as_py(), tile["high"][0].as_py()
+    left, right = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
+    pairs = shared_counts(*ragged.from_lists(tile["earlier"]), left, right) == 0
+    if low == high:
+        pairs = np.triu(pairs, 1)
+    return left, right, pairs & compare(tile, left, right) if pairs.any() else pairs
+
+
+def with_a_partner(seats: DataFrame, compare: Comparison) -> DataFrame:
+    """Keep the seats that a cheap comparison finds a partner for, so that only these need their whole items."""
+
+    def screen(rows: pa.Table) -> pa.Table:
+        left, right, pairs = _first_meetings(rows.combine_chunks().to_batches()[0], compare)
+        return rows.take(np.union1d(left[pairs.any(axis=1)], right[pairs.any(axis=0)]))
+
+    ship_package(seats.sparkSession)
+    return seats.groupBy(*TILE).applyInArrow(screen, seats.schema)
+
+
 def compare_in_tiles(seats: DataFrame, compare: Comparison) -> DataFrame:
     """Return for each tile and linked `node` its `links` there, by weight, and the least `neighbour` it reaches."""
 
     def summarise(rows: pa.Table) -> pa.Table:
         tile = rows.sort_by("node").combine_chunks().to_batches()[0]
-        nodes, weights, blocks = (tile[name].to_numpy() for name in ("node", "weight", "block"))
-        low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
-        left, right = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
-        linked = shared_counts(*ragged.from_lists(tile["earlier"]), left, right) == 0
-        if low == high:
-            linked = np.triu(linked, 1)
-        if linked.any():
-            linked &= compare(tile, left, right)
+        nodes, weights = tile["node"].to_numpy(), tile["weight"].to_numpy()
+        left, right, linked = _first_meetings(tile, compare)
         links = np.zeros(len(nodes), np.int64)
         links[left] += linked @ weights[right]
         links[right] += weights[left] @ linked

@@ -30,7 +30,8 @@ def test_the_count_keeps_pairs_at_the_threshold_as_promised_and_drops_strangers(
         counter = CollisionCounter(0.98, risk, seed=seed)
         queries, noise = unit(random.standard_normal((2, 100, 64)))
         aside = unit(noise - (noise * queries).sum(axis=1, keepdims=True) * queries)
-        passes = counter.count(queries, 0.98 * queries + math.sqrt(1 - 0.98**2) * aside) >= counter.least_collisions
+        points = 0.98 * queries + math.sqrt(1 - 0.98**2) * aside
+        passes = counter.count(counter.project(queries), counter.project(points)) >= counter.least_collisions
         passed.append(np.diag(passes).mean())
         strangers.append(passes[~np.eye(100, dtype=bool)].mean())
     assert 1 - risk <= np.mean(passed) < 1 and np.mean(strangers) < 1e-4
