@@ -47,7 +47,12 @@ def drop_exact_duplicates(
     survivor = _pick(
         keep, F.min_by("row", F.struct(doc_id.isNull(), doc_id)), F.max_by("row", F.struct(doc_id.isNotNull(), doc_id))
     )
-    return _hashed(docs, content_hash, "*").groupBy("hash", "content").agg(survivor.alias("row")).select("row.*")
+    # The text travels as `content` only. In its place the row keeps an empty text, or the null that it had.
+    has_text = F.col("row.text").isNotNull()
+    rows = _hashed(docs, content_hash, "*").withColumn("row", F.col("row").withField("text", F.when(has_text, "")))
+    kept = rows.groupBy("hash", "content").agg(survivor.alias("row"))
+    restored = F.col("row").withField("text", F.when(has_text, F.col("content").cast("string")))
+    return kept.select(restored.alias("row")).select("row.*")
 
 
 def mark_exact_duplicates(
