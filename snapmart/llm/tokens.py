@@ -17,7 +17,7 @@ from snapmart.llm import ragged
 from snapmart.llm.runtime import ship_package, text_slices
 
 # The more text is tokenised at once, the less often the remembered words have to be searched.
-TOKENISER_SLICE_BYTES = 6 << 20
+TOKENISER_SLICE_BYTES = 3 << 20
 
 _REMEMBERED_WORDS = 1_000_000
 _WORDS_PER_CALL = 256
