@@ -130,9 +130,10 @@ def _with_pieces(rows: DataFrame, limit: int) -> DataFrame:
     crowded = materialise(keyed.groupBy("key").count().where(F.col("count") > limit))
     if crowded.isEmpty():
         return rows.withColumn("piece", F.lit(0).cast("long"))
+    # Copies of a row are told apart by their input partition, which a recomputed task gives them again.
     spread = (
-        keyed.join(crowded, "key", "left_semi")
-        .withColumn("piece", F.monotonically_increasing_id())
+        keyed.withColumn("piece", F.spark_partition_id())
+        .join(crowded, "key", "left_semi")
         .orderBy("key", "turn", "role", "text", "piece")
         .withColumn("piece", F.expr(f"monotonically_increasing_id() div {limit}"))
     )
