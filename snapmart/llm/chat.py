@@ -17,7 +17,9 @@ from snapmart.llm import ragged
 from snapmart.llm.runtime import ship_package, text_slices
 from snapmart.sources.scratch import materialise
 
-_FORMATTED = "conv_id long, part long, piece long, text string, loss_spans array<struct<start: long, end: long>>"
+_FORMATTED = (
+    "conv_id long, part long, piece long, text string, loss_spans array<struct<start: long, end: long>>, whole boolean"
+)
 
 # A turn is five segments: header, role name, name terminator, content and footer. Some may be empty.
 _SEGMENTS = 5
@@ -120,6 +122,7 @@ def _assemble(batch: pa.RecordBatch, template: ChatTemplate, learn_role: str, le
             **{name: batch[name] for name in ("conv_id", "part", "piece")},
             "text": ragged.to_binary(offsets[_SEGMENTS * first_turn], output).view(pa.string()),
             "loss_spans": ragged.to_spans(np.searchsorted(learnt, first_turn), *spans),
+            "whole": batch["whole"],
         }
     )
 
@@ -140,6 +143,13 @@ def _with_pieces(rows: DataFrame, limit: int) -> DataFrame:
     return keyed.join(crowded, "key", "left_anti").withColumn("piece", F.lit(0)).unionByName(spread)
 
 
+def _whole_marks(rows: DataFrame, limit: int) -> DataFrame:
+    """Make a row for each conversation that needs no splitting. Grouped with the turns, it spares them a join."""
+    is_whole = (F.min("part") == F.max("part")) & (F.count("*") <= limit)
+    conversations = rows.groupBy("conv_id").agg(F.min("part").alias("part"), is_whole.alias("whole"))
+    return conversations.where("whole").withColumn("piece", F.lit(0))
+
+
 def format_conversations(
     turns: DataFrame,
     template: ChatTemplate = INSTRUCTION_TEMPLATE,
@@ -149,10 +159,10 @@ def format_conversations(
 ) -> DataFrame:
     """Render rows of `conv_id`, `turn`, `role` and `text`, escaping what could pass for a marker.
 
-    Returns `conv_id`, `part`, `piece`, `text` and `loss_spans`: the half-open spans, in code points,
-    of what `learn_role` says, with its footer if `learn_footer`. No row holds more than
-    `turns_per_part` turns, so an endless conversation is spread over tasks. Most are one row; the
-    rows of the others, joined in order of part and piece, give their whole text.
+    Returns `conv_id`, `part`, `piece`, `text`, `loss_spans` and `whole`. The spans, half-open and in
+    code points, cover what `learn_role` says, with its footer if `learn_footer`. No row holds more than
+    `turns_per_part` turns, so an endless conversation is spread over tasks. Most are one row, marked
+    `whole`; the rows of the others, joined in order of part and piece, give their text.
 
     A null text or role is empty. Turns without a number come last, and ties go by role and then by
     text. Repeated rows are all rendered. Rows without `conv_id` form one conversation. No rows give no rows.
@@ -160,10 +170,13 @@ def format_conversations(
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
     number = F.coalesce(F.col("turn").cast("long"), F.lit(np.iinfo(np.int64).max))
     rows = turns.select(F.col("conv_id").cast("long"), number.alias("turn"), role, text)
+    rows = rows.withColumn("part", F.expr(f"turn div {turns_per_part}"))
     parts = (
-        _with_pieces(rows.withColumn("part", F.expr(f"turn div {turns_per_part}")), turns_per_part)
+        _with_pieces(rows, turns_per_part)
+        .select("conv_id", "part", "piece", F.struct("turn", "role", "text").alias("turn"))
+        .unionByName(_whole_marks(rows, turns_per_part), allowMissingColumns=True)
         .groupBy("conv_id", "part", "piece")
-        .agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
+        .agg(F.sort_array(F.collect_list("turn")).alias("turns"), (F.count("whole") > 0).alias("whole"))
     )
 
     def escape(turn: Column) -> Column:

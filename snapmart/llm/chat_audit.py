@@ -7,7 +7,7 @@ from collections.abc import Iterable, Iterator
 from itertools import chain, groupby, islice
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapmart.llm.chat import INSTRUCTION_TEMPLATE, ChatTemplate
@@ -17,15 +17,23 @@ _DIGESTS = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, lo
 _ROWS_PER_BATCH = 10_000
 
 
+def _hashed_if_whole(name: str) -> Column:
+    """Give the SHA-256 of a whole conversation's column, and the bytes of a split one's."""
+    content = F.col(name).cast("binary")
+    return F.when(F.col("whole"), F.unhex(F.sha2(content, 256))).otherwise(content)
+
+
 def _digest(conv_id: int | None, parts: Iterable[dict]) -> tuple:
     turns, loss = hashlib.sha256(), hashlib.sha256()
     n_turns = loss_chars = formatted_chars = 0
     for part in parts:
-        turns.update(part["transcript"].encode())
-        loss.update(part["loss"].encode())
         n_turns += part["n_turns"]
-        loss_chars += len(part["loss"])
+        loss_chars += part["loss_chars"]
         formatted_chars += part["formatted_chars"]
+        if part["whole"]:
+            return conv_id, n_turns, part["transcript"].hex(), loss_chars, part["loss"].hex(), formatted_chars
+        turns.update(part["transcript"])
+        loss.update(part["loss"])
     return conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars
 
 
@@ -42,8 +50,9 @@ def conversation_digests(formatted: DataFrame, template: ChatTemplate = INSTRUCT
     """Read the output of `format_conversations` back, and return one row per `conv_id`.
 
     It has `n_turns`, `turns_sha256` (of each role and text, followed by a line end), `loss_chars`
-    and `loss_sha256` (of the unescaped text under the mask), and `formatted_chars`. SHA-256 can't
-    be split, so the parts of a conversation stream through one task, one batch at a time.
+    and `loss_sha256` (of the unescaped text under the mask), and `formatted_chars`. A conversation
+    of one row is hashed where it lies. SHA-256 can't be split, so the rows of any other stream
+    through one task, one batch at a time.
     """
     text = F.col("text")
     transcript = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
@@ -51,11 +60,15 @@ def conversation_digests(formatted: DataFrame, template: ChatTemplate = INSTRUCT
         "conv_id",
         "part",
         "piece",
+        "whole",
         F.size("turns").alias("n_turns"),
         F.array_join(transcript, "").alias("transcript"),
         template.masked_text(text, F.col("loss_spans")).alias("loss"),
         F.length(text).alias("formatted_chars"),
     )
+    reduced = read_back.withColumns(
+        {"loss_chars": F.length("loss"), **{name: _hashed_if_whole(name) for name in ("transcript", "loss")}}
+    )
     ship_package(formatted.sparkSession)
-    in_order = read_back.repartition("conv_id").sortWithinPartitions("conv_id", "part", "piece")
+    in_order = reduced.repartition("conv_id").sortWithinPartitions("conv_id", "part", "piece")
     return in_order.mapInArrow(_digest_all, _DIGESTS)

@@ -31,7 +31,7 @@ def test_the_text_and_the_mask_of_one_conversation(spark):
     frame = spark.createDataFrame(turns, SCHEMA)
     text = "[SYSTEM][/SYSTEM][INST]é [\\INST]\\\\[/INST][ANSWER]😀<\\/s></s>[ROLE]tool[TEXT]7[/TEXT]"
     start = text.index("😀")
-    assert rows(format_conversations(frame)) == [(1, 0, 0, text, [{"start": start, "end": start + 6}])]
+    assert rows(format_conversations(frame)) == [(1, 0, 0, text, [{"start": start, "end": start + 6}], True)]
     assert rows(format_conversations(frame, learn_footer=True), "loss_spans.end") == [([start + 10],)]
 
 
@@ -56,6 +56,14 @@ def test_hostile_and_odd_turns_are_read_back_exactly(spark):
     assert max(rows(formatted.select(F.size(INSTRUCTION_TEMPLATE.parse(F.col("text")))))) == (16,)
 
 
+def test_only_a_conversation_of_one_row_is_whole(spark, nothing_fits_a_broadcast):
+    numbers = {1: [0, 1, 2, 3], 2: [8, 9], None: [None], 3: [3, 4], 4: [0] * 5, 5: [0, None], 6: [0] * 5 + [4]}
+    turns = [(conv_id, turn, "user", "hello") for conv_id, own in numbers.items() for turn in own]
+    formatted = format_conversations(spark.createDataFrame(turns, SCHEMA), turns_per_part=4)
+    assert set(rows(formatted, "conv_id", "whole")) == {(conv_id, conv_id in (1, 2, None)) for conv_id in numbers}
+    assert_same_rows([row[:5] for row in rows(conversation_digests(formatted))], list(expected_digests(turns)))
+
+
 def test_the_sample_conversations_are_read_back_exactly(spark, sample_folder):
     digests = conversation_digests(format_conversations(spark.read.parquet(f"{sample_folder}/conversations.parquet")))
     turns = stored(sample_folder, "conversations", "conv_id", "turn", "role", "text")
