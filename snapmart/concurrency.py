@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import Executor, Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -11,14 +12,45 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+# These threads only wait for Spark, so their number needn't follow the cores of this machine.
+_MOST_ACTIONS = 16
+
 
 def submit(spark: SparkSession, pool: Executor, action: Callable[[], T]) -> Future[T]:
     """Start an action under the caller's job group and tags, so that cancelling those reaches it."""
     return pool.submit(inheritable_thread_target(spark)(action))
 
 
+@contextmanager
+def overlapping(spark: SparkSession) -> Iterator[Callable[..., Future]]:
+    """Give a block `start(action, *earlier)`, which runs an action once the earlier ones have succeeded.
+
+    The block ends when all of its actions have, and then raises the first failure among them.
+    """
+    started: list[Future] = []
+
+    def start(action: Callable[[], T], *earlier: Future) -> Future[T]:
+        def in_turn() -> T:
+            for other in earlier:
+                other.result()
+            return action()
+
+        started.append(submit(spark, pool, in_turn))
+        return started[-1]
+
+    # An action waits only for those started before it, so the oldest one can always go on.
+    with ThreadPoolExecutor(_MOST_ACTIONS) as pool:
+        try:
+            yield start
+        except BaseException:
+            pool.shutdown(cancel_futures=True)
+            raise
+    for action in started:
+        action.result()
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run all actions to their end, then return their results or raise the first failure."""
-    with ThreadPoolExecutor() as pool:
-        started = [submit(spark, pool, action) for action in actions]
+    with overlapping(spark) as start:
+        started = [start(action) for action in actions]
     return [action.result() for action in started]

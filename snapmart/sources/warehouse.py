@@ -18,6 +18,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from concurrent.futures import Executor, Future, ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager, suppress
+from copy import copy
 from dataclasses import asdict, dataclass
 from threading import RLock
 from uuid import uuid4
@@ -104,6 +105,13 @@ class Warehouse:
         self.root = (root or scratch_folder(spark)).rstrip("/")
         self._records: list[JobRecord] = []
         self._lock = RLock()
+        self._earlier: Sequence[Future] = ()
+
+    def after(self, *earlier: Future) -> Warehouse:
+        """Return this warehouse for jobs that may write at once, but publish only if the earlier ones succeed."""
+        waiting = copy(self)
+        waiting._earlier = (*self._earlier, *earlier)
+        return waiting
 
     def records(self) -> list[JobRecord]:
         """Return all finished jobs, oldest first, including those of other processes."""
@@ -164,6 +172,8 @@ class Warehouse:
         with ExitStack() as cleanup, ThreadPoolExecutor() as pool:
             job = Job(self, name, pool, cleanup)
             yield job
+        for other in self._earlier:
+            other.result()
         self.publish(JobRecord(name, run, job.started_after, job.completed_writes(), checkpoint))
 
     def publish(self, record: JobRecord) -> None:

@@ -46,6 +46,8 @@ def test_the_layer_quarantines_with_reasons_and_a_second_load_changes_nothing(wa
     nightly.load(warehouse, dirty_folder)
 
     assert contents() == first
+    published = [record.job for record in warehouse.records()[-6:]]
+    assert sorted(published[:2]) + published[2:4] == ["load_editors", "load_states", "load_plans", "load_programmes"]
     assert sorted(rows(warehouse.read(EDITORS), "id", "username")) == [(5, "old"), (6, "new")]
     reasons = read_quarantine(warehouse).groupBy("job").agg(F.sort_array(F.collect_list("reason")))
     assert dict(rows(reasons)) == {
@@ -62,6 +64,7 @@ def test_a_failed_load_stops_those_that_depend_on_it(warehouse, dirty_folder):
     with pytest.raises(Stop):
         nightly.load(StopsBeforePublishing(warehouse, "load_states"), dirty_folder)
     assert not warehouse.holds(PROGRAMMES)
+    assert [table for table in nightly.DETAIL_TABLES if warehouse.holds(table)] == [EDITORS]
 
 
 def test_the_old_table_stays_readable_until_a_reload_has_finished(spark, warehouse):
