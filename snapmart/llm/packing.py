@@ -119,3 +119,28 @@ def pack_documents(
     chunks = map_texts(docs, cut, _CHUNKS, TOKENISER_SLICE_BYTES)
     pooled = chunks.withColumn("pool", F.pmod(F.xxhash64("doc_id", "start", "ids"), F.lit(pools)))
     return pooled.groupBy("pool").applyInArrow(pack, _PIECES)
+
+
+def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = 2048) -> DataFrame:
+    """Join the pieces of `pack_documents` into the rows that a trainer reads, one per `sequence_id`.
+
+    A row has `capacity` little-endian unsigned 32-bit `ids`, its `n_tokens` before the padding, its
+    `cost`, and the `segments` that an attention mask has to keep apart: each piece's `offset`,
+    `length`, `doc_id` and `start`, in order. No group has more than `capacity` pieces.
+
+    A sequence that was packed for a greater capacity is an error. No rows give no rows.
+    """
+    piece = F.struct("offset", "length", "doc_id", "start", "cost", "ids")
+    gathered = pieces.groupBy("sequence_id").agg(
+        F.sort_array(F.collect_list(piece)).alias("pieces"), F.sum("length").alias("n_tokens")
+    )
+    ids = F.aggregate("pieces", F.lit(b""), lambda before, piece: F.concat(before, piece["ids"]))
+    padded = F.rpad(ids, 4 * capacity, F.lit(pad_id.to_bytes(4, "little")))
+    too_long = F.raise_error(f"a sequence holds more than {capacity} tokens")
+    return gathered.select(
+        "sequence_id",
+        F.when(F.col("n_tokens") <= capacity, padded).otherwise(too_long).alias("ids"),
+        "n_tokens",
+        F.aggregate("pieces", F.lit(0.0), lambda before, piece: before + piece["cost"]).alias("cost"),
+        F.transform("pieces", lambda piece: piece.dropFields("cost", "ids")).alias("segments"),
+    )

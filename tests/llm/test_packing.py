@@ -3,10 +3,11 @@ from collections import defaultdict
 from random import Random
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from snapmart.llm.packing import attention_cost, balance, pack_documents
+from snapmart.llm.packing import assemble_sequences, attention_cost, balance, pack_documents
 from snapmart.llm.queries import packed_pieces
 from tests.llm.corpus import documents, prose, stored
 from tests.support.frames import assert_same_rows, rows
@@ -56,8 +57,27 @@ def test_every_id_of_odd_documents_lies_in_exactly_one_piece(spark, tokeniser, i
     assert_same_rows(rows(pack_documents(docs.repartition(5), tokeniser, capacity=128, pool_bytes=50_000)), pieces)
 
 
+def test_assembled_sequences_are_padded_and_their_segments_point_at_the_documents(spark, tokeniser, ids_of):
+    texts = {None: "no id", 0: None, 1: "", 2: prose(2, 500), **{key: prose(key, key) for key in range(3, 20)}}
+    pieces = pack_documents(documents(spark, list(texts.items())), tokeniser, capacity=64)
+    sequences = rows(assemble_sequences(pieces, pad_id=70_000, capacity=64))
+    for _, ids, n_tokens, cost, segments in sequences:
+        expected = []
+        for segment in segments:
+            assert segment["offset"] == len(expected)
+            expected += ids_of(texts[segment["doc_id"]])[segment["start"] :][: segment["length"]]
+        assert np.frombuffer(ids, "<u4").tolist() == expected + [70_000] * (64 - n_tokens)
+        assert cost == pytest.approx(sum(attention_cost(segment["length"], 2048) for segment in segments))
+    tokens = sum(len(ids_of(text)) for text in texts.values())
+    assert sum(sequence[2] for sequence in sequences) == tokens < 64 * len(sequences)
+
+    with pytest.raises(Exception, match="more than 32 tokens"):
+        rows(assemble_sequences(pieces, pad_id=1, capacity=32))
+
+
 def test_no_rows_give_no_rows(spark, tokeniser):
-    assert rows(pack_documents(documents(spark, []), tokeniser)) == []
+    pieces = pack_documents(documents(spark, []), tokeniser)
+    assert rows(pieces) == rows(assemble_sequences(pieces, pad_id=1)) == []
 
 
 def test_the_sample_documents_checksums_match_the_tokenizers_library(spark, sample_folder, ids_of):
