@@ -11,7 +11,7 @@ import json
 import re
 import zlib
 from collections.abc import Iterator
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from itertools import chain, groupby
 from uuid import uuid4
 
@@ -82,6 +82,7 @@ def _token_stream(docs: DataFrame, tokeniser: Tokeniser, row_length: int) -> Dat
                 yield pa.record_batch(columns, ["part", "start", "length", "ids"])
                 done += len(ids)
 
+    ship_package(docs.sparkSession)
     ordered = ids_and_texts(docs).orderBy("doc_id", F.xxhash64("text")).withColumn("part", F.spark_partition_id())
     return ordered.mapInArrow(tokenise, "part long, start long, length long, ids binary")
 
@@ -143,6 +144,29 @@ def _write_shards(fragments: DataFrame, layout: ShardLayout, shards: range, fold
     return ordered.mapInArrow(write, _INDEX)
 
 
+def _write_stream(rows: DataFrame, folder: str, shape: ShardLayout, passes: int) -> DataFrame:
+    """Write rows like those of `_token_stream` in a layout that lacks only their number of tokens."""
+    if min(shape.sequence_length, shape.sequences_per_shard, passes) < 1:
+        raise ValueError("sequence_length, sequences_per_shard and passes must be at least 1")
+    spark = rows.sparkSession
+    file_system, location = hadoop_path(spark, folder)
+    if file_system.exists(location):
+        raise FileExistsError(folder)
+    file_system.mkdirs(location.suffix("/index"))
+    address = file_system.makeQualified(location).toUri().toASCIIString()
+    ship_package(spark)
+    with FrugalScratch(spark) as scratch, frugal_writes(spark):
+        stream, tokens = _with_positions(scratch.save(rows))
+        layout = replace(shape, tokens=tokens)
+        per_pass = max(1, -(-layout.shards // passes))
+        for first in range(0, layout.shards, per_pass):
+            shards = range(first, min(first + per_pass, layout.shards))
+            index = _write_shards(_fragments(stream, layout, shards), layout, shards, address)
+            index.write.mode("append").parquet(f"{folder}/index")
+    create_text(spark, f"{folder}/layout.json", json.dumps(asdict(layout), indent=1))
+    return spark.read.schema(_INDEX).parquet(f"{folder}/index")
+
+
 def write_training_shards(
     docs: DataFrame,
     folder: str,
@@ -165,23 +189,35 @@ def write_training_shards(
     A null or empty text adds just the end id. Every row is written: null ids come first, and rows
     with one id in order of their texts' hashes. No rows give a layout without shards.
     """
-    spark = docs.sparkSession
-    file_system, location = hadoop_path(spark, folder)
-    if file_system.exists(location):
-        raise FileExistsError(folder)
-    file_system.mkdirs(location.suffix("/index"))
-    address = file_system.makeQualified(location).toUri().toASCIIString()
-    ship_package(spark)
-    with FrugalScratch(spark) as scratch, frugal_writes(spark):
-        stream, tokens = _with_positions(scratch.save(_token_stream(docs, tokeniser, sequence_length)))
-        layout = ShardLayout(tokens, sequence_length, sequences_per_shard, tokeniser.dtype.str, tokeniser.end_id, key)
-        per_pass = max(1, -(-layout.shards // passes))
-        for first in range(0, layout.shards, per_pass):
-            shards = range(first, min(first + per_pass, layout.shards))
-            index = _write_shards(_fragments(stream, layout, shards), layout, shards, address)
-            index.write.mode("append").parquet(f"{folder}/index")
-    create_text(spark, f"{folder}/layout.json", json.dumps(asdict(layout), indent=1))
-    return spark.read.schema(_INDEX).parquet(f"{folder}/index")
+    shape = ShardLayout(0, sequence_length, sequences_per_shard, tokeniser.dtype.str, tokeniser.end_id, key)
+    return _write_stream(_token_stream(docs, tokeniser, sequence_length), folder, shape, passes)
+
+
+def write_sequence_shards(
+    sequences: DataFrame,
+    folder: str,
+    pad_id: int,
+    key: int = 0,
+    sequence_length: int = 2048,
+    sequences_per_shard: int = 4096,
+    passes: int = 3,
+) -> DataFrame:
+    """Like `write_training_shards`, for packed and padded rows of `sequence_id` and 32-bit `ids`.
+
+    In the index, a `sequence_id` is the row's rank by its own, and `n_tokens` includes the padding.
+    Null ids come first, ties go by content, and repeated rows are all written. A row whose `ids`
+    are null or of another length is an error, as it would shift all rows after it.
+    """
+    shape = ShardLayout(0, sequence_length, sequences_per_shard, "<u4", pad_id, key)
+    misfit = F.raise_error(f"every sequence must hold {sequence_length} ids")
+    row_in_part = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
+    stream = sequences.orderBy("sequence_id", "ids").select(
+        F.spark_partition_id().cast("long").alias("part"),
+        (row_in_part * sequence_length).alias("start"),
+        F.lit(sequence_length).alias("length"),
+        F.when(F.length("ids") == shape.stride, F.col("ids")).otherwise(misfit).alias("ids"),
+    )
+    return _write_stream(stream, folder, shape, passes)
 
 
 def read_layout(folder: str) -> ShardLayout:
@@ -191,12 +227,18 @@ def read_layout(folder: str) -> ShardLayout:
 
 
 def read_sequences(folder: str, first_slot: int = 0) -> Iterator[np.ndarray]:
-    """Yield the sequences in training order, without Spark. Resuming at `first_slot` costs one seek."""
+    """Yield the sequences in training order, without Spark. Resuming at `first_slot` costs one seek.
+
+    A shard of the wrong size is an error, since reading on would put every later sequence in the wrong slot.
+    """
     layout = read_layout(folder)
     file_system, root = _open_folder(folder)
     first_shard, skipped = divmod(min(first_slot, layout.sequences), layout.sequences_per_shard)
     for shard in range(first_shard, layout.shards):
         with file_system.open_input_file(_shard_path(root, shard)) as file:
+            held = min(layout.sequences_per_shard, layout.sequences - shard * layout.sequences_per_shard)
+            if file.size() != held * layout.stride:
+                raise OSError(f"shard {shard} has {file.size()} bytes instead of {held * layout.stride}")
             file.seek(skipped * layout.stride if shard == first_shard else 0)
             while record := file.read(layout.stride):
                 yield np.frombuffer(record, layout.dtype, layout.sequence_length)

@@ -5,10 +5,11 @@ import numpy as np
 import pytest
 
 from snapmart.llm.feistel import FeistelPermutation
-from snapmart.llm.shards import read_layout, read_sequences, write_training_shards
+from snapmart.llm.shards import read_layout, read_sequences, write_sequence_shards, write_training_shards
 from tests.llm.corpus import documents, prose
-from tests.support.frames import rows
+from tests.support.frames import rows, settings
 
+SEQUENCES = "sequence_id long, ids binary, part int"
 PAIRS = [(None, "no id"), (0, None), (1, ""), (2, "twice"), (2, "twice"), (3, prose(3, 20_000))]
 PAIRS += [(doc_id, prose(doc_id, doc_id)) for doc_id in range(4, 60)]
 
@@ -51,6 +52,30 @@ def test_shards_hold_the_whole_stream_in_slot_order_whatever_the_partitioning(sp
     assert not list(Path(folder).glob("*.draft"))
 
 
+def test_packed_sequences_stay_whole_and_a_shortened_shard_is_noticed(spark, tmp_path):
+    folder = str(tmp_path / "shards")
+    packed = [(None, [9] * 4), (0, [5] * 4), (0, [5] * 4), *((7 * key, [key, 70_000, 1, 1]) for key in range(1, 40))]
+    frame = spark.createDataFrame([(key, np.array(ids, "<u4").tobytes(), 0) for key, ids in packed[::-1]], SEQUENCES)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        index = write_sequence_shards(frame, folder, pad_id=1, sequence_length=4, sequences_per_shard=16, passes=1)
+    ranks = [rank for _, rank in sorted(rows(index, "slot", "sequence_id"))]
+    assert ranks != sorted(ranks) == list(range(len(packed)))
+    assert [ids.tolist() for ids in read_sequences(folder)] == [packed[rank][1] for rank in ranks]
+
+    shard = Path(folder, "shard-000001.bin")
+    shard.write_bytes(shard.read_bytes()[: -read_layout(folder).stride])
+    with pytest.raises(OSError, match="shard 1 has"):
+        list(read_sequences(folder))
+
+
+@pytest.mark.parametrize("ids", [None, bytes(12)])
+def test_a_sequence_of_another_length_is_refused(spark, tmp_path, ids):
+    frame = spark.createDataFrame([(1, ids, 0)], SEQUENCES)
+    with pytest.raises(Exception, match="must hold 4 ids"):
+        write_sequence_shards(frame, str(tmp_path / "shards"), pad_id=1, sequence_length=4)
+    assert not (tmp_path / "shards" / "layout.json").exists()
+
+
 def test_no_rows_give_no_shards_and_a_used_folder_is_refused(spark, tmp_path, tokeniser):
     folder = str(tmp_path / "shards")
     assert rows(write_training_shards(documents(spark, []), folder, tokeniser)) == list(read_sequences(folder)) == []
