@@ -1,6 +1,6 @@
 """From raw documents to packed training sequences, with the operators of `snapmart.llm`.
 
-    python corpus_pipeline.py TABLES OUTPUT
+    python corpus_pipeline.py TABLES OUTPUT [--shards FOLDER]
 
 Each stage takes what the one before it kept. All but the last return the documents' own columns.
 Null and empty texts pass as empty documents, of which de-duplication keeps one. Rows without a
@@ -10,15 +10,17 @@ Null and empty texts pass as empty documents, of which de-duplication keeps one.
 from __future__ import annotations
 
 import argparse
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from snapmart.llm.exact_dedup import drop_exact_duplicates
 from snapmart.llm.jaccard_join import link_near_duplicate_texts
 from snapmart.llm.mixing import mix_sources
-from snapmart.llm.packing import pack_documents
+from snapmart.llm.packing import assemble_sequences, pack_documents
 from snapmart.llm.queries import QUALITY_BAR, quality_classifier, read_table, word_tokeniser
 from snapmart.llm.runtime import FrugalScratch, having_ids
+from snapmart.llm.shards import write_sequence_shards
 from snapmart.session import get_session
 
 
@@ -67,9 +69,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return FrugalScratch(spark).save(last_stage(spark, docs, sf_dir))
 
 
-if __name__ == "__main__":
+def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
     parser.add_argument("tables", help="folder with documents.parquet and labels.parquet")
     parser.add_argument("output", help="new folder for the packed pieces, as Parquet")
-    arguments = parser.parse_args()
-    run(get_session(), arguments.tables).write.parquet(arguments.output)
+    parser.add_argument("--shards", help="new folder for the padded sequences, as binary shards in training order")
+    arguments = parser.parse_args(argv)
+    pieces = run(get_session(), arguments.tables)
+    pieces.write.parquet(arguments.output)
+    if arguments.shards:
+        pad_id = word_tokeniser().end_id
+        write_sequence_shards(assemble_sequences(pieces, pad_id), arguments.shards, pad_id)
+
+
+if __name__ == "__main__":
+    main()
