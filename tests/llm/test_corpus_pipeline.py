@@ -1,10 +1,12 @@
 """The good and the deliberately spoilt documents are made up for the tests."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 
+import numpy as np
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from snapmart.llm.shards import read_sequences
 from tests.llm.corpus import documents, prose
 from tests.support.frames import rows
 
@@ -48,5 +50,17 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, ids_of, mo
     assert packed == {doc_id: len(ids_of(text)) for doc_id, text in pairs if doc_id in mixed}
 
 
+def test_the_command_writes_the_packed_sequences_as_shards(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "get_session", lambda: spark)
+    output, shards = str(tmp_path / "pieces"), str(tmp_path / "shards")
+    corpus_pipeline.main([write_corpus(spark, tmp_path, CLEAN[:40]), output, "--shards", shards])
+
+    packed = defaultdict(list)
+    for sequence_id, _, ids in sorted(rows(spark.read.parquet(output), "sequence_id", "offset", "ids")):
+        packed[sequence_id] += np.frombuffer(ids, "<u4").tolist()
+    padded = [ids + [1] * (2048 - len(ids)) for ids in packed.values()]
+    assert len(padded) > 1 and sorted(ids.tolist() for ids in read_sequences(shards)) == sorted(padded)
+
+
 def test_no_documents_give_no_pieces(spark, tmp_path):
     assert rows(corpus_pipeline.run(spark, write_corpus(spark, tmp_path, []))) == []
