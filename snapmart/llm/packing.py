@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapmart.llm import ragged
-from snapmart.llm.runtime import count_blocks, ids_and_texts, map_texts
+from snapmart.llm.runtime import ids_and_texts, map_texts, plan_blocks
 from snapmart.llm.tokens import TOKENISER_SLICE_BYTES, Tokeniser
 
-_CHUNKS = "doc_id long, start long, doc_tokens long, ids binary"
+_CHUNKS = "doc_id long, lane long, start long, doc_tokens long, ids binary"
 _PIECES = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, cost double, ids binary"
 )
@@ -85,8 +85,7 @@ def pack_documents(
     A null or empty text is one piece that holds the end id. Every row is packed, also when its
     `doc_id` is null or repeated. Equally long chunks are placed in order of id. No rows give no rows.
     """
-    docs = ids_and_texts(docs)
-    pools = count_blocks(docs, pool_bytes)
+    docs, pools = plan_blocks(ids_and_texts(docs), pool_bytes)
 
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
         offsets, ids = tokeniser.encode(batch["text"])
@@ -94,9 +93,8 @@ def pack_documents(
         chunk_counts = -(-doc_tokens // capacity)
         doc, start = ragged.owners(chunk_counts), ragged.ranges(0, chunk_counts) * capacity
         chunks = ragged.to_binary(np.append(offsets[doc] + start, len(ids)), ids)
-        return pa.record_batch(
-            {"doc_id": batch["doc_id"].take(doc), "start": start, "doc_tokens": doc_tokens[doc], "ids": chunks}
-        )
+        origin = {name: batch[name].take(doc) for name in ("doc_id", "lane")}
+        return pa.record_batch({**origin, "start": start, "doc_tokens": doc_tokens[doc], "ids": chunks})
 
     def pack(pool: pa.Table) -> pa.Table:
         chunks = pool.sort_by([(name, "ascending") for name in ("doc_id", "start", "doc_tokens", "ids")])
@@ -117,8 +115,8 @@ def pack_documents(
         )
 
     chunks = map_texts(docs, cut, _CHUNKS, TOKENISER_SLICE_BYTES)
-    pooled = chunks.withColumn("pool", F.pmod(F.xxhash64("doc_id", "start", "ids"), F.lit(pools)))
-    return pooled.groupBy("pool").applyInArrow(pack, _PIECES)
+    pooled = chunks.withColumn("pool", F.pmod(F.xxhash64("doc_id", "start", "ids", "lane"), F.lit(pools)))
+    return pooled.drop("lane").groupBy("pool").applyInArrow(pack, _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = 2048) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from snapmart.llm import ragged
 from snapmart.sources.files import hadoop_path
-from snapmart.sources.scratch import Scratch, scratch_folder
+from snapmart.sources.scratch import Scratch, materialise, scratch_folder
 
 _PACKAGE = Path(__file__).parents[1]
 _ARCHIVE = "snapmart-code.zip"
@@ -71,11 +71,35 @@ def ids_and_texts(docs: DataFrame, *more: str) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"), *more)
 
 
-def count_blocks(docs: DataFrame, block_bytes: int) -> int:
-    """Return into how many blocks the documents must be dealt for each to hold about `block_bytes`."""
+def plan_blocks(docs: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
+    """Add a `lane` to rows of `doc_id` and `text`, and count the blocks of about `block_bytes` that they need.
+
+    No hash can part the copies of one row. So where they would overfill a block, they are counted
+    and made anew in lanes of a block each, the same in every attempt. All other rows have a null lane.
+    """
     row_overhead = 64
-    total = docs.agg(F.sum(F.octet_length("text").cast("long") + row_overhead)).first()[0] or 0
-    return total // block_bytes + 1
+    size = F.octet_length("text").cast("long") + row_overhead
+    keyed = docs.withColumn("key", F.xxhash64("doc_id", "text"))
+    overfills = F.sum(size) - F.max(size) > block_bytes
+    loads = keyed.groupBy("key").agg(F.sum(size).alias("bytes"), overfills.alias("overfills"))
+    total, any_overfills = loads.agg(F.sum("bytes"), F.bool_or("overfills")).first()
+    block_count = (total or 0) // block_bytes + 1
+    without_lane = "doc_id", "text", F.lit(None).cast("long").alias("lane")
+    if not any_overfills:
+        return docs.select(*without_lane), block_count
+
+    hot = materialise(loads.where("overfills").select("key"))
+    per_lane = F.ceil(block_bytes / size)
+    spread = (
+        keyed.join(hot, "key", "left_semi")
+        .groupBy("doc_id", "text")
+        .count()
+        .withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("count") - 1, per_lane)))
+        .repartition("doc_id", "lane")
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.least(per_lane, F.col("count") - F.col("lane")))))
+        .select("doc_id", "text", "lane")
+    )
+    return keyed.join(hot, "key", "left_anti").select(*without_lane).union(spread), block_count
 
 
 def having_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from snapmart.llm import ragged
 from snapmart.llm.name_exchange import HOLDER_POSTS, NAME_POSTS, first_and_last, first_holders, post, shared_names
 from snapmart.llm.recompression import anchors
-from snapmart.llm.runtime import SLICE_BYTES, count_blocks, ids_and_texts, ship_package
+from snapmart.llm.runtime import SLICE_BYTES, ids_and_texts, plan_blocks, ship_package
 from snapmart.llm.words import Words, mix
 
 _RESULT = "doc_id long, text string, n_words long, n_removed long, removed array<struct<start: long, end: long>>"
@@ -77,8 +77,7 @@ def remove_repeated_passages(
     """
     if width < 1 or fan_in < 2:
         raise ValueError("a window needs at least one word, and fan_in must be at least 2")
-    docs = ids_and_texts(docs)
-    block_count = count_blocks(docs, block_bytes)
+    docs, block_count = plan_blocks(ids_and_texts(docs), block_bytes)
     # A block posts far fewer bytes than it holds, so a bucket can serve several blocks' worth.
     bucket_count = np.uint64(block_count // 4 + 1)
 
@@ -107,8 +106,8 @@ def remove_repeated_passages(
         return _cut_out(block, block.windows[seen_before.to_numpy()], width)
 
     ship_package(docs.sparkSession)
-    block_of = F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(block_count))
-    blocks = docs.withColumn("block", block_of).groupBy("block")
+    block_of = F.pmod(F.xxhash64("doc_id", "text", "lane"), F.lit(block_count))
+    blocks = docs.withColumn("block", block_of).drop("lane").groupBy("block")
     shared = shared_names(blocks.applyInArrow(post_anchors, NAME_POSTS), block_count, fan_in)
     window_posts = blocks.cogroup(shared.groupBy("sender")).applyInArrow(post_windows, HOLDER_POSTS)
     verified = first_holders(window_posts, block_count, fan_in)
