@@ -1,12 +1,15 @@
-"""How much the nightly steps shuffle, and that crowded and light keys give the same rows."""
+"""How much the nightly steps shuffle and write, and that crowded and light keys give the same rows."""
 
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from snapmart.operators.changes import row_changes
+from snapmart.llm.runtime import frugal_writes
+from snapmart.operators.changes import new_or_changed, row_changes
 from snapmart.plans.detail.builders import build_programmes, match_by_code
+from snapmart.sources.scratch import materialise
 from snapmart.sources.warehouse import publish_table
 from snapmart.tables import PROGRAMMES, STATES
 from tests.support.frames import assert_same_rows, frame, rows, settings
@@ -88,3 +91,51 @@ def test_a_crowded_code_is_spread_and_matched_like_any_other(spark, code, in_pla
     placed = rows(matched.withColumn("task", F.spark_partition_id()))
     assert_same_rows([row[:-1] for row in placed], rows(from_plans.join(from_units, "discipline_code", how)))
     assert max(Counter(row[-1] for row in placed).values()) < 0.2 * len(placed)
+
+
+def test_a_capture_shuffles_each_record_and_stored_fingerprint_about_once(spark):
+    stored = spark.range(12_000).selectExpr("id % 2000 AS key", "string(id) AS fingerprint", "id AS update_ts")
+    incoming = spark.range(9900, 11_900).selectExpr("id % 2000 AS key", "string(id) AS fingerprint", "id AS fetch_id")
+    changed = new_or_changed(incoming, stored, "key", ["update_ts"], ["fetch_id"])
+    assert 14_000 <= shuffled(changed, "Records") < 17_000
+    assert sorted(rows(changed, "fetch_id", "is_new")) == [(number, False) for number in range(9900, 10_000)]
+
+
+def test_a_capture_decides_alike_for_crowded_and_light_keys(spark):
+    histories = [[("a", 1), ("b", 2), ("c", 2), ("d", None)], [("a", None)], [("a", 1), (None, 2)], []]
+    stored = [(key, *version) for key in range(800) for version in histories[key % 4]] + [(None, "a", 1)]
+    offered = [(key, value) for key in [*range(800), None, *[0, 1, 2, 3] * 50] for value in [*"aabcde", None]]
+    incoming = [(*record, number) for number, record in enumerate(offered)]
+    changed = new_or_changed(
+        spark.createDataFrame(incoming, "key int, fingerprint string, fetch_id bigint"),
+        spark.createDataFrame(stored, "key bigint, fingerprint string, update_ts int"),
+        "key",
+        ["update_ts"],
+        ["fetch_id"],
+    )
+    newest = ["bc", "a", "", ""]
+    usable = (record for record in incoming if None not in record)
+    expected = [(key, value, number, key % 4 == 3) for key, value, number in usable if value not in newest[key % 4]]
+    assert_same_rows(rows(changed), expected)
+
+
+def test_tables_and_scratch_files_use_zstandard_unless_the_session_sets_a_codec(spark, warehouse):
+    def codecs(written):
+        files = (pq.read_metadata(path.removeprefix("file://")) for path in written.inputFiles())
+        return {file.row_group(0).column(0).compression for file in files if file.num_rows}
+
+    states = frame(spark, STATES, [(1, "AC", "approved")])
+    assert codecs(publish_table(warehouse, STATES, states)) == codecs(materialise(states)) == {"ZSTD"}
+    other_session = spark.newSession()
+    other_session.conf.set("spark.sql.parquet.compression.codec", "gzip")
+    assert codecs(materialise(other_session.range(1))) == {"GZIP"}
+
+
+@pytest.mark.parametrize("codec", [None, "gzip"])
+def test_a_corpus_job_leaves_the_sessions_codec_as_it_was(spark, codec):
+    session, name = spark.newSession(), "spark.sql.parquet.compression.codec"
+    if codec:
+        session.conf.set(name, codec)
+    with frugal_writes(session):
+        assert session.conf.get(name) == "zstd"
+    assert session.conf.get(name, None) == codec
