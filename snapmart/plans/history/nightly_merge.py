Stop rereading the imported history every night

Symptom: nightly_history_refresh read each log's whole imported history again and again, however little a night added.
Evidence: Per night and log, the merge scanned it four times, because its files have no run_date for Parquet to skip by, and capture up to five times, because the first summary waited for seven folders.
Fix: A merge opens the imported files only for late rows. Capture summarises them once, compares and looks up known plans in that summary, and groups a crowded id's fingerprints once.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1990 -> 1391 s, shuffle 5.51 -> 5.42 GB, spill 0.00 -> 0.00 GB, read 13.13 -> 7.79 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 445 -> 445 MB; at 6 GB of input CPU 6820 -> 6139 s, shuffle 32.72 -> 33.64 GB, spill 1.37 -> 1.29 GB, read 78.41 -> 46.34 GB, longest task 27 -> 23 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1683 -> 2017 s, shuffle 6.34 -> 6.18 GB, spill 0.00 -> 0.00 GB, read 13.51 -> 8.20 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 478 -> 478 MB.

@@ -85,11 +85,13 @@ def _rows_of_nights(warehouse: Warehouse, log: Table, nights: Sequence[date | No
     wanted = F.col("run_date").isin([night for night in nights if night])
     if None in nights:
         wanted |= F.col("run_date").isNull()
+    # Parquet's statistics skip the files of other nights, but not the first ones, which have no `run_date` at all.
+    skipped = 0 if None in nights else warehouse.records_up_to(f"create_{log.name}", None)
     spelled = {
         name: F.when(F.col("run_date").isNull(), F.col(name)).otherwise(without_surrogate_escapes(F.col(name)))
         for name in payload_columns(log)
     }
-    return log.conform(warehouse.read(audited(log)).where(wanted).withColumns(spelled))
+    return log.conform(warehouse.read(audited(log), slice(skipped, None)).where(wanted).withColumns(spelled))
 
 
 def _versions_since(warehouse: Warehouse, log: Table, ids: DataFrame, moment: Column) -> DataFrame:
@@ -101,16 +103,16 @@ def _versions_since(warehouse: Warehouse, log: Table, ids: DataFrame, moment: Co
     return _standing(history.winners(stored.join(ids, log.key, "left_semi"))).where(lasted)
 
 
-def _changes_of_night(job: Job, log: Table, night: date, earliest: Column) -> DataFrame:
+def _changes_of_night(job: Job, log: Table, arrived: DataFrame, earliest: Column) -> DataFrame:
     warehouse = job.warehouse
     # With the ids stored, both sides of each join come straight from a shuffle and Spark can split a hot id.
-    touched = job.share(_rows_of_nights(warehouse, log, [night]).select(log.key).distinct())
+    touched = job.share(arrived.select(log.key).distinct())
     before = job.share(_versions_since(warehouse, log, touched, earliest))
     in_force = log.conform(before.where(F.col("valid_from") < earliest).withColumnRenamed("valid_from", "update_ts"))
 
     overtaken = distinct_days("run_date", warehouse.read(_merges_table(log)).where(F.col("newest_ts") >= earliest))
-    since = _rows_of_nights(warehouse, log, [*overtaken, night]).where(F.col("update_ts") >= earliest)
-    after = _versions_of(in_force.union(since.join(touched, log.key, "left_semi")), log)
+    since = _rows_of_nights(warehouse, log, overtaken).where(F.col("update_ts") >= earliest)
+    after = _versions_of(in_force.union(arrived).union(since.join(touched, log.key, "left_semi")), log)
     return _differences(before, after, log.key)
 
 
@@ -126,7 +128,7 @@ def _merge(warehouse: Warehouse, log: Table, night: date | None) -> None:
         earliest, newest = (F.lit(moment).cast("timestamp_ntz") for moment in span)
         job.append(quarantine_table(name), unplaceable(arrived, log))
         if night:
-            changes = _changes_of_night(job, log, night, earliest)
+            changes = _changes_of_night(job, log, arrived, earliest)
         else:
             changes = _versions_of(arrived, log).withColumns({"change": F.lit("opened"), "was_current": F.lit(None)})
         written = history.upsert(job, changes.withColumn("revision", F.lit(job.started_after))).result()
