@@ -33,15 +33,28 @@ ANNOTATION_CARD = Table(
 CARDS = (VERIFIED_CARD, WRONG_LOAD_CARD, APPROVED_CARD, ANNOTATION_CARD)
 
 
+def _last_listings(programmes: DataFrame) -> DataFrame:
+    """Keep what both trend cards can use: each programme's last time with each state and start of a description.
+
+    One character tells whether a description is filled in. Rows without time are kept apart, as they win on the cards.
+    """
+    description, untimed = F.left("wp_description", F.lit(1)), F.col("update_ts").isNull()
+    return (
+        programmes.groupBy("wp_id", "wp_status", description.alias("description"), untimed.alias("untimed"))
+        .agg(F.max("update_ts").alias("update_ts"))
+        .drop("untimed")
+    )
+
+
 def publish_cards(warehouse: Warehouse) -> None:
     """Replace all four cards at once, so that the dashboard never mixes two loads."""
     plans, programmes = warehouse.read(PLANS), warehouse.read(PROGRAMMES)
     codes = warehouse.read(STATES).select(F.col("id").alias("wp_status"), F.col("cop_state").alias("status"))
-    with_status = salted_join(programmes, codes, ["wp_status"], spread_by=["wp_id", "update_ts"])
-    with_description = programmes.withColumnRenamed("wp_description", "description")
     with warehouse.job("publish_cards") as job:
+        listings = job.share(_last_listings(programmes))
+        with_status = salted_join(listings, codes, ["wp_status"], spread_by=["wp_id", "update_ts"])
         job.replace(APPROVED_CARD, cards.approved_trend_card(with_status))
-        job.replace(ANNOTATION_CARD, cards.annotation_trend_card(with_description))
+        job.replace(ANNOTATION_CARD, cards.annotation_trend_card(listings))
         job.replace(VERIFIED_CARD, cards.verified_card(plans))
         job.replace(WRONG_LOAD_CARD, cards.wrong_load_card(plans))
 

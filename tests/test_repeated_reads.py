@@ -5,12 +5,15 @@ from datetime import date, datetime
 import pytest
 
 from snapmart.operators.changes import new_or_changed
+from snapmart.plans import nightly
 from snapmart.plans.history.nightly_merge import read_versions, refresh_histories
+from snapmart.plans.marts.dashboard import ANNOTATION_CARD, APPROVED_CARD, publish_cards
 from snapmart.plans.staging import audit
 from snapmart.plans.staging.capture import PLAN_FEED, capture_nights
 from snapmart.sources.quarantine import read_quarantine
 from snapmart.sources.scratch import compact_writer, materialise
-from snapmart.tables import DETAIL_LOG, LANDED_PAGES, PLAN_LOG, PROGRAMME_LOG, UNIT_LOG
+from snapmart.sources.warehouse import publish_table
+from snapmart.tables import DETAIL_LOG, LANDED_PAGES, PLAN_LOG, PROGRAMME_LOG, PROGRAMMES, STATES, UNIT_LOG
 from tests.support.answers import fetched, night, page
 from tests.support.frames import assert_same_rows, frame, rows, settings, write_tables
 
@@ -100,3 +103,41 @@ def test_nulls_ties_and_repeats_are_captured_and_merged(warehouse, tmp_path):
     assert_same_rows(
         rows(read_quarantine(warehouse), "id", "reason"), [*[(2, "no_time")] * 2, (3, "no_time"), (None, "no_id")]
     )
+
+
+def test_both_trend_cards_come_from_one_scan_of_the_programmes(spark, warehouse, written):
+    listings = [(1, 1, "old", EARLIER), (1, 1, "", LATER), (1, 2, None, LATER), (2, 1, " ", None), (2, 1, " ", LATER)]
+    listings += [(3, 1, None, EARLIER), (3, None, "new", LATER), (None, 1, "", LATER), (None, 1, "😀", LATER)]
+    programmes = [(key, "c", "t", state, 7, text, moment) for key, state, text, moment in listings * 2]
+    publish_table(warehouse, PROGRAMMES, frame(spark, PROGRAMMES, programmes))
+    publish_table(warehouse, STATES, frame(spark, STATES, [(1, "AC", "approved"), (2, "WK", "in work")]))
+    written.clear()
+    publish_cards(warehouse)
+
+    approved, annotated = (
+        [line[1:4] for line in rows(warehouse.read(card).where("grain = 'day'"))]
+        for card in (APPROVED_CARD, ANNOTATION_CARD)
+    )
+    assert_same_rows(approved, [("2023-05-01", 1, 1), ("2023-06-01", 3, 2), (None, 4, 3)])
+    assert_same_rows(annotated, [("2023-06-01", 3, 2), (None, 4, 3)])
+    files = set(warehouse.read(PROGRAMMES).inputFiles())
+    assert len(scans(*(result for result in written if files & set(result.inputFiles())))) == 1
+
+
+def test_the_detail_layer_finds_every_quarantine_entry_in_the_flawed_plans_alone(warehouse, tmp_path, written):
+    lists = [(None, None), ("[null]", '[null, {"id": null}]'), ('[{"ap_isu_id": 5}]', '[{"id": 1, "status": "AC"}]')]
+    lists += [(None, "{"), ("7", None), ('[{}, {"ap_isu_id": "y"}]', None)]
+    lists += [(None, '[null, {"id": "x"}]'), (None, '[{}, {"status": "long"}]')]
+    stored = [(key, *texts, None) for key, texts in enumerate(lists)]
+    nightly.load(warehouse, write_tables(tmp_path, stg_work_programs=stored * 2))
+
+    expected = {
+        "load_states": [(3, "malformed"), (7, "status_too_long")],
+        "load_programmes": [(3, "malformed"), (6, "not_integer")],
+        "load_programme_plans": [(3, "malformed"), (4, "scalar"), (5, "not_integer"), (6, "not_integer")],
+    }
+    entries = [(job, *entry) for job, own in expected.items() for entry in own * 2]
+    assert_same_rows(rows(read_quarantine(warehouse), "job", "id", "reason"), entries)
+    (bridge,) = (result for result in written if result.columns == ["wp_id", "up_id"])
+    searched = {file for result in written if "reason" in result.columns for file in result.inputFiles()}
+    assert searched and searched.isdisjoint(bridge.inputFiles())
