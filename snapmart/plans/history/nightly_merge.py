Take a history merge's figures from its writes

Symptom: nightly_history_refresh read the rows of every merge once more just for their time span, and read all written versions back just to count them.
Evidence: The profile shows a span job and a counting scan for each log and night; for the imported rows these are a full pass over the log and another over its history.
Fix: The span is observed during the quarantine write and the counts during the write of the versions. The one-row-per-night record of merges is written and listed without a shuffle.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1990 -> 1391 s, shuffle 5.51 -> 5.42 GB, spill 0.00 -> 0.00 GB, read 13.13 -> 7.79 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 445 -> 445 MB; at 6 GB of input CPU 6820 -> 6139 s, shuffle 32.72 -> 33.64 GB, spill 1.37 -> 1.29 GB, read 78.41 -> 46.34 GB, longest task 27 -> 23 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1683 -> 2017 s, shuffle 6.34 -> 6.18 GB, spill 0.00 -> 0.00 GB, read 13.51 -> 8.20 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 478 -> 478 MB.

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from datetime import date
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from snapmart.concurrency import side_by_side
@@ -110,32 +110,49 @@ def _changes_of_night(job: Job, log: Table, arrived: DataFrame, earliest: Column
     before = job.share(_versions_since(warehouse, log, touched, earliest))
     in_force = log.conform(before.where(F.col("valid_from") < earliest).withColumnRenamed("valid_from", "update_ts"))
 
-    overtaken = distinct_days("run_date", warehouse.read(_merges_table(log)).where(F.col("newest_ts") >= earliest))
+    # There is one row per merged night, so one task lists them without a shuffle.
+    merges = warehouse.read(_merges_table(log)).coalesce(1)
+    overtaken = distinct_days("run_date", merges.where(F.col("newest_ts") >= earliest))
     since = _rows_of_nights(warehouse, log, overtaken).where(F.col("update_ts") >= earliest)
     after = _versions_of(in_force.union(arrived).union(since.join(touched, log.key, "left_semi")), log)
     return _differences(before, after, log.key)
 
 
+def _set_aside(job: Job, log: Table, arrived: DataFrame) -> list[Column]:
+    """Quarantine the rows without id or time. The same pass gives the earliest and the newest time of all rows."""
+    span, ends = Observation(), {"earliest": F.min("update_ts"), "newest": F.max("update_ts")}
+    observed = arrived.observe(span, *(moment.cast("string").alias(name) for name, moment in ends.items()))
+    job.append(quarantine_table(job.name), unplaceable(observed, log)).result()
+    return [F.lit(span.get[name]).cast("timestamp_ntz") for name in ends]
+
+
+def _store_changes(job: Job, log: Table, changes: DataFrame) -> list[Column]:
+    """Add changed versions to a log's history, and give their counts as taken on the way there."""
+    totals = Observation()
+    counts = (F.count_if(F.col("change") == change).alias(change) for change in _CHANGES)
+    gained = F.expr("count_if(is_current AND change != 'withdrawn') - count_if(was_current) AS newly_current")
+    # Only in the stage that writes does Spark count a repeated task once, so no shuffle may follow.
+    observed = changes.withColumn("revision", F.lit(job.started_after)).observe(totals, *counts, gained)
+    _versions_table(log).upsert(job, observed).result()
+    return [F.lit(count).alias(name) for name, count in totals.get.items()]
+
+
 def _merge(warehouse: Warehouse, log: Table, night: date | None) -> None:
     """Merge one night's rows, or with None the rows that the log was created with, unless that is done."""
-    history = _versions_table(log)
-    name, run = f"merge_{history.table.name}", night and night.isoformat()
+    name, run = f"merge_{_versions_table(log).table.name}", night and night.isoformat()
     if warehouse.has_finished(name, run):
         return
     with warehouse.job(name, run) as job:
         arrived = _rows_of_nights(warehouse, log, [night])
-        span = arrived.agg(F.min("update_ts").cast("string"), F.max("update_ts").cast("string")).first()
-        earliest, newest = (F.lit(moment).cast("timestamp_ntz") for moment in span)
-        job.append(quarantine_table(name), unplaceable(arrived, log))
+        earliest, newest = _set_aside(job, log, arrived)
         if night:
             changes = _changes_of_night(job, log, arrived, earliest)
         else:
-            changes = _versions_of(arrived, log).withColumns({"change": F.lit("opened"), "was_current": F.lit(None)})
-        written = history.upsert(job, changes.withColumn("revision", F.lit(job.started_after))).result()
-        counts = (F.count_if(F.col("change") == change).alias(change) for change in _CHANGES)
-        gained = F.expr("count_if(is_current AND change != 'withdrawn') - count_if(was_current) AS newly_current")
+            opened = {"change": F.lit("opened"), "was_current": F.lit(None).cast("boolean")}
+            changes = _versions_of(arrived, log).withColumns(opened)
+        counts = _store_changes(job, log, changes)
         labels = F.lit(night).alias("run_date"), newest.alias("newest_ts")
-        job.append(_merges_table(log), written.agg(*labels, *counts, gained))
+        job.append(_merges_table(log), warehouse.spark.range(0, 1, 1, 1).select(*labels, *counts))
 
 
 def merge_night(warehouse: Warehouse, night: date | None) -> None:

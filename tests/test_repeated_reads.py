@@ -6,14 +6,14 @@ import pytest
 
 from snapmart.operators.changes import new_or_changed
 from snapmart.plans import nightly
-from snapmart.plans.history.nightly_merge import read_versions, refresh_histories
+from snapmart.plans.history.nightly_merge import merge_night, nightly_history_refresh, read_versions, refresh_histories
 from snapmart.plans.marts.dashboard import ANNOTATION_CARD, APPROVED_CARD, publish_cards
 from snapmart.plans.staging import audit
 from snapmart.plans.staging.capture import PLAN_FEED, capture_nights
 from snapmart.sources.quarantine import read_quarantine
 from snapmart.sources.scratch import compact_writer, materialise
 from snapmart.sources.warehouse import publish_table
-from snapmart.tables import DETAIL_LOG, LANDED_PAGES, PLAN_LOG, PROGRAMME_LOG, PROGRAMMES, STATES, UNIT_LOG
+from snapmart.tables import DETAIL_LOG, LANDED_PAGES, LOGS, PLAN_LOG, PROGRAMME_LOG, PROGRAMMES, STATES, UNIT_LOG
 from tests.support.answers import fetched, night, page
 from tests.support.frames import assert_same_rows, frame, rows, settings, write_tables
 
@@ -69,6 +69,23 @@ def test_a_night_without_late_rows_leaves_the_imported_history_unread(warehouse,
         assert read_versions(warehouse, log).count() == 3
 
 
+def test_a_merge_takes_its_times_and_counts_from_the_passes_that_write(spark, warehouse, tmp_path, written):
+    late, listed = fetched(5), '[{"id":10}]'
+    stored = [(1, None, "[]", EARLIER), (1, None, "[]", late), (2, None, None, None), (3, None, listed, LATER)] * 2
+    pages = [page(1, fetched(1), (1, [10])), page(2, fetched(2), (3, [10]))]
+    folder = write_tables(tmp_path, stg_work_programs=stored, stg_su_wp=[(7, None, None, None)], landed_pages=pages)
+    audit.create_logs(warehouse, folder, *LOGS)
+    written.clear()
+    merge_night(warehouse, None)
+    assert [result.inputFiles() for result in written if "newly_current" in result.columns] == [[]] * len(LOGS)
+
+    # Plan 1's newest row is only a repeat until the first night's row lands before it.
+    report = nightly_history_refresh(spark, folder, warehouse.root)
+    figures = {(day.day, log): counts for day, log, *counts in rows(report)}
+    assert figures[1, PLAN_LOG.name] == [4, 2, 2, 0, 1] and figures[2, PLAN_LOG.name] == [4, 2, 0, 0, 0]
+    assert all(figures[day, log.name] == [0] * 5 for day in (1, 2) for log in (UNIT_LOG, DETAIL_LOG))
+
+
 def test_spreading_a_crowded_key_groups_its_fingerprints_once(spark):
     versions = spark.range(2000).selectExpr("greatest(id, 1000) AS key", "string(id) AS fingerprint", "id")
     stored, incoming = (materialise(versions.withColumnRenamed("id", name)) for name in ("update_ts", "fetch_id"))
