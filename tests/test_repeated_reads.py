@@ -13,7 +13,18 @@ from snapmart.plans.staging.capture import PLAN_FEED, capture_nights
 from snapmart.sources.quarantine import read_quarantine
 from snapmart.sources.scratch import compact_writer, materialise
 from snapmart.sources.warehouse import publish_table
-from snapmart.tables import DETAIL_LOG, LANDED_PAGES, LOGS, PLAN_LOG, PROGRAMME_LOG, PROGRAMMES, STATES, UNIT_LOG
+from snapmart.tables import (
+    DETAIL_LOG,
+    LANDED_PAGES,
+    LOGS,
+    PLAN_LOG,
+    PLANS,
+    PROGRAMME_EDITORS,
+    PROGRAMME_LOG,
+    PROGRAMMES,
+    STATES,
+    UNIT_LOG,
+)
 from tests.support.answers import fetched, night, page
 from tests.support.frames import assert_same_rows, frame, rows, settings, write_tables
 
@@ -158,3 +169,29 @@ def test_the_detail_layer_finds_every_quarantine_entry_in_the_flawed_plans_alone
     (bridge,) = (result for result in written if result.columns == ["wp_id", "up_id"])
     searched = {file for result in written if "reason" in result.columns for file in result.inputFiles()}
     assert searched and searched.isdisjoint(bridge.inputFiles())
+
+
+def test_the_quarantines_of_units_and_details_search_the_flawed_versions_alone(warehouse, tmp_path, written):
+    sound = [None, "[]", '[null, {"id": 1, "editors": null}, {"id": null, "editors": [null, {"id": 2}]}]']
+    flawed = ["{", '[null, {"id": "x"}]', '[{"id": 1}, {"editors": [null, {"id": 1.5}]}]']
+    units = [(key, None, text, None) for key, text in enumerate(sound + flawed)]
+    long = "x" * 21
+    sound = [(None, None), ("x" * 20, '[{"year": 2023, "qualification": "master"}]'), (None, "[null, {}]")]
+    flawed = [(None, "7"), (None, '[null, {"year": 3000000000}]'), (long, "[{}, null]"), (long, "[]")]
+    flawed += [(None, f'[{{}}, {{"qualification": "{long}"}}]')]
+    details = [(key, None, state, None, text, None) for key, (state, text) in enumerate(sound + flawed)]
+    nightly.load(warehouse, write_tables(tmp_path, stg_su_wp=units * 2, stg_up_detail=details * 2))
+
+    too_long = [(5, "on_check_too_long"), (5, "on_check_too_long"), (7, "qualification_too_long")]
+    expected = {
+        "load_editors": [(3, "malformed")],
+        "load_programmes": [(3, "malformed")],
+        "load_programme_editors": [(3, "malformed"), (4, "not_integer"), (5, "not_integer")],
+        "load_plans": [(3, "scalar"), (4, "not_integer"), *too_long],
+    }
+    entries = [(job, *entry) for job, own in expected.items() for entry in own * 2]
+    assert_same_rows(rows(read_quarantine(warehouse), "job", "id", "reason"), entries)
+    searched = {file for result in written if "reason" in result.columns for file in result.inputFiles()}
+    for table in (PLANS, PROGRAMME_EDITORS):
+        (loaded,) = (result for result in written if result.columns == list(table.columns))
+        assert searched.isdisjoint(loaded.inputFiles())
