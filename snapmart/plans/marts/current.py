@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapmart.functions.json_text import integer
-from snapmart.functions.measures import has_wrong_load, is_annotated, is_approved, is_verified
+from snapmart.functions.measures import has_wrong_load, is_approved, is_verified
 from snapmart.operators.latest import latest_per_key
 from snapmart.operators.unnest import elements_of, with_parsed
 from snapmart.plans.marts.counting import count_distinct_programmes
 from snapmart.plans.marts.inputs import MartInputs
-from snapmart.sources.logs import latest_listings, plan_members, plan_programmes, unit_editors
+from snapmart.sources.logs import plan_members, plan_programmes, programme_states, unit_editors
 from snapmart.sources.warehouse import Warehouse, publish_table, read_table
 from snapmart.tables import DETAIL_LOG, MISSING, PLAN_LOG, Table
 
@@ -54,7 +54,7 @@ CURRENT_PLANS = Table("cdm_current_plans", {**PLAN_LOG.columns, "versions": "big
 
 def build_programme_mart(inputs: MartInputs) -> DataFrame:
     """Describe each programme by its latest listing, and count the plans, units and editors it has now."""
-    latest = latest_listings(inputs.plan_log)
+    latest = programme_states(inputs.plan_log, "discipline_code", "title")
     in_plans = plan_members(inputs.plans).groupBy("wp_id").agg(F.count("*").alias("plans"))
     in_units = (
         unit_editors(inputs.units, keep_empty=True)
@@ -66,7 +66,7 @@ def build_programme_mart(inputs: MartInputs) -> DataFrame:
         )
     )
     return (
-        latest.withColumns({"approved": is_approved(), "annotated": is_annotated()})
+        latest.withColumn("approved", is_approved())
         .join(in_plans, "wp_id", "left")
         .join(in_units, "wp_id", "left")
         .fillna(0, ["plans", "units", "editors"])

@@ -69,21 +69,24 @@ def publish_marts(
         inputs.plans = PLAN_LOG.conform(current_plans.result())
         inputs.parse_once()
 
-        job.replace(PROGRAMME_MART, current.build_programme_mart(inputs))
+        programme_mart = job.replace(PROGRAMME_MART, current.build_programme_mart(inputs))
         job.replace(PLAN_MART, current.build_plan_mart(inputs))
         job.replace(PLANS_BY_LEVEL, slices.plans_by_level_and_year(inputs, years))
         job.replace(BY_STUDY_FIELD, slices.all_by_study_field(inputs))
         job.replace(PROGRAMMES_BY_LEVEL, slices.programmes_by_level_and_year(inputs, years))
         job.replace(LEVEL_TREND, trends.level_trends(inputs, years, grains))
         job.replace(STUDY_FIELD_TREND, trends.study_field_trends(inputs, grains))
-        job.replace(PROGRAMMES_BY_EDITOR, slices.programmes_by_editor(inputs))
-        job.replace(UNIT_TREND, trends.unit_trends(inputs, grains))
-        job.replace(EDITOR_TREND, trends.editor_trends(inputs, grains))
 
         leads = job.share(lead_units(inputs))
         job.replace(PLANS_BY_LEAD_UNIT, slices.plans_by_lead_unit(inputs, leads, year))
         job.replace(LEAD_UNIT_TREND, trends.lead_unit_trends(inputs, leads, grains))
 
+        # The mart has every programme's latest state, so nothing else has to search the whole plan log for it.
+        states = programme_mart.result().select("wp_id", "discipline_code", "update_ts", "status", "annotated")
+        job.replace(PROGRAMMES_BY_EDITOR, slices.programmes_by_editor(inputs, states))
+        job.replace(UNIT_TREND, trends.unit_trends(inputs, states, grains))
+        job.replace(EDITOR_TREND, trends.editor_trends(inputs, states, grains))
+
 
 def control_totals(warehouse: Warehouse, grains: Sequence[str] = GRAINS) -> DataFrame:
     """Count the rows of the main published tables per grain, and sum their measures; null where a table has none."""

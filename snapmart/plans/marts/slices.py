@@ -93,9 +93,8 @@ def programmes_by_level_and_year(inputs: MartInputs, years: Sequence[int]) -> Da
     return counts.withColumns(shares("programmes", "approved", "annotated"))
 
 
-def programmes_by_editor(inputs: MartInputs) -> DataFrame:
+def programmes_by_editor(inputs: MartInputs, states: DataFrame) -> DataFrame:
     assignments = inputs.scratch.save(build_programme_editors(inputs.units))
-    states = programme_states(inputs.plan_log)
     return (
         salted_join(assignments, states, ["wp_id"], "left")
         .groupBy("editor_id")
@@ -137,4 +136,5 @@ def programme_measures_by_level_and_year(
 
 def programme_measures_by_editor(spark: SparkSession, folder: str) -> DataFrame:
     """Report the approved and annotated shares of the programmes that each editor serves now."""
-    return programmes_by_editor(MartInputs(spark, folder))
+    inputs = MartInputs(spark, folder)
+    return programmes_by_editor(inputs, programme_states(inputs.plan_log))

@@ -51,13 +51,18 @@ def _trends_of_listings(listings: DataFrame, grains: Sequence[str], *groups: str
     return _accumulate(_labelled(_as_counts(latest, *groups), grains), *groups)
 
 
-def unit_trends(inputs: MartInputs, grains: Sequence[str]) -> DataFrame:
-    """Count programmes per code and period before they meet the units, so that a common code doesn't pair them all."""
+def _states_with_codes(plan_log: DataFrame) -> DataFrame:
+    """Give each programme's state and `discipline_code`, leaving the titles unparsed."""
     members = ("status", "description", "discipline_code")
-    listings = plan_programmes(inputs.plan_log, *members).where(F.col("wp_id").isNotNull())
+    listings = plan_programmes(plan_log, *members).where(F.col("wp_id").isNotNull())
     states = latest_per_key(listings.select("wp_id", "update_ts", *members), "wp_id")
+    return states.withColumn("annotated", is_annotated())
+
+
+def unit_trends(inputs: MartInputs, states: DataFrame, grains: Sequence[str]) -> DataFrame:
+    """Count programmes per code and period before they meet the units, so that a common code doesn't pair them all."""
     per_code = (
-        _labelled(_as_counts(states.withColumn("annotated", is_annotated()), "discipline_code"), grains)
+        _labelled(_as_counts(states, "discipline_code"), grains)
         .groupBy("discipline_code", "grain", "time_interval")
         .agg(*(F.sum(name).alias(name) for name in _COUNTS))
     )
@@ -81,8 +86,8 @@ def lead_unit_trends(inputs: MartInputs, leads: DataFrame, grains: Sequence[str]
     return _trends_of_listings(listings.join(leads, "plan_id", "left"), grains, "unit_id")
 
 
-def editor_trends(inputs: MartInputs, grains: Sequence[str]) -> DataFrame:
-    counts = _as_counts(programme_states(inputs.plan_log), "wp_id")
+def editor_trends(inputs: MartInputs, states: DataFrame, grains: Sequence[str]) -> DataFrame:
+    counts = _as_counts(states, "wp_id")
     assignments = inputs.scratch.save(build_programme_editors(inputs.unit_log))
     return _accumulate(_labelled(salted_join(assignments, counts, ["wp_id"]), grains), "editor_id")
 
@@ -93,7 +98,8 @@ def _named_after(grain: str, trend: DataFrame) -> DataFrame:
 
 def unit_share_trend(spark: SparkSession, folder: str, grain: str = "week") -> DataFrame:
     """Give the trend of each unit over the programmes whose discipline code it lists; null is no unit."""
-    return _named_after(grain, unit_trends(MartInputs(spark, folder), [grain]))
+    inputs = MartInputs(spark, folder)
+    return _named_after(grain, unit_trends(inputs, _states_with_codes(inputs.plan_log), [grain]))
 
 
 def level_share_trend(
@@ -117,4 +123,5 @@ def lead_unit_share_trend(spark: SparkSession, folder: str, grain: str = "week")
 
 def editor_share_trend(spark: SparkSession, folder: str, grain: str = "week") -> DataFrame:
     """Give the trend of each editor over all the programmes that they ever served."""
-    return _named_after(grain, editor_trends(MartInputs(spark, folder), [grain]))
+    inputs = MartInputs(spark, folder)
+    return _named_after(grain, editor_trends(inputs, programme_states(inputs.plan_log), [grain]))

@@ -1,5 +1,6 @@
 """How often the entry points read their large tables. All rows in here, broken or not, are made up for the tests."""
 
+import json
 from datetime import date, datetime
 
 import pytest
@@ -7,6 +8,7 @@ import pytest
 from snapmart.operators.changes import new_or_changed
 from snapmart.plans import nightly
 from snapmart.plans.history.nightly_merge import merge_night, nightly_history_refresh, read_versions, refresh_histories
+from snapmart.plans.marts import layer
 from snapmart.plans.marts.dashboard import ANNOTATION_CARD, APPROVED_CARD, publish_cards
 from snapmart.plans.staging import audit
 from snapmart.plans.staging.capture import PLAN_FEED, capture_nights
@@ -195,3 +197,39 @@ def test_the_quarantines_of_units_and_details_search_the_flawed_versions_alone(w
     for table in (PLANS, PROGRAMME_EDITORS):
         (loaded,) = (result for result in written if result.columns == list(table.columns))
         assert searched.isdisjoint(loaded.inputFiles())
+
+
+def test_the_mart_layer_searches_the_plan_log_for_latest_listings_once(warehouse, tmp_path, written):
+    def version(plan, moment, *listings):
+        members = ("id", "status", "description", "discipline_code")
+        return plan, None, json.dumps([dict(zip(members, listed, strict=True)) for listed in listings]), moment
+
+    def unit(number, *listings):
+        listed = [{"id": key, "discipline_code": code, "editors": [{"id": 5}]} for key, code in listings]
+        return number, None, json.dumps(listed), None
+
+    plans = [
+        version(1, EARLIER, (10, "WK", "old", "a"), (11, "AC", "old", "a"), (None, "AC", "no id", "a")),
+        version(1, LATER, (10, "AC", "ab", "a"), (11, None, None, "b")),
+        version(2, LATER, (10, "AC", "aa", "b"), (11, None, "", None)),
+        version(3, None, (10, "WK", None, "b"), (12, "AC", " ", "b")),
+        (4, None, None, LATER),
+    ]
+    units = [unit(7, (10, "a"), (11, None), (13, "a")), unit(8, (12, "b"))]
+    folder = write_tables(tmp_path, stg_work_programs=plans * 2, stg_su_wp=units * 2)
+    layer.publish_marts(warehouse, folder, grains=["day"])
+
+    def figures(table, *labels):
+        return rows(warehouse.read(table), *labels, "programmes", "approved", "annotated")
+
+    assert figures(layer.PROGRAMMES_BY_EDITOR, "editor_id", "assigned") == [(5, 4, 3, 2, 2)]
+    assert_same_rows(figures(layer.EDITOR_TREND, "time_interval"), [("2023-06-01", 2, 1, 1), (None, 3, 2, 2)])
+    assert_same_rows(
+        figures(layer.UNIT_TREND, "unit_id", "time_interval"),
+        [(7, "2023-06-01", 1, 1, 1), (None, "2023-06-01", 1, 0, 0), (8, None, 1, 1, 1)],
+    )
+
+    (from_logs,) = (result for result in written if result.columns == list(layer.PROGRAMME_MART.columns))
+    mart = set(warehouse.read(layer.PROGRAMME_MART).inputFiles())
+    readers = [set(result.inputFiles()) for result in written if mart <= set(result.inputFiles())]
+    assert len(readers) == 3 and all(files.isdisjoint(from_logs.inputFiles()) for files in readers)
